@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All are built from Spark's own functions and run in the JVM.
+
+The functions take a column name or any other SQL expression as text. Each rule is handed to Spark
+as one expression, which plans far faster than the same rule put together call by call.
+"""

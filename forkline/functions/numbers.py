@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from typing import Literal
 
 from pyspark.sql import Column
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from forkline.functions.text import BLANK
 
 # A cast alone is too generous: it also takes 'NaN', 'Infinity', '1d' and hexadecimal.
-_NUMBER = rf"\A{BLANK}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{BLANK}*+\z"
-_INTEGER = rf"\A{BLANK}*+[+-]?[0-9]{{1,18}}{BLANK}*+\z"
+NUMBER_PATTERN = rf"\A{BLANK}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{BLANK}*+\z"
+_INTEGER_PATTERN = rf"\A{BLANK}*+[+-]?[0-9]{{1,18}}{BLANK}*+\z"
 
 Cleaning = Literal["coerce", "strip_comma", "strip_all"]
 
@@ -22,41 +21,44 @@ _DELETED: dict[Cleaning, str | None] = {"coerce": None, "strip_comma": ",", "str
 RANKING_DECIMALS = 9
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _is_finite(value: str) -> str:
+    # Spark orders NaN above infinity.
+    return f"abs({value}) < double('inf')"
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for NaN and the infinities; Spark orders NaN above infinity."""
-    return F.abs(value) < math.inf
+def _is_number(text: str) -> str:
+    return f"{text} RLIKE r'{NUMBER_PATTERN}' AND " + _is_finite(f"try_cast({text} AS DOUBLE)")
 
 
-def is_number(text: Column | str) -> Column:
-    """Whether the text, without outer blanks, is a finite decimal number. Null for null."""
-    text = _column(text)
-    return text.rlike(_NUMBER) & is_finite(text.try_cast("double"))
+def if_finite(value: str) -> Column:
+    """The value, with null in place of NaN and the infinities."""
+    return F.expr(f"CASE WHEN {_is_finite(value)} THEN {value} END")
 
 
-def is_integer(text: Column | str) -> Column:
+def is_number(*texts: str) -> Column:
+    """Whether every text, without outer blanks, is a finite decimal number. Null for null."""
+    return F.expr(" AND ".join(map(_is_number, texts)))
+
+
+def is_integer(text: str) -> Column:
     """Whether the text, without outer blanks, is a whole number short enough for a BIGINT."""
-    return _column(text).rlike(_INTEGER)
+    return F.expr(f"{text} RLIKE r'{_INTEGER_PATTERN}'")
 
 
-def number(text: Column | str, cleaning: Cleaning = "coerce") -> Column:
+def number(text: str, cleaning: Cleaning = "coerce") -> Column:
     """The number in the text, or null if there is none.
 
     'coerce' reads the text as it is. 'strip_comma' first deletes commas, so '1,200' is 1200.
     'strip_all' keeps only digits and points, which rescues '¤450' but turns '-1' into 1.
     """
-    deleted = _DELETED[cleaning]
-    text = F.regexp_replace(text, deleted, "") if deleted else _column(text)
-    return F.when(is_number(text), text.try_cast("double"))
+    if deleted := _DELETED[cleaning]:
+        text = f"regexp_replace({text}, '{deleted}', '')"
+    return F.expr(f"CASE WHEN {_is_number(text)} THEN try_cast({text} AS DOUBLE) END")
 
 
-def whole(value: Column | str) -> Column:
+def whole(value: str) -> Column:
     """A double as a BIGINT; null if it has a fraction or is too large to be exact."""
-    value = _column(value)
-    return F.when((F.abs(value) < 2**53) & (F.rint(value) == value), value.try_cast("bigint"))
+    return F.expr(f"CASE WHEN abs({value}) < {2**53} AND rint({value}) = {value} THEN try_cast({value} AS BIGINT) END")
 
 
 def for_ranking(value: Column | str) -> Column:

@@ -6,61 +6,58 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
 
-def _end_mark(value: Column) -> Column:
-    return F.xxhash64(value).cast("string")
+def _end_mark(value: str) -> str:
+    return f"string(xxhash64({value}))"
 
 
-def parse_to_end(value: Column, fields: Sequence[str]) -> Column:
+def parse_to_end(value: str, fields: Sequence[str]) -> Column:
     """Parse bytes as the first element of a JSON array whose second element is an end mark.
 
     `from_json` stops after one value and ignores what follows it. Reaching the end mark proves
     that nothing did; the mark is the bytes' own hash so that a message cannot imitate it.
-    The named fields are read as text. Pass the result to `is_one_object`.
+    The named fields are read as text. Pass the result to `only_object`.
     """
-    schema = ArrayType(StructType([StructField(name, StringType()) for name in fields]))
-    wrapped = F.concat(
-        F.lit("["), value.cast("string"), F.lit(f',{{"{fields[0]}":"'), _end_mark(value), F.lit('"}]')
+    schema = ", ".join(f"`{name}` STRING" for name in fields)
+    wrapped = f"""concat('[', string({value}), ',{{"{fields[0]}":"', {_end_mark(value)}, '"}}]')"""
+    return F.expr(f"from_json({wrapped}, 'ARRAY<STRUCT<{schema}>>', {_STRICT})")
+
+
+def only_object(value: str, parsed: str, fields: Sequence[str]) -> Column:
+    """The fields as a struct if the bytes are the UTF-8 text of exactly one JSON object, else null."""
+    return F.expr(
+        f"""CASE WHEN array_size({parsed}) = 2
+                  AND get({parsed}, 1).`{fields[0]}` = {_end_mark(value)}
+                  AND is_valid_utf8(string({value}))
+            THEN get({parsed}, 0) END"""
     )
-    return F.from_json(wrapped, schema, _STRICT)
 
 
-def is_one_object(value: Column, parsed: Column, fields: Sequence[str]) -> Column:
-    """True, and never null, if the bytes are the UTF-8 text of exactly one JSON object."""
-    return (
-        (F.array_size(parsed) == 2)
-        & F.get(parsed, 0).isNotNull()
-        & (F.get(parsed, 1)[fields[0]] == _end_mark(value))
-        & F.is_valid_utf8(value.cast("string"))
-    ).eqNullSafe(True)
-
-
-def marked_members(text: Column) -> Column:
+def marked_members(text: str) -> Column:
     """The members of a valid JSON object as a map, in order and with repeated keys.
 
     Read as text, "1" and 1 look alike, so every JSON string first gets a mark at its start.
     `member_name` and `member_type` read the keys and values of the result.
     """
-    return F.from_json(F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1"'), "map<string,string>")
+    marked = f"""regexp_replace({text}, r'{_JSON_STRING}', '"{_STRING_MARK}$1"')"""
+    return F.expr(f"from_json({marked}, 'MAP<STRING, STRING>')")
 
 
-def member_name(marked_key: Column) -> Column:
-    return F.substr(marked_key, F.lit(len(_STRING_MARK) + 1))
+def member_name(marked_key: str) -> Column:
+    """The key of a marked member as its sender wrote it."""
+    return F.expr(f"substr({marked_key}, {len(_STRING_MARK) + 1})")
 
 
-def member_type(marked_value: Column) -> Column:
-    first = F.substring(marked_value, 1, 1)
-    return (
-        F.when(marked_value.isNull(), "null")
-        .when(first == _STRING_MARK, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
+def member_type(marked_value: str) -> Column:
+    """The JSON type of a marked member's value."""
+    return F.expr(
+        f"""CASE coalesce(substr({marked_value}, 1, 1), 'n')
+            WHEN '{_STRING_MARK}' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+            WHEN '{{' THEN 'object' WHEN '[' THEN 'array' ELSE 'number'
+        END"""
     )

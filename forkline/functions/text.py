@@ -33,31 +33,37 @@ BLANK = r"[ \t\r\n]"
 CUISINE_SEPARATOR = ", "
 
 
-def is_missing(cell: str) -> Column:
-    """True, and never null, where the named column is null, empty or a missing marker."""
-    return F.expr(f"`{cell}` IS NULL OR `{cell}` IN ({_MARKERS_SQL})")
+def is_missing(*cells: str) -> Column:
+    """True, and never null, where any of the cells is null, empty or a missing marker."""
+    return F.expr(" OR ".join(f"{cell} IS NULL OR {cell} IN ({_MARKERS_SQL})" for cell in cells))
 
 
 def unless_missing(cell: str) -> Column:
-    """The named column, with null in place of a missing value."""
-    return F.when(~is_missing(cell), F.col(cell))
+    """The cell, with null in place of a missing value."""
+    return F.expr(f"CASE WHEN {cell} NOT IN ({_MARKERS_SQL}) THEN {cell} END")
 
 
 def unless_empty(cell: str) -> Column:
-    """The named column, with null in place of empty text. Markers such as NA stay."""
-    return F.when(F.col(cell) != "", F.col(cell))
+    """The cell, with null in place of empty text. Markers such as NA stay."""
+    return F.expr(f"CASE WHEN {cell} != '' THEN {cell} END")
 
 
-def folded(text: Column | str) -> Column:
+def folded(text: str) -> Column:
     """Lower-cased text without outer blanks and with one space for each inner run of blanks."""
-    return F.lower(F.trim(F.regexp_replace(text, f"{BLANK}+", " ")))
+    # A lone space is left where it is, so most texts need no replacement at all.
+    return F.expr(rf"lower(trim(regexp_replace({text}, r'{BLANK}{{2,}}|[\t\r\n]', ' ')))")
 
 
-def single_cuisines(cuisines: Column | str) -> Column:
+def digest(value: Column | str) -> Column:
+    """The 32 bytes of a SHA-256 hash, which can stand for text or bytes of any length in a shuffle."""
+    return F.unhex(F.sha2(value, 256))
+
+
+def single_cuisines(cuisines: str) -> Column:
     """The pieces of a cuisine list, untrimmed and in order, with repeated and empty ones."""
-    return F.split(cuisines, CUISINE_SEPARATOR)
+    return F.expr(f"split({cuisines}, '{CUISINE_SEPARATOR}')")
 
 
-def cuisine_set(cuisines: Column | str) -> Column:
+def cuisine_set(cuisines: str) -> Column:
     """The distinct, non-empty pieces of a cuisine list."""
     return F.array_remove(F.array_distinct(single_cuisines(cuisines)), "")

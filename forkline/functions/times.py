@@ -5,24 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forkline.functions.numbers import number
+from forkline.functions.numbers import NUMBER_PATTERN
 
 _SECONDS_PER_DAY = 86_400
 _YEAR_10000 = 253_402_300_800
 _WRITTEN_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def event_time(text: Column) -> Column:
+def event_time(text: str) -> Column:
     """Read either form that senders use: epoch seconds, or 'yyyy-MM-dd HH:mm:ss'.
 
     Fractions of a second are cut off. Anything else, epoch milliseconds included, gives null.
     """
-    seconds = number(text)
-    return F.when(text.rlike(_WRITTEN_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp")).when(
-        (seconds >= 0) & (seconds < _YEAR_10000), F.timestamp_seconds(F.floor(seconds))
+    seconds = f"try_cast({text} AS DOUBLE)"
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE r'{_WRITTEN_TIME}' THEN try_cast({text} || 'Z' AS TIMESTAMP_LTZ)
+            WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND {seconds} >= 0 AND {seconds} < {_YEAR_10000}
+            THEN timestamp_seconds(floor({seconds}))
+        END"""
     )
 
 
-def utc_day(time: Column | str) -> Column:
+def utc_day(time: str) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / _SECONDS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / {_SECONDS_PER_DAY})))")

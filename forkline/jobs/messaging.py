@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forkline.operators import events
-from forkline.sources.brokers import DEFAULT_TOPIC, Broker
+from forkline.schemas import DEFAULT_TOPIC
+from forkline.sources.brokers import Broker
 from forkline.sources.tables import write_table
 
 log = logging.getLogger(__name__)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forkline.ml import trees
 from forkline.operators import assistant, events
 from forkline.operators.listings import clean_restaurants
 from forkline.operators.search import recommend
-from forkline.schemas import CHAT_QUERY, RATING_PREDICTION, RECOMMENDATION
-from forkline.sources.brokers import DEFAULT_TOPIC, Broker
+from forkline.schemas import CHAT_QUERY, DEFAULT_TOPIC, RATING_PREDICTION, RECOMMENDATION
+from forkline.sources.brokers import Broker
 from forkline.sources.tables import write_table
 
 
@@ -48,6 +47,6 @@ def answer_all(
 ) -> DataFrame:
     """Write the assistant's answer to each question to `chat_answers`."""
     table = write_table(assistant.answer(questions, clean_restaurants(listings)), f"{output}/chat_answers")
-    payload = [F.col("question").alias("query"), F.col("answer").alias("response")]
+    payload = ["question AS query", "answer AS response"]
     broker.send(events.encode(events.queue(table, CHAT_QUERY, "question_id", "asked_at", payload), topic))
     return table.select("question_id", "intent", "answer")

@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from forkline.functions.text import folded, single_cuisines
 from forkline.functions.times import utc_day
-from forkline.operators.events import kind_or_empty, predicted_value
+from forkline.operators.events import UNKNOWN_CITY, UNKNOWN_QUERY, kind_or_empty, of_kind, predicted_value
 from forkline.plans.lookup import lookup
 from forkline.schemas import CHAT_QUERY, MESSAGE_ID, RATING_PREDICTION, RECOMMENDATION
 
 
-def _timed(events: DataFrame, kind: str) -> DataFrame:
-    return events.where((F.col("kind") == kind) & F.col("event_time").isNotNull())
-
-
 def _per_day(events: DataFrame, keys: list[Column], *figures: Column) -> DataFrame:
     """Aggregate per UTC day. A tumbling window, unlike a date, lets a watermark retire old days."""
     totals = events.groupBy(F.window("event_time", "1 day"), *keys).agg(*figures)
@@ -25,8 +21,8 @@ def _per_day(events: DataFrame, keys: list[Column], *figures: Column) -> DataFra
 def daily_trending(events: DataFrame) -> DataFrame:
     """Recommendation events and the results they reported, per day, city and cuisine."""
     return _per_day(
-        _timed(events, RECOMMENDATION),
-        [F.coalesce("city", F.lit("unknown city")).alias("city"), F.col("cuisine")],
+        of_kind(events, RECOMMENDATION, "event_time"),
+        [F.coalesce("city", F.lit(UNKNOWN_CITY)).alias("city"), F.col("cuisine")],
         F.count("*").alias("event_count"),
         F.sum(F.zeroifnull("results")).alias("total_results"),
     )
@@ -35,8 +31,8 @@ def daily_trending(events: DataFrame) -> DataFrame:
 def daily_queries(events: DataFrame) -> DataFrame:
     """How often, and when last, each question was asked per day, apart from case and spacing."""
     return _per_day(
-        _timed(events, CHAT_QUERY),
-        [F.coalesce(folded("query"), F.lit("unknown query")).alias("query_text")],
+        of_kind(events, CHAT_QUERY, "event_time"),
+        [F.coalesce(folded("query"), F.lit(UNKNOWN_QUERY)).alias("query_text")],
         F.count("*").alias("event_count"),
         F.timestamp_seconds(F.max(F.unix_seconds("event_time"))).alias("last_asked"),
     )
@@ -46,7 +42,7 @@ def daily_predictions(events: DataFrame) -> DataFrame:
     """The number, mean and range of the predicted ratings per day. A prediction of 0 counts."""
     value = predicted_value()
     return _per_day(
-        _timed(events, RATING_PREDICTION),
+        of_kind(events, RATING_PREDICTION, "event_time"),
         [],
         F.count("*").alias("event_count"),
         F.count(value).alias("value_count"),
@@ -66,8 +62,7 @@ def city_activity(events: DataFrame) -> DataFrame:
     """Per city, the totals of its recommendation events and the fields of the latest one."""
     second = F.unix_seconds("event_time")
     cities = (
-        _timed(events, RECOMMENDATION)
-        .dropna(subset="city")
+        of_kind(events, RECOMMENDATION, "event_time", "city")
         .groupBy("city")
         .agg(
             F.count("*").alias("event_count"),
@@ -88,8 +83,7 @@ def city_activity(events: DataFrame) -> DataFrame:
 def cuisine_edges(events: DataFrame) -> DataFrame:
     """The weight and mean rating of each city-to-cuisine edge that rated recommendation events name."""
     return (
-        events.where(F.col("kind") == RECOMMENDATION)
-        .dropna(subset=["city", "cuisine", "rating", "votes"])
+        of_kind(events, RECOMMENDATION, "city", "cuisine", "rating", "votes")
         .select("city", F.explode(single_cuisines("cuisine")).alias("cuisine"), "rating")
         .groupBy("city", "cuisine")
         .agg(F.count("*").alias("entries"), F.avg("rating").alias("avg_rating"))

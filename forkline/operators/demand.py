@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkline.functions.times import utc_day
-from forkline.operators.events import predicted_value
+from forkline.operators.events import of_kind, predicted_value
 from forkline.operators.listings import by_cuisine, cuisine_supply
 from forkline.operators.search.recommend import RESULT_LIMIT, with_match_summary
 from forkline.plans.lookup import lookup
@@ -17,14 +17,10 @@ from forkline.schemas import MESSAGE_ID, RATING_PREDICTION, RECOMMENDATION
 _PAIR = ["city", "cuisine"]
 
 
-def _recommendations(events: DataFrame, *required: str) -> DataFrame:
-    return events.where(F.col("kind") == RECOMMENDATION).dropna(subset=required)
-
-
 def rising_pairs(events: DataFrame, restaurants: DataFrame, limit: int = 10) -> DataFrame:
     """Each day's pairs of city and cuisine that rose most since the day before, with a restaurant to feature."""
     counts = (
-        _recommendations(events, "event_time", *_PAIR)
+        of_kind(events, RECOMMENDATION, "event_time", *_PAIR)
         .groupBy(utc_day("event_time").alias("day"), *_PAIR)
         .agg(F.count("*").alias("event_count"))
     )
@@ -42,7 +38,7 @@ def rising_pairs(events: DataFrame, restaurants: DataFrame, limit: int = 10) ->
 
 def demand_and_supply(events: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Per city and cuisine, the recommendation events that name it and the restaurants that serve it."""
-    demand = _recommendations(events, *_PAIR).groupBy(*_PAIR).agg(F.count("*").alias("demand"))
+    demand = of_kind(events, RECOMMENDATION, *_PAIR).groupBy(*_PAIR).agg(F.count("*").alias("demand"))
     supply = cuisine_supply(restaurants).withColumnRenamed("restaurants", "supply")
     both = demand.join(supply, _PAIR, "full").fillna(0, ["demand", "supply"])
     return both.withColumn("demand_per_restaurant", F.try_divide("demand", "supply"))
@@ -53,7 +49,7 @@ def overstated_results(events: DataFrame, restaurants: DataFrame) -> DataFrame:
 
     The app does not log the cuisine that was searched for, so none is applied.
     """
-    logged = _recommendations(events, "city", "budget", "min_rating", "results").select(
+    logged = of_kind(events, RECOMMENDATION, "city", "budget", "min_rating", "results").select(
         *MESSAGE_ID, "city", "budget", "min_rating", F.lit(None).cast("string").alias("cuisine"), "results"
     )
     possible = F.least("matches", F.lit(RESULT_LIMIT))
@@ -69,7 +65,7 @@ def overstated_results(events: DataFrame, restaurants: DataFrame) -> DataFrame:
 def prediction_errors(events: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Per day, how far logged predictions lie from the mean rating of restaurants with their votes and cost."""
     logged = (
-        events.where(F.col("kind") == RATING_PREDICTION)
+        of_kind(events, RATING_PREDICTION)
         .select(utc_day("event_time").alias("day"), "votes", "cost", predicted_value().alias("predicted"))
         .dropna(subset=["day", "predicted"])
     )

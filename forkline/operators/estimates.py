@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forkline.functions.text import folded
 from forkline.functions.times import utc_day
+from forkline.operators.events import of_kind
 from forkline.operators.listings import MEASURES
 from forkline.plans.ranking import top_per_group
 from forkline.schemas import CHAT_QUERY
@@ -83,7 +84,7 @@ def frequent_queries(events: DataFrame, share: float = 0.005) -> DataFrame:
     just below the share may appear.
     """
     bar = 0.9 * share
-    texts = events.where((F.col("kind") == CHAT_QUERY) & F.col("query").isNotNull())
+    texts = of_kind(events, CHAT_QUERY, "query")
     sketches = _in_merge_groups(texts.select(folded("query").alias("text"))).agg(
         F.expr(f"approx_top_k_accumulate(text, {_TRACKED_TEXTS})").alias("sketch"), F.count("*").alias("asked")
     )

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from forkline.functions import strict_json
-from forkline.functions.numbers import is_finite, number, whole
+from forkline.functions.numbers import if_finite, number, whole
+from forkline.functions.text import unless_empty
 from forkline.functions.times import event_time
 from forkline.schemas import (
     CHAT_QUERY,
+    DEFAULT_TOPIC,
     EVENT_FIELDS,
     EVENT_KINDS,
     MESSAGE_ID,
@@ -20,7 +22,6 @@ from forkline.schemas import (
     RECOMMENDATION,
     STREAM_FIELDS,
 )
-from forkline.sources.brokers import DEFAULT_TOPIC
 
 TEXT_FIELDS = ("city", "cuisine", "query", "response")
 NUMBER_FIELDS = (
@@ -36,16 +37,25 @@ NUMBER_FIELDS = (
 )
 _COUNT_FIELDS = ("votes", "results", "sample_id")
 
+# What stands in for an absent city or query, and the wording of the router's updates.
+UNKNOWN_CITY = "unknown city"
+UNKNOWN_QUERY = "unknown query"
+_TRENDING_WITH_RESULTS = "Update trending restaurants: %s recommendations for %s"
+_TRENDING = "Update trending restaurants for %s"
+_POPULAR_QUERY = "Update popular queries: '%s'"
+_STATISTICS_WITH_RATING = "Update ML stats: predicted rating = %s"
+_STATISTICS = "Update ML stats"
+_UNHANDLED = "Unhandled analytics event type: %s"
 
-def queue(rows: DataFrame, kind: str, row_id: str, time: str, payload: Sequence[Column | str]) -> DataFrame:
-    """One outbox row per row: an event of the given kind for the default topic."""
-    return rows.select(
-        F.col(row_id).alias("outbox_id"),
-        F.col(time).alias("queued_at"),
-        F.lit(kind).alias("event_type"),
-        F.lit(None).cast("string").alias("topic"),
-        F.struct(*payload).alias("payload"),
-    )
+
+def queue(rows: DataFrame, kind: str, row_id: str, time: str, payload: Sequence[str]) -> DataFrame:
+    """One outbox row per row: an event of the given kind, for the default topic, with the payload's expressions."""
+    return rows.selectExpr(
+        f"{row_id} AS outbox_id",
+        f"{time} AS queued_at",
+        "string(NULL) AS topic",
+        f"struct({', '.join(payload)}) AS payload",
+    ).withColumn("event_type", F.lit(kind))
 
 
 def encode(outbox: DataFrame, default_topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -54,26 +64,31 @@ def encode(outbox: DataFrame, default_topic: str = DEFAULT_TOPIC) -> DataFrame:
     Each object holds `event`, `timestamp` in epoch seconds, and the payload's fields, which may
     replace those two. Fields that JSON cannot express (null, NaN, infinity) are left out.
     """
-    payload = {}
+    members = {"event": F.expr("string(NULL)"), "timestamp": F.expr("string(NULL)")}
     for field in outbox.schema["payload"].dataType:
-        value = F.col("payload")[field.name]
-        is_float = isinstance(field.dataType, (DoubleType, FloatType))
-        payload[field.name] = F.when(is_finite(value), value) if is_float else value
-    event = F.coalesce(payload.pop("event", F.lit(None)), "event_type")
-    own_time = payload.pop("timestamp", F.lit(None).cast("string"))
-    queued = (F.unix_micros("queued_at").cast("decimal(20,0)") / 1_000_000).cast("decimal(20,6)")
-
-    def as_json(time: Column) -> Column:
-        members = {"event": event, "timestamp": time, **payload}
-        return F.to_json(F.struct(*(value.alias(name) for name, value in members.items())), {"ignoreNullFields": "true"})
-
-    return outbox.where(F.col("event_type").isNotNull()).select(
-        "outbox_id",
-        F.when(F.col("topic") != "", F.col("topic")).otherwise(default_topic).alias("topic"),
-        F.col("event_type").alias("msg_key"),
-        F.when(own_time.isNull(), as_json(queued)).otherwise(as_json(own_time)).alias("msg_value"),
-        event.alias("sent_event"),
-        sum((value.isNotNull().cast("int") for value in payload.values()), F.lit(2)).alias("field_count"),
+        read = if_finite if isinstance(field.dataType, (DoubleType, FloatType)) else F.expr
+        members[field.name] = read(f"queued.payload.`{field.name}`")
+    others = [f"`{name}`" for name in members if name not in ("event", "timestamp")]
+
+    def as_json(time: str) -> str:
+        fields = ", ".join(["sent_event AS event", f"{time} AS timestamp", *others])
+        return f"to_json(struct({fields}), map('ignoreNullFields', 'true'))"
+
+    epoch_seconds = "cast(unix_micros(queued.queued_at) * 0.000001BD AS DECIMAL(20, 6))"
+    return (
+        outbox.where("event_type IS NOT NULL")
+        .withColumn("topic", F.coalesce(unless_empty("topic"), F.lit(default_topic)))
+        .selectExpr("struct(*) AS queued")
+        .withColumns(members)
+        .selectExpr("*", "coalesce(event, queued.event_type) AS sent_event")
+        .selectExpr(
+            "queued.outbox_id",
+            "queued.topic",
+            "queued.event_type AS msg_key",
+            f"if(timestamp IS NULL, {as_json(epoch_seconds)}, {as_json('timestamp')}) AS msg_value",
+            "sent_event",
+            " + ".join(["2", *(f"int({name} IS NOT NULL)" for name in others)]) + " AS field_count",
+        )
     )
 
 
@@ -83,93 +98,103 @@ def parse(messages: DataFrame) -> DataFrame:
     A message is valid if it is the UTF-8 text of exactly one JSON object; otherwise all that is
     added is null. Fields are read as text first, so senders that quote their numbers are understood.
     """
-    value = F.col("msg_value")
-    # As the output of a generator the JSON is parsed once; a plain column would be parsed again
-    # by every filter that Spark pushes down.
-    parsed = messages.withColumn("parsed", F.explode(F.array(strict_json.parse_to_end(value, EVENT_FIELDS))))
-    checked = parsed.withColumn("valid", strict_json.is_one_object(value, F.col("parsed"), EVENT_FIELDS))
-    fields = F.col("fields")
+    typed = {
+        "valid": F.expr("fields IS NOT NULL"),
+        "kind": F.expr("lower(fields.event)"),
+        "event_time": event_time("fields.timestamp"),
+        **{name: F.expr(f"fields.{name}") for name in TEXT_FIELDS},
+        **{name: number(f"fields.{name}") for name in NUMBER_FIELDS},
+    }
     return (
-        checked.withColumn("fields", F.explode(F.array(F.when(F.col("valid"), F.get("parsed", 0)))))
-        .withColumns(
-            {
-                "valid": fields.isNotNull(),
-                "kind": F.lower(fields["event"]),
-                "event_time": event_time(fields["timestamp"]),
-                **{name: fields[name] for name in TEXT_FIELDS},
-                **{name: number(fields[name]) for name in NUMBER_FIELDS},
-            }
-        )
+        messages.withColumn("parsed", _computed_once(strict_json.parse_to_end("msg_value", EVENT_FIELDS)))
+        .withColumn("fields", _computed_once(strict_json.only_object("msg_value", "parsed", EVENT_FIELDS)))
         .drop("parsed")
+        .withColumns(typed)
     )
 
 
+def _computed_once(value: Column) -> Column:
+    """The value as a generator's output. A plain column is computed again by each filter that is pushed down."""
+    return F.explode(F.array(value))
+
+
 def decode(messages: DataFrame) -> DataFrame:
-    """The valid messages, parsed: what most operators take as `events`."""
+    """The valid messages, parsed: what most operators take as `events`. The event archive serves as well."""
     return parse(messages).where("valid")
 
 
+def of_kind(events: DataFrame, kind: str, *required: str) -> DataFrame:
+    """The events of one kind in which none of the required fields is null.
+
+    A message can be of the kind only if its text holds the name or a Unicode escape. Spark applies
+    that cheap test below the parser, so most messages of other kinds are never parsed.
+    """
+    if "msg_value" in events.columns:
+        text = F.expr("lower(string(msg_value))")
+        events = events.where(F.contains(text, F.lit(kind)) | F.expr(r"contains(string(msg_value), r'\u')"))
+    return events.where(F.col("kind") == kind).dropna(subset=["kind", *required])
+
+
 def flat_text(parsed: DataFrame) -> DataFrame:
     """Every message with the ten stream fields as text, all null for an invalid message."""
     return parsed.select(*MESSAGE_ID, *(f"fields.{name}" for name in STREAM_FIELDS))
 
 
-def archive_rows(events: DataFrame) -> DataFrame:
-    """Events as the archive keeps them, with counts as whole numbers."""
-    numbers = [whole(name).alias(name) if name in _COUNT_FIELDS else name for name in NUMBER_FIELDS]
-    return events.select(*MESSAGE_ID, "arrived_at", "kind", "event_time", *TEXT_FIELDS, *numbers)
+def archive_rows(parsed: DataFrame, *kept: Column | str) -> DataFrame:
+    """Events as the archive keeps them, with counts as whole numbers, and any further columns."""
+    counted = parsed.withColumns({name: whole(name) for name in _COUNT_FIELDS})
+    return counted.select(*MESSAGE_ID, "arrived_at", "kind", "event_time", *TEXT_FIELDS, *NUMBER_FIELDS, *kept)
+
+
+def invalid_reason() -> Column:
+    """Why a parsed message is no JSON object, or null if it is one."""
+    return F.expr(
+        """CASE WHEN valid THEN NULL
+                WHEN coalesce(length(msg_value), 0) = 0 THEN 'empty'
+                WHEN NOT is_valid_utf8(string(msg_value)) THEN 'not_utf8'
+                ELSE 'not_object' END"""
+    )
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
     """The messages that event analytics cannot use, with the first reason that applies and their bytes."""
-    reason = (
-        F.when(F.zeroifnull(F.length("msg_value")) == 0, "empty")
-        .when(~F.is_valid_utf8(F.col("msg_value").cast("string")), "not_utf8")
-        .when(~F.col("valid"), "not_object")
-        .when(F.col("kind").isNull(), "no_event")
-        .when(~F.col("kind").isin(*EVENT_KINDS), "unknown_event")
-        .when(F.col("event_time").isNull(), "no_time")
+    unusable = F.expr(
+        f"""CASE WHEN kind IS NULL THEN 'no_event'
+                 WHEN kind NOT IN {EVENT_KINDS} THEN 'unknown_event'
+                 WHEN event_time IS NULL THEN 'no_time' END"""
     )
-    return parsed.select(*MESSAGE_ID, reason.alias("reason"), "msg_value").dropna(subset="reason")
+    reason = F.coalesce(invalid_reason(), unusable).alias("reason")
+    return parsed.select(*MESSAGE_ID, reason, "msg_value").where("reason IS NOT NULL")
 
 
 def kind_or_empty() -> Column:
-    return F.coalesce("kind", F.lit("")).alias("kind")
+    """The column `kind`, with empty text for an event that names none."""
+    return F.expr("coalesce(kind, '') AS kind")
 
 
 def predicted_value() -> Column:
     """The rating that a prediction event logged, under either of the two names that senders use."""
-    return F.coalesce("prediction", "predicted_rating")
+    return F.expr("coalesce(prediction, predicted_rating)")
 
 
 def route(events: DataFrame) -> DataFrame:
     """The analytics update that each event calls for, as a line of text."""
-    city = F.coalesce("city", F.lit("unknown city"))
-    query = F.coalesce("query", F.lit("unknown query"))
-    results = F.format_number(F.col("results") - F.col("results") % 1, 0)
-    # To the router a prediction of 0 means that there is none.
-    prediction = F.when(F.col("prediction") != 0, F.col("prediction")).otherwise(F.col("predicted_rating"))
-    kind = F.col("kind")
-
-    def line(*parts: Column | str) -> Column:
-        """The parts as one text, or null if any is null."""
-        return F.concat(*(F.lit(part) if isinstance(part, str) else part for part in parts))
-
-    def ungrouped(digits: Column) -> Column:
-        return F.replace(digits, F.lit(","))
-
-    trending = F.coalesce(
-        line("Update trending restaurants: ", ungrouped(results), " recommendations for ", city),
-        line("Update trending restaurants for ", city),
-    )
-    statistics = F.coalesce(
-        line("Update ML stats: predicted rating = ", ungrouped(F.format_number(prediction, 2))),
-        line("Update ML stats"),
+    parts = events.selectExpr(
+        *MESSAGE_ID,
+        "coalesce(kind, '') AS kind",
+        f"coalesce(city, '{UNKNOWN_CITY}') AS city",
+        f"coalesce(query, '{UNKNOWN_QUERY}') AS query",
+        "format_number(results - results % 1, '0') AS results",
+        # To the router a prediction of 0 means that there is none.
+        "format_number(if(prediction != 0, prediction, predicted_rating), '0.00') AS rating",
     )
+    kind = F.col("kind")
+    trending = F.when(F.isnull("results"), F.format_string(_TRENDING, "city"))
+    statistics = F.when(F.isnull("rating"), _STATISTICS)
     update = (
-        F.when(kind == RECOMMENDATION, trending)
-        .when(kind == CHAT_QUERY, line("Update popular queries: '", query, "'"))
-        .when(kind == RATING_PREDICTION, statistics)
-        .otherwise(line("Unhandled analytics event type: ", kind))
+        F.when(kind == RECOMMENDATION, trending.otherwise(F.format_string(_TRENDING_WITH_RESULTS, "results", "city")))
+        .when(kind == CHAT_QUERY, F.format_string(_POPULAR_QUERY, "query"))
+        .when(kind == RATING_PREDICTION, statistics.otherwise(F.format_string(_STATISTICS_WITH_RATING, "rating")))
+        .otherwise(F.format_string(_UNHANDLED, "kind"))
     )
-    return events.withColumn("kind", kind_or_empty()).select(*MESSAGE_ID, "kind", update.alias("update_text"))
+    return parts.select(*MESSAGE_ID, "kind", update.alias("update_text"))

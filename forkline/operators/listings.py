@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,36 +9,30 @@ from forkline.functions.numbers import is_number, number
 from forkline.functions.text import cuisine_set, is_missing, single_cuisines, unless_missing
 from forkline.schemas import CELLS
 
-# The numbers that every clean restaurant has, and the cells they come from.
+# The columns of a restaurant, and the cells they come from.
+TEXTS = {"name": "restaurant_name", "city": "city", "cuisines": "cuisines"}
 MEASURES = {"rating": "aggregate_rating", "cost": "average_cost_for_two", "votes": "votes"}
+COORDINATES = {"latitude": "latitude", "longitude": "longitude"}
 
 
-def _has_missing_cell() -> Column:
-    return reduce(or_, map(is_missing, CELLS))
-
-
-def _has_all_measures() -> Column:
-    return reduce(and_, map(is_number, MEASURES.values()))
+def is_clean() -> Column:
+    """Whether none of a listing's nine cells is missing and its rating, cost and votes are numbers."""
+    return ~is_missing(*CELLS) & is_number(*MEASURES.values())
 
 
 def rejection_reason() -> Column:
     """Why a record of an export cannot become a restaurant, or null if it can."""
     return (
-        F.when(~F.col("complete"), "cell_count")
-        .when(_has_missing_cell(), "missing_cell")
-        .when(~_has_all_measures(), "not_a_number")
+        F.when(F.expr("NOT complete"), "cell_count")
+        .when(is_missing(*CELLS), "missing_cell")
+        .when(~is_number(*MEASURES.values()), "not_a_number")
     )
 
 
 def restaurant_columns() -> list[Column]:
     """name, city, cuisines, rating, cost and votes of a listing that is known to be clean."""
-    texts = [F.col("restaurant_name").alias("name"), F.col("city"), F.col("cuisines")]
-    return texts + [F.col(cell).try_cast("double").alias(name) for name, cell in MEASURES.items()]
-
-
-def is_clean() -> Column:
-    """Whether none of a listing's nine cells is missing and its rating, cost and votes are numbers."""
-    return ~_has_missing_cell() & _has_all_measures()
+    texts = [F.expr(f"{cell} AS {name}") for name, cell in TEXTS.items()]
+    return texts + [F.expr(f"try_cast({cell} AS DOUBLE) AS {name}") for name, cell in MEASURES.items()]
 
 
 def clean_restaurants(listings: DataFrame) -> DataFrame:
@@ -49,30 +40,21 @@ def clean_restaurants(listings: DataFrame) -> DataFrame:
 
     Listings that repeat another's cells stay. Unreadable coordinates become null.
     """
-    coordinates = [number(cell).alias(cell) for cell in ("latitude", "longitude")]
+    coordinates = [number(cell).alias(name) for name, cell in COORDINATES.items()]
     return listings.where(is_clean()).select("restaurant_id", *restaurant_columns(), *coordinates)
 
 
 def rated_listings(listings: DataFrame) -> DataFrame:
     """The lenient loader: every listing with any rating entry, with null for what cannot be read."""
-    return listings.where(~is_missing("aggregate_rating")).select(
-        "restaurant_id",
-        unless_missing("restaurant_name").alias("name"),
-        unless_missing("city").alias("city"),
-        unless_missing("cuisines").alias("cuisines"),
-        *(number(cell).alias(name) for name, cell in MEASURES.items()),
-        number("latitude").alias("latitude"),
-        number("longitude").alias("longitude"),
-    )
+    typed = {name: unless_missing(cell) for name, cell in TEXTS.items()}
+    typed |= {name: number(cell) for name, cell in (MEASURES | COORDINATES).items()}
+    return listings.where(~is_missing("aggregate_rating")).withColumns(typed).select("restaurant_id", *typed)
 
 
 def with_features(restaurants: DataFrame) -> DataFrame:
     """The app's restaurant table: the clean columns with cost per vote and vote-weighted rating."""
-    return restaurants.drop("latitude", "longitude").withColumns(
-        {
-            "cost_per_vote": F.try_divide("cost", F.col("votes") + 1),
-            "rating_weighted": F.col("rating") * F.col("votes"),
-        }
+    return restaurants.drop(*COORDINATES).selectExpr(
+        "*", "try_divide(cost, votes + 1) AS cost_per_vote", "rating * votes AS rating_weighted"
     )
 
 
@@ -81,12 +63,12 @@ def cuisine_pieces(listings: DataFrame) -> DataFrame:
 
     A listing without cuisines keeps one row, with a null cuisine.
     """
-    pieces = F.posexplode_outer(single_cuisines(unless_missing("cuisines"))).alias("position", "cuisine")
+    present = {cell: unless_missing(cell) for cell in ("city", "cuisines")}
     return (
-        listings.where(~is_missing("aggregate_rating") & ~is_missing("votes"))
-        .withColumns({"city": unless_missing("city"), "rating": number("aggregate_rating")})
-        .select("restaurant_id", "city", "rating", pieces)
-        .select("restaurant_id", (F.zeroifnull("position") + 1).alias("piece_no"), "cuisine", "city", "rating")
+        listings.where(~is_missing("aggregate_rating", "votes"))
+        .withColumns({**present, "rating": number("aggregate_rating")})
+        .select("restaurant_id", "city", "rating", F.posexplode_outer(single_cuisines("cuisines")))
+        .selectExpr("restaurant_id", "coalesce(pos, 0) + 1 AS piece_no", "col AS cuisine", "city", "rating")
     )
 
 

@@ -26,7 +26,7 @@ def timeliness() -> Column:
 def field_usage(events: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that each kind of event has, and whether the flat stream shows them."""
     members = events.select(
-        kind_or_empty(), strict_json.marked_members(F.col("msg_value").cast("string")).alias("members")
+        kind_or_empty(), strict_json.marked_members("string(msg_value)").alias("members")
     ).withColumn("keys", F.map_keys("members"))
     members = members.withColumn("has_repeats", F.size(F.array_distinct("keys")) < F.size("keys"))
     comes_again = F.array_contains(F.slice("keys", F.col("position") + 2, F.size("keys")), F.col("key"))
@@ -35,8 +35,8 @@ def field_usage(events: DataFrame) -> DataFrame:
         .where(~(F.col("has_repeats") & comes_again))
         .groupBy(
             "kind",
-            strict_json.member_name(F.col("key")).alias("field_name"),
-            strict_json.member_type(F.col("value")).alias("json_type"),
+            strict_json.member_name("key").alias("field_name"),
+            strict_json.member_type("value").alias("json_type"),
         )
         .agg(F.count("*").alias("event_count"))
         .withColumn("in_schema", F.col("field_name").isin(*STREAM_FIELDS))

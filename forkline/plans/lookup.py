@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.plans.stored import Stored, materialize, store
@@ -39,27 +39,27 @@ def prepare_lookup(
     if table_bytes <= BROADCAST_BYTES.of(facts.sparkSession):
         return lambda table: facts.join(F.broadcast(table), keys, how)
 
-    hot = _hot_keys(facts, keys)
+    # Hot keys go by their hash, which is short however long the key is, and which a null key has too.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    hot = F.broadcast(_hot_keys(facts, key_hash))
 
-    def with_salts(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(hot), keys, "left").fillna({"_salts": 1})
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        counted = rows.withColumn("_key", key_hash).join(hot, "_key", "left").fillna({"_salts": 1})
+        return counted.withColumn("_salt", salt).drop("_key", "_salts")
 
     # The salt follows from the row's content, so a task that is run again deals out the same rows.
-    salted = with_salts(facts).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), "_salts")).drop("_salts")
+    dealt_out = salted(facts, F.pmod(F.xxhash64(*facts.columns), "_salts"))
+    every_salt = F.expr("explode(sequence(0, _salts - 1))")
+    return lambda table: dealt_out.join(salted(table, every_salt).hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
-    def join(table: DataFrame) -> DataFrame:
-        copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-        return salted.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
-    return join
-
-
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
     """The keys that hold more than one piece of the facts, with the number of pieces they hold.
 
     There are fewer of them than pieces, whatever the data, so they can always be broadcast.
     """
     pieces = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = store(facts.select(*keys).sample(_PROBE_SHARE, seed=0).groupBy(*keys).count(), seen=F.sum("count"))
-    salts = F.ceil(F.col("count") * pieces / (counts.figures["seen"] or 1))
-    return materialize(counts.rows.select(*keys, salts.alias("_salts")).where("_salts > 1"))
+    probe = facts.select(key_hash.alias("_key")).sample(_PROBE_SHARE, seed=0)
+    counts = store(probe.groupBy("_key").count(), seen=F.sum("count"))
+    salts = f"ceil(count * {pieces} / {counts.figures['seen'] or 1}) AS _salts"
+    return materialize(counts.rows.selectExpr("_key", salts).where("_salts > 1"))

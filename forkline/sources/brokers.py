@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from forkline.sources.tables import read_table, stream_table
 
-DEFAULT_TOPIC = "restaurant-events"
 KAFKA_SCHEME = "kafka://"
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.operators.events import decode
+from forkline.operators.events import decode, of_kind
 from forkline.plans.lookup import lookup
 from forkline.plans.stored import store
 from forkline.schemas import RECOMMENDATION
@@ -27,7 +27,7 @@ def check_delivery(requests: DataFrame, messages: DataFrame, run: StreamRun) ->
     """Keep in `request_delivery`, for each request, how many events fit it and when the first one arrived."""
     history, verdicts = run.append_table("search_history"), run.keyed_table("request_delivery", ["request_id"])
     asked = requests.select(_search(), F.unix_seconds("requested_at").alias("second"), "request_id")
-    logged = decode(messages).where((F.col("kind") == RECOMMENDATION) & F.col("event_time").isNotNull())
+    logged = of_kind(decode(messages), RECOMMENDATION, "event_time")
     logged = logged.select(_search(), F.unix_seconds("event_time").alias("second"), "arrived_at")
 
     def update(batch: DataFrame, batch_id: int) -> None:

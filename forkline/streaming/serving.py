@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkline.ml import trees
-from forkline.operators.events import decode, predicted_value
+from forkline.operators.events import decode, of_kind, predicted_value
 from forkline.operators.listings import cuisine_supply
 from forkline.operators.search.recommend import recommend, with_pages
 from forkline.plans.lookup import lookup
@@ -31,7 +31,7 @@ def enrich_recommendations(messages: DataFrame, restaurants: DataFrame, run: Str
         rows = joined.select(*batch.columns, "city_restaurants", "city_rating", "cuisine_restaurants", "cuisine_rating")
         enriched.write(rows.fillna(0, ["city_restaurants", "cuisine_restaurants"]), batch_id)
 
-    recommendations = decode(messages).where(F.col("kind") == RECOMMENDATION)
+    recommendations = of_kind(decode(messages), RECOMMENDATION)
     run.for_each_batch("enriched", recommendations.select(*MESSAGE_ID, "city", "cuisine", "rating"), enrich)
     return enriched.read()
 
@@ -52,7 +52,7 @@ def answer_requests(requests: DataFrame, restaurants: DataFrame, run: StreamRun)
 
 def rescore_predictions(messages: DataFrame, model_path: str, run: StreamRun) -> DataFrame:
     """Append each prediction event to `rescored` with the value that it logged and the saved model's."""
-    logged = decode(messages).where(F.col("kind") == RATING_PREDICTION)
+    logged = of_kind(decode(messages), RATING_PREDICTION)
     logged = logged.select(*MESSAGE_ID, "votes", "cost", predicted_value().alias("logged"))
     scored = trees.predict_each(trees.load_model(model_path), logged)
     return run.append(rescored=scored.withColumnRenamed("prediction", "rescored"))
