@@ -17,12 +17,9 @@ _BIT_SPREAD = (
 )
 
 
-def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The haversine distance, which stays precise for points that are very close."""
-    north = F.sin(F.radians(lat_b - lat_a) / 2)
-    east = F.sin(F.radians(lon_b - lon_a) / 2)
-    haversine = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+def great_circle_km(squared_chord: Column) -> Column:
+    """The distance along the surface between two points, from the square of the straight line between them."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(squared_chord) / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
 
 
 def cartesian(latitude: Column, longitude: Column) -> dict[str, Column]:

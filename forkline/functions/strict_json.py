@@ -7,34 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_REJECTED = "_rejected"
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+    "columnNameOfCorruptRecord": _REJECTED,
+}
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 
 
-def _end_mark(value: str) -> str:
-    return f"string(xxhash64({value}))"
+def leading_object(text: str, fields: Sequence[str]) -> Column:
+    """Parse the JSON object that the text starts with, reading the named fields as text.
 
-
-def parse_to_end(value: str, fields: Sequence[str]) -> Column:
-    """Parse bytes as the first element of a JSON array whose second element is an end mark.
-
-    `from_json` stops after one value and ignores what follows it. Reaching the end mark proves
-    that nothing did; the mark is the bytes' own hash so that a message cannot imitate it.
-    The named fields are read as text. Pass the result to `only_object`.
+    The result may be partial and says nothing about what follows, so pass it to `only_object`.
     """
-    schema = ", ".join(f"`{name}` STRING" for name in fields)
-    wrapped = f"""concat('[', string({value}), ',{{"{fields[0]}":"', {_end_mark(value)}, '"}}]')"""
-    return F.expr(f"from_json({wrapped}, 'ARRAY<STRUCT<{schema}>>', {_STRICT})")
+    return F.from_json(F.expr(text), ", ".join(f"`{name}` STRING" for name in (*fields, _REJECTED)), _STRICT)
 
 
-def only_object(value: str, parsed: str, fields: Sequence[str]) -> Column:
-    """The fields as a struct if the bytes are the UTF-8 text of exactly one JSON object, else null."""
+def only_object(text: str, leading: str) -> Column:
+    """The leading object if it is sound and is all that the text holds, in valid UTF-8; else null.
+
+    Nothing can follow an object that ends at the text's only closing brace. Other texts, which are
+    few, are put into an array: a lone value makes one element, and leaves room for a second.
+    """
     return F.expr(
-        f"""CASE WHEN array_size({parsed}) = 2
-                  AND get({parsed}, 1).`{fields[0]}` = {_end_mark(value)}
-                  AND is_valid_utf8(string({value}))
-            THEN get({parsed}, 0) END"""
+        f"""CASE WHEN {leading}.{_REJECTED} IS NULL AND is_valid_utf8({text}) AND (
+                instr({text}, '}}') = length({text})
+                OR json_array_length('[' || {text} || ']') = 1 AND json_array_length('[' || {text} || ',0]') = 2
+            ) THEN {leading} END"""
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkline.functions.numbers import for_ranking
-from forkline.functions.text import folded
+from forkline.functions.text import digest, folded
 from forkline.functions.times import utc_day
 from forkline.operators.cities import standout_names
 from forkline.plans.lookup import lookup
@@ -75,7 +75,7 @@ def wording_topics(questions: DataFrame) -> DataFrame:
         F.slice("words", 1, pair_count), F.slice("words", 2, pair_count), lambda a, b: F.concat_ws(" ", a, b)
     )
     # A digest stands for the wording, so that a long text is not repeated for each of its pairs.
-    wordings = materialize(wordings.withColumn("digest", F.unhex(F.sha2("text", 256))))
+    wordings = materialize(wordings.withColumn("digest", digest("text")))
     phrases = wordings.withColumn("words", words).select(
         "digest", F.posexplode(F.array_distinct(word_pairs)).alias("position", "topic")
     )

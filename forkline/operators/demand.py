@@ -52,8 +52,10 @@ def overstated_results(events: DataFrame, restaurants: DataFrame) -> DataFrame:
     logged = of_kind(events, RECOMMENDATION, "city", "budget", "min_rating", "results").select(
         *MESSAGE_ID, "city", "budget", "min_rating", F.lit(None).cast("string").alias("cuisine"), "results"
     )
+    # Counting stops at the limit, so beyond that many of one rating a dearer restaurant changes no count.
+    cheapest = top_per_group(restaurants, ["city", "rating"], ["cost", "restaurant_id"], RESULT_LIMIT)
     possible = F.least("matches", F.lit(RESULT_LIMIT))
-    return with_match_summary(logged, restaurants).select(
+    return with_match_summary(logged, cheapest).select(
         *MESSAGE_ID,
         "city",
         F.col("results").alias("logged_results"),
@@ -65,19 +67,21 @@ def overstated_results(events: DataFrame, restaurants: DataFrame) -> DataFrame:
 def prediction_errors(events: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Per day, how far logged predictions lie from the mean rating of restaurants with their votes and cost."""
     logged = (
-        of_kind(events, RATING_PREDICTION)
-        .select(utc_day("event_time").alias("day"), "votes", "cost", predicted_value().alias("predicted"))
-        .dropna(subset=["day", "predicted"])
+        of_kind(events, RATING_PREDICTION, "event_time")
+        .where(predicted_value().isNotNull())
+        .groupBy(utc_day("event_time").alias("day"), "votes", "cost", predicted_value().alias("predicted"))
+        .count()
     )
     comparable = restaurants.groupBy("votes", "cost").agg(F.avg("rating").alias("observed"))
-    error = F.col("predicted") - F.col("observed")
+    error, times = F.col("predicted") - F.col("observed"), F.col("count")
+    compared = F.sum(F.when(error.isNotNull(), times))
     return (
         lookup(logged, comparable, ["votes", "cost"], "left")
         .groupBy("day")
         .agg(
-            F.count("*").alias("predictions"),
-            F.count("observed").alias("compared"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-            F.avg(F.abs(error)).alias("mae"),
+            F.sum(times).alias("predictions"),
+            F.zeroifnull(compared).alias("compared"),
+            F.sqrt(F.sum(times * error * error) / compared).alias("rmse"),
+            (F.sum(times * F.abs(error)) / compared).alias("mae"),
         )
     )

@@ -105,10 +105,11 @@ def parse(messages: DataFrame) -> DataFrame:
         **{name: F.expr(f"fields.{name}") for name in TEXT_FIELDS},
         **{name: number(f"fields.{name}") for name in NUMBER_FIELDS},
     }
+    text = "string(msg_value)"
     return (
-        messages.withColumn("parsed", _computed_once(strict_json.parse_to_end("msg_value", EVENT_FIELDS)))
-        .withColumn("fields", _computed_once(strict_json.only_object("msg_value", "parsed", EVENT_FIELDS)))
-        .drop("parsed")
+        messages.withColumn("leading", _computed_once(strict_json.leading_object(text, EVENT_FIELDS)))
+        .withColumn("fields", _computed_once(strict_json.only_object(text, "`leading`")))
+        .drop("leading")
         .withColumns(typed)
     )
 

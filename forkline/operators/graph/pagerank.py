@@ -5,34 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkline.plans.lookup import prepare_lookup
-from forkline.plans.stored import materialize, store
+from forkline.plans.lookup import lookup, prepare_lookup
+from forkline.plans.stored import Stored, materialize, store
 
-_VERTEX = ["id", "type"]
+_SIDES = ["city", "cuisine"]
 _STEPS_PER_PLAN = 5
+_SCORE_ROW_BYTES = 16
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank on the undirected cuisine graph. Scores start equal and always add up to 1."""
-    arcs = materialize(
-        edges.selectExpr(
-            "stack(2, city, 'city', cuisine, 'cuisine', cuisine, 'cuisine', city, 'city')"
-            " AS (id, type, to_id, to_type)",
-            "weight",
-        )
-    )
-    vertices = store(arcs.groupBy(*_VERTEX).agg(F.sum("weight").alias("weighted_degree"), F.lit(0.0).alias("score")))
-    even_share = 1 / max(vertices.count, 1)
-    with_scores = prepare_lookup(arcs, _VERTEX, vertices.bytes)
+    """Weighted PageRank on the undirected cuisine graph. Scores start equal and always add up to 1.
 
-    # Every edge runs both ways, so the weights that reach a vertex add up to its own degree.
-    received = F.sum(F.col("score") * F.col("weight") / F.col("weighted_degree"))
-    target = [F.col("to_id").alias("id"), F.col("to_type").alias("type")]
-    figures = [F.sum("weight").alias("weighted_degree"), ((1 - damping) * even_share + damping * received).alias("score")]
+    Vertices are numbered once, so that the iterations join and shuffle numbers instead of names.
+    """
+    edges = materialize(edges)
+    degrees = edges.unpivot("weight", _SIDES, "type", "id").groupBy("id", "type").agg(F.sum("weight").alias("weighted_degree"))
+    vertices = store(degrees.withColumn("vertex", F.monotonically_increasing_id()))
+    with_scores = prepare_lookup(_arcs(edges, vertices), ["vertex"], vertices.count * _SCORE_ROW_BYTES)
 
-    scores = vertices.rows.withColumn("score", F.lit(even_share))
+    even_share = 1 / max(vertices.count, 1)
+    target = F.col("target").alias("vertex")
+    received = ((1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
+    scores = vertices.rows.select("vertex", F.lit(even_share).alias("score"))
     for step in range(iterations):
         if step and step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-        scores = with_scores(scores).groupBy(*target).agg(*figures)
-    return scores
+        # Every edge runs both ways, so every vertex receives something and keeps its row.
+        scores = with_scores(scores).groupBy(target).agg(received)
+    return vertices.rows.join(scores, "vertex").drop("vertex")
+
+
+def _arcs(edges: DataFrame, vertices: Stored) -> DataFrame:
+    """Both directions of each edge, with the `share` of its score that the `vertex` passes to the `target`."""
+    for side in _SIDES:
+        ends = vertices.rows.where(F.col("type") == side)
+        ends = ends.selectExpr(f"id AS {side}", f"vertex AS {side}_vertex", f"weighted_degree AS {side}_degree")
+        edges = lookup(edges, vertices.bounding(ends), [side])
+    return materialize(
+        edges.selectExpr(
+            """stack(2, city_vertex, cuisine_vertex, weight / city_degree,
+                        cuisine_vertex, city_vertex, weight / cuisine_degree) AS (vertex, target, share)"""
+        )
+    )

@@ -17,7 +17,8 @@ COORDINATES = {"latitude": "latitude", "longitude": "longitude"}
 
 def is_clean() -> Column:
     """Whether none of a listing's nine cells is missing and its rating, cost and votes are numbers."""
-    return ~is_missing(*CELLS) & is_number(*MEASURES.values())
+    others = [cell for cell in CELLS if cell not in MEASURES.values()]
+    return ~is_missing(*others) & is_number(*MEASURES.values())
 
 
 def rejection_reason() -> Column:

@@ -13,18 +13,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkline.functions.geo import cartesian, great_circle_km, z_order
-from forkline.plans.lookup import lookup
+from forkline.plans.lookup import lookup, prepare_lookup
 from forkline.plans.ranking import top_per_group
 from forkline.plans.running import ordered_slices
-from forkline.plans.stored import materialize
+from forkline.plans.stored import Stored, materialize, store
 
 _POINT = ["city", "latitude", "longitude"]
 _AXES = ("x", "y", "z")
 # Distances are compared to the millimetre, so a neighbour slightly further away can still tie.
-_DISTANCE_DECIMALS = 6
-_TIE_KM = 2 * 10**-_DISTANCE_DECIMALS
-# How many times finer each grid level is than the one before.
+_RESOLUTION_KM = 1e-6
+# How many times finer each grid level is than the one before, and the most cubes that a reach can touch.
 _REFINEMENT = 4.0
+_MOST_CUBES = 3**3
 
 
 def nearest_neighbours(restaurants: DataFrame, count: int = 3, radius_km: float = 2.0) -> DataFrame:
@@ -38,12 +38,12 @@ def nearest_neighbours(restaurants: DataFrame, count: int = 3, radius_km: float
     # Of the restaurants on one point only the first count + 1 can be anyone's neighbour,
     # and those after them have the same neighbours as the last of these.
     sites = top_per_group(located, _POINT, ["restaurant_id"], count + 1)
-    sites = sites.withColumn("is_last", F.col("rank_no") > count).drop("rank_no")
-    pairs = _pairs_in_reach(_with_reach(sites, count, radius_km), radius_km)
-    nearest_first = [F.round("distance_km", _DISTANCE_DECIMALS), "neighbour_id"]
-    nearest = materialize(top_per_group(pairs, ["restaurant_id"], nearest_first, count))
+    sites = _with_reach(sites.withColumn("is_last", F.col("rank_no") > count).drop("rank_no"), count, radius_km)
+    nearest_first = [F.rint(F.col("distance_km") / _RESOLUTION_KM), "neighbour_id"]
+    nearest = materialize(top_per_group(_pairs_in_reach(sites, radius_km), ["restaurant_id"], nearest_first, count))
 
-    shared = nearest.where("is_last").withColumnRenamed("restaurant_id", "last_id")
+    crowded = sites.rows.where("is_last").select("restaurant_id", *_POINT)
+    shared = nearest.join(crowded, "restaurant_id").withColumnRenamed("restaurant_id", "last_id")
     surplus = lookup(located, shared, _POINT).where("restaurant_id > last_id")
     columns = ["restaurant_id", "rank_no", "neighbour_id", "distance_km"]
     return nearest.select(*columns).unionByName(surplus.select(*columns))
@@ -54,7 +54,7 @@ def _squared_chord(other: Sequence[Column]) -> Column:
     return sum(gap * gap for gap in gaps)
 
 
-def _with_reach(sites: DataFrame, count: int, radius_km: float) -> DataFrame:
+def _with_reach(sites: DataFrame, count: int, radius_km: float) -> Stored:
     """Bound each site's search by the sites next to it on a Z-order curve, and pick its grid level.
 
     Any `count` other sites give a correct bound; the curve only makes it a tight one.
@@ -66,41 +66,41 @@ def _with_reach(sites: DataFrame, count: int, radius_km: float) -> DataFrame:
     steps = [step for step in range(-count, count + 1) if step]
     chords = [_squared_chord([F.lag(axis, step).over(curve) for axis in _AXES]) for step in steps]
     chords = F.sort_array(F.array(*(F.coalesce(chord, F.lit(radius_km**2)) for chord in chords)))
-    reach = F.least(F.sqrt(chords[count - 1]), F.lit(radius_km)) + _TIE_KM
-    return materialize(
+    reach = F.least(F.sqrt(chords[count - 1]), F.lit(radius_km)) + 2 * _RESOLUTION_KM
+    return store(
         sites.withColumns(cartesian(latitude, longitude))
         .select("restaurant_id", *_POINT, "is_last", reach.alias("reach"))
         .withColumn("level", F.greatest(F.floor(F.log(_REFINEMENT, radius_km / F.col("reach"))), F.lit(0)))
     )
 
 
-def _pairs_in_reach(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Pair each site with the others within its reach, by joining on cubes at least twice as wide."""
+def _pairs_in_reach(sites: Stored, radius_km: float) -> DataFrame:
+    """Pair each site with the others within its reach, by joining on cubes about twice as wide or more."""
     width = 2 * radius_km / F.pow(F.lit(_REFINEMENT), "level")
-    sites = sites.withColumns(cartesian(F.col("latitude"), F.col("longitude")))
+    placed = sites.rows.withColumns(cartesian(F.col("latitude"), F.col("longitude")))
 
-    probes = sites
+    probes = placed
     for axis in _AXES:
         low, high = (F.floor((F.col(axis) + side * F.col("reach")) / width) for side in (-1, 1))
         probes = probes.withColumn(f"cube_{axis}", F.explode(F.sequence(low, high)))
-    probes = probes.select(F.xxhash64("level", *(f"cube_{axis}" for axis in _AXES)).alias("cube"), *sites.columns)
+    cube = F.xxhash64("level", *(f"cube_{axis}" for axis in _AXES))
+    probes = probes.select(cube.alias("cube"), "city", "restaurant_id", *_AXES, "reach")
 
-    levels_in_use = sites.groupBy("city").agg(F.collect_set("level").alias("levels"))
+    levels_in_use = sites.rows.groupBy("city").agg(F.collect_set("level").alias("levels"))
     neighbours = (
-        lookup(sites, levels_in_use, ["city"])
+        lookup(placed, levels_in_use, ["city"])
         .withColumn("level", F.explode("levels"))
         .select(
             F.xxhash64("level", *(F.floor(F.col(axis) / width) for axis in _AXES)).alias("cube"),
             "city",
             F.col("restaurant_id").alias("neighbour_id"),
-            *(F.col(name).alias(f"neighbour_{name}") for name in (*_AXES, "latitude", "longitude")),
+            *(F.col(axis).alias(f"neighbour_{axis}") for axis in _AXES),
         )
     )
     chord = _squared_chord([F.col(f"neighbour_{axis}") for axis in _AXES])
-    distance = great_circle_km(*map(F.col, ("latitude", "longitude", "neighbour_latitude", "neighbour_longitude")))
     return (
-        lookup(neighbours, probes.drop("level"), ["cube", "city"])
+        prepare_lookup(neighbours, ["cube", "city"], _MOST_CUBES * sites.bytes)(probes)
         .where((chord <= F.col("reach") * F.col("reach")) & (F.col("neighbour_id") != F.col("restaurant_id")))
-        .select("restaurant_id", *_POINT, "is_last", "neighbour_id", distance.alias("distance_km"))
+        .select("restaurant_id", "neighbour_id", great_circle_km(chord).alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
     )

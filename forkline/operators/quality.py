@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.functions.numbers import is_integer, is_number, number
-from forkline.functions.text import folded, is_missing
+from forkline.functions.text import digest, folded, is_missing
 from forkline.operators.listings import MEASURES
 from forkline.plans.lookup import lookup
 from forkline.plans.ranking import top_per_group
@@ -91,10 +91,8 @@ def duplicates(listings: DataFrame) -> DataFrame:
     Addresses can be very long, so only a SHA-256 digest of the three is shuffled.
     """
     # Folded text holds no line feed, so joining with one keeps the three cells apart.
-    place = F.unhex(F.sha2(F.concat_ws("\n", *map(folded, _PLACE_CELLS)), 256))
-    for cell in _PLACE_CELLS:
-        listings = listings.where(~is_missing(cell))
-    places = materialize(listings.select("restaurant_id", place.alias("place")))
+    place = digest(F.concat_ws("\n", *map(folded, _PLACE_CELLS)))
+    places = materialize(listings.where(~is_missing(*_PLACE_CELLS)).select("restaurant_id", place.alias("place")))
     repeated = (
         places.groupBy("place")
         .agg(F.min("restaurant_id").alias("first_id"), F.count("*").alias("copies"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.functions import strict_json
+from forkline.functions.text import digest
 from forkline.operators.events import kind_or_empty, parse
 from forkline.schemas import STREAM_FIELDS
 
@@ -76,10 +77,10 @@ def offset_ranges(messages: DataFrame) -> DataFrame:
 
 def partition_report(messages: DataFrame) -> DataFrame:
     """Per partition: its load and offset gaps, and its invalid, resent, late and early messages."""
-    digest = F.when(F.col("valid"), F.unhex(F.sha2("msg_value", 256)))
+    content = F.when(F.col("valid"), digest("msg_value"))
     contents = (
         parse(messages)
-        .select("msg_partition", "valid", digest.alias("digest"), timeliness().alias("timeliness"))
+        .select("msg_partition", "valid", content.alias("digest"), timeliness().alias("timeliness"))
         .groupBy("msg_partition")
         .agg(
             F.count_if(~F.col("valid")).alias("invalid"),

@@ -17,6 +17,8 @@ from forkline.plans.stored import materialize, store
 from forkline.settings import WINDOW_ROWS
 
 _SLICE = "_slice"
+# A window deals slices to tasks by their hash, which evens out only if each task gets several.
+_SLICES_PER_PARTITION = 4
 
 
 def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -28,7 +30,8 @@ def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     table = store(rows)
     if table.count <= WINDOW_ROWS.of(rows.sparkSession):
         return table.rows, list(keys)
-    sliced = table.rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = table.rows.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
     return materialize(sliced), [*keys, _SLICE]
 
 

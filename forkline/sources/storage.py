@@ -36,6 +36,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkline.functions.text import digest
 from forkline.operators import events
+from forkline.plans.copies import without_local_copies
 from forkline.plans.lookup import lookup
 from forkline.schemas import MESSAGE_ID
 from forkline.streaming.run import StreamRun, cached
@@ -75,13 +75,7 @@ def drop_resends(messages: DataFrame, run: StreamRun) -> DataFrame:
 
     Events carry no id, so the state is the SHA-256 digest of every value seen.
     """
-    values = messages.select("msg_value").mapInArrow(_without_local_copies, "msg_value binary")
-    payloads = events.decode(values).select(F.col("msg_value").cast("string").alias("payload"), "kind", "event_time")
-    first_seen = payloads.withColumn("digest", F.unhex(F.sha2("payload", 256))).dropDuplicates(["digest"])
+    payloads = events.decode(without_local_copies(messages.select("msg_value")))
+    payloads = payloads.select(F.col("msg_value").cast("string").alias("payload"), "kind", "event_time")
+    first_seen = payloads.withColumn("digest", digest("payload")).dropDuplicates(["digest"])
     return run.append(first_seen=first_seen.drop("digest"))
-
-
-def _without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out a storm of copies before the shuffle; streaming deduplication would send them all to one task."""
-    for batch in batches:
-        yield pa.record_batch([batch.column(0).unique()], schema=batch.schema)

@@ -12,13 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from forkline.sources.batch_tables import AppendTable, KeyedTable
 from forkline.sources.storage import scratch_scope
 
-# State that must outlive any delay can outgrow the heap, so it is kept on disk unless the session says otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -78,7 +72,7 @@ class StreamRun:
         checkpoint = self.checkpoint or f"{self.output}/checkpoints"
         queries: list[StreamingQuery] = []
         try:
-            with _defaults(self.spark, _STATE_DEFAULTS):
+            with _stream_defaults(self.spark):
                 for name, writer in writers.items():
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{checkpoint}/{name}"))
             running = queries
@@ -90,8 +84,15 @@ class StreamRun:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
-    """Supply the settings that the session lacks. A query copies the session's settings when it starts."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Supply these settings where the session lacks them. A query copies the session's settings when it starts."""
+    conf = {
+        # State that must outlive any delay can outgrow the heap, so it is kept on disk.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Left alone, the file source spends one task on listing each file of a batch.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
     unset = [key for key in conf if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, conf[key])

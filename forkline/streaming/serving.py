@@ -9,6 +9,7 @@ from forkline.ml import trees
 from forkline.operators.events import decode, of_kind, predicted_value
 from forkline.operators.listings import cuisine_supply
 from forkline.operators.search.recommend import recommend, with_pages
+from forkline.plans.copies import without_local_copies
 from forkline.plans.lookup import lookup
 from forkline.plans.stored import materialize, store
 from forkline.schemas import MESSAGE_ID, RATING_PREDICTION, RECOMMENDATION
@@ -46,7 +47,7 @@ def answer_requests(requests: DataFrame, restaurants: DataFrame, run: StreamRun)
         pages = with_pages(batch, recommend(batch, restaurants))
         answers.write(pages.select("request_id", "restaurant_ids", "results"), batch_id)
 
-    run.for_each_batch("answers", requests.dropDuplicates(["request_id"]), answer)
+    run.for_each_batch("answers", without_local_copies(requests).dropDuplicates(["request_id"]), answer)
     return answers.read()
 
 
