@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return _use_all_cores(spark.read.schema(TABLES[name]).parquet(path), name, path)
 
 
+def single_row(spark: SparkSession, name: str, json_text: str) -> DataFrame:
+    """One request or queued event, written as a JSON object. Its id and its time may be left out."""
+    parsed = F.from_json(F.lit(json_text), TABLES[name], {"mode": "FAILFAST"})
+    row_id, time = TABLES[name].names[:2]
+    now = F.lit(datetime.now(UTC))
+    row = spark.range(1, numPartitions=1).select(F.inline(F.array(parsed)))
+    return row.withColumns({row_id: F.coalesce(row_id, F.unix_micros(now)), time: F.coalesce(time, now)})
+
+
 def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a Parquet file, or the files that arrive in a folder, as a stream."""
     reader = spark.readStream.schema(TABLES[name])
