@@ -59,6 +59,7 @@ COMMANDS = {
     # Streams.
     "watch": (messages.decode_to_console, MESSAGE_STREAM, RUN),
     "decode": (messages.decode_to_text, MESSAGE_STREAM, RUN),
+    "route-live": (messages.route, MESSAGE_STREAM, RUN),
     "archive": (messages.archive, MESSAGE_STREAM, RUN),
     "consume": (messages.consume, MESSAGE_STREAM, RUN),
     "drop-resends": (messages.drop_resends, MESSAGE_STREAM, RUN),
@@ -70,6 +71,7 @@ COMMANDS = {
     "closed-hours": (totals.closed_hours, MESSAGE_STREAM, RUN),
     "enrich": (live.enrich_recommendations, MESSAGE_STREAM, RESTAURANTS, RUN),
     "serve-requests": (live.answer_requests, stream("recommend_requests"), RESTAURANTS, RUN),
+    "serve-questions": (live.answer_questions, stream("chat_questions"), RESTAURANTS, RUN),
     "rescore": (live.rescore_predictions, MESSAGE_STREAM, MODEL_PATH, RUN),
     "check-delivery": (delivery.check_delivery, stream("recommend_requests"), MESSAGE_STREAM, RUN),
     "rank-deliveries": (exports.rank_each_delivery, stream("listing_files"), RUN),

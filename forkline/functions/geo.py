@@ -17,7 +17,7 @@ _BIT_SPREAD = (
 )
 
 
-def great_circle_km(squared_chord: Column) -> Column:
+def surface_km(squared_chord: Column) -> Column:
     """The distance along the surface between two points, from the square of the straight line between them."""
     return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(squared_chord) / (2 * EARTH_RADIUS_KM), F.lit(1.0)))
 
@@ -32,6 +32,12 @@ def cartesian(latitude: Column, longitude: Column) -> dict[str, Column]:
     }
 
 
+def distance_km(one: tuple[Column, Column], other: tuple[Column, Column]) -> Column:
+    """The great-circle distance between two points, each given as latitude and longitude."""
+    gaps = (a - b for a, b in zip(cartesian(*one).values(), cartesian(*other).values(), strict=True))
+    return surface_km(sum(gap * gap for gap in gaps))
+
+
 def z_order(latitude: Column, longitude: Column) -> Column:
     """The position on a Z-order curve: points that are close on the curve are mostly close on Earth."""
 

@@ -46,7 +46,7 @@ def marked_members(text: str) -> Column:
     """The members of a valid JSON object as a map, in order and with repeated keys.
 
     Read as text, "1" and 1 look alike, so every JSON string first gets a mark at its start.
-    `member_name` and `member_type` read the keys and values of the result.
+    `member_name` and `type_marks` read the keys and values of the result.
     """
     marked = f"""regexp_replace({text}, r'{_JSON_STRING}', '"{_STRING_MARK}$1"')"""
     return F.expr(f"from_json({marked}, 'MAP<STRING, STRING>')")
@@ -57,10 +57,15 @@ def member_name(marked_key: str) -> Column:
     return F.expr(f"substr({marked_key}, {len(_STRING_MARK) + 1})")
 
 
-def member_type(marked_value: str) -> Column:
-    """The JSON type of a marked member's value."""
+def type_marks(members: str) -> Column:
+    """The first character of each marked member's value, which is all that its type depends on."""
+    return F.expr(f"transform(map_values({members}), value -> coalesce(substr(value, 1, 1), 'n'))")
+
+
+def member_type(type_mark: str) -> Column:
+    """The JSON type that one of the `type_marks` stands for."""
     return F.expr(
-        f"""CASE coalesce(substr({marked_value}, 1, 1), 'n')
+        f"""CASE {type_mark}
             WHEN '{_STRING_MARK}' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
             WHEN '{{' THEN 'object' WHEN '[' THEN 'array' ELSE 'number'
         END"""

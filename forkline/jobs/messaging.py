@@ -30,7 +30,7 @@ def publish(outbox: DataFrame, output: str, broker: Broker, topic: str = DEFAULT
 def route(messages: DataFrame, output: str) -> DataFrame:
     """Write the analytics update of each event to `updates`, rejecting messages that are no JSON object."""
     tally = Observation()
-    parsed = events.parse(messages).observe(tally, F.count_if(~F.col("valid")).alias("rejected"))
+    parsed = events.parse(messages, events.ROUTED_FIELDS).observe(tally, F.count_if(~F.col("valid")).alias("rejected"))
     updates = write_table(events.route(parsed.where("valid")), f"{output}/updates")
     log.info("Rejected %d messages that are no JSON object.", tally.get["rejected"])
     return updates
@@ -38,4 +38,4 @@ def route(messages: DataFrame, output: str) -> DataFrame:
 
 def collect_dead_letters(messages: DataFrame, output: str) -> DataFrame:
     """Write the messages that event analytics cannot use to `dead_letters`."""
-    return write_table(events.dead_letters(events.parse(messages)), f"{output}/dead_letters")
+    return write_table(events.dead_letters(events.parse(messages, fields=[])), f"{output}/dead_letters")

@@ -20,8 +20,8 @@ def recommend_all(
     """Write each request's best restaurants to `recommendations`. A request that finds none also sends its event."""
     table = write_table(recommend.recommend(requests, clean_restaurants(listings)), f"{output}/recommendations")
     pages = recommend.with_pages(requests, table)
-    outbox = events.queue(pages, RECOMMENDATION, "request_id", "requested_at", ["city", "budget", "min_rating", "results"])
-    broker.send(events.encode(outbox, topic))
+    payload = ["city", "budget", "min_rating", "results"]
+    broker.send(events.encode(events.queue(pages, RECOMMENDATION, "request_id", "requested_at", payload), topic))
     return table
 
 
@@ -46,7 +46,8 @@ def answer_all(
     questions: DataFrame, listings: DataFrame, output: str, broker: Broker, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Write the assistant's answer to each question to `chat_answers`."""
-    table = write_table(assistant.answer(questions, clean_restaurants(listings)), f"{output}/chat_answers")
+    answers = assistant.answer(questions.distinct(), assistant.replies(clean_restaurants(listings)))
+    table = write_table(answers, f"{output}/chat_answers")
     payload = ["question AS query", "answer AS response"]
     broker.send(events.encode(events.queue(table, CHAT_QUERY, "question_id", "asked_at", payload), topic))
     return table.select("question_id", "intent", "answer")

@@ -14,17 +14,19 @@ from forkline.ml.datasets import SEED
 from forkline.plans.stored import store
 
 _AXES = ("rating", "popularity", "price")
-# Centres are fitted on the means of grid cells this many standard deviations wide.
+# Centres are fitted on the means of grid cells this many standard deviations wide. The outermost
+# cells take in all beyond them, so there are at most 65 x 65 x 65 however many the restaurants are.
 _CELL_WIDTH = 0.25
+_OUTERMOST_CELL = 32
 
 
 def market_segments(restaurants: DataFrame, segments: int = 5) -> DataFrame:
     """Each rated restaurant's k-means `segment`, numbered by rising mean rating, and `distance` from its mean."""
     points = _standardised(restaurants)
-    cells = points.groupBy(*(F.floor(F.col(axis) / _CELL_WIDTH) for axis in _AXES)).agg(
+    cells = points.groupBy(*map(_cell, _AXES)).agg(
         F.array(*(for_ranking(F.avg(axis)) for axis in _AXES)).alias("mean"), F.count("*").alias("weight")
     )
-    # Standardised points fill few cells, however many they are. One sorted file makes the fit repeatable.
+    # One sorted file makes the fit repeatable.
     cells = store(cells.select("mean", "weight").repartition(1).sortWithinPartitions("mean"))
     if not cells.count:
         return points.select("restaurant_id", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
@@ -36,7 +38,8 @@ def market_segments(restaurants: DataFrame, segments: int = 5) -> DataFrame:
     means = sorted(assigned.groupBy("cluster").avg(*_AXES).collect(), key=lambda mean: mean[1:])
 
     def per_cluster(values: Sequence[Column | int]) -> Column:
-        return F.coalesce(*(F.when(F.col("cluster") == mean.cluster, value) for mean, value in zip(means, values)))
+        cases = zip(means, values, strict=True)
+        return F.coalesce(*(F.when(F.col("cluster") == mean.cluster, value) for mean, value in cases))
 
     return assigned.select(
         "restaurant_id",
@@ -61,5 +64,9 @@ def _standardised(restaurants: DataFrame) -> DataFrame:
     return raw.rows.withColumns({axis: standard(axis) for axis in _AXES})
 
 
+def _cell(axis: str) -> Column:
+    return F.greatest(F.lit(-_OUTERMOST_CELL), F.least(F.floor(F.col(axis) / _CELL_WIDTH), F.lit(_OUTERMOST_CELL)))
+
+
 def _squared_distance(centre: Sequence[float]) -> Column:
     return sum(F.pow(F.col(axis) - float(position), 2) for axis, position in zip(_AXES, centre, strict=True))

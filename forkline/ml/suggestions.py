@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkline.functions.numbers import for_ranking
@@ -18,7 +18,7 @@ from forkline.operators.graph.similarity import similar_cities
 from forkline.operators.listings import cuisine_supply
 from forkline.plans.lookup import lookup
 from forkline.plans.ranking import top_per_group
-from forkline.plans.running import running_total
+from forkline.plans.running import numbered
 from forkline.plans.stored import Stored, materialize, store
 
 _EDGE = ["city", "cuisine"]
@@ -66,10 +66,9 @@ class TasteModel:
 
 def _effects(edges: DataFrame, side: str) -> Stored:
     """Each city's or cuisine's shrunken mean residual, and a dense number for it, which ALS needs."""
-    effect: Column = for_ranking(F.sum("residual") / (F.count("*") + _PRIOR))
-    effects = edges.groupBy(side).agg(effect.alias(f"{side}_effect"), F.lit(side).alias("side"))
-    numbered = running_total(effects, ["side"], [side], F.lit(1))
-    return store(numbered.select(side, f"{side}_effect", F.col("before").cast("int").alias(f"{side}_no")))
+    effect = for_ranking(F.sum("residual") / (F.count("*") + _PRIOR))
+    effects = numbered(edges.groupBy(side).agg(effect.alias(f"{side}_effect")), [], [side])
+    return store(effects.select(side, f"{side}_effect", F.col("rank_no").cast("int").alias(f"{side}_no")))
 
 
 def suggest_cuisines(restaurants: DataFrame, limit: int = 5) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from forkline.functions.times import utc_day
 from forkline.operators.cities import standout_names
 from forkline.plans.lookup import lookup
 from forkline.plans.ranking import first_value, top_per_group
-from forkline.plans.running import running_total
+from forkline.plans.running import numbered
 from forkline.plans.stored import materialize
 
 # The keywords that the assistant knows, in order of precedence, and its reply to anything else.
@@ -27,24 +29,27 @@ def intent(question: Column | str) -> Column:
     return F.coalesce(*(F.when(text.contains(keyword), keyword) for keyword in KEYWORDS), F.lit(NO_INTENT))
 
 
+def _with_intent(questions: DataFrame) -> DataFrame:
+    return questions.where(F.col("question") != "").withColumn("intent", intent("question"))
+
+
 def _asked(questions: DataFrame) -> DataFrame:
     """Each question that has any text once, with its intent. Rows with the same id are copies."""
-    return questions.where(F.col("question") != "").distinct().withColumn("intent", intent("question"))
+    return _with_intent(questions.distinct())
 
 
-def answer(questions: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Add `intent` and `answer` to each question. The four possible answers are computed once for all."""
-    names = restaurants.agg(F.struct(*standout_names())).scalar()
+def replies(restaurants: DataFrame) -> dict[str, str | None]:
+    """The reply to each intent. There are only five, so they are worked out once for all questions."""
     cities = restaurants.groupBy("city").agg(F.avg("rating").alias("rating"))
-    answers = {
-        "best": names["best_name"],
-        "cheap": names["cheapest_name"],
-        "city": first_value(cities, "city", [for_ranking("rating").desc(), "city"]),
-        "popular": names["popular_name"],
-        NO_INTENT: F.lit(HINT),
-    }
-    reply = F.coalesce(*(F.when(F.col("intent") == name, text) for name, text in answers.items()))
-    return _asked(questions).withColumn("answer", reply)
+    top_city = first_value(cities, "city", [for_ranking("rating").desc(), "city"])
+    best, cheap, popular, city = restaurants.agg(*standout_names()).select("*", top_city).first()
+    return {"best": best, "cheap": cheap, "city": city, "popular": popular, NO_INTENT: HINT}
+
+
+def answer(questions: DataFrame, reply_to: Mapping[str, str | None]) -> DataFrame:
+    """Add `intent` and `answer` to each row of a table or stream of questions that has any text."""
+    reply = F.coalesce(*(F.when(F.col("intent") == name, text) for name, text in reply_to.items()))
+    return _with_intent(questions).withColumn("answer", reply)
 
 
 def daily_intents(questions: DataFrame) -> DataFrame:
@@ -93,9 +98,9 @@ def unanswered_topics(questions: DataFrame, examples: int = 3) -> DataFrame:
         .groupBy("topic")
         .agg(F.sort_array(F.collect_list(F.struct("rank_no", "text")))["text"].alias("examples"))
     )
-    topics = sizes.join(commonest, "topic").withColumns({"scope": F.lit("all"), "fewest": -F.col("questions")})
-    return running_total(topics, ["scope"], ["fewest", "topic"], F.lit(1)).select(
-        (F.col("before") + 1).alias("rank_no"),
+    topics = sizes.join(commonest, "topic").withColumn("fewest", -F.col("questions"))
+    return numbered(topics, [], ["fewest", "topic"]).select(
+        "rank_no",
         "topic",
         "questions",
         (F.col("questions") / wordings.agg(F.sum("questions")).scalar()).alias("share"),

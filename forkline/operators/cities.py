@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.functions.numbers import RANKING_DECIMALS
+from forkline.functions.numbers import RANKING_DECIMALS, for_ranking
+from forkline.functions.text import folded
 from forkline.operators.listings import by_cuisine
 from forkline.plans.lookup import lookup
-from forkline.plans.running import percentile_ranks, running_max, value_positions
+from forkline.plans.running import middle_values, percentile_ranks, running_max
 from forkline.plans.stored import materialize
 
 
@@ -18,17 +19,6 @@ def standout_names() -> list[Column]:
     return [F.min_by("name", F.struct(key, "restaurant_id")).alias(name) for name, key in lowest_wins.items()]
 
 
-def median_costs(restaurants: DataFrame) -> DataFrame:
-    """Each city's exact median cost, found from the counts of its distinct costs."""
-    middle = F.col("overall") / 2
-    return (
-        value_positions(restaurants, ["city"], "cost")
-        .where(middle.between(F.col("before"), F.col("before") + F.col("count")))
-        .groupBy("city")
-        .agg(F.avg("cost").alias("median_cost"))
-    )
-
-
 def scorecards(restaurants: DataFrame) -> DataFrame:
     """One profile per city: size, plain and vote-weighted rating, typical cost, variety and standouts."""
     restaurants = materialize(restaurants.drop("latitude", "longitude"))
@@ -41,15 +31,37 @@ def scorecards(restaurants: DataFrame) -> DataFrame:
         F.struct(*standout_names()).alias("standouts"),
     )
     variety = by_cuisine(restaurants).groupBy("city").agg(F.count_distinct("cuisine").alias("cuisine_count"))
-    cards = figures.join(median_costs(restaurants), "city").join(variety, "city", "left")
+    medians = middle_values(restaurants, ["city"], "cost").groupBy("city").agg(F.avg("cost").alias("median_cost"))
+    cards = figures.join(medians, "city").join(variety, "city", "left")
     return cards.fillna({"cuisine_count": 0}).select("*", "standouts.*").drop("standouts")
 
 
+def chains(restaurants: DataFrame, least_cities: int = 2) -> DataFrame:
+    """Names that are listed in several cities, apart from case and spacing, and where each is rated best.
+
+    Ratings of 0, which mean not rated yet, are left out of the means.
+    """
+    rated = F.nullif("rating", F.lit(0.0))
+    branches = restaurants.groupBy(folded("name").alias("chain"), "city").agg(
+        F.count("*").alias("listed"), F.count(rated).alias("rated"), F.sum(rated).alias("rating_sum")
+    )
+    local_rating = for_ranking(F.try_divide("rating_sum", "rated"))
+    return (
+        branches.groupBy("chain")
+        .agg(
+            F.sum("listed").alias("restaurants"),
+            F.count("*").alias("cities"),
+            F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
+            F.min_by("city", F.when(F.col("rated") > 0, F.struct(-local_rating, "city"))).alias("best_city"),
+        )
+        .where(F.col("cities") >= least_cities)
+    )
+
+
 def votes_percentiles(restaurants: DataFrame) -> DataFrame:
     """Each restaurant's exact percentile by votes, among all restaurants and within its city."""
     voted = materialize(restaurants.select("restaurant_id", "city", "votes"))
-    overall = percentile_ranks(voted.withColumn("scope", F.lit("all")), ["scope"], "votes")
-    overall = overall.select("votes", F.col("votes_pct").alias("overall_pct"))
+    overall = percentile_ranks(voted, [], "votes").withColumnRenamed("votes_pct", "overall_pct")
     local = percentile_ranks(voted, ["city"], "votes").withColumnRenamed("votes_pct", "city_pct")
     return lookup(lookup(voted, overall, ["votes"]), local, ["city", "votes"]).select(
         "restaurant_id", "city", "votes", "overall_pct", "city_pct"

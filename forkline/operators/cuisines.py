@@ -60,12 +60,13 @@ def served_together(restaurants: DataFrame) -> DataFrame:
 
 def frequent_combinations(restaurants: DataFrame, at_least: int = 5, one_in: int = 1000) -> DataFrame:
     """Combinations of two or more cuisines that `at_least` so many restaurants, and one in `one_in`, offer."""
-    menus = store(restaurants.select(cuisine_set("cuisines").alias("items")))
+    is_combination = F.size("items") > 1
+    menus = store(restaurants.select(cuisine_set("cuisines").alias("items")), combinations=F.count_if(is_combination))
     needed = max(at_least, math.ceil(menus.count / one_in))
     # The miner takes a share and turns it back into a count; the half keeps that clear of float error.
-    share = min(1.0, (needed - 0.5) / max(menus.count, 1))
-    frequent = FPGrowth(minSupport=share).fit(menus.rows).freqItemsets
-    return frequent.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
+    share = min(1.0, (needed - 0.5) / max(menus.figures["combinations"], 1))
+    frequent = FPGrowth(minSupport=share).fit(menus.rows.where(is_combination)).freqItemsets
+    return frequent.where(is_combination & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), CUISINE_SEPARATOR).alias("cuisines"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("restaurants"),

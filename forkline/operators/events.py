@@ -15,7 +15,6 @@ from forkline.functions.times import event_time
 from forkline.schemas import (
     CHAT_QUERY,
     DEFAULT_TOPIC,
-    EVENT_FIELDS,
     EVENT_KINDS,
     MESSAGE_ID,
     RATING_PREDICTION,
@@ -35,6 +34,8 @@ NUMBER_FIELDS = (
     "predicted_rating",
     "sample_id",
 )
+PAYLOAD_FIELDS = (*TEXT_FIELDS, *NUMBER_FIELDS)
+ROUTED_FIELDS = ("city", "query", "results", "prediction", "predicted_rating")
 _COUNT_FIELDS = ("votes", "results", "sample_id")
 
 # What stands in for an absent city or query, and the wording of the router's updates.
@@ -92,26 +93,38 @@ def encode(outbox: DataFrame, default_topic: str = DEFAULT_TOPIC) -> DataFrame:
     )
 
 
-def parse(messages: DataFrame) -> DataFrame:
-    """Add `valid`, the event's `fields` as text, and its `kind`, `event_time` and typed fields to every message.
+def parse(messages: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
+    """Add `valid`, `kind`, `event_time` and the typed payload fields to every message.
 
-    A message is valid if it is the UTF-8 text of exactly one JSON object; otherwise all that is
+    A message is valid if it is the UTF-8 text of exactly one JSON object; otherwise all else that is
     added is null. Fields are read as text first, so senders that quote their numbers are understood.
+    Spark cannot prune the parser's fields, so a job that needs only a few is faster if it names them.
     """
     typed = {
         "valid": F.expr("fields IS NOT NULL"),
         "kind": F.expr("lower(fields.event)"),
         "event_time": event_time("fields.timestamp"),
-        **{name: F.expr(f"fields.{name}") for name in TEXT_FIELDS},
-        **{name: number(f"fields.{name}") for name in NUMBER_FIELDS},
+        **{name: (number if name in NUMBER_FIELDS else F.expr)(f"fields.{name}") for name in fields},
     }
+    return _with_text_fields(messages, ["event", "timestamp", *fields]).withColumns(typed).drop("fields")
+
+
+def decode(messages: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
+    """The valid messages, parsed: what most operators take as `events`. The event archive serves as well."""
+    return parse(messages, fields).where("valid")
+
+
+def flat_text(messages: DataFrame) -> DataFrame:
+    """Every message with the ten stream fields as text, all null for an invalid message."""
+    texts = _with_text_fields(messages, STREAM_FIELDS)
+    return texts.select(*MESSAGE_ID, *(f"fields.{name}" for name in STREAM_FIELDS))
+
+
+def _with_text_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named fields as a struct of text, `fields`, which is null for an invalid message."""
     text = "string(msg_value)"
-    return (
-        messages.withColumn("leading", _computed_once(strict_json.leading_object(text, EVENT_FIELDS)))
-        .withColumn("fields", _computed_once(strict_json.only_object(text, "`leading`")))
-        .drop("leading")
-        .withColumns(typed)
-    )
+    leading = messages.withColumn("fields", _computed_once(strict_json.leading_object(text, names)))
+    return leading.withColumn("fields", _computed_once(strict_json.only_object(text, "fields")))
 
 
 def _computed_once(value: Column) -> Column:
@@ -119,11 +132,6 @@ def _computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """The valid messages, parsed: what most operators take as `events`. The event archive serves as well."""
-    return parse(messages).where("valid")
-
-
 def of_kind(events: DataFrame, kind: str, *required: str) -> DataFrame:
     """The events of one kind in which none of the required fields is null.
 
@@ -136,15 +144,10 @@ def of_kind(events: DataFrame, kind: str, *required: str) -> DataFrame:
     return events.where(F.col("kind") == kind).dropna(subset=["kind", *required])
 
 
-def flat_text(parsed: DataFrame) -> DataFrame:
-    """Every message with the ten stream fields as text, all null for an invalid message."""
-    return parsed.select(*MESSAGE_ID, *(f"fields.{name}" for name in STREAM_FIELDS))
-
-
-def archive_rows(parsed: DataFrame, *kept: Column | str) -> DataFrame:
-    """Events as the archive keeps them, with counts as whole numbers, and any further columns."""
+def archive_rows(parsed: DataFrame) -> DataFrame:
+    """Events as the archive keeps them, with counts as whole numbers."""
     counted = parsed.withColumns({name: whole(name) for name in _COUNT_FIELDS})
-    return counted.select(*MESSAGE_ID, "arrived_at", "kind", "event_time", *TEXT_FIELDS, *NUMBER_FIELDS, *kept)
+    return counted.select(*MESSAGE_ID, "arrived_at", "kind", "event_time", *PAYLOAD_FIELDS)
 
 
 def invalid_reason() -> Column:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkline.plans.lookup import lookup
 from forkline.plans.stored import Stored, store
 
+_OTHER_SIDE = {"city": "cuisine", "cuisine": "city"}
+
 
 def communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Divide the cuisine graph into communities of high modularity, which every row reports.
@@ -18,24 +22,25 @@ def communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     travel only along edges, so no community spans two components.
     """
     graph = store(edges, weight=F.sum("weight"))
-    edges, total = graph.rows, float(graph.figures["weight"] or 1)
-    cuisines = store(
-        edges.groupBy("cuisine").agg(F.xxhash64("cuisine").alias("community"), F.sum("weight").alias("degree"))
-    )
+    total = float(graph.figures["weight"] or 1)
+    degrees = {side: store(graph.rows.groupBy(side).agg(F.sum("weight").alias("degree"))) for side in _OTHER_SIDE}
+    cuisines = replace(degrees["cuisine"], rows=degrees["cuisine"].rows.withColumn("community", F.xxhash64("cuisine")))
     while True:
-        cities = _best_communities(edges, "city", cuisines, "cuisine", total)
-        cuisines = _best_communities(edges, "cuisine", cities, "city", total)
+        cities = _best_communities(graph.rows, "city", degrees["city"], cuisines, total)
+        cuisines = _best_communities(graph.rows, "cuisine", degrees["cuisine"], cities, total)
         if (cuisines.figures["surplus"] - cities.figures["surplus"]) / total < tolerance:
             break
 
     members = _as_vertices(cities.rows, "city").unionByName(_as_vertices(cuisines.rows, "cuisine"))
     shares = members.groupBy("community").agg((F.sum("degree") / (2 * total)).alias("share"))
     by_chance = shares.agg(F.sum(F.col("share") * F.col("share"))).scalar()
-    return members.select("id", "type", "community", (cuisines.figures["inside"] / total - by_chance).alias("modularity"))
+    modularity = cuisines.figures["inside"] / total - by_chance
+    return members.select("id", "type", "community", modularity.alias("modularity"))
 
 
-def _best_communities(edges: DataFrame, side: str, others: Stored, other_side: str, total: float) -> Stored:
+def _best_communities(edges: DataFrame, side: str, degrees: Stored, others: Stored, total: float) -> Stored:
     """For each vertex of one side, the community where its edge weight most exceeds the expected weight."""
+    other_side = _OTHER_SIDE[side]
     volumes = others.rows.groupBy("community").agg(F.sum("degree").alias("volume"))
     labels = lookup(others.rows.select(other_side, "community"), others.bounding(volumes), ["community"])
     links = (
@@ -43,7 +48,6 @@ def _best_communities(edges: DataFrame, side: str, others: Stored, other_side: s
         .groupBy(side, "community", "volume")
         .agg(F.sum("weight").alias("inside"))
     )
-    degrees = edges.groupBy(side).agg(F.sum("weight").alias("degree"))
     surplus = F.col("inside") - F.col("degree") / total * F.col("volume")
     best = F.max(F.struct(surplus.alias("surplus"), "community", "inside"))
     chosen = lookup(links, degrees, [side]).groupBy(side, "degree").agg(best.alias("best"))

@@ -11,7 +11,7 @@ from forkline.functions.numbers import for_ranking, number
 from forkline.functions.text import is_missing, single_cuisines, unless_empty, unless_missing
 from forkline.operators.search.requests import ANY_CUISINE
 from forkline.plans.ranking import first_value, top, top_per_group
-from forkline.plans.running import running_total
+from forkline.plans.running import numbered
 from forkline.plans.stored import store
 
 REPORT_ROWS = 20
@@ -151,8 +151,8 @@ def picker_choices(restaurants: DataFrame) -> DataFrame:
     everything = restaurants.sparkSession.range(1, numPartitions=1).select(
         F.lit("cuisine").alias("picker"), F.col("id").alias("place"), F.lit(ANY_CUISINE).alias("choice")
     )
-    numbered = running_total(listed.unionByName(everything), ["picker"], ["place", "choice"], F.lit(1))
-    return numbered.select("picker", (F.col("before") + 1).alias("rank_no"), "choice")
+    choices = numbered(listed.unionByName(everything), ["picker"], ["place", "choice"])
+    return choices.select("picker", "rank_no", "choice")
 
 
 def cost_rating_points(restaurants: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ TEXTS = {"name": "restaurant_name", "city": "city", "cuisines": "cuisines"}
 MEASURES = {"rating": "aggregate_rating", "cost": "average_cost_for_two", "votes": "votes"}
 COORDINATES = {"latitude": "latitude", "longitude": "longitude"}
 
+# Why a record of an export is rejected; the first that applies counts.
+REJECTION_REASONS = ("cell_count", "missing_cell", "not_a_number")
+
 
 def is_clean() -> Column:
     """Whether none of a listing's nine cells is missing and its rating, cost and votes are numbers."""
@@ -23,11 +26,8 @@ def is_clean() -> Column:
 
 def rejection_reason() -> Column:
     """Why a record of an export cannot become a restaurant, or null if it can."""
-    return (
-        F.when(F.expr("NOT complete"), "cell_count")
-        .when(is_missing(*CELLS), "missing_cell")
-        .when(~is_number(*MEASURES.values()), "not_a_number")
-    )
+    faults = (F.expr("NOT complete"), is_missing(*CELLS), ~is_number(*MEASURES.values()))
+    return F.coalesce(*(F.when(fault, reason) for fault, reason in zip(faults, REJECTION_REASONS, strict=True)))
 
 
 def restaurant_columns() -> list[Column]:

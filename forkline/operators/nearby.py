@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkline.functions.geo import cartesian, great_circle_km, z_order
+from forkline.functions.geo import cartesian, surface_km, z_order
 from forkline.plans.lookup import lookup, prepare_lookup
 from forkline.plans.ranking import top_per_group
 from forkline.plans.running import ordered_slices
@@ -101,6 +101,6 @@ def _pairs_in_reach(sites: Stored, radius_km: float) -> DataFrame:
     return (
         prepare_lookup(neighbours, ["cube", "city"], _MOST_CUBES * sites.bytes)(probes)
         .where((chord <= F.col("reach") * F.col("reach")) & (F.col("neighbour_id") != F.col("restaurant_id")))
-        .select("restaurant_id", "neighbour_id", great_circle_km(chord).alias("distance_km"))
+        .select("restaurant_id", "neighbour_id", surface_km(chord).alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
     )

@@ -1,19 +1,21 @@
-"""Audits of the raw listings: what is dirty, what is listed twice and what is spelled in several ways."""
+"""Audits of the listings: what is dirty, listed twice, in the wrong place or spelled in several ways."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkline.functions.geo import distance_km
 from forkline.functions.numbers import is_integer, is_number, number
 from forkline.functions.text import digest, folded, is_missing
-from forkline.operators.listings import MEASURES
+from forkline.operators.listings import COORDINATES, MEASURES, REJECTION_REASONS, rejection_reason
 from forkline.plans.lookup import lookup
 from forkline.plans.ranking import top_per_group
+from forkline.plans.running import middle_values
 from forkline.plans.stored import materialize
 from forkline.schemas import CELLS
 
-_NUMERIC_CELLS = ("longitude", "latitude", *MEASURES.values())
+_NUMERIC_CELLS = (*COORDINATES.values(), *MEASURES.values())
 _PLACE_CELLS = ("restaurant_name", "city", "address")
 
 
@@ -85,6 +87,21 @@ def inferred_column_types(records: DataFrame) -> DataFrame:
     return counts.withColumn("inferred_type", inferred).drop("integer_cells")
 
 
+def delivery_report(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per delivered export: how many records loading accepts and rejects, and which earlier file it repeats."""
+    outcome = F.coalesce(rejection_reason(), F.lit("accepted"))
+    outcomes = ["accepted", *REJECTION_REASONS]
+    counts = records.select("file_id", outcome.alias("outcome")).groupBy("file_id").pivot("outcome", outcomes).count()
+    contents = materialize(files.select("file_id", "delivered_at", digest("csv_bytes").alias("content")))
+    originals = top_per_group(contents, ["content"], ["delivered_at", "file_id"], 1)
+    return (
+        lookup(contents, originals.select("content", F.col("file_id").alias("original")), ["content"], "left")
+        .join(counts, "file_id", "left")
+        .fillna(0, outcomes)
+        .select("file_id", *outcomes, F.nullif("original", "file_id").alias("repeats_file"))
+    )
+
+
 def duplicates(listings: DataFrame) -> DataFrame:
     """Listings that share name, city and address with another, apart from case and spacing.
 
@@ -103,6 +120,27 @@ def duplicates(listings: DataFrame) -> DataFrame:
     )
 
 
+def misplaced(restaurants: DataFrame, radius_km: float = 100.0) -> DataFrame:
+    """Restaurants far from the middle of their city, and whether their two coordinates were merely `swapped`.
+
+    The middle is the lower median of each coordinate, which neither strays nor longitude 180 can drag away.
+    """
+    known = restaurants.select("restaurant_id", "city", *COORDINATES).dropna().where("latitude != 0 OR longitude != 0")
+    known = materialize(known)
+    middles = (
+        middle_values(known.unpivot("city", list(COORDINATES), "axis", "degrees"), ["city", "axis"], "degrees")
+        .groupBy("city")
+        .agg(*(F.min(F.when(F.col("axis") == axis, F.col("degrees"))).alias(f"city_{axis}") for axis in COORDINATES))
+    )
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    middle = F.col("city_latitude"), F.col("city_longitude")
+    return (
+        lookup(known, middles, ["city"])
+        .where(distance_km((latitude, longitude), middle) > radius_km)
+        .select(*known.columns, *middle, (distance_km((longitude, latitude), middle) <= radius_km).alias("swapped"))
+    )
+
+
 def city_spellings(listings: DataFrame, events: DataFrame) -> DataFrame:
     """Every spelling of a city in listings or events, with the one that most listings use for that city."""
     listed = listings.where(~is_missing("city")).select("city", F.lit(True).alias("listed"))

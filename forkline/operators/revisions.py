@@ -1,12 +1,14 @@
-"""Deciding which export of a restaurant is the current one."""
+"""Deciding which export of a restaurant is the current one, and what changed between exports."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkline.functions.numbers import number
 from forkline.plans.lookup import lookup
 from forkline.plans.ranking import top_per_group
+from forkline.plans.running import running_max
 from forkline.plans.stored import store
 
 
@@ -22,6 +24,24 @@ def as_unrevised(listings: DataFrame) -> DataFrame:
     )
 
 
+def rating_changes(listings: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The revisions that changed their restaurant's rating, next to the rating of the export before them.
+
+    Exports without a readable rating are passed over. One restaurant may have any number of revisions.
+    """
+    version = ["revised_at", "revision_id"]
+    rating = number("aggregate_rating").alias("rating")
+    revised = store(revisions.where(is_applicable()).select("restaurant_id", *version, rating).distinct())
+    first_exports = as_unrevised(listings).select("restaurant_id", *version, rating)
+    revised_ids = revised.bounding(revised.rows.select("restaurant_id").distinct())
+    exports = lookup(first_exports, revised_ids, ["restaurant_id"], "left_semi").unionByName(revised.rows)
+    return (
+        running_max(exports.dropna(subset="rating"), ["restaurant_id"], version, F.struct(*version, "rating"))
+        .select("restaurant_id", "revision_id", "revised_at", F.col("before.rating").alias("previous_rating"), "rating")
+        .where("rating != previous_rating")
+    )
+
+
 def superseding(catalog: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each restaurant's latest revision, if it is newer than what the catalog holds.
 

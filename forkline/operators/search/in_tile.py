@@ -7,13 +7,13 @@ counts and ranks come from one pass per cohort, however many searches it has.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from forkline.functions.numbers import RANKING_DECIMALS
+from forkline.operators.search.patterns import MenuIndex
 from forkline.operators.search.requests import SEARCH
 from forkline.operators.search.scoring import score
 
@@ -99,13 +99,9 @@ class _Tile:
     def pools(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each valid pattern that is found: the listings in whose cuisines, and the searches with it."""
         menus = self.listings["cuisines"].combine_chunks().dictionary_encode()
-        texts, menu_of = menus.dictionary.to_pylist(), menus.indices.to_numpy()
+        index, menu_of = MenuIndex(menus.dictionary), menus.indices.to_numpy()
         for code, asking in _groups(self.patterns.indices.to_numpy()):
-            try:
-                expression = re.compile(self.patterns.dictionary[code].as_py())
-            except (re.error, OverflowError, RecursionError):
-                continue
-            found = np.fromiter(map(expression.search, texts), bool, len(texts))
+            found = index.search(self.patterns.dictionary[code].as_py())
             if found.any():
                 yield np.flatnonzero(found[menu_of]), asking
 

@@ -25,21 +25,24 @@ def timeliness() -> Column:
 
 
 def field_usage(events: DataFrame) -> DataFrame:
-    """The top-level fields and JSON types that each kind of event has, and whether the flat stream shows them."""
-    members = events.select(
-        kind_or_empty(), strict_json.marked_members("string(msg_value)").alias("members")
-    ).withColumn("keys", F.map_keys("members"))
-    members = members.withColumn("has_repeats", F.size(F.array_distinct("keys")) < F.size("keys"))
+    """The top-level fields and JSON types that each kind of event has, and whether the flat stream shows them.
+
+    Events come in few shapes, so the shapes are counted first and only they are taken apart.
+    """
+    members = events.select(kind_or_empty(), strict_json.marked_members("string(msg_value)").alias("members"))
+    shapes = members.groupBy(
+        "kind", F.map_keys("members").alias("keys"), strict_json.type_marks("members").alias("marks")
+    ).count()
     comes_again = F.array_contains(F.slice("keys", F.col("position") + 2, F.size("keys")), F.col("key"))
     return (
-        members.select("kind", "keys", "has_repeats", F.posexplode("members").alias("position", "key", "value"))
-        .where(~(F.col("has_repeats") & comes_again))
+        shapes.select("*", F.posexplode("keys").alias("position", "key"))
+        .where(~comes_again)
         .groupBy(
             "kind",
             strict_json.member_name("key").alias("field_name"),
-            strict_json.member_type("value").alias("json_type"),
+            strict_json.member_type("marks[position]").alias("json_type"),
         )
-        .agg(F.count("*").alias("event_count"))
+        .agg(F.sum("count").alias("event_count"))
         .withColumn("in_schema", F.col("field_name").isin(*STREAM_FIELDS))
     )
 
@@ -79,7 +82,7 @@ def partition_report(messages: DataFrame) -> DataFrame:
     """Per partition: its load and offset gaps, and its invalid, resent, late and early messages."""
     content = F.when(F.col("valid"), digest("msg_value"))
     contents = (
-        parse(messages)
+        parse(messages, fields=[])
         .select("msg_partition", "valid", content.alias("digest"), timeliness().alias("timeliness"))
         .groupBy("msg_partition")
         .agg(

@@ -2,14 +2,14 @@
 
 A plain window sorts each group in one task. Here a large table is first cut into slices of
 consecutive rows; each slice is sorted alone, and only one summary row per slice crosses between them.
-Group keys must not be null.
+Group keys must not be null. Without keys, the whole table is one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forkline.plans.lookup import lookup
@@ -46,6 +46,12 @@ def running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     return _running(rows, keys, order, F.max, value, F.greatest)
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number all rows of each group from 1 in `rank_no`."""
+    counted = running_total(rows, keys, order, F.lit(1))
+    return counted.withColumn("rank_no", F.col("before") + 1).drop("before", "overall")
+
+
 def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value, with the rows that are equal (`count`) and lower (`before`)."""
     return running_total(rows.groupBy(*keys, value).count(), keys, [value], F.col("count"))
@@ -60,6 +66,16 @@ def percentile_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFr
     return value_positions(rows, keys, value).select(*keys, value, pct.alias(f"{value}_pct"))
 
 
+def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's middle value, or its two middle values if they differ. Their mean is the exact median."""
+    is_middle = (F.col("overall") / 2).between(F.col("before"), F.col("before") + F.col("count"))
+    return value_positions(rows, keys, value).where(is_middle).select(*keys, value)
+
+
+def _earlier(parts: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -68,19 +84,19 @@ def _running(
     value: Column,
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    def earlier(parts: Sequence[str], by: Sequence[str]):
-        return Window.partitionBy(*parts).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    if not keys:
+        return _running(rows.withColumn("_all", F.lit(0)), ["_all"], order, aggregate, value, merge).drop("_all")
 
     rows, parts = ordered_slices(rows, keys, order)
     group = Window.partitionBy(*keys)
-    in_slice = aggregate(value).over(earlier(parts, order))
+    in_slice = aggregate(value).over(_earlier(parts, order))
     if _SLICE not in parts:
         return rows.withColumns({"before": in_slice, "overall": aggregate(value).over(group)})
 
     slices = rows.groupBy(*parts).agg(aggregate(value).alias("_summary"))
     carried = slices.select(
         *parts,
-        aggregate("_summary").over(earlier(keys, [_SLICE])).alias("_carried"),
+        aggregate("_summary").over(_earlier(keys, [_SLICE])).alias("_carried"),
         aggregate("_summary").over(group).alias("overall"),
     )
     joined = lookup(rows, carried, parts).withColumn("before", in_slice)

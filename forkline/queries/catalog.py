@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forkline.jobs import catalog
-from forkline.operators import listings, quality
+from forkline.operators import listings, quality, revisions
 from forkline.queries import inputs
 from forkline.sources import exports
 from forkline.sources.storage import scratch_folder
@@ -36,8 +36,20 @@ def explode_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_listing_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after all revisions, each restaurant with its latest export."""
-    revisions = inputs.table(spark, data_dir, "listing_revisions")
-    return catalog.merge_revisions(inputs.listings(spark, data_dir), revisions, scratch_folder(spark))
+    revised = inputs.table(spark, data_dir, "listing_revisions")
+    return catalog.merge_revisions(inputs.listings(spark, data_dir), revised, scratch_folder(spark))
+
+
+def rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revisions that changed a restaurant's rating, with the rating before."""
+    revised = inputs.table(spark, data_dir, "listing_revisions")
+    return revisions.rating_changes(inputs.listings(spark, data_dir), revised)
+
+
+def export_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered export's accepted and rejected records, and the earlier file that it repeats."""
+    files = inputs.table(spark, data_dir, "listing_files")
+    return quality.delivery_report(files, exports.delivered_records(files))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +72,11 @@ def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicates(inputs.listings(spark, data_dir))
 
 
+def misplaced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants whose coordinates lie far from their city, and whether they were merely swapped."""
+    return quality.misplaced(inputs.restaurants(spark, data_dir))
+
+
 def city_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a city in listings and events, with the catalog's usual one."""
-    return quality.city_spellings(inputs.listings(spark, data_dir), inputs.events(spark, data_dir))
+    return quality.city_spellings(inputs.listings(spark, data_dir), inputs.events(spark, data_dir, "city"))

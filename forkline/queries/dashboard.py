@@ -50,6 +50,11 @@ def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.scorecards(inputs.restaurants(spark, data_dir))
 
 
+def restaurant_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that are listed in several cities, with their size, rating and best city."""
+    return cities.chains(inputs.restaurants(spark, data_dir))
+
+
 def votes_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's exact percentile by votes, overall and within its city."""
     return cities.votes_percentiles(inputs.restaurants(spark, data_dir))

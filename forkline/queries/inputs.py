@@ -35,8 +35,9 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "topic_messages")
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode(messages(spark, data_dir))
+def events(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The topic's events with their kind, their time and the named payload fields."""
+    return decode(messages(spark, data_dir), fields)
 
 
 def fresh_run(spark: SparkSession) -> StreamRun:

@@ -1,13 +1,2 @@
--- The records of the delivered files that have nine cells. A Latin-1 byte is its own code point.
-WITH texts AS (
-    SELECT file_id, array_to_string([chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(csv_bytes), '..')], '') AS text
-    FROM listing_files
-), records AS (
-    SELECT file_id, unnest(regexp_extract_all(text, '(("[^"]*")+|[^,\r\n]*)(,(("[^"]*")+|[^,\r\n]*))*')[2:]) AS record
-    FROM texts
-), split AS (
-    SELECT file_id, regexp_extract_all(record || ',', '(("[^"]*")+|[^,]*),', 1) AS cells FROM records
-)
-SELECT file_id, [CASE WHEN cell LIKE '"%' THEN replace(cell[2:-2], '""', '"') ELSE cell END FOR cell IN cells] AS cells
-FROM split
-WHERE len(cells) = 9
+-- The records of the delivered files that have nine cells.
+SELECT * FROM delivered_records WHERE len(cells) = 9

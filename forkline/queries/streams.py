@@ -16,6 +16,11 @@ def stream_decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_to_text(inputs.stream(spark, data_dir), inputs.fresh_run(spark))
 
 
+def stream_route_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analytics update that each event calls for, as the events arrive."""
+    return messages.route(inputs.stream(spark, data_dir), inputs.fresh_run(spark))
+
+
 def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed event archive, filled period by period with a restart between periods."""
     run = inputs.fresh_run(spark)
@@ -79,6 +84,12 @@ def stream_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_requests(requests, inputs.restaurants(spark, data_dir), inputs.fresh_run(spark))
 
 
+def stream_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arriving chat question answered once by the assistant."""
+    questions = inputs.stream(spark, data_dir, "chat_questions")
+    return serving.answer_questions(questions, inputs.restaurants(spark, data_dir), inputs.fresh_run(spark))
+
+
 def stream_score_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction event rescored with a saved boosted model, next to the logged value."""
     model_path = f"{scratch_folder(spark)}/model"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forkline.jobs import messaging
-from forkline.operators import demand, estimates, topic_health
+from forkline.operators import delivery, demand, estimates, topic_health
 from forkline.queries import inputs
 from forkline.sources.brokers import FolderBroker
 from forkline.sources.storage import scratch_folder
@@ -37,31 +37,41 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.partition_report(inputs.messages(spark, data_dir))
 
 
+def sender_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which search after search lost its event on the way to the topic."""
+    events = inputs.events(spark, data_dir, "city", "budget", "min_rating")
+    return delivery.outages(inputs.requests(spark, data_dir), events)
+
+
 def trending_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's fastest-rising pairs of city and cuisine, with a restaurant to feature."""
-    return demand.rising_pairs(inputs.events(spark, data_dir), inputs.restaurants(spark, data_dir))
+    events = inputs.events(spark, data_dir, "city", "cuisine")
+    return demand.rising_pairs(events, inputs.restaurants(spark, data_dir))
 
 
 def demand_supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand for each city and cuisine against the restaurants on offer."""
-    return demand.demand_and_supply(inputs.events(spark, data_dir), inputs.restaurants(spark, data_dir))
+    events = inputs.events(spark, data_dir, "city", "cuisine")
+    return demand.demand_and_supply(events, inputs.restaurants(spark, data_dir))
 
 
 def audit_logged_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged searches run again, flagging result counts that the catalog can no longer deliver."""
-    return demand.overstated_results(inputs.events(spark, data_dir), inputs.restaurants(spark, data_dir))
+    events = inputs.events(spark, data_dir, "city", "budget", "min_rating", "results")
+    return demand.overstated_results(events, inputs.restaurants(spark, data_dir))
 
 
 def logged_prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far logged predictions lie from the ratings of comparable restaurants."""
-    return demand.prediction_errors(inputs.events(spark, data_dir), inputs.restaurants(spark, data_dir))
+    events = inputs.events(spark, data_dir, "votes", "cost", "prediction", "predicted_rating")
+    return demand.prediction_errors(events, inputs.restaurants(spark, data_dir))
 
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the estimated different cities and questions of the last seven days."""
-    return estimates.weekly_reach(inputs.events(spark, data_dir))
+    return estimates.weekly_reach(inputs.events(spark, data_dir, "city", "query"))
 
 
 def approx_frequent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most asked chat queries, with estimated counts."""
-    return estimates.frequent_queries(inputs.events(spark, data_dir))
+    return estimates.frequent_queries(inputs.events(spark, data_dir, "query"))

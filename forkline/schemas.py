@@ -27,7 +27,7 @@ HEADINGS = {
 }
 CELLS = tuple(HEADINGS.values())
 
-# The event fields that the flat text stream shows, and those that only the typed events carry.
+# The event fields that the flat text stream shows.
 STREAM_FIELDS = (
     "event",
     "timestamp",
@@ -40,7 +40,6 @@ STREAM_FIELDS = (
     "query",
     "response",
 )
-EVENT_FIELDS = (*STREAM_FIELDS, "budget", "min_rating", "results", "prediction", "sample_id")
 
 # The kinds of event that the app sends.
 RECOMMENDATION = "recommendation"

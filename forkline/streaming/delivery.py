@@ -1,86 +1,45 @@
-"""Checking that each search reached the topic, since the app drops events silently when the broker is down.
+"""Checking, as both arrive, that each search has its event on the topic.
 
-Either side may arrive any time later, and a popular search can be made thousands of times a minute.
-A stream-to-stream join would hold all rows as state and pair every such request with every such
-event. So both sides are kept as tables, events counted per search and second, and each batch works
-out again only the requests that it touches.
+Either side may arrive any time later. A stream-to-stream join would have to hold all rows as state,
+and would pair every request for a popular search with every event for it. So both sides are kept as
+a table, with events counted per search and second, and each batch judges only the requests it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkline.operators.events import decode, of_kind
+from forkline.operators import delivery
+from forkline.operators.events import decode
 from forkline.plans.lookup import lookup
 from forkline.plans.stored import store
-from forkline.schemas import RECOMMENDATION
 from forkline.streaming.run import StreamRun
 
-# An event fits a request if it has the same filters and happened at most this long after it.
-FIT_SECONDS = 60
-
-_SLOT = ["search", "minute"]
-
 
 def check_delivery(requests: DataFrame, messages: DataFrame, run: StreamRun) -> DataFrame | None:
     """Keep in `request_delivery`, for each request, how many events fit it and when the first one arrived."""
     history, verdicts = run.append_table("search_history"), run.keyed_table("request_delivery", ["request_id"])
-    asked = requests.select(_search(), F.unix_seconds("requested_at").alias("second"), "request_id")
-    logged = of_kind(decode(messages), RECOMMENDATION, "event_time")
-    logged = logged.select(_search(), F.unix_seconds("event_time").alias("second"), "arrived_at")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        sightings = batch.groupBy("search", "second", "request_id").agg(
-            F.count("arrived_at").alias("events"), F.min("arrived_at").alias("first_arrival")
-        )
-        history.write(sightings, batch_id)
-        verdicts.upsert(_touched_verdicts(history.read_batches([batch_id]), history.read(before=batch_id + 1)), batch_id)
+        history.write(batch.groupBy("search", "second", "request_id").agg(*delivery.event_totals()), batch_id)
+        changed = _touched_verdicts(history.read_batches([batch_id]), history.read(before=batch_id + 1))
+        verdicts.upsert(changed, batch_id)
 
+    asked = delivery.asked_searches(requests)
+    logged = delivery.logged_searches(decode(messages, ["city", "budget", "min_rating"]))
     run.for_each_batch("request_delivery", asked.unionByName(logged, allowMissingColumns=True), update)
     return verdicts.read()
 
 
-def _search() -> Column:
-    """The filters as one struct, within which null equals null."""
-    return F.struct("city", F.col("budget").cast("double").alias("budget"), "min_rating").alias("search")
-
-
-def _minute(second: Column) -> Column:
-    return F.floor(second / FIT_SECONDS)
-
-
-def _minutes_of_fitting_requests() -> Column:
-    return F.explode(F.array(_minute(F.col("second")), _minute(F.col("second")) - 1))
-
-
 def _touched_verdicts(news: DataFrame, history: DataFrame) -> DataFrame:
     """Judge the requests that are new or that a new event might fit, reading only the history around them."""
     touched = store(
-        news.select("search", _minutes_of_fitting_requests().alias("minute")).distinct(),
-        start=F.min("minute") * FIT_SECONDS,
-        end=(F.max("minute") + 2) * FIT_SECONDS,
+        news.select("search", delivery.own_and_previous_minute().alias("minute")).distinct(),
+        start=F.min("minute") * delivery.FIT_SECONDS,
+        end=(F.max("minute") + 2) * delivery.FIT_SECONDS,
     )
     nearby = history.where(F.col("second").between(touched.figures["start"], touched.figures["end"]))
-    requests = nearby.dropna(subset="request_id").select(
-        "request_id", "search", F.col("second").alias("asked"), _minute(F.col("second")).alias("minute")
-    )
-    requests = store(lookup(requests, touched, _SLOT, "left_semi").distinct())
-
-    events = nearby.where("events > 0").withColumn("minute", _minutes_of_fitting_requests())
-    per_second = (
-        lookup(events, requests.bounding(requests.rows.select(*_SLOT).distinct()), _SLOT, "left_semi")
-        .groupBy(*_SLOT, "second")
-        .agg(F.sum("events").alias("events"), F.min("first_arrival").alias("first_arrival"))
-    )
-    fits = (F.col("second") - F.col("asked")).between(0, FIT_SECONDS)
-    fitting = F.sum(F.when(fits, F.col("events")).otherwise(0))
-    return (
-        lookup(requests.rows, per_second, _SLOT, "left")
-        .groupBy("request_id")
-        .agg(
-            fitting.alias("fitting_events"),
-            (fitting > 0).alias("delivered"),
-            F.min(F.when(fits, F.col("first_arrival"))).alias("first_arrival"),
-        )
-    )
+    asked = nearby.dropna(subset="request_id").select("search", "second", "request_id")
+    asked = lookup(asked.withColumn("minute", delivery.own_minute()), touched, delivery.SLOT, "left_semi")
+    return delivery.verdicts(asked, nearby.where("events > 0").drop("request_id")).drop("asked")

@@ -1,4 +1,4 @@
-"""Jobs that pass the topic's messages on: decoded, archived, replayed or freed of resends."""
+"""Jobs that pass the topic's messages on: decoded, routed, archived, replayed or freed of resends."""
 
 from __future__ import annotations
 
@@ -19,12 +19,17 @@ log = logging.getLogger(__name__)
 
 def decode_to_text(messages: DataFrame, run: StreamRun) -> DataFrame:
     """Append every message to `decoded` as ten text fields. A bad message gives nulls and stops nothing."""
-    return run.append(decoded=events.flat_text(events.parse(messages)))
+    return run.append(decoded=events.flat_text(messages))
 
 
 def decode_to_console(messages: DataFrame, run: StreamRun) -> None:
     """Print every message as ten text fields."""
-    run.print("printed", events.flat_text(events.parse(messages)))
+    run.print("printed", events.flat_text(messages))
+
+
+def route(messages: DataFrame, run: StreamRun) -> DataFrame:
+    """Append the analytics update that each event calls for to `live_updates`."""
+    return run.append(live_updates=events.route(events.decode(messages, events.ROUTED_FIELDS)))
 
 
 def archive(messages: DataFrame, run: StreamRun) -> DataFrame | None:
@@ -32,7 +37,7 @@ def archive(messages: DataFrame, run: StreamRun) -> DataFrame | None:
     archived, quarantine = run.append_table("events"), run.append_table("quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(events.parse(batch).drop("fields")) as parsed:
+        with cached(events.parse(batch)) as parsed:
             archived.write(events.archive_rows(parsed.where("valid")), batch_id)
             quarantine.write(events.dead_letters(parsed.where("NOT valid")), batch_id)
 
@@ -62,7 +67,8 @@ def consume(messages: DataFrame, run: StreamRun) -> DataFrame | None:
             )
 
     payload = F.when(F.col("valid"), F.col("msg_value").cast("string"))
-    run.for_each_batch("consume", events.parse(messages).select(*MESSAGE_ID, payload.alias("payload")), deliver)
+    texts = events.parse(messages, fields=[]).select(*MESSAGE_ID, payload.alias("payload"))
+    run.for_each_batch("consume", texts, deliver)
     reached = positions.read()
     if reached is None:
         return None
@@ -75,7 +81,7 @@ def drop_resends(messages: DataFrame, run: StreamRun) -> DataFrame:
 
     Events carry no id, so the state is the SHA-256 digest of every value seen.
     """
-    payloads = events.decode(without_local_copies(messages.select("msg_value")))
+    payloads = events.decode(without_local_copies(messages.select("msg_value")), fields=[])
     payloads = payloads.select(F.col("msg_value").cast("string").alias("payload"), "kind", "event_time")
     first_seen = payloads.withColumn("digest", digest("payload")).dropDuplicates(["digest"])
     return run.append(first_seen=first_seen.drop("digest"))

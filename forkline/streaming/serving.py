@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkline.ml import trees
+from forkline.operators import assistant
 from forkline.operators.events import decode, of_kind, predicted_value
 from forkline.operators.listings import cuisine_supply
 from forkline.operators.search.recommend import recommend, with_pages
@@ -32,8 +33,9 @@ def enrich_recommendations(messages: DataFrame, restaurants: DataFrame, run: Str
         rows = joined.select(*batch.columns, "city_restaurants", "city_rating", "cuisine_restaurants", "cuisine_rating")
         enriched.write(rows.fillna(0, ["city_restaurants", "cuisine_restaurants"]), batch_id)
 
-    recommendations = of_kind(decode(messages), RECOMMENDATION)
-    run.for_each_batch("enriched", recommendations.select(*MESSAGE_ID, "city", "cuisine", "rating"), enrich)
+    fields = ["city", "cuisine", "rating"]
+    recommendations = of_kind(decode(messages, fields), RECOMMENDATION)
+    run.for_each_batch("enriched", recommendations.select(*MESSAGE_ID, *fields), enrich)
     return enriched.read()
 
 
@@ -51,6 +53,13 @@ def answer_requests(requests: DataFrame, restaurants: DataFrame, run: StreamRun)
     return answers.read()
 
 
+def answer_questions(questions: DataFrame, restaurants: DataFrame, run: StreamRun) -> DataFrame:
+    """Append the assistant's answer to each question to `chat_replies`, once however often the question arrives."""
+    first_seen = without_local_copies(questions).dropDuplicates(["question_id"])
+    answers = assistant.answer(first_seen, assistant.replies(restaurants))
+    return run.append(chat_replies=answers.select("question_id", "intent", "answer"))
+
+
 def rescore_predictions(messages: DataFrame, model_path: str, run: StreamRun) -> DataFrame:
     """Append each prediction event to `rescored` with the value that it logged and the saved model's."""
     logged = of_kind(decode(messages), RATING_PREDICTION)

@@ -16,30 +16,32 @@ from forkline.schemas import MESSAGE_ID
 from forkline.streaming.run import StreamRun
 
 
-def _events(messages: DataFrame, lateness: str | None) -> DataFrame:
-    return decode(messages).withWatermark("event_time", lateness) if lateness else decode(messages)
+def _within(events: DataFrame, lateness: str | None) -> DataFrame:
+    return events.withWatermark("event_time", lateness) if lateness else events
 
 
 def trending(messages: DataFrame, run: StreamRun, lateness: str | None = None) -> DataFrame | None:
     """Keep the daily recommendation counts per city and cuisine in `trending`."""
-    totals = activity.daily_trending(_events(messages, lateness))
+    totals = activity.daily_trending(_within(decode(messages, ["city", "cuisine", "results"]), lateness))
     return run.keep_updated("trending", totals, ["day", "city", "cuisine"])
 
 
 def popular_queries(messages: DataFrame, run: StreamRun, lateness: str | None = None) -> DataFrame | None:
     """Keep the daily counts of chat questions in `popular_queries`."""
-    totals = activity.daily_queries(_events(messages, lateness))
+    totals = activity.daily_queries(_within(decode(messages, ["query"]), lateness))
     return run.keep_updated("popular_queries", totals, ["day", "query_text"])
 
 
 def prediction_stats(messages: DataFrame, run: StreamRun, lateness: str | None = None) -> DataFrame | None:
     """Keep the daily statistics of predicted ratings in `prediction_stats`."""
-    return run.keep_updated("prediction_stats", activity.daily_predictions(_events(messages, lateness)), ["day"])
+    totals = activity.daily_predictions(_within(decode(messages, ["prediction", "predicted_rating"]), lateness))
+    return run.keep_updated("prediction_stats", totals, ["day"])
 
 
 def city_state(messages: DataFrame, run: StreamRun) -> DataFrame | None:
     """Keep each city's event totals and latest recommendation in `city_state`."""
-    return run.keep_updated("city_state", activity.city_activity(decode(messages)), ["city"])
+    totals = activity.city_activity(decode(messages, ["city", "cuisine", "rating"]))
+    return run.keep_updated("city_state", totals, ["city"])
 
 
 def cuisine_graph(messages: DataFrame, run: StreamRun) -> DataFrame | None:
@@ -57,7 +59,7 @@ def closed_hours(messages: DataFrame, run: StreamRun) -> DataFrame:
     Late, early and timeless events go to `set_aside`. Only on-time events move the watermark, so a
     sender whose clock is ahead cannot close an hour. Messages must be read in order of arrival.
     """
-    judged = decode(messages).withColumn("timeliness", timeliness())
+    judged = decode(messages, fields=[]).withColumn("timeliness", timeliness())
     on_time = F.col("timeliness") == "on_time"
     counted = judged.where(on_time).withWatermark("event_time", f"{ALLOWED_DELAY_SECONDS} seconds")
     return run.append(

@@ -5,13 +5,19 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from forkline.schemas import TABLES
+from forkline.schemas import HEADINGS, TABLES
 
 START = datetime(2026, 3, 2, tzinfo=UTC)
 
@@ -36,8 +42,6 @@ RESTAURANT = {
     "latitude": 50.0,
     "longitude": 10.0,
 }
-_RESTAURANT_SCHEMA = """restaurant_id long, name string, city string, cuisines string,
-    rating double, cost double, votes double, latitude double, longitude double"""
 _DECIMAL_TEXT = re.compile(r"-?[0-9]+\.[0-9]+(E-?[0-9]+)?")
 
 
@@ -45,9 +49,53 @@ def at(seconds: float = 0) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
+@contextmanager
+def configured(spark: SparkSession, conf: dict) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """An input table; columns that a row does not give are null."""
-    return spark.createDataFrame(list(rows), TABLES[name])
+    return spark.createDataFrame(_arrow_table(name, rows), TABLES[name])
+
+
+def write_file(path: Path, name: str, rows: Iterable[dict]) -> None:
+    """Rows of an input table as one Parquet file."""
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(_arrow_table(name, rows), path)
+
+
+def export_bytes(records: Iterable[Sequence[str | None]], line_end: str = "\n") -> bytes:
+    """A CSV export with the usual header."""
+
+    def quoted(cell: str | None) -> str:
+        return '"' + cell.replace('"', '""') + '"' if re.search(r'[",\r\n]', cell or "") else cell or ""
+
+    return "".join(",".join(map(quoted, record)) + line_end for record in (HEADINGS, *records)).encode("latin-1")
+
+
+def record(**changes: str | None) -> list[str | None]:
+    """The cells of an ordinary listing with some changed."""
+    return list({**LISTING, **changes}.values())
+
+
+def texts(spark: SparkSession, values: Iterable[str | None]) -> DataFrame:
+    """One column, `text`."""
+    return spark.createDataFrame(pa.table({"text": pa.array(values, pa.string())}))
 
 
 def listings(spark: SparkSession, *changes: dict) -> DataFrame:
@@ -65,7 +113,7 @@ def restaurant_rows(changes: Iterable[dict]) -> list[dict]:
 
 def restaurants(spark: SparkSession, changes: Iterable[dict]) -> DataFrame:
     """Clean restaurants with ids from 1, each an ordinary one with some values changed."""
-    return spark.createDataFrame(restaurant_rows(changes), _RESTAURANT_SCHEMA)
+    return spark.createDataFrame(pa.Table.from_pylist(restaurant_rows(changes)))
 
 
 def event(kind: str | None, seconds: float = 0, **fields) -> bytes:
@@ -93,6 +141,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in arrow.columns), strict=True)]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for the statement over a data folder."""
     with duckdb.connect() as connection:
