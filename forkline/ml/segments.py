@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forkline.functions.numbers import for_ranking
 from forkline.ml.datasets import SEED
-from forkline.plans.stored import store
+from forkline.plans.stored import Stored, store
 
 _AXES = ("rating", "popularity", "price")
 # Centres are fitted on the means of grid cells this many standard deviations wide. The outermost
@@ -30,10 +30,7 @@ def market_segments(restaurants: DataFrame, segments: int = 5) -> DataFrame:
     cells = store(cells.select("mean", "weight").repartition(1).sortWithinPartitions("mean"))
     if not cells.count:
         return points.select("restaurant_id", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
-    learner = KMeans(k=segments, seed=SEED, weightCol="weight", maxIter=40, tol=2e-3)
-    centres = learner.fit(cells.rows.withColumn("features", array_to_vector("mean"))).clusterCenters()
-
-    to_centres = F.array(*map(_squared_distance, centres))
+    to_centres = F.array(*map(_squared_distance, _centres(cells, segments)))
     assigned = points.withColumn("cluster", F.array_position(to_centres, F.array_min(to_centres)))
     means = sorted(assigned.groupBy("cluster").avg(*_AXES).collect(), key=lambda mean: mean[1:])
 
@@ -48,6 +45,13 @@ def market_segments(restaurants: DataFrame, segments: int = 5) -> DataFrame:
     )
 
 
+def _centres(cells: Stored, segments: int) -> list[Sequence[float]]:
+    if cells.count <= segments:
+        return [cell["mean"] for cell in cells.rows.collect()]
+    learner = KMeans(k=segments, seed=SEED, weightCol="weight", maxIter=40, tol=2e-3)
+    return learner.fit(cells.rows.withColumn("features", array_to_vector("mean"))).clusterCenters()
+
+
 def _standardised(restaurants: DataFrame) -> DataFrame:
     """Rating, log votes and log cost with mean 0 and deviation 1; a constant one is 0."""
     eligible = restaurants.where("rating > 0 AND votes >= 0 AND cost >= 0")

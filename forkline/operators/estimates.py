@@ -89,8 +89,10 @@ def frequent_queries(events: DataFrame, share: float = 0.005) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(text, {_TRACKED_TEXTS})").alias("sketch"), F.count("*").alias("asked")
     )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_TEXTS}), {_TRACKED_TEXTS})")
+    # Grouped by a constant, because Spark fails to combine sketches in a task that has none.
     return (
-        sketches.agg(leaders.alias("leaders"), F.sum("asked").alias("total"))
+        sketches.groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("asked").alias("total"))
         .select(F.inline("leaders").alias("query_text", "estimate"), "total")
         .where(F.col("estimate") >= bar * F.col("total"))
     )

@@ -8,7 +8,7 @@ a restarted stream neither lose nor repeat rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +30,22 @@ class AppendTable:
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(batch_id))
 
-    def batch_ids(self, before: float = math.inf) -> list[int]:
-        """The batches that were written completely, in ascending order."""
-        markers = storage.find(self.spark, self.path, "batch_id=*/_SUCCESS")
-        finished = (int(marker.split("/")[-2].removeprefix("batch_id=")) for marker in markers)
-        return sorted(batch_id for batch_id in finished if batch_id < before)
+    def batch_ids(self, before: float = math.inf) -> Iterator[int]:
+        """The batches that were written completely, newest first. Each is looked into only when asked for."""
+        begun = (int(folder.rpartition("=")[2]) for folder in storage.find(self.spark, self.path, "batch_id=*"))
+        for batch_id in sorted(begun, reverse=True):
+            if batch_id < before and storage.is_file(self.spark, f"{self._folder(batch_id)}/_SUCCESS"):
+                yield batch_id
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their `batch_id`."""
+        if not batch_ids:
+            raise FileNotFoundError(f"No batch has been written to {self.path}.")
         return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batch_ids))
 
-    def read(self, before: float = math.inf) -> DataFrame | None:
-        """The rows of all batches, or of those before a given one; None if there is no such batch."""
-        batch_ids = self.batch_ids(before)
-        return self.read_batches(batch_ids).drop("batch_id") if batch_ids else None
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The rows of all batches, or of those before a given one."""
+        return self.read_batches(list(self.batch_ids(before))).drop("batch_id")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
@@ -53,17 +55,18 @@ class KeyedTable:
     """A table with one current row per key, to which each batch writes only the rows it changes.
 
     Every so many batches the whole table is written as a snapshot, so a reader never merges more
-    than a few sets of changes. Folders older than the latest snapshot are no longer read.
+    than a few sets of changes. Earlier snapshots and their changes are no longer read.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.spark = spark
+        self.path = path
         self.keys = list(keys)
         self._snapshots = AppendTable(spark, f"{path}/snapshots")
-        self._changes = AppendTable(spark, f"{path}/changes")
 
     def last_batch_id(self) -> int | None:
-        return max(self._snapshots.batch_ids() + self._changes.batch_ids(), default=None)
+        snapshot, changes = self._parts(math.inf)
+        return max(changes, default=snapshot)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows, at most one per key."""
@@ -71,25 +74,28 @@ class KeyedTable:
         if snapshot is None:
             self._snapshots.write(rows, batch_id)
             return
-        self._changes.write(rows, batch_id)
+        self._changes_since(snapshot).write(rows, batch_id)
         if len(changes) + 1 >= SNAPSHOT_INTERVAL.of(self.spark):
             self._snapshots.write(self._merge(snapshot, [*changes, batch_id]), batch_id)
 
-    def read(self, before: float = math.inf) -> DataFrame | None:
-        """The current rows, or the rows as they were before a batch; None if nothing was written."""
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current rows, or the rows as they were before a batch."""
         snapshot, changes = self._parts(before)
-        return None if snapshot is None else self._merge(snapshot, changes)
+        if snapshot is None:
+            raise FileNotFoundError(f"No batch has been written to {self.path}.")
+        return self._merge(snapshot, changes)
+
+    def _changes_since(self, snapshot: int) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/changes_since_{snapshot}")
 
     def _parts(self, before: float) -> tuple[int | None, list[int]]:
-        snapshot = max(self._snapshots.batch_ids(before), default=None)
-        if snapshot is None:
-            return None, []
-        return snapshot, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > snapshot]
+        snapshot = next(self._snapshots.batch_ids(before), None)
+        return snapshot, [] if snapshot is None else list(self._changes_since(snapshot).batch_ids(before))
 
     def _merge(self, snapshot: int, changes: list[int]) -> DataFrame:
         old = self._snapshots.read_batches([snapshot]).drop("batch_id")
         if not changes:
             return old
-        new = top_per_group(self._changes.read_batches(changes), self.keys, [F.desc("batch_id")], 1)
+        new = top_per_group(self._changes_since(snapshot).read_batches(changes), self.keys, [F.desc("batch_id")], 1)
         unchanged = old.join(new, [old[key].eqNullSafe(new[key]) for key in self.keys], "left_anti")
         return unchanged.unionByName(new.select(*old.columns))

@@ -17,7 +17,7 @@ from forkline.plans.stored import store
 from forkline.streaming.run import StreamRun
 
 
-def check_delivery(requests: DataFrame, messages: DataFrame, run: StreamRun) -> DataFrame | None:
+def check_delivery(requests: DataFrame, messages: DataFrame, run: StreamRun) -> DataFrame:
     """Keep in `request_delivery`, for each request, how many events fit it and when the first one arrived."""
     history, verdicts = run.append_table("search_history"), run.keyed_table("request_delivery", ["request_id"])
 

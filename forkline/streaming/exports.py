@@ -11,7 +11,7 @@ from forkline.sources.exports import delivered_records, stream_export_folder
 from forkline.streaming.run import StreamRun, cached
 
 
-def ingest(folder: str, run: StreamRun, files_per_batch: int | None = None) -> DataFrame | None:
+def ingest(folder: str, run: StreamRun, files_per_batch: int | None = None) -> DataFrame:
     """Load the CSV files in a folder: clean records into `restaurants`, the others into `rejected`.
 
     A rejected record keeps its cells, its file and the reason. Each file is loaded only once.
@@ -28,7 +28,7 @@ def ingest(folder: str, run: StreamRun, files_per_batch: int | None = None) -> D
     return accepted.read()
 
 
-def rank_each_delivery(files: DataFrame, run: StreamRun) -> DataFrame | None:
+def rank_each_delivery(files: DataFrame, run: StreamRun) -> DataFrame:
     """Append the cuisine rankings of each delivered file, taken alone, to `export_rankings`."""
     rankings = run.append_table("export_rankings")
 

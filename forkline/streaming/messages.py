@@ -32,7 +32,7 @@ def route(messages: DataFrame, run: StreamRun) -> DataFrame:
     return run.append(live_updates=events.route(events.decode(messages, events.ROUTED_FIELDS)))
 
 
-def archive(messages: DataFrame, run: StreamRun) -> DataFrame | None:
+def archive(messages: DataFrame, run: StreamRun) -> DataFrame:
     """Append valid messages to `events` as typed rows, and invalid ones to `quarantine` with their bytes."""
     archived, quarantine = run.append_table("events"), run.append_table("quarantine")
 
@@ -45,7 +45,7 @@ def archive(messages: DataFrame, run: StreamRun) -> DataFrame | None:
     return archived.read()
 
 
-def consume(messages: DataFrame, run: StreamRun) -> DataFrame | None:
+def consume(messages: DataFrame, run: StreamRun) -> DataFrame:
     """Deliver the text of each valid message not yet read to `delivered`.
 
     `positions` holds each partition's next offset and how many invalid messages were skipped so far.
@@ -60,18 +60,15 @@ def consume(messages: DataFrame, run: StreamRun) -> DataFrame | None:
                 (F.col("msg_offset") + 1).alias("next_offset"),
                 F.col("payload").isNull().cast("bigint").alias("skipped"),
             )
-            earlier = positions.read(before=batch_id)
-            partitions = (progress if earlier is None else progress.unionByName(earlier)).groupBy("msg_partition")
-            positions.upsert(
-                partitions.agg(F.max("next_offset").alias("next_offset"), F.sum("skipped").alias("skipped")), batch_id
-            )
+            if batch_id > 0:
+                progress = progress.unionByName(positions.read(before=batch_id))
+            totals = [F.max("next_offset").alias("next_offset"), F.sum("skipped").alias("skipped")]
+            positions.upsert(progress.groupBy("msg_partition").agg(*totals), batch_id)
 
     payload = F.when(F.col("valid"), F.col("msg_value").cast("string"))
     texts = events.parse(messages, fields=[]).select(*MESSAGE_ID, payload.alias("payload"))
     run.for_each_batch("consume", texts, deliver)
     reached = positions.read()
-    if reached is None:
-        return None
     log.info("Skipped %d invalid messages so far.", reached.agg(F.zeroifnull(F.sum("skipped"))).first()[0])
     return lookup(delivered.read(), reached.drop("skipped"), ["msg_partition"])
 

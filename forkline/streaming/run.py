@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forkline.sources import storage
 from forkline.sources.batch_tables import AppendTable, KeyedTable
-from forkline.sources.storage import scratch_scope
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -38,15 +38,20 @@ class StreamRun:
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
-        """Run the stream through `handle(batch, batch_id)`, which may see a batch again after a failure."""
+        """Run the stream through `handle(batch, batch_id)`, which may see a batch again after a failure.
+
+        If nothing has arrived yet it sees an empty first batch, so that the job's tables exist.
+        """
 
         def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
+            with storage.scratch_scope(self.spark):
                 handle(batch, batch_id)
 
         self._run({name: rows.writeStream.outputMode(mode).foreachBatch(handle_and_tidy)})
+        if not storage.find(self.spark, self._progress_folder(name), "offsets/*"):
+            handle_and_tidy(self.spark.createDataFrame([], rows.schema), 0)
 
-    def keep_updated(self, name: str, totals: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    def keep_updated(self, name: str, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Upsert the rows of a streaming aggregation that each batch changes, and return the table."""
         table = self.keyed_table(name, keys)
         self.for_each_batch(name, totals, table.upsert, mode="update")
@@ -66,15 +71,18 @@ class StreamRun:
     def print(self, name: str, rows: DataFrame) -> None:
         self._run({name: rows.writeStream.format("console").option("truncate", False)})
 
+    def _progress_folder(self, name: str) -> str:
+        root = self.checkpoint or f"{self.output}/checkpoints"
+        return f"{root}/{name}"
+
     def _run(self, writers: dict[str, DataStreamWriter]) -> None:
         """Run the queries side by side until all have ended. If one fails, the others are stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        checkpoint = self.checkpoint or f"{self.output}/checkpoints"
         queries: list[StreamingQuery] = []
         try:
             with _stream_defaults(self.spark):
                 for name, writer in writers.items():
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{checkpoint}/{name}"))
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=self._progress_folder(name)))
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]

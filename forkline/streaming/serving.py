@@ -17,7 +17,7 @@ from forkline.schemas import MESSAGE_ID, RATING_PREDICTION, RECOMMENDATION
 from forkline.streaming.run import StreamRun
 
 
-def enrich_recommendations(messages: DataFrame, restaurants: DataFrame, run: StreamRun) -> DataFrame | None:
+def enrich_recommendations(messages: DataFrame, restaurants: DataFrame, run: StreamRun) -> DataFrame:
     """Append each recommendation event to `enriched` with the catalog's figures for its city and cuisine.
 
     The figures are computed once per run and not once per batch.
@@ -39,7 +39,7 @@ def enrich_recommendations(messages: DataFrame, restaurants: DataFrame, run: Str
     return enriched.read()
 
 
-def answer_requests(requests: DataFrame, restaurants: DataFrame, run: StreamRun) -> DataFrame | None:
+def answer_requests(requests: DataFrame, restaurants: DataFrame, run: StreamRun) -> DataFrame:
     """Append each request's page of recommendations to `answers`, once however often the request arrives."""
     restaurants = materialize(restaurants.drop("latitude", "longitude"))
     answers = run.append_table("answers")

@@ -20,37 +20,37 @@ def _within(events: DataFrame, lateness: str | None) -> DataFrame:
     return events.withWatermark("event_time", lateness) if lateness else events
 
 
-def trending(messages: DataFrame, run: StreamRun, lateness: str | None = None) -> DataFrame | None:
+def trending(messages: DataFrame, run: StreamRun, lateness: str | None = None) -> DataFrame:
     """Keep the daily recommendation counts per city and cuisine in `trending`."""
     totals = activity.daily_trending(_within(decode(messages, ["city", "cuisine", "results"]), lateness))
     return run.keep_updated("trending", totals, ["day", "city", "cuisine"])
 
 
-def popular_queries(messages: DataFrame, run: StreamRun, lateness: str | None = None) -> DataFrame | None:
+def popular_queries(messages: DataFrame, run: StreamRun, lateness: str | None = None) -> DataFrame:
     """Keep the daily counts of chat questions in `popular_queries`."""
     totals = activity.daily_queries(_within(decode(messages, ["query"]), lateness))
     return run.keep_updated("popular_queries", totals, ["day", "query_text"])
 
 
-def prediction_stats(messages: DataFrame, run: StreamRun, lateness: str | None = None) -> DataFrame | None:
+def prediction_stats(messages: DataFrame, run: StreamRun, lateness: str | None = None) -> DataFrame:
     """Keep the daily statistics of predicted ratings in `prediction_stats`."""
     totals = activity.daily_predictions(_within(decode(messages, ["prediction", "predicted_rating"]), lateness))
     return run.keep_updated("prediction_stats", totals, ["day"])
 
 
-def city_state(messages: DataFrame, run: StreamRun) -> DataFrame | None:
+def city_state(messages: DataFrame, run: StreamRun) -> DataFrame:
     """Keep each city's event totals and latest recommendation in `city_state`."""
     totals = activity.city_activity(decode(messages, ["city", "cuisine", "rating"]))
     return run.keep_updated("city_state", totals, ["city"])
 
 
-def cuisine_graph(messages: DataFrame, run: StreamRun) -> DataFrame | None:
+def cuisine_graph(messages: DataFrame, run: StreamRun) -> DataFrame:
     """Keep the live city-to-cuisine edges in `cuisine_edges`, and return them with their cuisine's totals.
 
     The totals are added on reading; stored, one event would change every edge of its cuisine.
     """
-    edges = run.keep_updated("cuisine_edges", activity.cuisine_edges(decode(messages)), ["city", "cuisine"])
-    return None if edges is None else activity.with_cuisine_totals(edges)
+    edges = activity.cuisine_edges(decode(messages, ["city", "cuisine", "rating", "votes"]))
+    return activity.with_cuisine_totals(run.keep_updated("cuisine_edges", edges, ["city", "cuisine"]))
 
 
 def closed_hours(messages: DataFrame, run: StreamRun) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 
 from forkline.operators.nearby import nearest_neighbours
 from forkline.operators.search import recommend
+from forkline.operators.search.patterns import MenuIndex
 from forkline.operators.search.requests import distinct_searches, with_search
 from forkline.operators.search.tiles import lay_out
 from forkline.settings import TILE_LISTINGS, TILE_SEARCHES
@@ -176,3 +177,16 @@ def test_nearest_neighbours(spark, either_size):
         near = sorted((round(km, 6), n, km) for km, n in others if km <= 2 and n != row["restaurant_id"])
         expected += [(row["restaurant_id"], rank_no, n, km) for rank_no, (_, n, km) in enumerate(near[:3], 1)]
     assert_same_rows(rows_of(nearest_neighbours(restaurants(spark, places))), expected)
+
+
+def test_menu_index_finds_what_a_plain_search_finds():
+    rng = Random(14)
+    menus = ["Soup", "Soup, Pie", "Pie (Hot)", "Pie Hot", "soup", "Sou", "Souppp", "Éclair", "a|b", ""]
+    parts = ["Soup", "Pie", "Hot", "p", "Écl", ", ", " ", "(?i)", "{0}", "[op]", r"\(", r"\w", *"|||^$().*+?"]
+    index = MenuIndex(pa.array(menus))
+    for pattern in ("".join(rng.choices(parts, k=rng.randrange(6))) for _ in range(5000)):
+        try:
+            expected = [bool(re.search(pattern, menu)) for menu in menus]
+        except re.error:
+            expected = [False] * len(menus)
+        assert index.search(pattern).tolist() == expected, pattern

@@ -54,7 +54,8 @@ def test_an_export_without_the_headings_is_refused(spark, tmp_path):
 
 def test_append_table_shows_each_finished_batch_once(spark, tmp_path):
     batches = AppendTable(spark, str(tmp_path))
-    assert batches.read() is None
+    with pytest.raises(FileNotFoundError):
+        batches.read()
     batches.write(spark.range(0, 2), 0)
     batches.write(spark.range(2, 4), 1)
     batches.write(spark.range(2, 4), 1)
