@@ -124,5 +124,8 @@ def estimate_unrated(restaurants: DataFrame) -> DataFrame:
         F.struct(rmse("context_prediction").alias("test_rmse"), rmse("mean_rating").alias("baseline_rmse"))
     )
     return estimated.where(~is_rated).select(
-        "restaurant_id", "city", F.col("context_prediction").alias("estimated_rating"), F.inline(F.array(errors.scalar()))
+        "restaurant_id",
+        "city",
+        F.col("context_prediction").alias("estimated_rating"),
+        F.inline(F.array(errors.scalar())),
     )

@@ -56,7 +56,7 @@ def _standardised(restaurants: DataFrame) -> DataFrame:
     """Rating, log votes and log cost with mean 0 and deviation 1; a constant one is 0."""
     eligible = restaurants.where("rating > 0 AND votes >= 0 AND cost >= 0")
     raw = store(
-        eligible.select("restaurant_id", "rating", F.log1p("votes").alias("popularity"), F.log1p("cost").alias("price")),
+        eligible.selectExpr("restaurant_id", "rating", "log1p(votes) AS popularity", "log1p(cost) AS price"),
         **{f"mean_{axis}": F.avg(axis) for axis in _AXES},
         **{f"deviation_{axis}": F.when(F.min(axis) < F.max(axis), F.stddev_samp(axis)) for axis in _AXES},
     )

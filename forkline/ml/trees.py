@@ -3,7 +3,7 @@
 Tree learners see a feature only through its quantile bins, and under squared loss they see the rows
 of a bin only through their number and mean. So the listings are reduced once to a grid of bins,
 whose size does not depend on theirs, and the hundreds of passes that growing the trees takes run
-over the weighted grid instead of over the listings.
+over the weighted grid instead of over the listings. The forest's bootstrap therefore draws cells, not rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.functions.numbers import for_ranking
@@ -23,16 +23,18 @@ from forkline.plans.running import running_total
 from forkline.plans.stored import materialize
 from forkline.sources import storage
 
+BOOSTED_TREES = 50
+FOREST_TREES = 100
 BINS = 64
 _COMMON = {"labelCol": "rating", "weightCol": "weight", "maxBins": BINS, "seed": SEED, "checkpointInterval": -1}
 
 
 def boosted_trees(depth: int = 5) -> GBTRegressor:
-    return GBTRegressor(maxIter=50, maxDepth=depth, stepSize=0.1, lossType="squared", **_COMMON)
+    return GBTRegressor(maxIter=BOOSTED_TREES, maxDepth=depth, stepSize=0.1, lossType="squared", **_COMMON)
 
 
 def random_forest() -> RandomForestRegressor:
-    return RandomForestRegressor(numTrees=100, maxDepth=10, featureSubsetStrategy="all", **_COMMON)
+    return RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=10, featureSubsetStrategy="all", **_COMMON)
 
 
 def single_tree(depth: int) -> DecisionTreeRegressor:
@@ -61,7 +63,7 @@ def training_grid(points: DataFrame) -> DataFrame:
     if not bins:
         raise ValueError("There are no rows to train a rating model on.")
 
-    def centre(feature: str):
+    def centre(feature: str) -> Column:
         steps = sorted((row.highest, row.centre) for row in bins if row.feature == feature)
         cases = " ".join(f"WHEN {feature} <= {highest!r}D THEN {middle!r}D" for highest, middle in steps)
         return F.expr(f"CASE {cases} END").alias(feature)
@@ -73,7 +75,7 @@ def training_grid(points: DataFrame) -> DataFrame:
     return materialize(cells.repartition(1).sortWithinPartitions(*FEATURES))
 
 
-def _weighted_mean(column: str):
+def _weighted_mean(column: str) -> Column:
     return F.sum(F.col(column) * F.col("weight")) / F.sum("weight")
 
 

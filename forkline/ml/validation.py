@@ -9,7 +9,7 @@ from itertools import product
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkline.functions.numbers import for_ranking
@@ -52,7 +52,7 @@ def out_of_fold_predictions(rows: DataFrame, candidates: Candidates, folds: int)
         return reduce(DataFrame.unionByName, pool.map(in_this_job(held_out), product(candidates, numbers)))
 
 
-def _root_mean_squared_error():
+def _root_mean_squared_error() -> Column:
     """Aggregate over rating points, equal to the error over the rows behind them."""
     squared = F.pow(F.col("prediction") - F.col("rating"), 2) + F.col("variance")
     return F.sqrt(F.sum(squared * F.col("weight")) / F.sum("weight"))

@@ -94,7 +94,7 @@ def unanswered_topics(questions: DataFrame, examples: int = 3) -> DataFrame:
     wordings = materialize(wording_topics(questions))
     sizes = wordings.groupBy("topic").agg(F.sum("questions").alias("questions"), F.count("*").alias("wordings"))
     commonest = (
-        top_per_group(wordings, ["topic"], [F.desc("questions"), "text"], examples)
+        top_per_group(wordings, ["topic"], [F.desc("questions"), F.length("text"), "text"], examples)
         .groupBy("topic")
         .agg(F.sort_array(F.collect_list(F.struct("rank_no", "text")))["text"].alias("examples"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forkline.functions.text import folded
@@ -30,9 +30,9 @@ def _merged_estimate(sketch: str) -> Column:
     return F.theta_sketch_estimate(F.theta_union_agg(sketch, _SKETCH_BITS)).alias(sketch)
 
 
-def _in_merge_groups(rows: DataFrame):
+def _in_merge_groups(rows: DataFrame, *keys: Column) -> GroupedData:
     """Group the input tasks, so that no single task has to merge the sketches of them all."""
-    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group", *keys)
 
 
 def distinct_counts(restaurants: DataFrame) -> DataFrame:
@@ -49,10 +49,8 @@ def distinct_counts(restaurants: DataFrame) -> DataFrame:
 
 def weekly_reach(events: DataFrame, days: int = 7) -> DataFrame:
     """For each day with events, the estimated different cities and questions of the week up to it."""
-    daily = (
-        events.dropna(subset="event_time")
-        .groupBy(utc_day("event_time").alias("seen_on"))
-        .agg(_sketch("city").alias("cities"), _sketch(folded("query")).alias("queries"))
+    daily = _in_merge_groups(events.dropna(subset="event_time"), utc_day("event_time").alias("seen_on")).agg(
+        _sketch("city").alias("cities"), _sketch(folded("query")).alias("queries")
     )
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

@@ -19,7 +19,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     Vertices are numbered once, so that the iterations join and shuffle numbers instead of names.
     """
     edges = materialize(edges)
-    degrees = edges.unpivot("weight", _SIDES, "type", "id").groupBy("id", "type").agg(F.sum("weight").alias("weighted_degree"))
+    ends = edges.unpivot("weight", _SIDES, "type", "id")
+    degrees = ends.groupBy("id", "type").agg(F.sum("weight").alias("weighted_degree"))
     vertices = store(degrees.withColumn("vertex", F.monotonically_increasing_id()))
     with_scores = prepare_lookup(_arcs(edges, vertices), ["vertex"], vertices.count * _SCORE_ROW_BYTES)
 

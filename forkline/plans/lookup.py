@@ -1,7 +1,8 @@
 """Joining many rows to a table that has only a few rows per key, such as a per-city summary.
 
 Such a table grows with the data, so it is broadcast only if it was measured and found small.
-Otherwise both sides are shuffled, and keys that would overload a task are salted.
+Otherwise both sides are shuffled, and keys that would overload a task are salted; finding those
+takes one more pass over the keys of the many rows.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.plans.stored import Stored, materialize, store
-from forkline.settings import BROADCAST_BYTES
+from forkline.settings import BROADCAST_BYTES, shuffle_partitions
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -58,7 +59,7 @@ def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
 
     There are fewer of them than pieces, whatever the data, so they can always be broadcast.
     """
-    pieces = _PIECES_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     probe = facts.select(key_hash.alias("_key")).sample(_PROBE_SHARE, seed=0)
     counts = store(probe.groupBy("_key").count(), seen=F.sum("count"))
     salts = f"ceil(count * {pieces} / {counts.figures['seen'] or 1}) AS _salts"

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from forkline.plans.lookup import lookup
 from forkline.plans.stored import materialize, store
-from forkline.settings import WINDOW_ROWS
+from forkline.settings import WINDOW_ROWS, shuffle_partitions
 
 _SLICE = "_slice"
 # A window deals slices to tasks by their hash, which evens out only if each task gets several.
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 4
 
 
 def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -27,10 +27,10 @@ def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     A table measured to be small is partitioned by the keys alone. A larger one also gets a slice
     number that rises with the order. The numbers are stored, as range bounds differ between runs.
     """
-    table = store(rows)
-    if table.count <= WINDOW_ROWS.of(rows.sparkSession):
+    table, most_rows = store(rows), WINDOW_ROWS.of(rows.sparkSession)
+    if table.count <= most_rows:
         return table.rows, list(keys)
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_TASK * min(table.count // max(most_rows, 1) + 1, shuffle_partitions(rows.sparkSession))
     sliced = table.rows.repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
     return materialize(sliced), [*keys, _SLICE]
 

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 import pyspark
 from pyspark.sql import SparkSession
 
+from forkline.settings import SHUFFLE_PARTITIONS, is_local
+
 KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
 DEFAULTS = {
@@ -21,7 +23,10 @@ DEFAULTS = {
 
 
 def get_session(app_name: str = "forkline", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and partition counts are left to spark-submit."""
+    """Start or reuse a session. Master, memory and a cluster's partition count are left to spark-submit."""
     spark = SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(conf or {})}).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # A stream keeps a state store per partition, and Spark's 200 are far too many for one machine.
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -28,3 +30,12 @@ TILE_SEARCHES = Limit("spark.forkline.tileSearches", 50_000)
 
 # How many micro-batches a keyed table accumulates before it is written out whole again.
 SNAPSHOT_INTERVAL = Limit("spark.forkline.snapshotInterval", 16)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the one process of this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

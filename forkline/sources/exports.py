@@ -22,8 +22,12 @@ _FILE_OPTIONS = {"header": "true", "multiLine": "true", "encoding": ENCODING, "e
 _MISSHAPEN = "misshapen_record"
 _FILE_SCHEMA = StructType([*EXPORT_RECORD.fields, StructField(_MISSHAPEN, StringType())])
 
-_CELL = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
+_CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_RECORDS_PER_PIECE = 1000
+_FILE_ID = r"/(?:file_id=(?=-?[0-9]+/[^/]+$)|(?=[0-9]+\.[^/]+$))(-?[0-9]+)"
+# A copied file may keep an old modification time, for which the file source would pass it over.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -54,16 +58,15 @@ def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int
     """
     # With a fixed line separator the parser leaves line breaks inside quoted cells as they are.
     # The CR of a CRLF line end then trails the last cell, and an empty CRLF line is a lone CR.
-    reader = spark.readStream.schema(_FILE_SCHEMA)
+    reader = spark.readStream.schema(_FILE_SCHEMA).option("maxFileAge", _ANY_FILE_AGE)
     reader = reader.options(**_FILE_OPTIONS, lineSep="\n", columnNameOfCorruptRecord=_MISSHAPEN)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     records = reader.csv(folder, recursiveFileLookup=True)
 
     file = F.col("_metadata.file_path")
-    file_id = F.regexp_extract(file, r"/(?:file_id=(?=[0-9]+/[^/]+$)|(?=[0-9]+\.[^/]+$))([0-9]+)", 1)
     records = records.select(
-        file_id.try_cast("bigint").alias("file_id"),
+        F.regexp_extract(file, _FILE_ID, 1).try_cast("bigint").alias("file_id"),
         file.alias("file"),
         # A generator keeps filters and pruning out of the parser, which counts only cells it reads.
         F.inline(F.array(F.struct(*CELLS, _MISSHAPEN))),
@@ -78,12 +81,17 @@ def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int
 
 
 def delivered_records(files: DataFrame) -> DataFrame:
-    """The records in a table or stream of deliveries, each with its `file_id`."""
+    """The records in a table or stream of deliveries, each with its `file_id`.
+
+    Files are very uneven, and finding the records costs far less than parsing them. So they are
+    dealt out in pieces in between, and no task has to parse a large file alone.
+    """
     texts = F.regexp_extract_all(F.decode("csv_bytes", ENCODING), F.lit(_RECORD), 0)
     cells = F.from_csv("record", _FILE_SCHEMA.simpleString(), {"escape": '"', "columnNameOfCorruptRecord": _MISSHAPEN})
     return (
         files.select("file_id", F.posexplode(texts).alias("position", "record"))
         .where("position > 0")
+        .repartition("file_id", F.floor(F.col("position") / _RECORDS_PER_PIECE))
         .select("file_id", F.inline(F.array(cells)))
         .select("file_id", *CELLS, F.col(_MISSHAPEN).isNull().alias("complete"))
     )

@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 from forkline.schemas import MESSAGE_ID, TABLES
 from forkline.sources import storage
 
-# Tables whose rows are costly to parse, with the columns that deal their rows out evenly.
-_PARSED_TABLES = {"topic_messages": MESSAGE_ID, "listing_files": ("file_id",)}
 # The usual size of a Parquet row group, which is the least that one task reads.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def _use_all_cores(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Deal out the rows of a table that is one small file, which Spark would parse in a single task."""
+    """Deal out the messages of a topic that is one small file, whose JSON Spark would parse in a single task."""
     spark = rows.sparkSession
-    if name in _PARSED_TABLES and storage.is_file(spark, path) and storage.file_size(spark, path) <= _ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *_PARSED_TABLES[name])
+    if name == "topic_messages" and storage.is_file(spark, path) and storage.file_size(spark, path) <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, *MESSAGE_ID)
     return rows
 
 

@@ -14,7 +14,7 @@ from forkline.plans.copies import without_local_copies
 from forkline.plans.lookup import lookup
 from forkline.plans.stored import materialize, store
 from forkline.schemas import MESSAGE_ID, RATING_PREDICTION, RECOMMENDATION
-from forkline.streaming.run import StreamRun
+from forkline.streaming.run import StreamRun, cached
 
 
 def enrich_recommendations(messages: DataFrame, restaurants: DataFrame, run: StreamRun) -> DataFrame:
@@ -29,9 +29,11 @@ def enrich_recommendations(messages: DataFrame, restaurants: DataFrame, run: Str
     enriched = run.append_table("enriched")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        joined = lookup(lookup(batch, cities, ["city"], "left"), cuisines, ["city", "cuisine"], "left")
-        rows = joined.select(*batch.columns, "city_restaurants", "city_rating", "cuisine_restaurants", "cuisine_rating")
-        enriched.write(rows.fillna(0, ["city_restaurants", "cuisine_restaurants"]), batch_id)
+        with cached(batch):
+            joined = lookup(lookup(batch, cities, ["city"], "left"), cuisines, ["city", "cuisine"], "left")
+            figures = ["city_restaurants", "city_rating", "cuisine_restaurants", "cuisine_rating"]
+            rows = joined.select(*batch.columns, *figures).fillna(0, ["city_restaurants", "cuisine_restaurants"])
+            enriched.write(rows, batch_id)
 
     fields = ["city", "cuisine", "rating"]
     recommendations = of_kind(decode(messages, fields), RECOMMENDATION)
@@ -62,7 +64,7 @@ def answer_questions(questions: DataFrame, restaurants: DataFrame, run: StreamRu
 
 def rescore_predictions(messages: DataFrame, model_path: str, run: StreamRun) -> DataFrame:
     """Append each prediction event to `rescored` with the value that it logged and the saved model's."""
-    logged = of_kind(decode(messages), RATING_PREDICTION)
+    logged = of_kind(decode(messages, ["votes", "cost", "prediction", "predicted_rating"]), RATING_PREDICTION)
     logged = logged.select(*MESSAGE_ID, "votes", "cost", predicted_value().alias("logged"))
     scored = trees.predict_each(trees.load_model(model_path), logged)
     return run.append(rescored=scored.withColumnRenamed("prediction", "rescored"))

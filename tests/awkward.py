@@ -16,6 +16,7 @@ CUISINES = ["North Indian", "South Indian", "Soup", "Soup", "Pie (Hot)", "soup",
 ABSENT = [None, "", "NA", "nan", "#N/A N/A"]
 PATTERNS = ["All", "All", None, "", "Soup", "^Soup$", "Indian|soup", "Pie (Hot)", "Pie (", "[a-c]lair", "Nothing"]
 QUESTIONS = ["BEST city", "cheap  popular", "Cheap popular ", "capacity", "popular", "when do you open", " ", "", None]
+KINDS = ["recommendation"] * 4 + ["Rating_Prediction", "rating_prediction", "chat_query", "CHAT_QUERY", "ping"]
 BROKEN_MESSAGES = [
     None,
     b"",
@@ -63,7 +64,7 @@ def _export(rng: Random) -> bytes:
 def _event(rng: Random, happened: float) -> bytes:
     written = at(happened).strftime("%Y-%m-%d %H:%M:%S")
     choices = {
-        "event": ["recommendation"] * 4 + ["Rating_Prediction", "rating_prediction", "chat_query", "CHAT_QUERY", "ping"],
+        "event": KINDS,
         "timestamp": [at(happened).timestamp(), written] * 5 + ["2026-02-30 10:00:00", 1772409600000, "soon"],
         "city": [*CITIES, "", "Nowhere", "unknown city"],
         "cuisine": [*CUISINES, "Soup, Soup, "],

@@ -1,20 +1,27 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
 
 from forkline import settings
 from forkline.session import get_session
 from forkline.streaming.run import StreamRun
+from tests import awkward
 from tests.support import configured
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(
-        "forkline tests", {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    )
+    conf = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        # Any plan that would pair all rows with all rows fails its test.
+        "spark.sql.crossJoin.enabled": "false",
+    }
+    session = get_session("forkline tests", conf)
     yield session
     session.stop()
 
@@ -25,10 +32,22 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward.write_tables(folder)
+    return folder
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Limits so low that a few rows take the plans of huge tables: salted joins, slices and tiles."""
-    limits = {settings.BROADCAST_BYTES: 0, settings.WINDOW_ROWS: 0, settings.TILE_LISTINGS: 90, settings.TILE_SEARCHES: 40}
+    limits = {
+        settings.BROADCAST_BYTES: 0,
+        settings.WINDOW_ROWS: 0,
+        settings.TILE_LISTINGS: 90,
+        settings.TILE_SEARCHES: 40,
+    }
     with configured(spark, {limit.key: value for limit, value in limits.items()}):
         yield
 

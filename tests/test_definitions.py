@@ -6,27 +6,39 @@ import pytest
 
 from forkline.queries import definitions
 from forkline.queries.registry import QUERIES
-from tests import awkward
 from tests.support import assert_same_rows, rows_of, run_sql
 
 STATEMENTS = definitions.statements()
+MAIN_JOBS = [
+    "ingest_listing_csv",
+    "prepare_restaurant_features",
+    "restaurant_insights_report",
+    "graph_analysis_report",
+    "cuisine_insights_report",
+    "home_overview",
+    "analytics_overview",
+    "recommend_restaurants",
+    "answer_questions",
+    "route_events",
+    "stream_decode_events",
+]
 
 pytestmark = pytest.mark.slow
 
 
-@pytest.fixture(scope="module", params=["awkward", "sample"])
-def data_dir(request, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return f"{request.getfixturevalue('data_root')}/sf0.001"
-    folder = tmp_path_factory.mktemp("awkward")
-    awkward.write_tables(folder)
-    return str(folder)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_definition_states(spark, data_dir, name):
+def assert_matches_definition(spark, name: str, data_dir: str) -> None:
     columns, expected = run_sql(STATEMENTS[name], data_dir)
     result = QUERIES[name](spark, data_dir)
     assert expected
     assert sorted(result.columns) == sorted(columns)
     assert_same_rows(rows_of(result, *columns), expected)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_on_awkward_tables(spark, awkward_dir, name):
+    assert_matches_definition(spark, name, str(awkward_dir))
+
+
+@pytest.mark.parametrize("name", MAIN_JOBS)
+def test_job_on_sample_tables(spark, data_root, name):
+    assert_matches_definition(spark, name, f"{data_root}/sf0.01")

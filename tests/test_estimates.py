@@ -24,18 +24,21 @@ def test_distinct_counts_stay_close_beyond_the_size_of_the_sketch(spark):
 
 
 def test_weekly_reach_counts_a_value_once_per_week(spark):
-    rng = Random(31)
+    rng, days = Random(31), [0, 1, 5, 7, 8, 20]
     seen = [
-        (rng.choice([0, 1, 5, 7, 8, 20]), rng.choice([None, "", f"town {rng.randrange(90)}"]), f"q {rng.randrange(200)}")
+        (rng.choice(days), rng.choice([None, "", f"town {rng.randrange(90)}"]), f"q {rng.randrange(200)}")
         for _ in range(500)
     ]
-    values = [event("any", day * 86_400 + 5, city=city, query=rng.choice([text, f" {text.upper()}"])) for day, city, text in seen]
+    values = [
+        event("any", day * 86_400 + 5, city=city, query=rng.choice([text, f" {text.upper()}"]))
+        for day, city, text in seen
+    ]
     values += [event("ping", 40 * 86_400), b'{"city": "Timeless"}', b"{"]
 
     def week(day: int, position: int) -> int:
         return len({row[position] for row in seen if 0 <= day - row[0] < 7} - {None})
 
-    expected = [(at(day * 86_400).date(), week(day, 1), week(day, 2)) for day in (0, 1, 5, 7, 8, 20, 40)]
+    expected = [(at(day * 86_400).date(), week(day, 1), week(day, 2)) for day in (*days, 40)]
     assert sorted(rows_of(estimates.weekly_reach(decode(messages(spark, values))))) == expected
 
 
@@ -82,6 +85,6 @@ def test_unanswered_questions_are_grouped_by_their_shared_phrase(spark):
     topics = sorted(rows_of(assistant.unanswered_topics(table(spark, "chat_questions", rows + rows[:2]), examples=1)))
     assert topics == [
         (1, "when does", 5, 5 / 9, 4, ["when does oven close?"]),
-        (2, "table for", 3, 3 / 9, 3, ["table for 12 tonight"]),
+        (2, "table for", 3, 3 / 9, 3, ["table for 2 tonight"]),
         (3, assistant.NO_WORDS, 1, 1 / 9, 1, ["???"]),
     ]

@@ -37,7 +37,8 @@ def mutations(count: int) -> list[bytes]:
 
 
 def test_validity_and_fields_agree_with_a_strict_parser(spark):
-    values = [*awkward.BROKEN_MESSAGES, *awkward.UNUSUAL_MESSAGES, b'{"_rejected": 1}', b"\xef\xbb\xbf{}", *mutations(4000)]
+    values = [*awkward.BROKEN_MESSAGES, *awkward.UNUSUAL_MESSAGES, b'{"_rejected": 1}', b"\xef\xbb\xbf{}"]
+    values += mutations(4000)
     parsed = rows_of(events.parse(messages(spark, values)), "msg_offset", "valid", "city")
     assert len(parsed) == len(values)
     for offset, valid, city in parsed:
@@ -63,7 +64,8 @@ def test_encoded_events_parse_back_to_their_values(spark):
         {"event_type": "", "topic": ""},
         {"event_type": None, "payload": payload},
     ]
-    queued = table(spark, "outbox_events", ({"outbox_id": n, "queued_at": at(1e-6), **row} for n, row in enumerate(outbox)))
+    rows = ({"outbox_id": n, "queued_at": at(1e-6), **row} for n, row in enumerate(outbox))
+    queued = table(spark, "outbox_events", rows)
     time = at(1e-6).timestamp()
     assert [(*row[:3], json.loads(row[3]), *row[4:]) for row in sorted(rows_of(events.encode(queued)))] == [
         (0, DEFAULT_TOPIC, "Ping", {"event": "Ping", "timestamp": time, **payload}, "Ping", 5),
@@ -79,7 +81,8 @@ def test_router_words_each_update(spark):
         event("recommendation", city="%s", results="many"): "Update trending restaurants for %s",
         event("chat_query"): "Update popular queries: 'unknown query'",
         event("rating_prediction", prediction=0.125): "Update ML stats: predicted rating = 0.12",
-        event("rating_prediction", prediction=0, predicted_rating=1234.375): "Update ML stats: predicted rating = 1234.38",
+        event("rating_prediction", prediction=1234.375): "Update ML stats: predicted rating = 1234.38",
+        event("rating_prediction", prediction=0, predicted_rating=4): "Update ML stats: predicted rating = 4.00",
         event("rating_prediction", predicted_rating=0): "Update ML stats: predicted rating = 0.00",
         event("rating_prediction", prediction=0): "Update ML stats",
         event(" Ping"): "Unhandled analytics event type:  ping",

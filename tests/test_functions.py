@@ -16,7 +16,8 @@ def assert_reads(spark, rule, expected: dict) -> None:
 
 def test_only_finite_decimal_text_is_a_number(spark):
     readable = {"4": 4.0, " 4.5\t\r\n": 4.5, "+.5": 0.5, "5.": 5.0, "-1e3": -1000.0, "1E-2": 0.01, "007": 7.0}
-    others = [None, "", " ", ".", "1,200", "4.5/5", "NaN", "Infinity", "1e999", "1d", "0x1p3", "\x0b1", "1 2", "٣", "1e"]
+    others = [None, "", " ", ".", "1,200", "4.5/5", "1 2", "1e"]
+    others += ["NaN", "Infinity", "1e999", "1d", "0x1p3", "\x0b1", "٣"]
     assert_reads(spark, numbers.number("text"), readable | dict.fromkeys(others))
 
 

@@ -54,7 +54,7 @@ def test_pagerank_equals_matrix_iteration_without_broadcasts(spark, as_if_large)
     degrees, scores = matrix.sum(axis=0), np.full(len(vertices), 1 / len(vertices))
     for _ in range(6):
         scores = 0.15 / len(vertices) + 0.85 * matrix @ (scores / degrees)
-    expected = [(*vertex, *figures) for vertex, *figures in zip(vertices, degrees.tolist(), scores.tolist(), strict=True)]
+    expected = [(*vertex, int(degrees[n]), scores[n]) for n, vertex in enumerate(vertices)]
     assert_same_rows(rows_of(pagerank(cuisine_graph(spark, weights), iterations=6)), expected)
 
 
@@ -83,7 +83,8 @@ def test_similar_cities_are_nearly_the_most_similar(spark, block_size):
     cosines = units @ units.T
 
     found = {city: [] for city in mixes.index}
-    for city, _, other, similarity in sorted(rows_of(similar_cities(cuisine_graph(spark, weights), block_size=block_size))):
+    result = similar_cities(cuisine_graph(spark, weights), block_size=block_size)
+    for city, _, other, similarity in sorted(rows_of(result)):
         assert city != other
         assert similarity == pytest.approx(cosines.loc[city, other])
         found[city].append(similarity)

@@ -13,8 +13,9 @@ from tests.support import assert_same_rows, at, listings, restaurants, rows_of,
 
 def test_revisions_can_come_late_and_again(spark, tmp_path):
     def merge(*revisions: tuple) -> list[tuple]:
-        rows = (dict(zip(("revision_id", "restaurant_id", "revised_at", "city"), row, strict=True)) for row in revisions)
-        merged = catalog.merge_revisions(listings(spark, {}, {}), table(spark, "listing_revisions", rows), str(tmp_path))
+        columns = ("revision_id", "restaurant_id", "revised_at", "city")
+        rows = table(spark, "listing_revisions", (dict(zip(columns, row, strict=True)) for row in revisions))
+        merged = catalog.merge_revisions(listings(spark, {}, {}), rows, str(tmp_path))
         return sorted(rows_of(merged, "restaurant_id", "city", "revision_id", "outcome"))
 
     first = [(1, 1, at(60), None), (2, 9, at(0), "New"), (3, None, at(0), "Lost")]
@@ -26,8 +27,8 @@ def test_revisions_can_come_late_and_again(spark, tmp_path):
 
 
 def test_publishing_sends_each_event_once_and_lists_the_unsent(spark, tmp_path):
-    kinds = [("a", None), ("b", "audit"), (None, None)]
-    rows = [{"outbox_id": n, "queued_at": at(), "event_type": kind, "topic": topic} for n, (kind, topic) in enumerate(kinds)]
+    queued = [{"event_type": "a"}, {"event_type": "b", "topic": "audit"}, {"event_type": None}]
+    rows = [{"outbox_id": n, "queued_at": at(), **row} for n, row in enumerate(queued)]
     broker = FolderBroker(str(tmp_path / "topics"))
     messaging.publish(table(spark, "outbox_events", rows * 2), str(tmp_path), broker, topic="main")
     assert rows_of(decode(broker.read(spark, "main")), "msg_key", "kind") == [(b"a", "a")]
@@ -41,7 +42,8 @@ def test_requests_that_find_nothing_send_their_event_too(spark, tmp_path):
         for n, city in enumerate(["Alby", "Nowhere", None])
     ]
     broker = FolderBroker(str(tmp_path / "topics"))
-    serving.recommend_all(table(spark, "recommend_requests", rows * 2), listings(spark, *[{}] * 25), str(tmp_path), broker)
+    requests = table(spark, "recommend_requests", rows * 2)
+    serving.recommend_all(requests, listings(spark, *[{}] * 25), str(tmp_path), broker)
     sent = rows_of(decode(broker.read(spark, DEFAULT_TOPIC)), "city", "budget", "min_rating", "results")
     assert_same_rows(sent, [("Alby", 500.0, 4.0, 20.0), ("Nowhere", 500.0, 4.0, 0.0), (None, 500.0, 4.0, 0.0)])
 
@@ -50,7 +52,10 @@ def test_only_scored_requests_send_a_prediction_event(spark, tmp_path):
     grid = trees.training_grid(trees.rating_points(restaurants(spark, [{"rating": 3}, {"rating": 4}])))
     for depth in (1, 0):
         trees.save_model(trees.fit_on_grid(trees.single_tree(depth), grid), f"{tmp_path}/model")
-    rows = [{"prediction_id": n, "requested_at": at(), "votes": 7, "cost_for_two": cost} for n, cost in enumerate([300, None])]
+    rows = [
+        {"prediction_id": n, "requested_at": at(), "votes": 7, "cost_for_two": cost}
+        for n, cost in enumerate([300, None])
+    ]
     broker = FolderBroker(str(tmp_path / "topics"))
     requests = table(spark, "prediction_requests", rows * 2)
     serving.predict_all(requests, trees.load_model(f"{tmp_path}/model"), str(tmp_path), broker)

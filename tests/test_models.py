@@ -54,7 +54,8 @@ def planted(tmp_path_factory) -> str:
         {"prediction_id": n, "requested_at": at(), "votes": votes, "cost_for_two": cost}
         for n, (votes, cost) in enumerate(pairs)
     ]
-    events = [event("rating_prediction", votes=votes, cost=cost, prediction=0, predicted_rating=3) for votes, cost in pairs]
+    logged = {"prediction": 0, "predicted_rating": 3}
+    events = [event("rating_prediction", votes=votes, cost=cost, **logged) for votes, cost in pairs]
     tables = {
         "listings": [{"restaurant_id": n, **LISTING, **row} for n, row in enumerate(changes)],
         "prediction_requests": requests + requests[:2],
@@ -65,6 +66,13 @@ def planted(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """For tests of what is done with the models. The models themselves are tested at full size."""
+    monkeypatch.setattr(trees, "BOOSTED_TREES", 5)
+    monkeypatch.setattr(trees, "FOREST_TREES", 20)
+
+
 def root_mean_square(values) -> float:
     return math.sqrt(np.mean(np.square(values)))
 
@@ -88,7 +96,8 @@ def test_trained_model_is_accurate_and_predicts_the_same_when_reloaded(spark, pl
     assert rows.test_rmse[0] < 0.25 * held_out.rating.std()
 
     reloaded = trees.predict_each(trees.load_model(str(tmp_path / "model")), result.drop("prediction"))
-    assert dict(rows_of(reloaded, "restaurant_id", "prediction")) == rows.set_index("restaurant_id").prediction.to_dict()
+    predicted = rows.set_index("restaurant_id").prediction.to_dict()
+    assert dict(rows_of(reloaded, "restaurant_id", "prediction")) == predicted
 
 
 def test_boosting_on_the_grid_equals_boosting_on_the_rows(spark):
@@ -117,13 +126,13 @@ def test_each_requested_pair_is_scored_once(spark, planted):
     assert_follows_the_pattern([prediction for _, prediction in rows])
 
 
-def test_prediction_events_are_rescored_in_a_stream(spark, planted):
+def test_prediction_events_are_rescored_in_a_stream(spark, planted, few_trees):
     rows = sorted(rows_of(streams.stream_score_events(spark, planted), "msg_offset", "logged", "rescored"))
     assert {logged for _, logged, _ in rows} == {0.0}
     assert_follows_the_pattern([rescored for *_, rescored in rows])
 
 
-def test_cross_validation_prefers_trees_and_scores_the_mean_exactly(spark, planted):
+def test_cross_validation_prefers_trees_and_scores_the_mean_exactly(spark, planted, few_trees):
     errors = models.select_rating_model(spark, planted).toPandas().set_index(["candidate", "fold"]).sort_index()
     rows = inputs.restaurants(spark, planted).select("rating", datasets.fold(3).alias("fold")).toPandas()
     for fold, held_out in rows.groupby("fold"):
@@ -140,10 +149,11 @@ def test_no_fold_is_scored_by_a_model_that_saw_it(spark, planted):
     assert set(rows_of(predictions, "fold", "prediction")) == {(1, 2.0), (2, 1.0)}
 
 
-def test_city_and_cuisine_improve_on_votes_and_cost(spark, planted):
+def test_city_and_cuisine_improve_on_votes_and_cost(spark, planted, few_trees):
     rows = models.rating_model_with_context(spark, planted).toPandas()
     held_out = rows[rows.is_test & (rows.restaurant_id < PLANTED)]
-    base, informed = (root_mean_square(held_out[f"{name}_prediction"] - held_out.rating) for name in ("base", "context"))
+    base = root_mean_square(held_out.base_prediction - held_out.rating)
+    informed = root_mean_square(held_out.context_prediction - held_out.rating)
     assert np.isfinite(rows[["base_prediction", "context_prediction"]]).all(axis=None)
     assert informed < 0.7 * base
     assert base < held_out.rating.std()
@@ -169,12 +179,14 @@ def test_a_popular_restaurant_with_a_poor_rating_is_a_surprise(spark, planted):
     rows = models.rating_surprises(spark, planted).toPandas().set_index("restaurant_id")
     bound = 2.5 * root_mean_square(rows.residual)
     assert rows.verdict[OUTLIER] == "below"
-    assert rows.verdict.tolist() == np.select([rows.residual > bound, rows.residual < -bound], ["above", "below"], "usual").tolist()
+    verdicts = np.select([rows.residual > bound, rows.residual < -bound], ["above", "below"], "usual")
+    assert rows.verdict.tolist() == verdicts.tolist()
     assert root_mean_square(rows.residual) < 0.8 * rows.rating.std()
 
 
 def test_segments_are_tight_and_numbered_by_rating(spark, planted):
-    rows = models.restaurant_segments(spark, planted).join(inputs.restaurants(spark, planted), "restaurant_id").toPandas()
+    segmented = models.restaurant_segments(spark, planted)
+    rows = segmented.join(inputs.restaurants(spark, planted), "restaurant_id").toPandas()
     points = np.column_stack([rows.rating, np.log1p(rows.votes), np.log1p(rows.cost)])
     points = (points - points.mean(axis=0)) / points.std(axis=0, ddof=1)
     means = np.array([points[rows.segment == segment].mean(axis=0) for segment in range(1, 6)])

@@ -86,7 +86,8 @@ def test_first_value_of_no_rows_is_null(spark):
 
 
 def test_store_measures_what_it_writes(spark):
-    stored = store(texts(spark, ["x" * 5_000, None]).withColumn("twice", F.array("text", "text")), filled=F.count("text"))
+    rows = texts(spark, ["x" * 5_000, None]).withColumn("twice", F.array("text", "text"))
+    stored = store(rows, filled=F.count("text"))
     assert (stored.count, stored.figures) == (2, {"filled": 1})
     assert 15_000 < stored.bytes < 15_200
 

@@ -102,10 +102,8 @@ def test_recommendations(inputs, ranked, either_size):
 
 
 def test_match_counts(inputs, catalog, ranked, either_size):
-    expected = [
-        (n, len(within_limits(request, catalog[catalog.city == request["city"]])), len(ranked[n]), min(len(ranked[n]), 20))
-        for n, request in enumerate(REQUESTS)
-    ]
+    in_range = [len(within_limits(request, catalog[catalog.city == request["city"]])) for request in REQUESTS]
+    expected = [(n, count, len(ranked[n]), min(len(ranked[n]), 20)) for n, count in enumerate(in_range)]
     assert_same_rows(rows_of(recommend.match_counts(*inputs)), expected)
 
 
@@ -135,7 +133,7 @@ def test_exposure(inputs, ranked, either_size):
 def test_no_tile_holds_a_crowded_city_or_a_group_of_copies(spark, inputs, as_if_large):
     requests, catalog = inputs
     tiles = lay_out(catalog, distinct_searches(with_search(requests)))
-    sizes = rows_of(tiles.apply(lambda a, b: pa.table({"listings": [len(a)], "searches": [len(b)]}), "listings long, searches long"))
+    sizes = rows_of(tiles.apply(lambda a, b: pa.table({"a": [len(a)], "b": [len(b)]}), "a long, b long"))
     assert max(listings for listings, _ in sizes) < 1.5 * TILE_LISTINGS.of(spark)
     assert max(searches for _, searches in sizes) < 1.5 * TILE_SEARCHES.of(spark)
 
@@ -173,7 +171,7 @@ def test_nearest_neighbours(spark, either_size):
     located = [row for row in restaurant_rows(places) if row["latitude"] not in (0, 91)]
     expected = []
     for row in located:
-        others = [(haversine_km(row, other), other["restaurant_id"]) for other in located if other["city"] == row["city"]]
+        others = [(haversine_km(row, it), it["restaurant_id"]) for it in located if it["city"] == row["city"]]
         near = sorted((round(km, 6), n, km) for km, n in others if km <= 2 and n != row["restaurant_id"])
         expected += [(row["restaurant_id"], rank_no, n, km) for rank_no, (_, n, km) in enumerate(near[:3], 1)]
     assert_same_rows(rows_of(nearest_neighbours(restaurants(spark, places))), expected)

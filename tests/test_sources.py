@@ -18,13 +18,14 @@ TRICKY_RECORDS = [
     record(restaurant_name="Back\\slash", address='Ends with, a backslash\\', cuisines="Soup, Pie"),
     record(restaurant_name="#1 Diner", address="Old\r\n\r\nstyle", votes="1,000"),
     record(restaurant_name='""', address="x" * 20_000),
+    record(restaurant_name="Next\x85line", address="\ttabbed "),
     record(city=None, votes=None),
 ]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_deliveries_and_files_give_back_the_records_written(spark, tmp_path, run, line_end):
-    content = export_bytes([[], *TRICKY_RECORDS, [], ["too", "few"], [*record(), "extra"], record()], line_end)
+    content = export_bytes([[], *TRICKY_RECORDS, [], [" "], [*record(), "extra"], record()], line_end)
     deliveries = [None, b"", export_bytes([]), content, line_end.encode() + content.rstrip()]
     files = table(spark, "listing_files", ({"file_id": n, "csv_bytes": value} for n, value in enumerate(deliveries)))
     exports.unpack_deliveries(files, str(tmp_path / "landing"))
@@ -36,6 +37,16 @@ def test_deliveries_and_files_give_back_the_records_written(spark, tmp_path, run
         assert_same_rows(rows_of(records.where("NOT complete"), "file_id"), [(3,), (3,), (4,), (4,)])
 
 
+def test_stray_quotes_and_carriage_returns_are_plain_text(spark, tmp_path, run):
+    cells = record(restaurant_name='The 12" Pie', address="Up\rstairs")
+    content = export_bytes([]) + 2 * (",".join(cells) + "\n").encode()
+    files = table(spark, "listing_files", [{"file_id": -4, "csv_bytes": content}])
+    exports.unpack_deliveries(files, str(tmp_path / "landing"))
+    from_files = run.append(records=exports.stream_export_folder(spark, str(tmp_path / "landing")))
+    for records in (exports.delivered_records(files), from_files):
+        assert rows_of(records, "file_id", *CELLS) == [(-4, *cells)] * 2
+
+
 def test_export_columns_are_found_by_heading(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from pathlib import Path
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,10 +13,10 @@ from forkline.queries import definitions, inputs
 from forkline.sources.tables import stream_table
 from forkline.streaming import city_ratings, delivery, exports, messages, serving, totals
 from forkline.streaming.run import StreamRun
-from tests import awkward
 from tests.support import (
     assert_same_rows,
     at,
+    configured,
     event,
     export_bytes,
     message_rows,
@@ -61,11 +61,11 @@ class CrashingRun(StreamRun):
             super().for_each_batch(name, rows, handle_and_crash, mode)
 
 
-@pytest.fixture(scope="module")
-def data_dir(tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp("awkward")
-    awkward.write_tables(folder)
-    return folder
+@pytest.fixture(autouse=True)
+def two_state_stores(spark):
+    """Every start of a stream opens one state store per partition."""
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
 
 
 @pytest.fixture
@@ -83,18 +83,19 @@ def send(spark, tmp_path):
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stop_and_a_crash_lose_and_repeat_nothing(spark, data_dir, tmp_path, run, name):
+def test_a_stop_and_a_crash_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, run, name):
     job, *sources = JOBS[name]
 
     def after_delivering(half: int) -> list:
         arguments = []
         for source in sources:
             if callable(source):
-                arguments.append(source(spark, str(data_dir)))
+                arguments.append(source(spark, str(awkward_dir)))
                 continue
-            rows = pq.read_table(data_dir / f"{source}.parquet")
+            rows = pq.read_table(awkward_dir / f"{source}.parquet")
             (tmp_path / source).mkdir(exist_ok=True)
-            pq.write_table(rows[len(rows) // 2 :] if half else rows[: len(rows) // 2], tmp_path / source / f"{half}.parquet")
+            halves = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+            pq.write_table(halves[half], tmp_path / source / f"{half}.parquet")
             arguments.append(stream_table(spark, source, str(tmp_path / source)))
         return arguments
 
@@ -103,7 +104,7 @@ def test_a_stop_and_a_crash_lose_and_repeat_nothing(spark, data_dir, tmp_path, r
     job(*everything, CrashingRun(spark, run.output))
     result = job(*everything, run)
 
-    columns, expected = run_sql(definitions.statements()[name], str(data_dir))
+    columns, expected = run_sql(definitions.statements()[name], str(awkward_dir))
     assert_same_rows(rows_of(result, *columns), expected)
 
 
@@ -146,6 +147,7 @@ def test_ingest_loads_each_file_once_and_gives_reasons(tmp_path, run):
     (landing / "7.csv").write_bytes(export_bytes([record(), ["short"], record(address="NA"), record(votes="1,200")]))
     exports.ingest(str(landing), run)
     (landing / "march.csv").write_bytes(export_bytes([record(city="Cörn")], "\r\n"))
+    os.utime(landing / "march.csv", (DAY, DAY))
     exports.ingest(str(landing), run)
 
     assert_same_rows(rows_of(exports.ingest(str(landing), run), "file_id", "city"), [(7, "Alby"), (None, "Cörn")])
