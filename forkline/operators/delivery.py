@@ -1,8 +1,8 @@
-"""Whether the event of each search reached the topic. The app drops events silently when the broker is down.
+"""Whether the event of each request reached the topic. The app drops events silently when the broker is down.
 
-Events carry no request id. An event fits a request if it has the same filters and happened within
-a minute after it. A popular search can be made thousands of times a minute, so its events are
-counted per second before they meet its requests.
+Events carry no request id. An event fits a request if it has the same inputs and happened within a
+minute after it. A popular request can be made thousands of times a minute, so its events are
+counted per second before they meet the requests.
 """
 
 from __future__ import annotations
@@ -10,30 +10,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.operators.events import of_kind
+from forkline.functions.text import digest
+from forkline.operators.events import NUMBER_FIELDS
 from forkline.plans.lookup import lookup
 from forkline.plans.running import running_total
 from forkline.plans.stored import store
-from forkline.schemas import RECOMMENDATION
-
+from forkline.schemas import CHAT_QUERY, RATING_PREDICTION, RECOMMENDATION
+
+# The inputs of a request that the app repeats in its event.
+INPUTS = {
+    RECOMMENDATION: ("city", "budget", "min_rating"),
+    RATING_PREDICTION: ("votes", "cost"),
+    CHAT_QUERY: ("query",),
+}
 FIT_SECONDS = 60
-SLOT = ["search", "minute"]
+SLOT = ["inputs", "minute"]
 
 
-def _search() -> Column:
-    """The filters as one struct, within which null equals null."""
-    return F.struct("city", F.col("budget").cast("double").alias("budget"), "min_rating").alias("search")
+def _inputs(kind: str) -> Column:
+    """A digest of the inputs, in which null equals null. Adding 0.0 gives equal numbers one spelling."""
+    values = [(F.col(name) + 0.0).alias(name) if name in NUMBER_FIELDS else name for name in INPUTS[kind]]
+    return digest(F.to_json(F.struct(F.lit(kind).alias("kind"), *values)))
 
 
-def asked_searches(requests: DataFrame) -> DataFrame:
-    """Each request's `search`, the `second` in which it was made, and its id."""
-    return requests.select(_search(), F.unix_seconds("requested_at").alias("second"), "request_id")
+def asked(requests: DataFrame, kind: str) -> DataFrame:
+    """Each request's `inputs`, the `second` in which it was made, and its id."""
+    return requests.select(_inputs(kind).alias("inputs"), F.unix_seconds("requested_at").alias("second"), "request_id")
 
 
-def logged_searches(events: DataFrame) -> DataFrame:
-    """Each recommendation event's `search` and `second`, as a count of `events` with their `first_arrival`."""
-    return of_kind(events, RECOMMENDATION, "event_time").select(
-        _search(),
+def logged(events: DataFrame, *kinds: str) -> DataFrame:
+    """The `inputs` and `second` of each event of the given kinds, as a count of `events` with a `first_arrival`."""
+    return events.where(F.col("kind").isin(*kinds) & F.col("event_time").isNotNull()).select(
+        F.coalesce(*(F.when(F.col("kind") == kind, _inputs(kind)) for kind in kinds)).alias("inputs"),
         F.unix_seconds("event_time").alias("second"),
         F.lit(1).alias("events"),
         F.col("arrived_at").alias("first_arrival"),
@@ -41,7 +49,7 @@ def logged_searches(events: DataFrame) -> DataFrame:
 
 
 def event_totals() -> list[Column]:
-    """Aggregates that merge rows of `logged_searches`."""
+    """Aggregates that merge `logged` rows."""
     return [F.sum("events").alias("events"), F.min("first_arrival").alias("first_arrival")]
 
 
@@ -54,40 +62,53 @@ def own_and_previous_minute() -> Column:
     return F.explode(F.array(own_minute(), own_minute() - 1))
 
 
-def verdicts(asked: DataFrame, logged: DataFrame) -> DataFrame:
-    """Per request: the second it was `asked`, how many events fit it, and when the first of them arrived."""
-    requests = store(asked.withColumn("minute", own_minute()).withColumnRenamed("second", "asked").distinct())
-    slots = requests.bounding(requests.rows.select(*SLOT).distinct())
+def verdicts(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """For `asked` requests and `logged` events: how many events fit each request, and when the first arrived."""
+    made = store(requests.withColumn("minute", own_minute()).withColumnRenamed("second", "asked").distinct())
+    slots = made.bounding(made.rows.select(*SLOT).distinct())
     per_second = (
-        lookup(logged.withColumn("minute", own_and_previous_minute()), slots, SLOT, "left_semi")
+        lookup(events.withColumn("minute", own_and_previous_minute()), slots, SLOT, "left_semi")
         .groupBy(*SLOT, "second")
         .agg(*event_totals())
     )
     fits = (F.col("second") - F.col("asked")).between(0, FIT_SECONDS)
     fitting = F.sum(F.when(fits, F.col("events")).otherwise(0))
     return (
-        lookup(requests.rows, per_second, SLOT, "left")
-        .groupBy("request_id", "asked")
+        lookup(made.rows, per_second, SLOT, "left")
+        .groupBy("inputs", "request_id", "asked")
         .agg(
             fitting.alias("fitting_events"),
             (fitting > 0).alias("delivered"),
             F.min(F.when(fits, F.col("first_arrival"))).alias("first_arrival"),
         )
+        .drop("inputs")
     )
 
 
-def outages(requests: DataFrame, events: DataFrame, at_least: int = 5) -> DataFrame:
-    """The periods in which `at_least` so many searches in a row lost their event: when the sender was down."""
-    judged = verdicts(asked_searches(requests), logged_searches(events))
-    # Lost searches belong to one period if the same number were delivered before them.
+def outages(
+    searches: DataFrame, predictions: DataFrame, questions: DataFrame, events: DataFrame, at_least: int = 10
+) -> DataFrame:
+    """The periods in which `at_least` so many requests in a row lost their event: when the sender was down.
+
+    An event from another sender that happens to fit a request splits a period in two.
+    """
+    predictions = predictions.withColumnsRenamed({"prediction_id": "request_id", "cost_for_two": "cost"})
+    questions = questions.selectExpr("question_id AS request_id", "asked_at AS requested_at", "question AS query")
+    requests = (
+        asked(searches, RECOMMENDATION)
+        .unionByName(asked(predictions.dropna(), RATING_PREDICTION))
+        .unionByName(asked(questions.where("query != ''"), CHAT_QUERY))
+    )
+    judged = verdicts(requests, logged(events, *INPUTS)).groupBy("asked", "delivered").count()
+    # Lost requests belong to one period if the same number were delivered before them.
     return (
-        running_total(judged, [], ["asked", "request_id"], F.col("delivered").cast("int"))
+        running_total(judged, [], ["asked", "delivered"], F.when(F.col("delivered"), F.col("count")))
         .where("NOT delivered")
         .groupBy("before")
         .agg(
             F.timestamp_seconds(F.min("asked")).alias("first_lost"),
             F.timestamp_seconds(F.max("asked")).alias("last_lost"),
-            F.count("*").alias("lost_requests"),
+            F.sum("count").alias("lost_requests"),
         )
         .where(F.col("lost_requests") >= at_least)
         .drop("before")

@@ -126,21 +126,31 @@ class _Tile:
         A listing is out once `limit` others match whenever it does and are sure to come before it.
         """
         waiting = pool[np.lexsort((self.ids[pool], -self.votes[pool], -self.rating[pool]))]
-        margin = 2 * 10.0**-RANKING_DECIMALS + 8 * np.spacing(np.abs(self.rating[pool]).max())
         beaten, kept = np.zeros(len(pool), int), []
         while len(waiting) > _STEP:
-            leaders, waiting = waiting[:_STEP, None], waiting[_STEP:]
-            kept.append(leaders[:, 0])
-            votes_lead = self.votes[leaders] - self.votes[waiting]
-            least_pct_lead = np.where(votes_lead < 0, -1, (votes_lead > 0) / most_matches)
-            outscores = score(self.rating[leaders] - self.rating[waiting], least_pct_lead) > margin
-            wins_tie = (votes_lead >= 0) & (self.ids[leaders] < self.ids[waiting])
-            beats = (self.cost[leaders] <= self.cost[waiting]) & (outscores | wins_tie)
-            beaten = beaten[_STEP:] + beats.sum(axis=0)
+            leaders, waiting = waiting[:_STEP], waiting[_STEP:]
+            kept.append(leaders)
+            beaten = beaten[_STEP:] + self._always_before(leaders[:, None], waiting, most_matches).sum(axis=0)
             waiting, beaten = waiting[beaten < limit], beaten[beaten < limit]
         contenders = np.concatenate([*kept, waiting])
         return contenders[np.argsort(self.ids[contenders])]
 
+    def _always_before(self, leader: np.ndarray, other: np.ndarray, most_matches: int) -> np.ndarray:
+        """Whether a listing rated at least as well as another comes before it in each search that the other matches."""
+        # A lead counts only if neither rounding for the ranking nor floating-point error can undo it.
+        margin = 2 * 10.0**-RANKING_DECIMALS + 8 * np.spacing(np.abs(self.rating[other]))
+        to_beat = score(self.rating[other], 0) + margin
+
+        def outscores(least_pct_lead: float) -> np.ndarray:
+            return score(self.rating[leader], least_pct_lead) > to_beat
+
+        with_as_many_votes = outscores(0) | (self.ids[leader] < self.ids[other])
+        return (self.cost[leader] <= self.cost[other]) & (
+            outscores(-1)
+            | (self.votes[leader] >= self.votes[other]) & with_as_many_votes
+            | (self.votes[leader] > self.votes[other]) & outscores(1 / most_matches)
+        )
+
     def vote_counts(self, admitted: np.ndarray, sizes: np.ndarray, rivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each search and rival, the search's matches with fewer votes than the rival and with as many."""
         marks, mark_of = np.unique(self.votes[rivals], return_inverse=True)

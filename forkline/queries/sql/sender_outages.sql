@@ -1,5 +1,27 @@
+WITH judged AS (
+    SELECT asked, EXISTS (
+        SELECT 1 FROM topic_events e
+        WHERE kind = 'recommendation' AND (e.city IS NOT DISTINCT FROM q.city) AND (e.budget IS NOT DISTINCT FROM q.budget)
+          AND (e.min_rating IS NOT DISTINCT FROM q.min_rating) AND event_time BETWEEN asked AND asked + INTERVAL 60 SECOND
+    ) AS delivered
+    FROM (SELECT DISTINCT *, date_trunc('second', requested_at::TIMESTAMP) AS asked FROM recommend_requests) q
+    UNION ALL
+    SELECT asked, EXISTS (
+        SELECT 1 FROM topic_events e
+        WHERE kind = 'rating_prediction' AND e.votes = q.votes AND e.cost = q.cost_for_two
+          AND event_time BETWEEN asked AND asked + INTERVAL 60 SECOND
+    )
+    FROM (SELECT DISTINCT *, date_trunc('second', requested_at::TIMESTAMP) AS asked FROM prediction_requests) q
+    WHERE votes IS NOT NULL AND cost_for_two IS NOT NULL
+    UNION ALL
+    SELECT asked, EXISTS (
+        SELECT 1 FROM topic_events
+        WHERE kind = 'chat_query' AND query = question AND event_time BETWEEN asked AND asked + INTERVAL 60 SECOND
+    )
+    FROM (SELECT *, date_trunc('second', asked_at::TIMESTAMP) AS asked FROM questions)
+)
 SELECT min(asked) AS first_lost, max(asked) AS last_lost, count(*) AS lost_requests
-FROM (SELECT *, count(*) FILTER (delivered) OVER (ORDER BY asked, request_id) AS period FROM request_deliveries)
+FROM (SELECT *, count(*) FILTER (delivered) OVER (ORDER BY asked, delivered) AS period FROM judged)
 WHERE NOT delivered
 GROUP BY period
-HAVING lost_requests >= 5
+HAVING lost_requests >= 10

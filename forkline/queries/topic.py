@@ -38,9 +38,13 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sender_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which search after search lost its event on the way to the topic."""
-    events = inputs.events(spark, data_dir, "city", "budget", "min_rating")
-    return delivery.outages(inputs.requests(spark, data_dir), events)
+    """The periods in which request after request lost its event on the way to the topic."""
+    return delivery.outages(
+        inputs.requests(spark, data_dir),
+        inputs.table(spark, data_dir, "prediction_requests"),
+        inputs.table(spark, data_dir, "chat_questions"),
+        inputs.events(spark, data_dir, "city", "budget", "min_rating", "votes", "cost", "query"),
+    )
 
 
 def trending_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:

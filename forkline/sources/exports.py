@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from forkline.plans.stored import materialize
 from forkline.schemas import CELLS, EXPORT_RECORD, HEADINGS
+from forkline.settings import shuffle_partitions
 from forkline.sources import storage
 from forkline.sources.tables import read_table
 
@@ -100,4 +101,6 @@ def delivered_records(files: DataFrame) -> DataFrame:
 def unpack_deliveries(files: DataFrame, folder: str) -> None:
     """Write the bytes of each delivery to a file under `file_id=<id>` in a new folder."""
     contents = files.where(F.length("csv_bytes") > 0).select("file_id", F.col("csv_bytes").cast("string"))
-    contents.write.partitionBy("file_id").text(folder)
+    # The cost is per file and not per byte, so the files are dealt out evenly, and tasks commit their own.
+    writer = contents.repartition(shuffle_partitions(files.sparkSession), "file_id").write.partitionBy("file_id")
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).text(folder)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkline.operators import delivery
-from forkline.operators.events import decode
+from forkline.operators.events import decode, of_kind
 from forkline.plans.lookup import lookup
 from forkline.plans.stored import store
+from forkline.schemas import RECOMMENDATION
 from forkline.streaming.run import StreamRun
 
 
@@ -22,12 +23,13 @@ def check_delivery(requests: DataFrame, messages: DataFrame, run: StreamRun) ->
     history, verdicts = run.append_table("search_history"), run.keyed_table("request_delivery", ["request_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        history.write(batch.groupBy("search", "second", "request_id").agg(*delivery.event_totals()), batch_id)
+        history.write(batch.groupBy("inputs", "second", "request_id").agg(*delivery.event_totals()), batch_id)
         changed = _touched_verdicts(history.read_batches([batch_id]), history.read(before=batch_id + 1))
         verdicts.upsert(changed, batch_id)
 
-    asked = delivery.asked_searches(requests)
-    logged = delivery.logged_searches(decode(messages, ["city", "budget", "min_rating"]))
+    asked = delivery.asked(requests, RECOMMENDATION)
+    events = of_kind(decode(messages, delivery.INPUTS[RECOMMENDATION]), RECOMMENDATION)
+    logged = delivery.logged(events, RECOMMENDATION)
     run.for_each_batch("request_delivery", asked.unionByName(logged, allowMissingColumns=True), update)
     return verdicts.read()
 
@@ -35,11 +37,11 @@ def check_delivery(requests: DataFrame, messages: DataFrame, run: StreamRun) ->
 def _touched_verdicts(news: DataFrame, history: DataFrame) -> DataFrame:
     """Judge the requests that are new or that a new event might fit, reading only the history around them."""
     touched = store(
-        news.select("search", delivery.own_and_previous_minute().alias("minute")).distinct(),
+        news.select("inputs", delivery.own_and_previous_minute().alias("minute")).distinct(),
         start=F.min("minute") * delivery.FIT_SECONDS,
         end=(F.max("minute") + 2) * delivery.FIT_SECONDS,
     )
     nearby = history.where(F.col("second").between(touched.figures["start"], touched.figures["end"]))
-    asked = nearby.dropna(subset="request_id").select("search", "second", "request_id")
+    asked = nearby.dropna(subset="request_id").select("inputs", "second", "request_id")
     asked = lookup(asked.withColumn("minute", delivery.own_minute()), touched, delivery.SLOT, "left_semi")
     return delivery.verdicts(asked, nearby.where("events > 0").drop("request_id")).drop("asked")

@@ -131,7 +131,12 @@ def write_tables(folder: Path) -> None:
             ]
         ),
         "recommend_requests": with_copies(requests),
-        "prediction_requests": [],
+        "prediction_requests": with_copies(
+            [
+                {"prediction_id": n, "requested_at": at(n // 2), "votes": votes, "cost_for_two": 500}
+                for n, votes in enumerate([None, *range(20)])
+            ]
+        ),
         "chat_questions": with_copies(
             [{"question_id": n, "asked_at": at(some_time()), "question": rng.choice(QUESTIONS)} for n in range(60)]
         ),
