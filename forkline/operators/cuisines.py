@@ -24,7 +24,7 @@ def city_leaders(restaurants: DataFrame, limit: int = 5) -> DataFrame:
     )
     order = [for_ranking("avg_rating").desc(), F.desc("restaurants"), "cuisine"]
     leaders = top_per_group(supply.rows, ["city"], order, limit)
-    return lookup(leaders, supply.bounding(overall), ["cuisine"]).select(
+    return lookup(leaders, supply.summary(overall), ["cuisine"]).select(
         "city", "rank_no", "cuisine", "restaurants", "avg_rating", "overall_rating"
     )
 
@@ -51,7 +51,7 @@ def served_together(restaurants: DataFrame) -> DataFrame:
     together = pairs.rows.where("cuisine_a < cuisine_b")
     for side in ("a", "b"):
         serving = singles.select(f"cuisine_{side}", F.col("restaurants").cast("double").alias(f"serving_{side}"))
-        together = lookup(together, pairs.bounding(serving), [f"cuisine_{side}"])
+        together = lookup(together, pairs.summary(serving), [f"cuisine_{side}"])
     expected = F.col("serving_a") * F.col("serving_b") / menus.figures["total"]
     return together.select(
         "cuisine_a", "cuisine_b", "restaurants", "avg_rating", (F.col("restaurants") / expected).alias("lift")

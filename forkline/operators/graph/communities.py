@@ -42,7 +42,7 @@ def _best_communities(edges: DataFrame, side: str, degrees: Stored, others: Stor
     """For each vertex of one side, the community where its edge weight most exceeds the expected weight."""
     other_side = _OTHER_SIDE[side]
     volumes = others.rows.groupBy("community").agg(F.sum("degree").alias("volume"))
-    labels = lookup(others.rows.select(other_side, "community"), others.bounding(volumes), ["community"])
+    labels = lookup(others.rows.select(other_side, "community"), others.summary(volumes), ["community"])
     links = (
         lookup(edges, others.bounding(labels), [other_side])
         .groupBy(side, "community", "volume")

@@ -41,7 +41,7 @@ def _arcs(edges: DataFrame, vertices: Stored) -> DataFrame:
     for side in _SIDES:
         ends = vertices.rows.where(F.col("type") == side)
         ends = ends.selectExpr(f"id AS {side}", f"vertex AS {side}_vertex", f"weighted_degree AS {side}_degree")
-        edges = lookup(edges, vertices.bounding(ends), [side])
+        edges = lookup(edges, vertices.summary(ends), [side])
     return materialize(
         edges.selectExpr(
             """stack(2, city_vertex, cuisine_vertex, weight / city_degree,

@@ -2,7 +2,8 @@
 
 Two cities can be very similar only if some cuisine weighs heavily in both. So for each cuisine the
 cities are lined up by its weight in their mix and compared in blocks of neighbours. The result is
-checked against an exact search for a sample of cities, and the blocks grow until it is close enough.
+checked against an exact search for a sample of cities. Until it is close enough, ever more blocks are
+compared with each other, which ends in the exact search at worst. No task holds more than a few blocks.
 """
 
 from __future__ import annotations
@@ -40,14 +41,22 @@ def similar_cities(edges: DataFrame, limit: int = 5, tolerance: float = 0.05, bl
     lined_up = running_total(postings, ["cuisine"], ["lightness", "city"], F.lit(1))
     exact = _exact_for_sample(profiles, limit, block_size)
 
-    heavy = _HEAVY_WEIGHT
+    span = 1
     while True:
-        seats = lined_up.where((F.col("before") < block_size) | (F.col("lightness") <= -heavy))
-        seats = seats.select("city", F.xxhash64("cuisine", F.floor(F.col("before") / block_size)).alias("block"))
-        found = materialize(_compare(lookup(seats, profiles, ["city"]), limit))
+        found = materialize(_compare(lookup(_seats(lined_up, block_size, span), profiles, ["city"]), limit))
         if _share_close(found, exact, tolerance) >= _REQUIRED_SHARE:
             return found
-        block_size, heavy = 2 * block_size, heavy / 2
+        span *= 2
+
+
+def _seats(lined_up: DataFrame, block_size: int, span: int) -> DataFrame:
+    """Where each city is compared: within every run of `span` blocks of a cuisine, the blocks meet two at a time."""
+    taking_part = lined_up.where((F.col("before") < block_size * span) | (F.col("lightness") <= -_HEAVY_WEIGHT / span))
+    own = F.floor(F.col("before") / block_size)
+    first = own - own % span
+    last = F.least(first + span - 1, F.floor((F.col("overall") - 1) / block_size))
+    meeting = F.xxhash64("cuisine", F.least(own, "other"), F.greatest(own, "other"))
+    return taking_part.withColumn("other", F.explode(F.sequence(first, last))).select("city", meeting.alias("block"))
 
 
 def _exact_for_sample(profiles: Stored, limit: int, block_size: int) -> DataFrame:

@@ -33,7 +33,7 @@ def rating_changes(listings: DataFrame, revisions: DataFrame) -> DataFrame:
     rating = number("aggregate_rating").alias("rating")
     revised = store(revisions.where(is_applicable()).select("restaurant_id", *version, rating).distinct())
     first_exports = as_unrevised(listings).select("restaurant_id", *version, rating)
-    revised_ids = revised.bounding(revised.rows.select("restaurant_id").distinct())
+    revised_ids = revised.summary(revised.rows.select("restaurant_id").distinct())
     exports = lookup(first_exports, revised_ids, ["restaurant_id"], "left_semi").unionByName(revised.rows)
     return (
         running_max(exports.dropna(subset="rating"), ["restaurant_id"], version, F.struct(*version, "rating"))
@@ -52,7 +52,7 @@ def superseding(catalog: DataFrame, revisions: DataFrame) -> DataFrame:
     newest_first = [F.desc("revised_at"), F.desc("revision_id")]
     latest = top_per_group(revisions.where(is_applicable()), ["restaurant_id"], newest_first, 1)
     latest = store(latest.drop("rank_no"))
-    revised = lookup(catalog, latest.bounding(latest.rows.select("restaurant_id")), ["restaurant_id"], "left_semi")
+    revised = lookup(catalog, latest.summary(latest.rows.select("restaurant_id")), ["restaurant_id"], "left_semi")
     previous = revised.select("restaurant_id", F.struct("*").alias("previous"))
     is_newer = F.struct("revised_at", "revision_id") > F.struct("previous.revised_at", "previous.revision_id")
     return latest.rows.join(previous, "restaurant_id", "left").where(F.col("previous.revised_at").isNull() | is_newer)

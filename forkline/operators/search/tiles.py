@@ -53,7 +53,7 @@ def lay_out(restaurants: DataFrame, searches: DataFrame) -> Tiles:
     most_listings, most_searches = TILE_LISTINGS.of(spark), TILE_SEARCHES.of(spark)
     asked = store(searches)
     restaurants = restaurants.select("restaurant_id", "name", "city", "cuisines", "rating", "cost", "votes")
-    listed = store(lookup(restaurants, asked.bounding(asked.rows.select("city").distinct()), ["city"], "left_semi"))
+    listed = store(lookup(restaurants, asked.summary(asked.rows.select("city").distinct()), ["city"], "left_semi"))
     listings, searches = listed.rows, asked.rows
 
     if listed.count > most_listings or asked.count > most_searches:
@@ -62,7 +62,7 @@ def lay_out(restaurants: DataFrame, searches: DataFrame) -> Tiles:
         crowded = store(sizes.where((F.col("count") > most_listings) | (F.col("blocks") > 1)).drop("count"))
         if crowded.count:
             bands = store(_vote_bands(lookup(listings, crowded, ["city"]), most_listings))
-            city_bands = bands.bounding(bands.rows.drop("votes").distinct())
+            city_bands = bands.summary(bands.rows.drop("votes").distinct())
             return Tiles(
                 lookup(listings, bands, ["city", "votes"], "left").fillna(_UNDIVIDED),
                 materialize(lookup(searches, city_bands, ["city"], "left").fillna(_UNDIVIDED)),

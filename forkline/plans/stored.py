@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from forkline.settings import BROADCAST_BYTES
 from forkline.sources.storage import scratch_folder
 
 _SLOT_BYTES = 8
@@ -28,9 +29,13 @@ class Stored:
     figures: dict[str, Any] = field(default_factory=dict)
 
     def bounding(self, rows: DataFrame) -> Stored:
-        """Lend this table's size to rows known to be no larger, such as a summary of it."""
+        """Lend this table's size to rows known to be no larger, such as its own under other names."""
         return replace(self, rows=rows, figures={})
 
+    def summary(self, rows: DataFrame) -> Stored:
+        """Size a summary or a part of this table. It is measured only if the table is too large to broadcast."""
+        return self.bounding(rows) if self.bytes <= BROADCAST_BYTES.of(rows.sparkSession) else store(rows)
+
 
 def _bytes_sql(value: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):

@@ -74,9 +74,11 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
 
 
 def write_file(path: Path, name: str, rows: Iterable[dict]) -> None:
-    """Rows of an input table as one Parquet file."""
+    """Rows of an input table as one Parquet file, which a running stream sees only once it is whole."""
     path.parent.mkdir(exist_ok=True)
-    pq.write_table(_arrow_table(name, rows), path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(_arrow_table(name, rows), hidden)
+    hidden.rename(path)
 
 
 def export_bytes(records: Iterable[Sequence[str | None]], line_end: str = "\n") -> bytes:

@@ -13,6 +13,7 @@ from forkline.plans.lookup import lookup
 from forkline.plans.ranking import first_value, top, top_per_group
 from forkline.plans.running import ordered_slices, percentile_ranks, running_max
 from forkline.plans.stored import store
+from forkline.settings import BROADCAST_BYTES
 from tests.support import assert_same_rows, configured, plan_of, restaurant_rows, restaurants, rows_of, texts
 
 
@@ -92,6 +93,13 @@ def test_store_measures_what_it_writes(spark):
     assert 15_000 < stored.bytes < 15_200
 
 
+def test_a_small_summary_of_a_large_table_is_still_broadcast(spark, skewed):
+    with configured(spark, {BROADCAST_BYTES.key: 1_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        large = store(skewed)
+        summary = large.summary(large.rows.where("key = 0").groupBy("key").count())
+        assert "BroadcastHashJoin" in plan_of(lookup(skewed, summary, ["key"]))
+
+
 def test_store_measures_a_result_that_turns_out_empty(skewed, labels):
     stored = store(skewed.where("string(id) = 'x'").groupBy("key").count().join(labels, "key"), most=F.max("count"))
     assert (stored.count, stored.bytes, stored.figures, rows_of(stored.rows)) == (0, 0, {"most": None}, [])

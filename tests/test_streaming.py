@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import logging
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -116,6 +119,24 @@ def test_archive_quarantines_invalid_messages_with_their_bytes(send, run):
     assert_same_rows(quarantined, [("not_utf8", b"\xff"), ("empty", None)])
 
 
+def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, send, run):
+    stream = send(event("first"))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(messages.archive, stream, replace(run, interval="100 milliseconds"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            send(event("second"))
+            while len(list(run.append_table("quarantine").batch_ids())) < 2 and not job.done():
+                time.sleep(0.1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(rows_of(job.result(), "kind")) == [("first",), ("second",)]
+
+
 def test_consumer_counts_and_passes_invalid_messages(send, run, caplog):
     messages.consume(send(b"{}", b"{"), run)
     with caplog.at_level(logging.INFO, "forkline"):
