@@ -34,10 +34,10 @@ def field_usage(events: DataFrame) -> DataFrame:
         "kind", F.map_keys("members").alias("keys"), strict_json.type_marks("members").alias("marks")
     ).count()
     comes_again = F.array_contains(F.slice("keys", F.col("position") + 2, F.size("keys")), F.col("key"))
-    # For a plain explode Spark would push a test for empty objects down, and parse each event again for it.
+    # From a plain explode or negation Spark would infer a test of the keys, and parse each event again for it.
     return (
         shapes.select("*", F.posexplode_outer("keys").alias("position", "key"))
-        .where(F.col("key").isNotNull() & ~comes_again)
+        .where(~F.coalesce(comes_again, F.lit(True)))
         .groupBy(
             "kind",
             strict_json.member_name("key").alias("field_name"),

@@ -1,7 +1,9 @@
-"""Size limits that decide how work is divided. Each can be set in the session's configuration."""
+"""What the library reads from the session's configuration, above all the size limits that divide its work."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -39,3 +41,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the one process of this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def unless_set(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, supply those of the settings that the session lacks."""
+    lacking = [key for key in conf if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, conf[key])
+    try:
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)

@@ -63,7 +63,8 @@ def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int
     reader = reader.options(**_FILE_OPTIONS, lineSep="\n", columnNameOfCorruptRecord=_MISSHAPEN)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    records = reader.csv(folder, recursiveFileLookup=True)
+    with storage.listing_in_bulk(spark):
+        records = reader.csv(folder, recursiveFileLookup=True)
 
     file = F.col("_metadata.file_path")
     records = records.select(

@@ -6,12 +6,12 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
-from forkline.settings import is_local
+from forkline.settings import is_local, unless_set
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -43,6 +43,12 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(hadoop_path).getLen()
 
 
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block Spark lists many paths with one task per core. Left alone, it spends a task on each path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
     context = spark.sparkContext

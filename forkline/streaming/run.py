@@ -9,10 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forkline.settings import unless_set
 from forkline.sources import storage
 from forkline.sources.batch_tables import AppendTable, KeyedTable
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that must outlive any delay can outgrow the heap, so it is kept on disk unless the session says otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -79,36 +86,16 @@ class StreamRun:
         """Run the queries side by side until all have ended. If one fails, the others are stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         queries: list[StreamingQuery] = []
-        try:
-            with _stream_defaults(self.spark):
+        with unless_set(self.spark, _STATE_ON_DISK), storage.listing_in_bulk(self.spark):
+            try:
                 for name, writer in writers.items():
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=self._progress_folder(name)))
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            for query in queries:
-                query.stop()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply these settings where the session lacks them. A query copies the session's settings when it starts."""
-    conf = {
-        # State that must outlive any delay can outgrow the heap, so it is kept on disk.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Left alone, the file source spends one task on listing each file of a batch.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, conf[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+                running = queries
+                while running:
+                    running = [query for query in running if not query.awaitTermination(1)]
+            finally:
+                for query in queries:
+                    query.stop()
 
 
 @contextmanager

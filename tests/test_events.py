@@ -56,6 +56,11 @@ def test_messages_are_parsed_once_and_other_kinds_not_at_all(spark, tmp_path):
     assert plan.index("Contains(lower(") < plan.index("from_json")
 
 
+def test_field_usage_reads_the_members_of_an_event_once(spark, awkward_dir):
+    decoded = events.decode(spark.read.parquet(str(awkward_dir / "topic_messages.parquet")), fields=[])
+    assert plan_of(topic_health.field_usage(decoded)).count("from_json(MapType") == 1
+
+
 def test_encoded_events_parse_back_to_their_values(spark):
     payload = {"city": 'Cörn "🍜"\n\\', "votes": 2**62 + 1, "rating": 0.1 + 0.2}
     outbox = [
