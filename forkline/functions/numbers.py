@@ -15,8 +15,12 @@ _INTEGER_PATTERN = rf"\A{BLANK}*+[+-]?[0-9]{{1,18}}{BLANK}*+\z"
 
 Cleaning = Literal["coerce", "strip_comma", "strip_all"]
 
-# What each cleaning rule deletes before the text is read as a number.
-_DELETED: dict[Cleaning, str | None] = {"coerce": None, "strip_comma": ",", "strip_all": "[^0-9.]"}
+# What each cleaning rule leaves of a text before it is read as a number.
+_CLEANED: dict[Cleaning, str] = {
+    "coerce": "{}",
+    "strip_comma": "replace({}, ',', '')",
+    "strip_all": "regexp_replace({}, '[^0-9.]', '')",
+}
 
 RANKING_DECIMALS = 9
 
@@ -45,14 +49,18 @@ def is_integer(text: str) -> Column:
     return F.expr(f"{text} RLIKE r'{_INTEGER_PATTERN}'")
 
 
-def number(text: str, cleaning: Cleaning = "coerce") -> Column:
-    """The number in the text, or null if there is none.
+def cleaned(text: str, cleaning: Cleaning) -> Column:
+    """The text without what a cleaning rule deletes.
 
-    'coerce' reads the text as it is. 'strip_comma' first deletes commas, so '1,200' is 1200.
+    'coerce' deletes nothing. 'strip_comma' deletes commas, so '1,200' becomes a number.
     'strip_all' keeps only digits and points, which rescues '¤450' but turns '-1' into 1.
     """
-    if deleted := _DELETED[cleaning]:
-        text = f"regexp_replace({text}, '{deleted}', '')"
+    return F.expr(_CLEANED[cleaning].format(text))
+
+
+def number(text: str, cleaning: Cleaning = "coerce") -> Column:
+    """The number in the `cleaned` text, or null if there is none."""
+    text = _CLEANED[cleaning].format(text)
     return F.expr(f"CASE WHEN {_is_number(text)} THEN try_cast({text} AS DOUBLE) END")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.functions.numbers import number
+from forkline.operators.listings import with_measure
 
 SEED = 42
 FEATURES = ["votes", "cost"]
@@ -13,12 +13,12 @@ FEATURES = ["votes", "cost"]
 
 def labelled_listings(listings: DataFrame) -> DataFrame:
     """Raw listings that have a rating, votes and a cost, which may hold commas. Other cells do not matter."""
-    return listings.select(
-        "restaurant_id",
-        number("aggregate_rating").alias("rating"),
-        number("votes").alias("votes"),
-        number("average_cost_for_two", "strip_comma").alias("cost"),
-    ).dropna()
+    return (
+        listings.transform(with_measure, "rating")
+        .transform(with_measure, "votes")
+        .transform(with_measure, "cost", "strip_comma")
+        .select("restaurant_id", "rating", *FEATURES)
+    )
 
 
 def with_unit_deviation(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forkline.functions.evaluation import computed_once
 from forkline.functions.text import digest
 from forkline.operators.events import NUMBER_FIELDS
 from forkline.plans.lookup import lookup
@@ -40,8 +41,9 @@ def asked(requests: DataFrame, kind: str) -> DataFrame:
 
 def logged(events: DataFrame, *kinds: str) -> DataFrame:
     """The `inputs` and `second` of each event of the given kinds, as a count of `events` with a `first_arrival`."""
+    inputs = F.coalesce(*(F.when(F.col("kind") == kind, _inputs(kind)) for kind in kinds))
     return events.where(F.col("kind").isin(*kinds) & F.col("event_time").isNotNull()).select(
-        F.coalesce(*(F.when(F.col("kind") == kind, _inputs(kind)) for kind in kinds)).alias("inputs"),
+        computed_once(inputs).alias("inputs"),
         F.unix_seconds("event_time").alias("second"),
         F.lit(1).alias("events"),
         F.col("arrived_at").alias("first_arrival"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from forkline.functions import strict_json
+from forkline.functions.evaluation import computed_once
 from forkline.functions.numbers import if_finite, number, whole
 from forkline.functions.text import unless_empty
 from forkline.functions.times import event_time
@@ -123,13 +124,8 @@ def flat_text(messages: DataFrame) -> DataFrame:
 def _with_text_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named fields as a struct of text, `fields`, which is null for an invalid message."""
     text = "string(msg_value)"
-    leading = messages.withColumn("fields", _computed_once(strict_json.leading_object(text, names)))
-    return leading.withColumn("fields", _computed_once(strict_json.only_object(text, "fields")))
-
-
-def _computed_once(value: Column) -> Column:
-    """The value as a generator's output. A plain column is computed again by each filter that is pushed down."""
-    return F.explode(F.array(value))
+    leading = messages.withColumn("fields", computed_once(strict_json.leading_object(text, names)))
+    return leading.withColumn("fields", computed_once(strict_json.only_object(text, "fields")))
 
 
 def of_kind(events: DataFrame, kind: str, *required: str) -> DataFrame:

@@ -12,9 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.functions.numbers import for_ranking, number
+from forkline.functions.numbers import for_ranking
 from forkline.functions.text import unless_empty
-from forkline.operators.listings import by_cuisine
+from forkline.operators.listings import by_cuisine, with_measure
 from forkline.plans.ranking import top_per_group
 
 # The subgraphs that the report looks at: edges whose cuisine list contains the text.
@@ -29,16 +29,8 @@ def vertices(listings: DataFrame) -> DataFrame:
 
 def listing_edges(listings: DataFrame) -> DataFrame:
     """One edge per listing that has a city, cuisines and a numeric rating. Parallel edges stay."""
-    return (
-        listings.where((F.col("city") != "") & (F.col("cuisines") != ""))
-        .select(
-            "restaurant_id",
-            F.col("city").alias("src"),
-            F.col("cuisines").alias("dst"),
-            number("aggregate_rating").alias("rating"),
-        )
-        .dropna(subset="rating")
-    )
+    rated = with_measure(listings.where("city != '' AND cuisines != ''"), "rating")
+    return rated.selectExpr("restaurant_id", "city AS src", "cuisines AS dst", "rating")
 
 
 def cuisine_edges(restaurants: DataFrame) -> DataFrame:

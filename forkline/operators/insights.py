@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.functions.numbers import for_ranking, number
+from forkline.functions.numbers import for_ranking
 from forkline.functions.text import is_missing, single_cuisines, unless_empty, unless_missing
+from forkline.operators.listings import with_measure
 from forkline.operators.search.requests import ANY_CUISINE
 from forkline.plans.ranking import first_value, top, top_per_group
 from forkline.plans.running import numbered
@@ -20,12 +21,8 @@ CHART_ROWS = 10
 
 def salvaged_listings(listings: DataFrame) -> DataFrame:
     """Listings with an `avg_rating` and an `avg_cost` once all but digits and points are deleted."""
-    return listings.withColumns(
-        {
-            "avg_rating": number("aggregate_rating", "strip_all"),
-            "avg_cost": number("average_cost_for_two", "strip_all"),
-        }
-    ).dropna(subset=["avg_rating", "avg_cost"])
+    salvaged = listings.transform(with_measure, "rating", "strip_all").transform(with_measure, "cost", "strip_all")
+    return salvaged.withColumnsRenamed({"rating": "avg_rating", "cost": "avg_cost"})
 
 
 def best_rated(salvaged: DataFrame, limit: int = REPORT_ROWS) -> DataFrame:
@@ -56,9 +53,8 @@ def cuisine_rankings(listings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     cuisines and 'cuisine_rating' the best-rated ones. A cuisine named twice in a list counts twice.
     """
     pairs = (
-        listings.where(~is_missing("votes") & ~is_missing("cuisines"))
-        .select(*per, unless_missing("city").alias("city"), "cuisines", number("aggregate_rating").alias("rating"))
-        .dropna(subset="rating")
+        with_measure(listings.where(~is_missing("votes", "cuisines")), "rating")
+        .withColumn("city", unless_missing("city"))
         .withColumn("cuisine", F.explode(single_cuisines("cuisines")))
         .groupBy(*per, "city", "cuisine")
         .agg(F.count("*").alias("entries"), F.sum("rating").alias("rating_sum"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.functions.numbers import is_number, number
+from forkline.functions.evaluation import computed_once
+from forkline.functions.numbers import Cleaning, cleaned, is_number, number
 from forkline.functions.text import cuisine_set, is_missing, single_cuisines, unless_missing
 from forkline.schemas import CELLS
 
@@ -52,6 +53,13 @@ def rated_listings(listings: DataFrame) -> DataFrame:
     return listings.where(~is_missing("aggregate_rating")).withColumns(typed).select("restaurant_id", *typed)
 
 
+def with_measure(listings: DataFrame, measure: str, cleaning: Cleaning = "coerce") -> DataFrame:
+    """The listings whose cell for 'rating', 'cost' or 'votes' is a number once cleaned, with it under that name."""
+    text = cleaned(MEASURES[measure], cleaning)
+    listings = listings.withColumn(measure, text if cleaning == "coerce" else computed_once(text))
+    return listings.where(is_number(measure)).withColumn(measure, F.col(measure).try_cast("double"))
+
+
 def with_features(restaurants: DataFrame) -> DataFrame:
     """The app's restaurant table: the clean columns with cost per vote and vote-weighted rating."""
     return restaurants.drop(*COORDINATES).selectExpr(

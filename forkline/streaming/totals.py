@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forkline.functions.evaluation import computed_once
 from forkline.operators import activity
 from forkline.operators.events import decode
 from forkline.operators.topic_health import ALLOWED_DELAY_SECONDS, timeliness
@@ -59,7 +60,8 @@ def closed_hours(messages: DataFrame, run: StreamRun) -> DataFrame:
     Late, early and timeless events go to `set_aside`. Only on-time events move the watermark, so a
     sender whose clock is ahead cannot close an hour. Messages must be read in order of arrival.
     """
-    judged = decode(messages, fields=[]).withColumn("timeliness", timeliness())
+    timed = decode(messages, fields=[]).withColumn("event_time", computed_once(F.col("event_time")))
+    judged = timed.withColumn("timeliness", timeliness())
     on_time = F.col("timeliness") == "on_time"
     counted = judged.where(on_time).withWatermark("event_time", f"{ALLOWED_DELAY_SECONDS} seconds")
     return run.append(
