@@ -2,7 +2,7 @@
 
 Each batch goes to a folder of its own, and readers take only folders whose write finished.
 A batch that is delivered again after a failure replaces its first attempt, which is what makes
-a restarted stream neither lose nor repeat rows.
+a restarted stream neither lose nor repeat rows. Only the latest batch can be written again.
 """
 
 from __future__ import annotations
@@ -18,6 +18,13 @@ from forkline.settings import SNAPSHOT_INTERVAL
 from forkline.sources import storage
 
 
+class StaleBatchError(RuntimeError):
+    """A batch is older than the table that it is meant for, so writing it would destroy rows."""
+
+    def __init__(self, path: str, batch_id: int):
+        super().__init__(f"{path} is already past batch {batch_id}. Use its own checkpoint, or a new output folder.")
+
+
 class AppendTable:
     """A table to which each batch adds rows."""
 
@@ -26,6 +33,8 @@ class AppendTable:
         self.path = path
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        if self._is_finished(batch_id + 1):
+            raise StaleBatchError(self.path, batch_id)
         writer = rows.write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(batch_id))
@@ -34,7 +43,7 @@ class AppendTable:
         """The batches that were written completely, newest first. Each is looked into only when asked for."""
         begun = (int(folder.rpartition("=")[2]) for folder in storage.find(self.spark, self.path, "batch_id=*"))
         for batch_id in sorted(begun, reverse=True):
-            if batch_id < before and storage.is_file(self.spark, f"{self._folder(batch_id)}/_SUCCESS"):
+            if batch_id < before and self._is_finished(batch_id):
                 yield batch_id
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
@@ -47,6 +56,9 @@ class AppendTable:
         """The rows of all batches, or of those before a given one."""
         return self.read_batches(list(self.batch_ids(before))).drop("batch_id")
 
+    def _is_finished(self, batch_id: int) -> bool:
+        return storage.is_file(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
@@ -72,6 +84,8 @@ class KeyedTable:
         """Insert or replace rows, at most one per key."""
         snapshot, changes = self._parts(before=batch_id)
         if snapshot is None:
+            if self.last_batch_id() not in (None, batch_id):
+                raise StaleBatchError(self.path, batch_id)
             self._snapshots.write(rows, batch_id)
             return
         self._changes_since(snapshot).write(rows, batch_id)

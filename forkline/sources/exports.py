@@ -73,7 +73,7 @@ def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int
         # A generator keeps filters and pruning out of the parser, which counts only cells it reads.
         F.inline(F.array(F.struct(*CELLS, _MISSHAPEN))),
     )
-    # If a file opens with such a line, the parser takes that for the header and passes the real one on.
+    # If a file opens with an empty CRLF line, the parser takes that for the header and passes the real one on.
     is_header = F.array(*CELLS) == F.lit(list(HEADINGS))
     return (
         records.withColumn(CELLS[-1], F.nullif(F.regexp_replace(CELLS[-1], r"\r\z", ""), F.lit("")))

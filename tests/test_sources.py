@@ -9,7 +9,7 @@ import pytest
 from forkline.schemas import CELLS, HEADINGS, TABLES
 from forkline.settings import SNAPSHOT_INTERVAL
 from forkline.sources import brokers, exports, storage
-from forkline.sources.batch_tables import AppendTable, KeyedTable
+from forkline.sources.batch_tables import AppendTable, KeyedTable, StaleBatchError
 from tests.support import assert_same_rows, at, configured, export_bytes, record, rows_of, table
 
 TRICKY_RECORDS = [
@@ -86,6 +86,14 @@ def test_keyed_table_keeps_the_latest_row_across_snapshots(spark, tmp_path):
     assert_same_rows(rows_of(keyed.read(before=2)), [("a", 1), ("b", 1), (None, 0)])
 
 
+def test_a_stream_that_starts_over_cannot_overwrite_earlier_batches(spark, tmp_path):
+    for write in (AppendTable(spark, f"{tmp_path}/added").write, KeyedTable(spark, f"{tmp_path}/keyed", ["id"]).upsert):
+        write(spark.range(1), 0)
+        write(spark.range(1), 1)
+        with pytest.raises(StaleBatchError):
+            write(spark.range(1), 0)
+
+
 def test_folder_broker_keeps_topics_apart_and_offsets_rising(spark, tmp_path):
     broker = brokers.open_broker(str(tmp_path))
     for value in ("één", "two"):
