@@ -2,7 +2,7 @@
 
 If two bytes never stand side by side inside a token of the vocabulary, no merge can ever join them.
 The text can be cut there for certain, and the fragments merged independently and concatenated. They
-are short and recur, so nearly all of them come from a cache.
+are short, so all distinct fragments of a slab are merged side by side in a few array operations.
 
 Vocabularies are `tokenizer.json` files of byte-level BPE models. The `tokenizers` library supplies
 only the file's normaliser and pre-tokeniser, so that its Unicode tables apply.
@@ -10,13 +10,11 @@ only the file's normaliser and pre-tokeniser, so that its Unicode tables apply.
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
-from array import array
 from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,13 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forkline.llm.batches import bounded_runs, broadcast_model
+from forkline.llm.batches import bounded_runs, broadcast_model, offsets_of
 
 _SLAB_BYTES = 2 << 20
 _SLAB_TOKENS = 1 << 19
-_CACHED_CHUNKS = 1 << 18
-_CACHED_FRAGMENTS = 1 << 17
-_LONGEST_CACHED = 64
+# Each Python worker remembers the ids of the first so many chunks of up to so many bytes.
+_CACHED_CHUNKS, _LONGEST_CACHED = 400_000, 64
+# The symbols that stand for bytes have code points below this.
+_SYMBOL_CODES = 324
 
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip")
@@ -50,14 +49,69 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + place): byte for place, byte in enumerate(others)}
 
 
-def _cached(encode: Callable[..., bytes], entries: int) -> Callable[..., bytes]:
-    """Remember the results for short texts only, which bounds the cache in bytes."""
-    remembering = lru_cache(entries)(encode)
-    return lambda text, *rest: (remembering if len(text) <= _LONGEST_CACHED else encode)(text, *rest)
+def _lists(starts: np.ndarray, items: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.asarray(starts, np.int32), items)
+
+
+def _regrouped(parts: pa.ListArray, first_parts: np.ndarray) -> pa.ListArray:
+    """Concatenate consecutive lists, given the first part of each result and the end of the last."""
+    return _lists(parts.offsets.to_numpy()[first_parts], parts.values)
+
+
+def _as_bytes(lists: pa.ListArray) -> pa.Array:
+    """Lists of ids seen as byte strings, which Arrow can hash and Python can keep cheaply. No id is copied."""
+    offsets = pa.py_buffer(lists.offsets.to_numpy() * 4)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, pa.py_buffer(lists.values.to_numpy())])
+
+
+def _as_ids(packed: pa.Array) -> pa.ListArray:
+    starts = offsets_of(pc.binary_length(packed).to_numpy() // 4)
+    return _lists(starts, np.frombuffer(packed.buffers()[2] or b"", np.int32, starts[-1]))
+
+
+class MergeTable:
+    """The merges of a vocabulary, in order of rank, as rows of left id, right id and merged id."""
+
+    def __init__(self, merges: np.ndarray) -> None:
+        pairs = merges[:, 0] << 32 | merges[:, 1]
+        self._merged, self._never = merges[:, 2], len(merges)
+        self._ranks, self._pairs = np.append(np.argsort(pairs), self._never), np.append(np.sort(pairs), 1 << 62)
+
+    def _rank_at(self, places: np.ndarray, tokens: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each of these tokens with the next one of its fragment."""
+        following = np.minimum(places + 1, len(tokens) - 1)
+        pairs = tokens[places].astype(np.int64) << 32 | tokens[following]
+        found = np.searchsorted(self._pairs, pairs)
+        can_merge = (self._pairs[found] == pairs) & (owners[places] == owners[following]) & (places < following)
+        return np.where(can_merge, self._ranks[found], self._never)
+
+    def apply(self, fragments: pa.ListArray) -> pa.ListArray:
+        """Merge all fragments side by side. In each round, each applies its own lowest-ranked merge."""
+        tokens = fragments.flatten().to_numpy().copy()
+        owners = pc.list_parent_indices(fragments).to_numpy().astype(np.int32)
+        ranks, results = np.full(len(tokens), -1, np.int32), [(tokens[:0], owners[:0])]
+        while len(tokens):
+            stale = np.flatnonzero(ranks < 0)
+            ranks[stale] = self._rank_at(stale, tokens, owners)
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(tokens)))
+            going = lowest < self._never
+            results.append((tokens[~going], owners[~going]))
+            places = np.flatnonzero(going & (ranks == lowest))
+            # In a run of one token the pairs overlap, and every other one from the left is merged.
+            run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
+            places = places[(places - run_starts) % 2 == 0]
+            tokens[places] = self._merged[ranks[places]]
+            ranks[places] = ranks[places - 1] = -1
+            going[places + 1] = False
+            tokens, owners, ranks = tokens[going], owners[going], ranks[going]
+        tokens, owners = map(np.concatenate, zip(*results))
+        starts = offsets_of(np.bincount(owners, minlength=len(fragments)))
+        return _lists(starts, tokens[np.argsort(owners, kind="stable")])
 
 
 class Vocabulary:
-    """A BPE model. Inside it, sequences of ids are packed as the bytes of 32-bit integers."""
+    """A byte-level BPE model as its training made it, so that each token comes from one merge of earlier ones."""
 
     def __init__(self, path: str) -> None:
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
@@ -70,69 +124,76 @@ class Vocabulary:
             or '"add_prefix_space": true' in pre_tokenizer
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE model.")
-        self.ids: dict[str, int] = model["vocab"]
+        ids = self.ids = model["vocab"]
         self.added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.word_end = model.get("end_of_word_suffix") or ""
         self.has_decoder = spec["decoder"] is not None
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        self.joinable = {pair for token in self.ids for pair in pairwise(token.removesuffix(self.word_end))}
+        self._merges = MergeTable(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3))
         self._text_steps = json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
-
-    def fragments(self, word: str) -> list[str]:
-        """Cut a word, written in the vocabulary's byte symbols, wherever no token could span the cut."""
-        cuts = [place for place, pair in enumerate(pairwise(word), 1) if pair not in self.joinable]
-        return [word[start:stop] for start, stop in pairwise([0, *cuts, len(word)])]
-
-    def _merge(self, fragment: str, ending: str = "") -> bytes:
-        """Apply the merges, lowest rank first and then leftmost first, in O(n log n) for any length."""
-        tokens = [self.ids[symbol] for symbol in (*fragment[:-1], fragment[-1] + ending) if symbol in self.ids]
-        queue = [(*self.merges[pair], left) for left, pair in enumerate(pairwise(tokens)) if pair in self.merges]
-        heapq.heapify(queue)
-        tokens.append(None)
-        following, preceding = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens)))
-        while queue:
-            rank, merged, left = heapq.heappop(queue)
-            right = following[left]
-            if self.merges.get((tokens[left], tokens[right])) != (rank, merged):
-                continue
-            tokens[left], tokens[right] = merged, None
-            following[left] = following[right]
-            preceding[following[left]] = left
-            for first, second in ((preceding[left], left), (left, following[left])):
-                if merge := self.merges.get((tokens[first], tokens[second])):
-                    heapq.heappush(queue, (*merge, first))
-        return array("i", [token for token in tokens if token is not None]).tobytes()
-
-    @cached_property
-    def _encode_chunk(self) -> Callable[[str], bytes]:
-        steps = Tokenizer.from_str(self._text_steps)
-        normalize = steps.normalizer.normalize_str if steps.normalizer else str
-        split_words = steps.pre_tokenizer.pre_tokenize_str
-        added = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)"
-        split_added, merge = re.compile(f"({added})").split, _cached(self._merge, _CACHED_FRAGMENTS)
-
-        def encode(chunk: str) -> bytes:
-            packed = []
-            for place, part in enumerate(split_added(chunk)):
-                if place % 2:
-                    packed.append(array("i", [self.added[part]]).tobytes())
-                    continue
-                for word, _ in split_words(normalize(part)):
-                    *inner, last = self.fragments(word)
-                    packed += [*map(merge, inner), merge(last, self.word_end)]
-            return b"".join(packed)
-
-        return _cached(encode, _CACHED_CHUNKS)
+        self._known_chunks: dict[str, bytes] = {}
+
+        # Tables by symbol. The symbols of the bytes are followed by one for each added token.
+        self._symbol_of_added = {token: chr(code) for code, token in enumerate(self.added, _SYMBOL_CODES)}
+        self._inner_ids, self._last_ids = (
+            np.array([*(ids.get(chr(code) + end, -1) for code in range(_SYMBOL_CODES)), *self.added.values()], np.int32)
+            for end in ("", self.word_end)
+        )
+        self._joinable = np.zeros((len(self._inner_ids),) * 2, bool)
+        for left, right in {pair for token in ids for pair in pairwise(token.removesuffix(self.word_end))}:
+            self._joinable[ord(left), ord(right)] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Every distinct chunk is encoded once, and Arrow puts the results in order."""
+        """The ids of each text. Only unfamiliar chunks are encoded, and Arrow puts the results in order."""
         chunks, first_chunks = _chunks(texts)
         distinct = chunks.dictionary_encode()
-        packed = pa.array(map(self._encode_chunk, distinct.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        _, offsets, ids = packed.take(distinct.indices).buffers()
-        starts = np.frombuffer(offsets, np.int32)[first_chunks] // 4
-        return pa.ListArray.from_arrays(starts, np.frombuffer(ids, np.int32, starts[-1]))
+        names = distinct.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._known_chunks.get, names), object, len(names))
+        new = np.equal(packed, None)
+        packed[new] = _as_bytes(self._encode_chunks(names[new].tolist())).to_numpy(zero_copy_only=False)
+        if len(self._known_chunks) < _CACHED_CHUNKS:
+            short = new & (pc.binary_length(distinct.dictionary).to_numpy() <= _LONGEST_CACHED)
+            self._known_chunks.update(zip(names[short], packed[short]))
+        return _regrouped(_as_ids(pa.array(packed, pa.binary()).take(distinct.indices)), first_chunks)
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+        words_of_chunks = self._split_words(chunks)
+        words = list(chain.from_iterable(words_of_chunks))
+        fragments, first_fragments = self.fragments(words)
+        distinct = _as_bytes(fragments).dictionary_encode()
+        merged = self._merges.apply(_as_ids(distinct.dictionary)).take(distinct.indices)
+        return _regrouped(merged, first_fragments[offsets_of(list(map(len, words_of_chunks)))])
+
+    def fragments(self, words: list[str]) -> tuple[pa.ListArray, np.ndarray]:
+        """Cut words, written in byte symbols, wherever no token could span the cut.
+
+        Gives the fragments as ids of single bytes, and the number of each word's first fragment.
+        """
+        symbols = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        bounds = offsets_of(list(map(len, words)))
+        ids = self._inner_ids[symbols]
+        ids[bounds[1:] - 1] = self._last_ids[symbols[bounds[1:] - 1]]
+        is_cut = np.ones(len(symbols) + 1, bool)
+        is_cut[1:-1] = ~self._joinable[symbols[:-1], symbols[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return _lists(cuts, ids), np.searchsorted(cuts, bounds)
+
+    def _split_words(self, chunks: list[str]) -> list[list[str]]:
+        """The normalised words of each chunk, in byte symbols. An added token is a word of one symbol."""
+        steps = Tokenizer.from_str(self._text_steps)
+        normalize = steps.normalizer.normalize_str if steps.normalizer else str
+        pre_tokenize = steps.pre_tokenizer.pre_tokenize_str
+        added = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
+
+        def words(chunk: str) -> list[str]:
+            if not added.search(chunk):
+                return [word for word, _ in pre_tokenize(normalize(chunk))]
+            if chunk in self.added:
+                return [self._symbol_of_added[chunk]]
+            return [word for part in added.split(chunk) for word in words(part)]
+
+        return list(map(words, chunks))
 
     @cached_property
     def _spellings(self) -> dict[bool, pa.Array]:
@@ -153,7 +214,7 @@ class Vocabulary:
         known &= np.asarray(spellings.is_valid())[ids * known]
         ends = np.cumsum(pc.list_value_length(sequences).fill_null(0).to_numpy())
         ends -= np.searchsorted(np.flatnonzero(~known), ends)
-        tokens = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), spellings.take(ids[known]))
+        tokens = _lists(np.append(0, ends), spellings.take(ids[known]))
         if not readable:
             return pc.binary_join(tokens, b" ").cast(pa.string())
         texts = (raw.decode(errors="replace") for raw in pc.binary_join(tokens, b"").to_pylist())
