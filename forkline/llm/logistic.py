@@ -1,41 +1,85 @@
-"""Logistic regression on a few dense features of a bounded sample, by Newton's method."""
+"""Logistic regression on a bounded sample, by Newton's method with conjugate gradients."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-_STEPS = 100
-_TOLERANCE = 1e-10
+from forkline.llm.batches import offsets_of
+
+_NEWTON_STEPS, _INNER_STEPS = 50, 25
+# A fit ends once a step promises less than this share of the loss.
+_TOLERANCE = 1e-4
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
+class SparseRows:
+    """A matrix given as each row's columns and values, of which there must be at least one."""
+
+    # This makes numpy leave `vector @ matrix` to `__rmatmul__`.
+    __array_ufunc__ = None
+
+    def __init__(self, columns: pa.ChunkedArray, values: pa.ChunkedArray, width: int) -> None:
+        self._lengths = pc.list_value_length(columns).to_numpy()
+        self._columns = pc.list_flatten(columns).to_numpy().astype(np.intp)
+        self._values = pc.list_flatten(values).to_numpy()
+        self.shape = len(self._lengths), width
+
+    def __matmul__(self, per_column: np.ndarray) -> np.ndarray:
+        products = per_column.astype(self._values.dtype).take(self._columns) * self._values
+        return np.add.reduceat(products, offsets_of(self._lengths)[:-1]).astype(np.float64)
+
+    def __rmatmul__(self, per_row: np.ndarray) -> np.ndarray:
+        products = np.repeat(per_row, self._lengths)
+        products *= self._values
+        return np.bincount(self._columns, products, minlength=self.shape[1])
+
+
+def fit_logistic(features: np.ndarray | SparseRows, targets: np.ndarray, penalty: float) -> np.ndarray:
     """The weights that minimise the mean logistic loss plus `penalty / 2` times their squared length."""
     count, width = features.shape
 
-    def loss(weights: np.ndarray) -> float:
-        logits = features @ weights
+    def loss(logits: np.ndarray, weights: np.ndarray) -> float:
         return np.mean(np.logaddexp(0, logits) - targets * logits) + penalty / 2 * weights @ weights
 
-    weights = np.zeros(width)
-    for _ in range(_STEPS if count else 0):
-        chances = sigmoid(features @ weights)
-        gradient = features.T @ (chances - targets) / count + penalty * weights
-        curvature = (features.T * (chances * (1 - chances))) @ features / count + penalty * np.eye(width)
-        step, reached = np.linalg.solve(curvature, gradient), loss(weights)
-        if gradient @ step < _TOLERANCE:
+    def curvature(direction: np.ndarray) -> np.ndarray:
+        return (chances * (1 - chances) * (features @ direction)) @ features / count + penalty * direction
+
+    weights, logits = np.zeros(width), np.zeros(count)
+    for _ in range(_NEWTON_STEPS if count else 0):
+        chances, reached = sigmoid(logits), loss(logits, weights)
+        gradient = (chances - targets) @ features / count + penalty * weights
+        step = _solve(curvature, gradient)
+        if gradient @ step <= _TOLERANCE * reached:
             break
-        while loss(weights - step) > reached:
-            step /= 2
-        weights -= step
+        shift = features @ step
+        while loss(logits - shift, weights - step) > reached:
+            shift, step = shift / 2, step / 2
+        weights, logits = weights - step, logits - shift
     return weights
 
 
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system until a tenth of the residual is left, which is enough for a Newton step."""
+    solution, residual, direction = np.zeros_like(wanted), wanted, wanted
+    for _ in range(_INNER_STEPS):
+        left = residual @ residual
+        if left <= 0.01 * (wanted @ wanted):
+            break
+        image = multiply(direction)
+        length = left / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        direction = residual + residual @ residual / left * direction
+    return solution
+
+
 @dataclass(frozen=True)
 class Calibration:
     """Turns a model's raw score into the log-odds of a good document (Platt 1999)."""

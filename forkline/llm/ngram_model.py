@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from forkline.llm.batches import offsets_of, slabs, text_function
+from forkline.llm.batches import offsets_of, text_function, with_fields
 from forkline.llm.labels import sample_labels, with_texts
-from forkline.llm.logistic import Calibration, sigmoid
+from forkline.llm.logistic import Calibration, SparseRows, fit_logistic, sigmoid
 from forkline.llm.words import Pieces, chain
-from forkline.plans.stored import store
 
-BUCKET_BITS = 16
-CHAR_WIDTHS = (2, 3, 4)
+BUCKET_BITS = 15
+CHAR_WIDTHS = (2, 3)
 
+_BIAS = 1 << BUCKET_BITS
+_WIDTH = _BIAS + 1
 # Counts are divided by the number of words plus this, so that a text of few words gives little evidence.
-_PRIOR_WORDS = 20
-_CALIBRATION_FOLDS = 5
+_PRIOR_WORDS = 10
+_FOLDS = 3
 
 
 class _Grams:
@@ -70,69 +67,50 @@ class NgramModel:
         grams = _Grams(words)
         per_entry = np.bincount(grams.entries, self.weights[grams.inner], minlength=len(words.vocabulary))
         total = words.total(per_entry) + words.per_text(grams.pair_starts, self.weights[grams.pairs])
-        return total / (words.counts + _PRIOR_WORDS)
+        return total / (words.counts + _PRIOR_WORDS) + self.weights[_BIAS]
 
     def probabilities(self, words: Pieces) -> np.ndarray:
         return sigmoid(self.calibration.log_odds(self.margins(words)))
 
 
-def feature_vectors(texts: pa.Array) -> pa.StructArray:
-    """Each text's n-gram frequencies, in the layout of a sparse Spark ML vector."""
+def ngram_frequencies(texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+    """Each text's features as buckets and their frequencies. The last is a constant 1, for the bias."""
     words = Pieces.words(texts)
-    grams = _Grams(words)
+    grams, scales = _Grams(words), words.counts + _PRIOR_WORDS
     per_entry = offsets_of(np.bincount(grams.entries, minlength=len(words.vocabulary)))
     used = pa.LargeListArray.from_arrays(per_entry, grams.inner[np.argsort(grams.entries)]).take(words.ids)
-    owners = words.owners[np.concatenate([pc.list_parent_indices(used), grams.pair_starts])]
-    cells, counts = np.unique(owners << BUCKET_BITS | np.concatenate([used.flatten(), grams.pairs]), return_counts=True)
-    owners, buckets = np.divmod(cells, 1 << BUCKET_BITS)
-    offsets = offsets_of(np.bincount(owners, minlength=len(texts))).astype(np.int32)
-    fields = {
-        "type": np.zeros(len(texts), np.int8),
-        "size": np.full(len(texts), 1 << BUCKET_BITS, np.int32),
-        "indices": pa.ListArray.from_arrays(offsets, buckets.astype(np.int32)),
-        "values": pa.ListArray.from_arrays(offsets, counts / (words.counts[owners] + _PRIOR_WORDS)),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
-
-
-def fit_ngram_model(
-    documents: DataFrame, labels: DataFrame, max_rows: int = 8_000, penalty: float = 1e-5, iterations: int = 30
-) -> NgramModel:
-    """Learn from the whole texts of at most `max_rows` labelled documents.
-
-    Spark ML fits the weights on four fifths of them, and the other fifth calibrates the probabilities.
-    Unless both labels occur, nothing can be learnt, and every text gets the smoothed share of good labels.
+    owners = np.concatenate([words.owners[pc.list_parent_indices(used)], words.owners[grams.pair_starts]])
+    cells = owners * _WIDTH + np.concatenate([used.flatten(), grams.pairs])
+    cells, counts = np.unique(np.append(cells, np.arange(len(texts)) * _WIDTH + _BIAS), return_counts=True)
+    owners, buckets = np.divmod(cells, _WIDTH)
+    frequencies = np.where(buckets == _BIAS, 1, counts / scales[owners]).astype(np.float32)
+    starts = offsets_of(np.bincount(owners)).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, buckets.astype(np.int32)), pa.ListArray.from_arrays(starts, frequencies)
+
+
+def fit_ngram_model(documents: DataFrame, labels: DataFrame, max_rows: int = 3000, penalty: float = 1e-5) -> NgramModel:
+    """Learn from at most `max_rows` labelled documents. Executors hash their whole texts; only features are collected.
+
+    The weights are the mean of three fits that each leave out a third of the rows, and the margins
+    of the rows left out calibrate the probabilities. If a label occurs fewer than three times,
+    nothing can be learnt, and every text gets the smoothed share of good labels.
     """
-    fits = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_FOLDS)) > 0
-    examples = store(
-        with_texts(sample_labels(labels, max_rows), documents),
-        good=F.count_if(F.col("quality") == 1),
-        kinds=F.size(F.collect_set(F.when(fits, F.col("quality")))),
-    )
-    if examples.figures["kinds"] < 2:
-        good = examples.figures["good"]
-        return NgramModel(np.zeros(1 << BUCKET_BITS), Calibration(0, np.log((good + 1) / (examples.count - good + 1))))
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = pa.chunked_array(map(feature_vectors, slabs(batch["text"])))
-            yield from pa.table({"label": batch["quality"].cast(pa.float64()), "features": features}).to_batches()
-
-    schema = StructType().add("label", "double").add("features", VectorUDT())
-    training = examples.rows.where(fits).repartition(documents.sparkSession.sparkContext.defaultParallelism)
-    learner = LogisticRegression(regParam=penalty, maxIter=iterations, standardization=False, family="binomial")
-    fitted = learner.fit(training.mapInArrow(vectors, schema))
-    model = NgramModel(fitted.coefficients.toArray(), Calibration(1.0, fitted.intercept))
-    return _calibrated(model, examples.rows.where(~fits))
-
-
-def _calibrated(model: NgramModel, examples: DataFrame) -> NgramModel:
-    """Platt scaling. Its targets stop short of 0 and 1, as far as the number of examples warrants."""
-    margin = text_function(lambda texts: [model.margins(Pieces.words(texts))], "margin double")
-    scored = examples.select(margin("text")["margin"].alias("margin"), "quality").toArrow()
-    is_good = scored["quality"].to_numpy() == 1
-    good, poor = is_good.sum(), (~is_good).sum()
-    if not good or not poor:
-        return model
-    targets = np.where(is_good, (good + 1) / (good + 2), 1 / (poor + 2))
-    return replace(model, calibration=Calibration.fit(scored["margin"].to_numpy(), targets))
+    describe = text_function(ngram_frequencies, "buckets array<int>, frequencies array<float>")
+    examples = with_fields(with_texts(sample_labels(labels, max_rows), documents), describe("text")).drop("text")
+    examples = examples.toArrow().sort_by([("quality", "ascending"), ("doc_id", "ascending")])
+    targets = examples["quality"].to_numpy()
+    poor, good = np.bincount(targets, minlength=2)
+    if min(poor, good) < _FOLDS:
+        return NgramModel(np.zeros(_WIDTH), Calibration(0.0, math.log((good + 1) / (poor + 1))))
+
+    def features(wanted: np.ndarray) -> SparseRows:
+        return SparseRows(examples["buckets"].filter(wanted), examples["frequencies"].filter(wanted), _WIDTH)
+
+    fits, margins = [], np.empty(len(targets))
+    for fold in range(_FOLDS):
+        left_out = np.arange(len(targets)) % _FOLDS == fold
+        fits.append(fit_logistic(features(~left_out), targets[~left_out], penalty))
+        margins[left_out] = features(left_out) @ fits[-1]
+    # The calibration's targets stop short of 0 and 1, as far as the number of examples warrants.
+    cautious = np.where(targets, (good + 1) / (good + 2), 1 / (poor + 2))
+    return NgramModel(np.mean(fits, axis=0), Calibration.fit(margins, cautious))

@@ -51,7 +51,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     stutters = np.flatnonzero((words.ids[1:] == words.ids[:-1]) & (words.owners[1:] == words.owners[:-1]))
     counts = [*map(words.total, kinds_of_word), words.per_text(stutters), words.repeats(1), words.repeats(4)]
     shares = [count / (words.counts + _PRIOR) for count in counts]
-    return np.column_stack([*shares, lines.repeats(1) / (lines.counts + _PRIOR), _PRIOR / (words.counts + _PRIOR)])
+    return np.column_stack([*shares, lines.repeats(1) / (lines.counts + _PRIOR)])
 
 
 @dataclass(frozen=True)
