@@ -150,6 +150,20 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run the plan and count the rows that its shuffles write."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return written(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        own = node.longMetric("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for the statement over a data folder."""
     with duckdb.connect() as connection:
