@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import Enum
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -34,13 +35,20 @@ _FURNITURE_NAMES = frozenset(
 _HEADER_NAMES = frozenset("head header".split())
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
-FURNITURE, SUSPECT, HEADER, ARTICLE, MAIN, CONTENT = "furniture", "suspect", "header", "article", "main", "content"
-
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
 
+class Role(Enum):
+    FURNITURE = "declared to surround the article"
+    SUSPECT = "a form, or named like furniture"
+    HEADER = "the header of the page or of the article"
+    ARTICLE = "declared to be an article"
+    MAIN = "declared to be the page's main part"
+    CONTENT = "named like an article"
+
+
 @dataclass
 class Block:
     """`tag` is the innermost block element around the text, and `link_density` the share of it inside links."""
@@ -54,7 +62,7 @@ class Block:
 class Region:
     """The blocks from `start` up to `stop` lie in an element whose markup gives it this role."""
 
-    role: str
+    role: Role
     start: int
     stop: int
 
@@ -62,30 +70,30 @@ class Region:
 @dataclass
 class _Element:
     tag: str
-    role: str | None = None
+    role: Role | None = None
     start: int = 0
     block_tag: str = ""
     unread: bool = False
     linked: bool = False
 
 
-def _role(tag: str, attributes: dict[str, str]) -> str | None:
+def _role(tag: str, attributes: dict[str, str]) -> Role | None:
     if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
-        return FURNITURE
+        return Role.FURNITURE
     if tag == "main" or attributes.get("role") == "main":
-        return MAIN
+        return Role.MAIN
     if tag in ("html", "body"):
         return None
     # The id of a heading is made from its words and says nothing about its role.
     label = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
     names = {word.lower() for word in _NAME_WORD.findall(label)}
     if tag == "form" or names & _FURNITURE_NAMES:
-        return SUSPECT
+        return Role.SUSPECT
     if tag == "header" or names & _HEADER_NAMES:
-        return HEADER
+        return Role.HEADER
     if tag == "article" or attributes.get("role") == "article":
-        return ARTICLE
-    return CONTENT if names & _ARTICLE_NAMES or attributes.get("itemprop") == "articleBody" else None
+        return Role.ARTICLE
+    return Role.CONTENT if names & _ARTICLE_NAMES or attributes.get("itemprop") == "articleBody" else None
 
 
 class _Segmenter(HTMLParser):
@@ -115,7 +123,7 @@ class _Segmenter(HTMLParser):
         role = _role(tag, attributes)
         unread = tag in _UNREAD_TAGS or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         # An inline advert or share button cannot be cut out of its block, so it weighs as a link does.
-        linked = (tag == "a" and "href" in attributes) or (not is_block and role in (FURNITURE, SUSPECT))
+        linked = (tag == "a" and "href" in attributes) or (not is_block and role in (Role.FURNITURE, Role.SUSPECT))
         place = (role, len(self.blocks), tag) if is_block else (None, 0, parent.block_tag)
         self._open.append(_Element(tag, *place, parent.unread or unread, parent.linked or linked))
         self._open_counts[tag] += 1
@@ -136,6 +144,9 @@ class _Segmenter(HTMLParser):
                 self._link_chars += len(" ".join(data.split()))
 
     def close(self) -> None:
+        # Markup that the end of the page cuts off is no text.
+        if self.rawdata.startswith("<"):
+            self.rawdata = ""
         super().close()
         self._end_block()
         while len(self._open) > 1:
@@ -165,8 +176,10 @@ class _Segmenter(HTMLParser):
 
 def segment(html: str) -> tuple[list[Block], list[Region]]:
     """The page's blocks in order, and its regions, inner ones first. Unclosed and stray tags are tolerated."""
-    segmenter = _Segmenter()
     # Python refuses numbers of thousands of digits. Nine are already beyond Unicode, so the rest add nothing.
-    segmenter.feed(_OVERLONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:9]}", html.removeprefix("\ufeff")))
+    html = _OVERLONG_NUMBER.sub(lambda number: f"&#0{number[1].lstrip('0')[:9]}", html.removeprefix("\ufeff"))
+    segmenter = _Segmenter()
+    # Browsers read a marked section as a comment, whereas Python's parser fails on an unknown one.
+    segmenter.feed(html.replace("<![", "<! ["))
     segmenter.close()
     return segmenter.blocks, segmenter.regions

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from forkline.llm.batches import text_function, with_fields
-from forkline.llm.html_blocks import ARTICLE, CONTENT, FURNITURE, HEADER, HEADINGS, MAIN, SUSPECT, Block, Region, segment
+from forkline.llm.html_blocks import HEADINGS, Block, Region, Role, segment
 from forkline.llm.words import STOP_WORDS
 
 GOOD, BAD, NEARLY_GOOD, SHORT = "good", "bad", "nearly good", "short"
@@ -118,26 +118,30 @@ def _covered(regions: Iterable[Region], block_count: int) -> list[bool]:
 def _layout(blocks: list[Block], regions: list[Region]) -> tuple[list[bool], list[bool]]:
     """For each block, whether the markup rules it out, and whether the markup puts it in the page's article."""
 
-    def having(*roles: str) -> list[Region]:
+    def having(*roles: Role) -> list[Region]:
         return [region for region in regions if region.role in roles]
 
     plain_chars = [len(block.text) * (1 - block.link_density) for block in blocks]
     titles, chars = _Sums(block.tag == "h1" for block in blocks), _Sums(plain_chars)
-    main = max(having(MAIN), key=chars, default=None)
+    main = max(having(Role.MAIN), key=chars, default=None)
 
     def wraps_page(region: Region) -> bool:
         """A form or a class such as `has-sidebar` may enclose the article and all else."""
         holds_main = main is not None and region.start <= main.start and main.stop <= region.stop
         return holds_main or (titles(region) > 0 and 2 * chars(region) > chars.overall)
 
-    suspects = [region for region in having(SUSPECT) if not wraps_page(region)]
-    furniture, header = _covered(having(FURNITURE) + suspects, len(blocks)), _covered(having(HEADER), len(blocks))
+    suspects = [region for region in having(Role.SUSPECT) if not wraps_page(region)]
+    # An article inside the titled one is, by the HTML standard, a reader's comment on it.
+    titled = _covered(filter(titles, having(Role.ARTICLE)), len(blocks))
+    comments = [region for region in having(Role.ARTICLE) if titled[region.start] and not titles(region)]
+    furniture = _covered(having(Role.FURNITURE) + suspects + comments, len(blocks))
+    header = _covered(having(Role.HEADER), len(blocks))
     prose = [0 if out or above else size for size, out, above in zip(plain_chars, furniture, header)]
 
     # Teasers are marked as articles too. The real one has the page's title, or else most of its prose.
     prose_in = _Sums(prose)
-    article = _covered((region for region in having(ARTICLE) if titles(region) and prose_in(region)), len(blocks))
-    for role in (ARTICLE, MAIN, CONTENT):
+    article = _covered(filter(prose_in, filter(titles, having(Role.ARTICLE))), len(blocks))
+    for role in (Role.ARTICLE, Role.MAIN, Role.CONTENT):
         if not any(article):
             inside = _covered(having(role), len(blocks))
             if 2 * sum(compress(prose, inside)) > prose_in.overall:
