@@ -273,12 +273,14 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, readable: bool | None =
 
 def _convert(rows: DataFrame, source: str, target: str, kind: str, convert: Callable[..., Converted]) -> DataFrame:
     """Fill one column from another. Results are larger than their input, so they go back a slab at a time."""
-    others = rows.drop(target)
-    carried, schema = others.columns, others.withColumn(target, F.lit(None).cast(kind)).schema
+    packed = rows.select(F.struct("*").alias("row"))
+    carried = [name for name in rows.columns if name.lower() != target]
+    schema = rows.drop(target).withColumn(target, F.lit(None).cast(kind)).schema
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for run, values in convert(batch[source]):
-                yield batch.select(carried)[run].append_column(target, values)
+            given = pa.RecordBatch.from_struct_array(batch["row"])
+            for run, values in convert(given[source]):
+                yield given.select(carried)[run].append_column(target, values)
 
-    return rows.mapInArrow(apply, schema)
+    return packed.mapInArrow(apply, schema)

@@ -192,7 +192,8 @@ def search(
 
 def _expand_rings(segment: pa.StructScalar, pivot: np.ndarray, k: int, ring_size: int) -> pa.RecordBatch:
     """The best `k` vectors of a segment for each of its visitors, as far as they reach the visitor's floor."""
-    ids, distances = np.frombuffer(segment["ids"].as_buffer(), np.int64), np.frombuffer(segment["distances"].as_buffer())
+    ids = np.frombuffer(segment["ids"].as_buffer(), np.int64)
+    distances = np.frombuffer(segment["distances"].as_buffer())
     points = np.frombuffer(segment["points"].as_buffer()).reshape(len(ids), -1)
     query_ids, vectors, floors = segment["visitors"].values.flatten()
     query_ids, queries, floors = query_ids.to_numpy(), _matrix(vectors, len(pivot)), floors.to_numpy()
