@@ -111,7 +111,7 @@ class ShingleSets:
             texts = filled[run]
             own = hashes[self._offsets[texts[0]] : self._offsets[texts[-1] + 1]]
             starts, out = self._offsets[texts] - self._offsets[texts[0]], np.empty_like(own)
-            minima[:, texts] = [np.minimum.reduceat(np.multiply(own, odd, out=out), starts) for odd in multipliers]
+            minima[:, texts] = [np.minimum.reduceat(np.multiply(own, odd, out), starts) for odd in multipliers]
         return np.ascontiguousarray(chain(minima, minima).T >> np.uint64(56), dtype=np.uint8)
 
     @cached_property
