@@ -24,6 +24,7 @@ from forkline.plans.stored import materialize
 
 # Strengths are whole hundredths within these limits. That makes their histogram small and their quantiles exact.
 _DECIMALS, _MAX_STRENGTH = 2, 100.0
+_SLIGHT_DOUBT = 0.05
 
 # Shares are taken over the words, or lines, plus this many, so that a very short text gives little evidence.
 _PRIOR = 10
@@ -64,6 +65,11 @@ class Ranker:
     def strengths(self, features: np.ndarray) -> np.ndarray:
         return np.clip(features @ self.weights, -_MAX_STRENGTH, _MAX_STRENGTH).round(_DECIMALS)
 
+    def doubts(self, strengths: np.ndarray) -> np.ndarray:
+        """The chance of being a loser. A slight one counts as none, or a clean corpus would add up to many."""
+        chances = sigmoid(-self.calibration.log_odds(strengths)) if self.calibration else np.zeros(len(strengths))
+        return np.where(chances < _SLIGHT_DOUBT, 0, chances)
+
 
 def preferences_from_labels(labels: DataFrame, max_rows: int = 10_000, rivals: int = 4) -> DataFrame:
     """Pairs of a good `winner_id` and a poor `loser_id`, drawn from at most `max_rows` labelled documents.
@@ -123,10 +129,7 @@ def cut_at_quantile(ranked: DataFrame, ranker: Ranker, share: float | None = Non
     ranked = materialize(ranked)
     histogram = ranked.groupBy("strength").agg(F.count("*").alias("rows")).toArrow().sort_by("strength")
     strengths, counts = histogram["strength"].to_numpy(), histogram["rows"].to_numpy()
-    if share is not None:
-        rejected = share * counts.sum()
-    else:
-        rejected = counts @ sigmoid(-ranker.calibration.log_odds(strengths)) if ranker.calibration else 0
+    rejected = counts @ ranker.doubts(strengths) if share is None else share * counts.sum()
     candidates = np.append(strengths, strengths.max(initial=-_MAX_STRENGTH) + 10.0**-_DECIMALS)
     cut = float(candidates[np.searchsorted(np.cumsum(counts), round(rejected), side="right")])
     score = pass_mark / (pass_mark + (1 - pass_mark) * F.exp(cut - F.col("strength")))
