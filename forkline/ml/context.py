@@ -105,6 +105,9 @@ def _split(restaurants: DataFrame) -> DataFrame:
 def compare_with_base(restaurants: DataFrame) -> DataFrame:
     """Each rated restaurant with the predictions of the boosted base model and of the context model."""
     rated = _split(restaurants.where("rating > 0"))
+    if rated.isEmpty():
+        unknown = (f"double(NULL) AS {model}_prediction" for model in ("base", "context"))
+        return rated.selectExpr("restaurant_id", "rating", "is_test", *unknown)
     is_training = ~F.col("is_test")
     base = trees.fit_boosted(rated.where(is_training))
     return trees.predict(base, with_context_prediction(rated, is_training, use_votes=True)).select(

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkline.operators.listings import with_measure
+from forkline.plans.stored import Stored, store
 
 SEED = 42
 FEATURES = ["votes", "cost"]
 
+# A learner's tasks grow in number with the square root of its examples, until each holds the most that it should.
+_FEWEST_PER_TASK, _MOST_PER_TASK = 5_000, 2_000_000
+
 
 def labelled_listings(listings: DataFrame) -> DataFrame:
     """Raw listings that have a rating, votes and a cost, which may hold commas. Other cells do not matter."""
@@ -23,8 +31,20 @@ def labelled_listings(listings: DataFrame) -> DataFrame:
 
 def with_unit_deviation(rows: DataFrame) -> DataFrame:
     """Add each feature divided by its sample standard deviation, or 0 if it has none, as `scaled_<feature>`."""
-    deviations = rows.agg(F.struct(*(F.stddev_samp(name).alias(name) for name in FEATURES))).scalar()
-    return rows.withColumns({f"scaled_{name}": F.zeroifnull(F.try_divide(name, deviations[name])) for name in FEATURES})
+    table = store(rows, **{name: F.stddev_samp(name) for name in FEATURES})
+    scaled = {f"scaled_{name}": F.try_divide(name, F.lit(table.figures[name]).cast("double")) for name in FEATURES}
+    return table.rows.withColumns(scaled).fillna(0.0, list(scaled))
+
+
+@contextmanager
+def in_fixed_order(examples: Stored, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """Cache the examples in partitions and an order that only they decide, so a seeded learner is repeatable."""
+    tasks = max(math.sqrt(examples.count / _FEWEST_PER_TASK), examples.count / _MOST_PER_TASK)
+    rows = examples.rows.repartition(math.ceil(tasks), *keys).sortWithinPartitions(*keys)
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def fold(folds: int) -> Column:

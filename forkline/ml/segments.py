@@ -9,28 +9,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.functions.numbers import for_ranking
-from forkline.ml.datasets import SEED
+from forkline.ml.datasets import SEED, in_fixed_order
 from forkline.plans.stored import Stored, store
 
 _AXES = ("rating", "popularity", "price")
-# Centres are fitted on the means of grid cells this many standard deviations wide. The outermost
-# cells take in all beyond them, so there are at most 65 x 65 x 65 however many the restaurants are.
-_CELL_WIDTH = 0.25
-_OUTERMOST_CELL = 32
 
 
 def market_segments(restaurants: DataFrame, segments: int = 5) -> DataFrame:
     """Each rated restaurant's k-means `segment`, numbered by rising mean rating, and `distance` from its mean."""
     points = _standardised(restaurants)
-    cells = points.groupBy(*map(_cell, _AXES)).agg(
-        F.array(*(for_ranking(F.avg(axis)) for axis in _AXES)).alias("mean"), F.count("*").alias("weight")
-    )
-    # One sorted file makes the fit repeatable.
-    cells = store(cells.select("mean", "weight").repartition(1).sortWithinPartitions("mean"))
-    if not cells.count:
+    distinct = store(points.groupBy(*_AXES).agg(F.count("*").alias("weight"), F.min("restaurant_id").alias("first_id")))
+    if not distinct.count:
         return points.select("restaurant_id", F.lit(1).alias("segment"), F.lit(0.0).alias("distance"))
-    to_centres = F.array(*map(_squared_distance, _centres(cells, segments)))
+    to_centres = F.array(*map(_squared_distance, _centres(distinct, segments)))
     assigned = points.withColumn("cluster", F.array_position(to_centres, F.array_min(to_centres)))
     means = sorted(assigned.groupBy("cluster").avg(*_AXES).collect(), key=lambda mean: mean[1:])
 
@@ -45,11 +36,13 @@ def market_segments(restaurants: DataFrame, segments: int = 5) -> DataFrame:
     )
 
 
-def _centres(cells: Stored, segments: int) -> list[Sequence[float]]:
-    if cells.count <= segments:
-        return [cell["mean"] for cell in cells.rows.collect()]
+def _centres(points: Stored, segments: int) -> list[Sequence[float]]:
+    """K-means on all distinct points, each weighing as many as the restaurants that share it."""
+    if points.count <= segments:
+        return points.rows.select(*_AXES).collect()
     learner = KMeans(k=segments, seed=SEED, weightCol="weight", maxIter=40, tol=2e-3)
-    return learner.fit(cells.rows.withColumn("features", array_to_vector("mean"))).clusterCenters()
+    with in_fixed_order(points, ["first_id"]) as rows:
+        return learner.fit(rows.withColumn("features", array_to_vector(F.array(*_AXES)))).clusterCenters()
 
 
 def _standardised(restaurants: DataFrame) -> DataFrame:
@@ -68,9 +61,5 @@ def _standardised(restaurants: DataFrame) -> DataFrame:
     return raw.rows.withColumns({axis: standard(axis) for axis in _AXES})
 
 
-def _cell(axis: str) -> Column:
-    return F.greatest(F.lit(-_OUTERMOST_CELL), F.least(F.floor(F.col(axis) / _CELL_WIDTH), F.lit(_OUTERMOST_CELL)))
-
-
 def _squared_distance(centre: Sequence[float]) -> Column:
     return sum(F.pow(F.col(axis) - float(position), 2) for axis, position in zip(_AXES, centre, strict=True))

@@ -1,32 +1,30 @@
 """Tree models that predict a rating from votes and cost.
 
-Tree learners see a feature only through its quantile bins, and under squared loss they see the rows
-of a bin only through their number and mean. So the listings are reduced once to a grid of bins,
-whose size does not depend on theirs, and the hundreds of passes that growing the trees takes run
-over the weighted grid instead of over the listings. The forest's bootstrap therefore draws cells, not rows.
+The forest's bootstrap draws rows, so it is fitted on the rows themselves. Under squared loss the other
+learners see rows with equal votes and cost only through their number and mean rating, so they are
+fitted on those weighted points, which are far fewer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkline.functions.numbers import for_ranking
-from forkline.ml.datasets import FEATURES, SEED
+from forkline.ml.datasets import FEATURES, SEED, in_fixed_order
 from forkline.plans.lookup import lookup
-from forkline.plans.running import running_total
-from forkline.plans.stored import materialize
+from forkline.plans.stored import store
 from forkline.sources import storage
 
 BOOSTED_TREES = 50
 FOREST_TREES = 100
 BINS = 64
-_COMMON = {"labelCol": "rating", "weightCol": "weight", "maxBins": BINS, "seed": SEED, "checkpointInterval": -1}
+_COMMON = {"labelCol": "rating", "weightCol": "weight", "maxBins": BINS, "seed": SEED, "checkpointInterval": 10}
 
 
 def boosted_trees(depth: int = 5) -> GBTRegressor:
@@ -44,58 +42,37 @@ def single_tree(depth: int) -> DecisionTreeRegressor:
 
 def rating_points(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct votes and cost: the `weight`, mean `rating` and rating `variance` of its rows."""
-    return materialize(
-        rows.groupBy(*by, *FEATURES).agg(
-            F.count("*").alias("weight"), F.avg("rating").alias("rating"), F.var_pop("rating").alias("variance")
-        )
+    return rows.groupBy(*by, *FEATURES).agg(
+        F.count("*").alias("weight"), F.avg("rating").alias("rating"), F.var_pop("rating").alias("variance")
     )
 
 
-def training_grid(points: DataFrame) -> DataFrame:
-    """Merge rating points into at most BINS x BINS cells, each feature at the mean of its quantile bin."""
-    values = points.unpivot("weight", FEATURES, "feature", "value").groupBy("feature", "value").sum("weight")
-    placed = running_total(values.toDF("feature", "value", "weight"), ["feature"], ["value"], F.col("weight"))
-    bins = (
-        placed.groupBy("feature", F.floor(F.col("before") * BINS / F.col("overall")))
-        .agg(F.max("value").alias("highest"), for_ranking(_weighted_mean("value")).alias("centre"))
-        .collect()
-    )
-    if not bins:
+def fit(learner: Estimator, training: DataFrame, featurizer: Pipeline | None = None) -> PipelineModel:
+    """Fit a learner on all training rows. The model takes plain `votes` and `cost` columns and adds `prediction`."""
+    if isinstance(learner, RandomForestRegressor):
+        keys = ["restaurant_id"]
+        examples = store(training.select(*keys, *FEATURES, "rating", F.lit(1).alias("weight")))
+    else:
+        keys = FEATURES
+        examples = store(rating_points(training).withColumn("rating", for_ranking("rating")))
+    if not examples.count:
         raise ValueError("There are no rows to train a rating model on.")
-
-    def centre(feature: str) -> Column:
-        steps = sorted((row.highest, row.centre) for row in bins if row.feature == feature)
-        cases = " ".join(f"WHEN {feature} <= {highest!r}D THEN {middle!r}D" for highest, middle in steps)
-        return F.expr(f"CASE {cases} END").alias(feature)
-
-    cells = points.groupBy(*map(centre, FEATURES)).agg(
-        F.sum("weight").alias("weight"), for_ranking(_weighted_mean("rating")).alias("rating")
-    )
-    # One sorted file, so that the seeded learners draw the same samples on every run.
-    return materialize(cells.repartition(1).sortWithinPartitions(*FEATURES))
-
-
-def _weighted_mean(column: str) -> Column:
-    return F.sum(F.col(column) * F.col("weight")) / F.sum("weight")
-
-
-def fit_on_grid(learner: Estimator, grid: DataFrame, featurizers: Sequence[Transformer] = ()) -> PipelineModel:
-    """Fit the learner. The model takes plain `votes` and `cost` columns and adds `prediction`."""
-    featurizers = list(featurizers) or [VectorAssembler(inputCols=FEATURES, outputCol="features")]
-    return PipelineModel([*featurizers, learner.fit(PipelineModel(featurizers).transform(grid))])
+    featurizer = featurizer or Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features")])
+    features = featurizer.fit(training)
+    with in_fixed_order(examples, keys) as rows:
+        return PipelineModel([*features.stages, learner.fit(features.transform(rows))])
 
 
 def fit_forest(training: DataFrame) -> PipelineModel:
     """The app's random forest, on unscaled votes and cost."""
-    return fit_on_grid(random_forest(), training_grid(rating_points(training)))
+    return fit(random_forest(), training)
 
 
 def fit_boosted(training: DataFrame) -> PipelineModel:
     """Boosted trees on votes and cost scaled to unit deviation, without centring."""
-    grid = training_grid(rating_points(training))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="unscaled")
-    scaler = StandardScaler(inputCol="unscaled", outputCol="features").fit(assembler.transform(training))
-    return fit_on_grid(boosted_trees(), grid, [assembler, scaler])
+    scaler = StandardScaler(inputCol="unscaled", outputCol="features")
+    return fit(boosted_trees(), training, Pipeline(stages=[assembler, scaler]))
 
 
 def predict_each(model: PipelineModel, rows: DataFrame) -> DataFrame:

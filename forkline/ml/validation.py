@@ -32,24 +32,22 @@ CANDIDATES: Candidates = {
 def out_of_fold_predictions(rows: DataFrame, candidates: Candidates, folds: int) -> DataFrame:
     """The rating points of each `fold`, with each `candidate`'s `prediction` after fitting on the other folds.
 
-    The rows are read once. The fits are small jobs that mostly wait, so they run side by side.
+    The rows are read once. A fit is a long chain of short jobs, so the fits run side by side.
     """
-    points = trees.rating_points(rows.withColumn("fold", fold(folds)), by=["fold"])
-    numbers = range(1, folds + 1)
-    in_this_job = inheritable_thread_target(rows.sparkSession)
-
-    def grid_without(number: int) -> DataFrame:
-        return trees.training_grid(points.where(F.col("fold") != number))
+    rows = materialize(rows.select("restaurant_id", "rating", *FEATURES, fold(folds).alias("fold")))
+    points = materialize(trees.rating_points(rows, by=["fold"]))
+    if points.isEmpty():
+        return points.selectExpr("*", "double(NULL) AS prediction", "string(NULL) AS candidate")
 
+    @inheritable_thread_target(rows.sparkSession)
     def held_out(trial: tuple[str, int]) -> DataFrame:
         name, number = trial
-        model = trees.fit_on_grid(candidates[name](), grids[number])
+        model = trees.fit(candidates[name](), rows.where(F.col("fold") != number))
         scored = trees.predict_each(model, points.where(F.col("fold") == number))
         return materialize(scored.withColumn("candidate", F.lit(name)))
 
     with ThreadPoolExecutor(len(candidates) * folds) as pool:
-        grids = dict(zip(numbers, pool.map(in_this_job(grid_without), numbers), strict=True))
-        return reduce(DataFrame.unionByName, pool.map(in_this_job(held_out), product(candidates, numbers)))
+        return reduce(DataFrame.unionByName, pool.map(held_out, product(candidates, range(1, folds + 1))))
 
 
 def _root_mean_squared_error() -> Column:
