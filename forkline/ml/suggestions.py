@@ -1,14 +1,13 @@
 """Cuisines that a city lacks but would probably rate well.
 
 An edge's mean rating is modelled as the overall mean, plus an effect of the city and of the cuisine,
-plus a taste term that matrix factorisation (ALS) learns from what those leave unexplained.
+plus a regional taste: what those leave unexplained in the cities whose mix is most similar (Koren 2008).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,78 +21,74 @@ from forkline.plans.running import numbered
 from forkline.plans.stored import Stored, materialize, store
 
 _EDGE = ["city", "cuisine"]
-# An effect is pulled towards 0 as if by this many average edges.
+# An effect or a taste is pulled towards 0 as if by this many average edges.
 _PRIOR = 3
-_PEER_CITIES = 10
-# ALS computes in single precision, so later digits would vary from run to run.
-_DECIMALS = 4
 
 
 @dataclass(frozen=True)
 class TasteModel:
+    """`tastes` has a row only where some similar city rates the cuisine. Elsewhere the taste is 0."""
+
     mean: float
     cities: Stored
     cuisines: Stored
+    tastes: Stored
 
     @classmethod
-    def fit(cls, edges: DataFrame) -> TasteModel:
-        """Learn from rows of `city`, `cuisine` and mean `rating`."""
+    def fit(cls, edges: DataFrame, peers: DataFrame) -> TasteModel:
+        """Learn from rows of `city`, `cuisine` and mean `rating`, and of `city`, `other_city` and `similarity`."""
         mean = edges.agg(for_ranking(F.avg("rating"))).first()[0]
         if mean is None:
             raise ValueError("There are no rated restaurants to learn from.")
-        unexplained, effects = edges.withColumn("residual", F.col("rating") - mean), {}
+        unexplained, effects = edges.withColumn("residual", F.col("rating") - mean), []
         for side in _EDGE:
-            effects[side] = _effects(unexplained, side)
+            effect = for_ranking(F.sum("residual") / (F.count("*") + _PRIOR))
+            effects.append(store(unexplained.groupBy(side).agg(effect.alias(f"{side}_effect"))))
             explained = F.col("residual") - F.col(f"{side}_effect")
-            unexplained = lookup(unexplained, effects[side], [side]).withColumn("residual", explained)
-
-        blocks = edges.sparkSession.sparkContext.defaultParallelism
-        learner = ALS(rank=4, maxIter=6, regParam=0.1, seed=SEED, numUserBlocks=blocks, numItemBlocks=blocks)
-        factors = learner.setParams(userCol="city_no", itemCol="cuisine_no", ratingCol="residual").fit(unexplained)
-
-        def with_taste(side: str, tastes: DataFrame) -> Stored:
-            return store(effects[side].rows.join(tastes.toDF(f"{side}_no", f"{side}_taste"), f"{side}_no"))
+            unexplained = lookup(unexplained, effects[-1], [side]).withColumn("residual", explained)
 
-        return cls(mean, with_taste("city", factors.userFactors), with_taste("cuisine", factors.itemFactors))
+        heard = lookup(peers, unexplained.selectExpr("city AS other_city", "cuisine", "residual"), ["other_city"])
+        taste = F.sum(F.col("similarity") * F.col("residual")) / (F.sum("similarity") + _PRIOR)
+        tastes = heard.groupBy(*_EDGE).agg(for_ranking(taste).alias("taste"), F.count("*").alias("peer_cities"))
+        return cls(mean, *effects, store(tastes))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add `expected_rating` to pairs of city and cuisine. An unknown one counts as average."""
+        """Add `expected_rating` and the `peer_cities` behind it. An unknown city or cuisine counts as average."""
         known = lookup(lookup(pairs, self.cities, ["city"], "left"), self.cuisines, ["cuisine"], "left")
-        taste = F.expr("aggregate(zip_with(city_taste, cuisine_taste, (a, b) -> a * b), 0D, (a, b) -> a + b)")
-        expected = self.mean + F.zeroifnull("city_effect") + F.zeroifnull("cuisine_effect") + F.zeroifnull(taste)
-        return known.select(*pairs.columns, F.round(expected, _DECIMALS).alias("expected_rating"))
+        expected = sum(map(F.zeroifnull, ("city_effect", "cuisine_effect", "taste")), F.lit(self.mean))
+        added = for_ranking(expected).alias("expected_rating"), F.zeroifnull("peer_cities").alias("peer_cities")
+        return lookup(known, self.tastes, _EDGE, "left").select(*pairs.columns, *added)
 
+    def contenders(self, offered: DataFrame, limit: int) -> DataFrame:
+        """Every pair not offered that can be among its city's best `limit`, in rows proportional to the edges.
 
-def _effects(edges: DataFrame, side: str) -> Stored:
-    """Each city's or cuisine's shrunken mean residual, and a dense number for it, which ALS needs."""
-    effect = for_ranking(F.sum("residual") / (F.count("*") + _PRIOR))
-    effects = numbered(edges.groupBy(side).agg(effect.alias(f"{side}_effect")), [], [side])
-    return store(effects.select(side, f"{side}_effect", F.col("rank_no").cast("int").alias(f"{side}_no")))
+        Without a taste, cuisines rank alike in all cities. So beside those for which it has a taste,
+        a city needs only the first `limit` of that ranking that it neither serves nor has a taste for.
+        """
+        known = lookup(offered.select("cuisine").distinct(), self.cuisines, ["cuisine"], "left")
+        ranking = numbered(known.withColumn("deficit", -F.zeroifnull("cuisine_effect")), [], ["deficit", "cuisine"])
+        with_taste = self.tastes.rows.select(*_EDGE)
+        passed_over = offered.select(*_EDGE).union(with_taste).distinct().groupBy("city").count()
+        places = passed_over.select("city", F.explode(F.sequence(F.lit(1), F.col("count") + limit)).alias("rank_no"))
+        leading = lookup(places, ranking.select("rank_no", "cuisine"), ["rank_no"]).select(*_EDGE)
+        return leading.union(with_taste).distinct().join(offered, _EDGE, "left_anti")
 
 
 def suggest_cuisines(restaurants: DataFrame, limit: int = 5) -> DataFrame:
-    """For each city, the most promising cuisines that it lacks and that cities with a similar mix serve.
+    """For each city, the `limit` most promising of all known cuisines that it lacks.
 
-    `peer_cities` says how many of those serve the cuisine. A tenth of the edges is held out; every
+    `peer_cities` says how many similar cities rate the cuisine. A tenth of the edges is held out; every
     row reports the error on them, next to that of always expecting the mean.
     """
     restaurants = materialize(restaurants.select("city", "cuisines", "rating"))
-    offered = store(cuisine_supply(restaurants).select(*_EDGE, F.col("restaurants").alias("weight")))
+    offered = materialize(cuisine_supply(restaurants).select(*_EDGE, F.col("restaurants").alias("weight")))
     rated = cuisine_supply(restaurants.where("rating > 0")).select(*_EDGE, F.col("avg_rating").alias("rating"))
     rated = materialize(rated.withColumn("is_test", F.pmod(F.xxhash64(F.lit(SEED), *_EDGE), F.lit(10)) == 0))
-    model = TasteModel.fit(rated.where("NOT is_test"))
+    model = TasteModel.fit(rated.where("NOT is_test"), similar_cities(offered))
     errors = model.predict(rated.where("is_test")).agg(
         F.struct(rmse("expected_rating").alias("test_rmse"), rmse(F.lit(model.mean)).alias("baseline_rmse"))
     )
-
-    peers_offer = offered.bounding(offered.rows.select(F.col("city").alias("other_city"), "cuisine"))
-    lacking = (
-        lookup(similar_cities(offered.rows, _PEER_CITIES), peers_offer, ["other_city"])
-        .groupBy(*_EDGE)
-        .agg(F.count("*").alias("peer_cities"))
-        .join(offered.rows, _EDGE, "left_anti")
-    )
-    order = [F.desc("expected_rating"), F.desc("peer_cities"), "cuisine"]
-    return top_per_group(model.predict(lacking), ["city"], order, limit).select(
+    scored = model.predict(model.contenders(offered, limit))
+    return top_per_group(scored, ["city"], [F.desc("expected_rating"), "cuisine"], limit).select(
         "city", "rank_no", "cuisine", "expected_rating", "peer_cities", F.inline(F.array(errors.scalar()))
     )

@@ -1,113 +1,106 @@
-"""Cities with a similar mix of cuisines, found without comparing all cities with each other.
+"""Cities with a similar mix of cuisines, found by neighbour descent (Dong et al. 2011).
 
-Two cities can be very similar only if some cuisine weighs heavily in both. So for each cuisine the
-cities are lined up by its weight in their mix and compared in blocks of neighbours. The result is
-checked against an exact search for a sample of cities. Until it is close enough, ever more blocks are
-compared with each other, which ends in the exact search at worst. No task holds more than a few blocks.
+Cities that give a cuisine a similar weight are the first candidates. From there each city tries the
+neighbours of its neighbours, round by round. A round has a bounded number of pairs per city, and a
+pair is only two names until its cosine is worked out from the edges.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkline.functions.numbers import RANKING_DECIMALS, for_ranking
+from forkline.functions.numbers import for_ranking
 from forkline.plans.lookup import lookup
 from forkline.plans.ranking import top_per_group
-from forkline.plans.running import running_total
+from forkline.plans.running import ordered_slices
 from forkline.plans.stored import Stored, materialize, store
 
-# Beyond a cuisine's first block, only cities in whose mix it weighs this much take part at first.
-_HEAVY_WEIGHT = 0.2
-_CHECKED_CITIES = 400
-# The share of the checked cities that must be within the tolerance at every rank.
-_REQUIRED_SHARE = 0.985
-
-
-def similar_cities(edges: DataFrame, limit: int = 5, tolerance: float = 0.05, block_size: int = 512) -> DataFrame:
-    """For each city, `limit` others that are nearly the most similar, with the exact cosine of the two mixes."""
-    profiles = store(
-        edges.groupBy("city").agg(
-            F.collect_list(F.struct(F.xxhash64("cuisine").alias("cuisine"), "weight")).alias("mix"),
-            F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"),
-            F.lit(True).alias("asks"),
-        )
-    )
-    postings = profiles.rows.select("city", "norm", F.inline("mix")).select(
-        "cuisine", (-F.col("weight") / F.col("norm")).alias("lightness"), "city"
-    )
-    lined_up = running_total(postings, ["cuisine"], ["lightness", "city"], F.lit(1))
-    exact = _exact_for_sample(profiles, limit, block_size)
-
-    span = 1
+# In each cuisine's line-up a city first meets so many leaders, and so many cities just ahead of it.
+_LEADERS, _AHEAD = 6, 16
+# The descent follows this many neighbours per neighbour asked for, and starts from this many candidates for each.
+_BREADTH, _SEEDS = 4, 3
+# It ends once a round brings no more than this share of all cities a gain beyond the tolerance.
+_RESTLESS_SHARE = 0.01
+
+_PAIR = ["city", "other_city"]
+
+
+def similar_cities(edges: DataFrame, limit: int = 5, tolerance: float = 0.05) -> DataFrame:
+    """For each city, `limit` others that are nearly the most similar, with the exact cosine of the two mixes.
+
+    No cosine exceeds 1, so a city whose last neighbour is within the tolerance of that stops searching.
+    """
+    edges, breadth = materialize(edges.select("city", "cuisine", "weight")), _BREADTH * limit
+    norm = F.sqrt(F.sum(F.pow("weight", 2)))
+    sizes = store(edges.groupBy("city").agg(norm.alias("norm"), F.count("*").alias("size")))
+    units = store(lookup(edges, sizes, ["city"]).selectExpr("city", "cuisine", "weight / norm AS unit"))
+
+    def improved(lists: DataFrame | None, candidates: DataFrame) -> DataFrame:
+        found = _cosines(candidates, sizes, units)
+        if lists is not None:
+            found = found.join(lists, _PAIR, "left_anti").unionByName(lists.drop("rank_no"))
+        return materialize(_closest(found, breadth))
+
+    lists = improved(None, _seeds(units, _SEEDS * breadth))
     while True:
-        found = materialize(_compare(lookup(_seats(lined_up, block_size, span), profiles, ["city"]), limit))
-        if _share_close(found, exact, tolerance) >= _REQUIRED_SHARE:
-            return found
-        span *= 2
-
-
-def _seats(lined_up: DataFrame, block_size: int, span: int) -> DataFrame:
-    """Where each city is compared: within every run of `span` blocks of a cuisine, the blocks meet two at a time."""
-    taking_part = lined_up.where((F.col("before") < block_size * span) | (F.col("lightness") <= -_HEAVY_WEIGHT / span))
-    own = F.floor(F.col("before") / block_size)
-    first = own - own % span
-    last = F.least(first + span - 1, F.floor((F.col("overall") - 1) / block_size))
-    meeting = F.xxhash64("cuisine", F.least(own, "other"), F.greatest(own, "other"))
-    return taking_part.withColumn("other", F.explode(F.sequence(first, last))).select("city", meeting.alias("block"))
-
-
-def _exact_for_sample(profiles: Stored, limit: int, block_size: int) -> DataFrame:
-    """The true nearest cities of a fixed number of cities, which visit every block of all cities."""
-    blocks = profiles.count // (4 * block_size) + 1
-    checked = profiles.rows.orderBy(F.xxhash64("city")).limit(_CHECKED_CITIES)
-    visitors = checked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    hosts = profiles.rows.withColumns({"asks": F.lit(False), "block": F.pmod(F.hash("city"), F.lit(blocks))})
-    return _compare(hosts.unionByName(visitors), limit)
-
-
-def _share_close(found: DataFrame, exact: DataFrame, tolerance: float) -> float:
-    truth = exact.select("city", "rank_no", F.col("similarity").alias("truth"))
-    shortfall = F.max(F.col("truth") - F.zeroifnull("similarity"))
-    cities = truth.join(found, ["city", "rank_no"], "left").groupBy("city").agg(shortfall.alias("shortfall"))
-    return cities.agg(F.coalesce(F.avg((F.col("shortfall") <= tolerance).cast("int")), F.lit(1.0))).first()[0]
-
-
-def _compare(seated: DataFrame, limit: int) -> DataFrame:
-    """Compare the cities of each block and keep each city's best over all of its blocks."""
-    pairs = seated.groupBy("block").applyInArrow(
-        lambda block: _closest_in_block(block, limit), "city string, other_city string, similarity double"
-    )
-    best = top_per_group(pairs.distinct(), ["city"], [for_ranking("similarity").desc(), "other_city"], limit)
-    return best.select("city", "rank_no", "other_city", "similarity")
-
-
-def _closest_in_block(block: pa.Table, limit: int) -> pa.Table:
-    """For each city of the block that `asks`, the most similar others that share a cuisine with it."""
-    block = block.sort_by([("city", "ascending"), ("asks", "descending")])
-    block = block.take(np.unique(block["city"].to_numpy(), return_index=True)[1])
-    mixes = block["mix"].combine_chunks()
-    owner, (cuisine, weight) = mixes.value_parent_indices().to_numpy(), mixes.flatten().flatten()
-    _, column, cities_serving = np.unique(cuisine.to_numpy(), return_inverse=True, return_counts=True)
-    is_shared = cities_serving > 1
-    entries = is_shared[column]
-    counts = np.zeros((len(block), is_shared.sum()))
-    counts[owner[entries], (is_shared.cumsum() - 1)[column[entries]]] = weight.to_numpy()[entries]
-
-    asking, norm = np.flatnonzero(block["asks"].to_numpy()), block["norm"].to_numpy()
-    cosine = counts[asking] @ counts.T / np.outer(norm[asking], norm)
-    cosine[np.arange(len(asking)), asking] = 0
-    # Cities are in order of name, so adding the position breaks ties as the final ranking does.
-    worse = np.arange(len(block)) - np.rint(cosine * 10**RANKING_DECIMALS) * len(block)
-    closest = np.argpartition(worse, min(limit, len(block)) - 1, axis=1)[:, :limit]
-    rows, places = np.nonzero(np.take_along_axis(cosine, closest, axis=1))
-    others = closest[rows, places]
-    return pa.table(
-        {
-            "city": block["city"].take(asking[rows]),
-            "other_city": block["city"].take(others),
-            "similarity": cosine[rows, others],
-        }
-    )
+        settled = lists.where((F.col("rank_no") == limit) & (F.col("similarity") >= 1 - tolerance))
+        candidates = _second_neighbours(lists, settled, breadth).join(lists, _PAIR, "left_anti")
+        earlier, lists = lists, improved(lists, candidates)
+        if _gainers(earlier, lists, limit, tolerance) <= _RESTLESS_SHARE * sizes.count:
+            return lists.where(F.col("rank_no") <= limit).select("city", "rank_no", "other_city", "similarity")
+
+
+def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"other_{name}" for name in ("city", *columns)})
+
+
+def _closest(pairs: DataFrame, limit: int) -> DataFrame:
+    return top_per_group(pairs, ["city"], [for_ranking("similarity").desc(), "other_city"], limit)
+
+
+def _dot_product() -> Column:
+    return F.sum(F.col("unit") * F.col("other_unit")).alias("similarity")
+
+
+def _seeds(units: Stored, count: int) -> DataFrame:
+    """Each city's most promising candidates, by the part of their cosine that the line-ups reveal."""
+    weighed = units.rows.withColumn("lightness", -for_ranking("unit"))
+    order = ["lightness", "city"]
+    leaders = top_per_group(weighed, ["cuisine"], order, _LEADERS).select(*units.rows.columns)
+    with_leaders = lookup(units.rows, units.summary(_as_other(leaders, "unit")), ["cuisine"])
+
+    sliced, parts = ordered_slices(weighed, ["cuisine"], order)
+    just_ahead = Window.partitionBy(*parts).orderBy(*order).rowsBetween(-_AHEAD, -1)
+    lined_up = sliced.withColumn("ahead", F.collect_list(F.struct("city", "unit")).over(just_ahead))
+    in_line = lined_up.select(*units.rows.columns, F.inline("ahead").alias("other_city", "other_unit"))
+    met = with_leaders.unionByName(in_line).where("city != other_city").repartition("city").distinct()
+    return _closest(met.groupBy(*_PAIR).agg(_dot_product()), count).select(*_PAIR)
+
+
+def _second_neighbours(lists: DataFrame, settled: DataFrame, breadth: int) -> DataFrame:
+    """A city's neighbours are those that it lists and the closest of those that list it."""
+    listed_by = _closest(lists.selectExpr("other_city AS city", "city AS other_city", "similarity"), breadth)
+    near = store(lists.select(*_PAIR).union(listed_by.select(*_PAIR)).distinct())
+    first_steps = near.rows.join(settled, "city", "left_anti").toDF("city", "via")
+    second_steps = lookup(first_steps, near.bounding(near.rows.toDF("via", "other_city")), ["via"])
+    return second_steps.where("city != other_city").select(*_PAIR).distinct()
+
+
+def _cosines(pairs: DataFrame, sizes: Stored, units: Stored) -> DataFrame:
+    """The `similarity` of each pair, in both directions. Only the cuisines of the smaller mix are looked up."""
+    other_sizes = sizes.bounding(_as_other(sizes.rows.drop("norm"), "size"))
+    sized = lookup(lookup(pairs, sizes, ["city"]), other_sizes, ["other_city"])
+    leads = F.struct("size", "city") < F.struct(F.col("other_size").alias("size"), F.col("other_city").alias("city"))
+    ends = (F.when(leads, F.col(one)).otherwise(F.col(other)).alias(one) for one, other in (_PAIR, reversed(_PAIR)))
+    terms = lookup(materialize(sized.select(*ends).distinct()), units, ["city"])
+    shared = lookup(terms, units.bounding(_as_other(units.rows, "unit")), ["other_city", "cuisine"])
+    both_ways = "stack(2, city, other_city, other_city, city) AS (one, other)"
+    return shared.groupBy(*_PAIR).agg(_dot_product()).selectExpr(both_ways, "similarity").toDF(*_PAIR, "similarity")
+
+
+def _gainers(earlier: DataFrame, later: DataFrame, limit: int, tolerance: float) -> int:
+    """How many cities gained more than the tolerance at some rank up to the limit."""
+    before = earlier.select("city", "rank_no", F.col("similarity").alias("before"))
+    compared = later.where(F.col("rank_no") <= limit).join(before, ["city", "rank_no"], "left")
+    return compared.where(F.col("similarity") - F.zeroifnull("before") > tolerance).select("city").distinct().count()

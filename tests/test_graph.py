@@ -75,15 +75,15 @@ def test_communities_recover_the_regions_and_report_their_modularity(spark):
     assert Counter(label.values())[label["Twin", "city"]] == 2
 
 
-@pytest.mark.parametrize("block_size", [32, 512])
-def test_similar_cities_are_nearly_the_most_similar(spark, block_size):
+@pytest.mark.parametrize("tolerance", [0.05, 1e-9])
+def test_similar_cities_are_nearly_the_most_similar(spark, tolerance):
     weights = regional_weights(200)
     mixes = pd.Series(weights).unstack(fill_value=0)
     units = mixes.div(np.linalg.norm(mixes, axis=1), axis=0)
     cosines = units @ units.T
 
     found = {city: [] for city in mixes.index}
-    result = similar_cities(cuisine_graph(spark, weights), block_size=block_size)
+    result = similar_cities(cuisine_graph(spark, weights), tolerance=tolerance)
     for city, _, other, similarity in sorted(rows_of(result)):
         assert city != other
         assert similarity == pytest.approx(cosines.loc[city, other])
@@ -91,4 +91,4 @@ def test_similar_cities_are_nearly_the_most_similar(spark, block_size):
 
     assert found.pop("Twin") == found.pop("") == []
     shortfalls = [max(cosines[city].drop(city).nlargest(5) - best) for city, best in found.items()]
-    assert np.mean(np.array(shortfalls) <= (0.05 if block_size < len(found) else 1e-9)) >= 0.985
+    assert np.mean(np.array(shortfalls) <= tolerance) >= 0.985

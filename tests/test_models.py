@@ -8,10 +8,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from forkline.jobs import training
-from forkline.ml import context, datasets, segments, trees, validation
+from forkline.ml import context, datasets, segments, suggestions, trees, validation
 from forkline.queries import inputs, models, streams
 from tests.support import LISTING, assert_same_rows, at, event, message_rows, restaurants, rows_of, write_file
 
@@ -100,18 +102,48 @@ def test_trained_model_is_accurate_and_predicts_the_same_when_reloaded(spark, pl
     assert dict(rows_of(reloaded, "restaurant_id", "prediction")) == predicted
 
 
-def test_boosting_on_the_grid_equals_boosting_on_the_rows(spark):
+def predictions_of(model, rows) -> np.ndarray:
+    return np.array(rows_of(trees.predict_each(model, rows).orderBy("restaurant_id"), "prediction")).ravel()
+
+
+def plain_fit(learner, rows):
+    """What Spark ML makes of the rows with no help."""
+    assembler = VectorAssembler(inputCols=datasets.FEATURES, outputCol="features")
+    return Pipeline(stages=[assembler, learner]).fit(rows.withColumn("weight", F.lit(1)))
+
+
+def test_the_forest_learns_a_spike_at_one_vote_count(spark):
+    rows = spark.range(60_000).selectExpr(
+        "id AS restaurant_id", "double(id % 6) AS votes", "500D AS cost", "if(id % 6 = 3, 5D, 1D) AS rating"
+    )
+    predicted = predictions_of(trees.fit_forest(rows), rows.where("restaurant_id < 6"))
+    assert predicted == pytest.approx([1, 1, 1, 5, 1, 1], abs=0.05)
+
+
+def test_on_thousands_of_distinct_values_the_fits_agree_with_plain_spark_ml(spark):
     rng = Random(42)
+    points = [(rng.randrange(5000), rng.randrange(5000)) for _ in range(3000)]
     rows = restaurants(
-        spark, [{"votes": rng.randrange(8), "cost": rng.randrange(6), "rating": rng.uniform(0, 5)} for _ in range(800)]
-    )
-    learner = trees.boosted_trees(depth=2).setMaxIter(3)
-    on_grid = trees.fit_on_grid(learner, trees.training_grid(trees.rating_points(rows)))
-    on_rows = trees.fit_on_grid(learner, rows.withColumn("weight", F.lit(1)))
-    grid_predictions, row_predictions = (
-        dict(rows_of(trees.predict_each(model, rows), "restaurant_id", "prediction")) for model in (on_grid, on_rows)
+        spark,
+        [
+            {"votes": votes, "cost": cost, "rating": math.log1p(votes) / 3 + cost / 5000 + rng.gauss(0, 0.1)}
+            for votes, cost in rng.choices(points, k=6000)
+        ],
     )
-    assert grid_predictions == pytest.approx(row_predictions, abs=1e-6)
+    for learner, tolerance in ((trees.boosted_trees(depth=3).setMaxIter(5), 1e-6), (trees.random_forest(), 0.02)):
+        ours, plain = (predictions_of(fit(learner, rows), rows) for fit in (trees.fit, plain_fit))
+        assert root_mean_square(ours - plain) < tolerance
+
+
+def test_the_forest_does_not_depend_on_how_its_rows_are_partitioned(spark, planted, few_trees):
+    rows = inputs.restaurants(spark, planted)
+    first, second = (predictions_of(trees.fit_forest(rows.repartition(parts)), rows) for parts in (2, 5))
+    assert first.tolist() == second.tolist()
+
+
+def test_without_rated_restaurants_there_are_no_rows(spark):
+    unrated = restaurants(spark, [{"rating": 0}])
+    assert validation.surprises(unrated).isEmpty() and context.compare_with_base(unrated).isEmpty()
 
 
 def test_a_model_is_not_saved_over_other_files(spark, tmp_path):
@@ -210,3 +242,20 @@ def test_suggested_cuisines_are_lacking_and_rated_as_planted(spark, planted):
     assert ((fare - town) % 12 >= 8).all()
     assert np.corrcoef(rows.expected_rating, 0.02 * town + 0.06 * fare)[0, 1] > 0.85
     assert (rows.test_rmse < 0.7 * rows.baseline_rmse).all()
+
+
+def test_every_city_gets_the_five_best_of_all_cuisines_that_it_lacks(spark):
+    rng = Random(43)
+    ratings = {(f"c{n}", f"f{n % 4}.{rng.randrange(5)}"): rng.uniform(1, 5) for n in range(24) for _ in range(9)}
+    edges = spark.createDataFrame([(*edge, rating) for edge, rating in ratings.items()], ["city", "cuisine", "rating"])
+    peers = [(f"c{n}", f"c{n + 1}", 0.9) for n in range(12)]
+    model = suggestions.TasteModel.fit(edges, spark.createDataFrame(peers, ["city", "other_city", "similarity"]))
+
+    def best_five(pairs) -> list[tuple]:
+        scored = model.predict(pairs).toPandas().sort_values(["city", "expected_rating"]).groupby("city").tail(5)
+        return list(scored.itertuples(index=False))
+
+    cities, cuisines = map(set, zip(*ratings, strict=True))
+    lacking = [(city, cuisine) for city in cities for cuisine in cuisines if (city, cuisine) not in ratings]
+    found = best_five(model.contenders(edges, 5))
+    assert len(found) == 5 * 24 and found == best_five(spark.createDataFrame(lacking, ["city", "cuisine"]))
