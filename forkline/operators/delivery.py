@@ -7,6 +7,8 @@ counted per second before they meet the requests.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,13 +89,8 @@ def verdicts(requests: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def outages(
-    searches: DataFrame, predictions: DataFrame, questions: DataFrame, events: DataFrame, at_least: int = 10
-) -> DataFrame:
-    """The periods in which `at_least` so many requests in a row lost their event: when the sender was down.
-
-    An event from another sender that happens to fit a request splits a period in two.
-    """
+def outages(searches: DataFrame, predictions: DataFrame, questions: DataFrame, events: DataFrame) -> DataFrame:
+    """The periods in which the sender was down, judged from the lost events of all three kinds of request."""
     predictions = predictions.withColumnsRenamed({"prediction_id": "request_id", "cost_for_two": "cost"})
     questions = questions.selectExpr("question_id AS request_id", "asked_at AS requested_at", "question AS query")
     requests = (
@@ -101,17 +98,44 @@ def outages(
         .unionByName(asked(predictions.dropna(), RATING_PREDICTION))
         .unionByName(asked(questions.where("query != ''"), CHAT_QUERY))
     )
-    judged = verdicts(requests, logged(events, *INPUTS)).groupBy("asked", "delivered").count()
-    # Lost requests belong to one period if the same number were delivered before them.
-    return (
-        running_total(judged, [], ["asked", "delivered"], F.when(F.col("delivered"), F.col("count")))
-        .where("NOT delivered")
+    return lossy_periods(verdicts(requests, logged(events, *INPUTS)))
+
+
+def lossy_periods(judged: DataFrame, slot_seconds: int = 900, false_alarms: float = 0.01) -> DataFrame:
+    """From requests with the second in which they were `asked` and whether they were `delivered`: the outages.
+
+    A slot of time is bad if most of its requests were lost, so an event that fits by chance changes
+    nothing however heavy the traffic. Bad slots with no good one between them are one period. A period
+    is reported if ordinary losses would yield one as bad less often than `false_alarms` times in all
+    slots together. Where traffic is too thin to tell an outage from bad luck, none is reported.
+    """
+    lost_at = F.when(~F.col("delivered"), F.col("asked"))
+    slots = store(
+        judged.dropna(subset="asked")
+        .groupBy(F.floor(F.col("asked") / slot_seconds).alias("slot"))
+        .agg(F.count("*"), F.count(lost_at), F.min(lost_at), F.max(lost_at))
+        .toDF("slot", "requests", "lost", "first", "last")
+        .withColumn("good", F.col("lost") * 2 <= F.col("requests")),
+        usual_loss=(F.zeroifnull(F.sum("lost")) + 1) / (F.zeroifnull(F.sum("requests")) + 2),
+    )
+    # Bad slots belong to one period if the same number of good ones came before them.
+    periods = (
+        running_total(slots.rows, [], ["slot"], F.col("good").cast("int"))
+        .where("NOT good")
         .groupBy("before")
         .agg(
-            F.timestamp_seconds(F.min("asked")).alias("first_lost"),
-            F.timestamp_seconds(F.max("asked")).alias("last_lost"),
-            F.sum("count").alias("lost_requests"),
+            F.timestamp_seconds(F.min("first")).alias("first_lost"),
+            F.timestamp_seconds(F.max("last")).alias("last_lost"),
+            F.sum("lost").alias("lost_requests"),
+            F.sum("requests").alias("requests"),
         )
-        .where(F.col("lost_requests") >= at_least)
-        .drop("before")
     )
+
+    def evidence(count: Column, usual_share: float) -> Column:
+        return F.zeroifnull(count * F.ln(count / F.col("requests") / usual_share))
+
+    # By Chernoff's bound, the chance of so many ordinary losses is at most exp(-surprise).
+    lost, usual = F.col("lost_requests"), slots.figures["usual_loss"]
+    surprise = evidence(lost, usual) + evidence(F.col("requests") - lost, 1 - usual)
+    is_outage = (lost > usual * F.col("requests")) & (surprise >= math.log((slots.count + 1) / false_alarms))
+    return periods.where(is_outage).drop("before")

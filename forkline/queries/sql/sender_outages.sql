@@ -19,9 +19,21 @@ WITH judged AS (
         WHERE kind = 'chat_query' AND query = question AND event_time BETWEEN asked AND asked + INTERVAL 60 SECOND
     )
     FROM (SELECT *, date_trunc('second', asked_at::TIMESTAMP) AS asked FROM questions)
+), slots AS (
+    SELECT time_bucket(INTERVAL 15 MINUTE, asked) AS slot, count(*) AS requests, count(*) FILTER (NOT delivered) AS lost,
+           min(asked) FILTER (NOT delivered) AS first_lost, max(asked) FILTER (NOT delivered) AS last_lost
+    FROM judged
+    WHERE asked IS NOT NULL
+    GROUP BY slot
+), periods AS (
+    SELECT min(first_lost) AS first_lost, max(last_lost) AS last_lost, sum(lost)::BIGINT AS lost,
+           sum(requests)::BIGINT AS requests
+    FROM (SELECT *, count(*) FILTER (2 * lost <= requests) OVER (ORDER BY slot) AS period FROM slots)
+    WHERE 2 * lost > requests
+    GROUP BY period
 )
-SELECT min(asked) AS first_lost, max(asked) AS last_lost, count(*) AS lost_requests
-FROM (SELECT *, count(*) FILTER (delivered) OVER (ORDER BY asked, delivered) AS period FROM judged)
-WHERE NOT delivered
-GROUP BY period
-HAVING lost_requests >= 10
+SELECT first_lost, last_lost, lost AS lost_requests, requests
+FROM periods, (SELECT (sum(lost) + 1) / (sum(requests) + 2) AS usual, count(*) + 1 AS tries FROM slots)
+WHERE lost > usual * requests
+  AND lost * ln(lost / requests / usual) + (requests - lost) * ln(greatest(requests - lost, 1) / requests / (1 - usual))
+      >= ln(tries / 0.01)
