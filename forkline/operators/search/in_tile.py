@@ -1,8 +1,8 @@
-"""What a task computes for one tile of listings and searches, as array operations.
+"""What a task computes for one tile of cells and searches, as array operations.
 
-Listings are put in order of cost. Searches with the same pattern whose minimum ratings admit the
-same listings form a cohort, and each one's matches are the cohort's listings up to its budget. So
-counts and ranks come from one pass per cohort, however many searches it has.
+Cells are put in order of cost. Searches whose minimum ratings admit the same cells form a cohort,
+and each one's matches are the cohort's cells up to its budget. So counts and ranks come from one
+pass per cohort, however many searches it has.
 """
 
 from __future__ import annotations
@@ -13,120 +13,91 @@ import numpy as np
 import pyarrow as pa
 
 from forkline.functions.numbers import RANKING_DECIMALS
-from forkline.operators.search.patterns import MenuIndex
-from forkline.operators.search.requests import SEARCH
 from forkline.operators.search.scoring import score
+from forkline.operators.search.tiles import CELL, LIMITS
 
-# Arrays that pair searches or rivals with listings are built this many rows at a time.
+# Arrays that pair searches or rivals with cells are built this many rows at a time.
 _STEP = 64
 
 
-def summarize(listings: pa.Table, searches: pa.Table) -> pa.Table:
-    """Per search: its counts in this tile, and the cheapest and best listing that pass one limit each."""
-    tile = _Tile(listings, searches)
-    in_range, matches, candidates = np.zeros((3, len(searches)), np.int64)
-    cheapest, best = np.full((2, len(searches)), np.nan)
-    for _, cohort, sizes in tile.cohorts(np.arange(len(listings)), np.arange(len(searches))):
-        in_range[cohort] = sizes
-    for pool, asking in tile.pools():
-        candidates[asking] = len(pool)
-        best_so_far = np.append(np.nan, np.maximum.accumulate(tile.rating[pool]))
-        best[asking] = best_so_far[np.searchsorted(tile.cost[pool], tile.budget[asking], "right")]
-        for admitted, cohort, sizes in tile.cohorts(pool, asking):
-            matches[cohort] = sizes
-            cheapest[cohort] = tile.cost[admitted[0]]
+def summarize(cells: pa.Table, searches: pa.Table) -> pa.Table:
+    """Per search: its counts in this tile, and the cheapest and best cell that pass one limit each."""
+    tile = _Tile(cells, searches)
+    matches, cheapest = np.zeros(len(searches), np.int64), np.full(len(searches), np.nan)
+    for admitted, cohort, sizes in tile.cohorts(len(searches)):
+        matches[cohort], cheapest[cohort] = np.append(0, tile.weight[admitted].cumsum())[sizes], tile.cost[admitted[0]]
+    best_so_far = np.append(np.nan, np.maximum.accumulate(tile.rating))
     return _beside(
-        searches.select([*SEARCH, "band"]),
-        in_range=in_range,
+        searches.select([*LIMITS, "band"]),
         matches=matches,
-        candidates=candidates,
+        candidates=np.full_like(matches, tile.weight.sum()),
         needed_budget=cheapest,
-        reachable_rating=best,
+        reachable_rating=best_so_far[np.searchsorted(tile.cost, tile.budget, "right")],
     )
 
 
-def count_requests(listings: pa.Table, searches: pa.Table) -> pa.Table:
-    """Per listing, the number of requests behind this tile's searches that it matches."""
-    tile = _Tile(listings, searches)
-    requests = searches["requests"].to_numpy()
-    matched = np.zeros(len(listings), np.int64)
-    for pool, asking in tile.pools():
-        for admitted, cohort, sizes in tile.cohorts(pool, asking):
-            ending_at = np.bincount(sizes, requests[cohort], len(admitted) + 1).astype(np.int64)
-            matched[admitted] += ending_at.sum() - ending_at.cumsum()[:-1]
-    return _beside(tile.listings.select(["restaurant_id", "city"]), times_matched=matched).filter(matched > 0)
+def count_requests(cells: pa.Table, searches: pa.Table) -> pa.Table:
+    """Per cell, the number of requests behind this tile's searches that it matches."""
+    tile, requests, matched = _Tile(cells, searches), searches["requests"].to_numpy(), np.zeros(len(cells), np.int64)
+    for admitted, cohort, sizes in tile.cohorts(len(searches)):
+        ending_at = np.bincount(sizes, requests[cohort], len(admitted) + 1).astype(np.int64)
+        matched[admitted] += ending_at.sum() - ending_at.cumsum()[:-1]
+    return _beside(tile.cells.select(CELL), times_matched=matched).filter(matched > 0)
 
 
-def best_matches(listings: pa.Table, searches: pa.Table, limit: int) -> pa.Table:
-    """Per search, its best `limit` matches in this tile with their percentile by votes in the whole city.
+def best_cells(cells: pa.Table, searches: pa.Table, limit: int) -> pa.Table:
+    """Per search, its best `limit` cells in this tile with their percentile by votes in the whole pool.
 
-    In a divided city each search brings its matches in all (`total`), in lower bands (`lower`) and,
-    if this band's listings all tie, in this band (`tied`). Elsewhere these are 0.
+    In a divided pool each search brings its matches in all (`total`), in lower bands (`lower`) and,
+    if this band's cells all tie, in this band (`tied`). Elsewhere these are 0.
     """
-    tile = _Tile(listings, searches)
+    tile = _Tile(cells, searches)
     total, lower, tied = (searches[name].to_numpy()[:, None] for name in ("total", "lower", "tied"))
+    contenders = tile.contenders(limit, most_matches=total.max(initial=tile.weight.sum()))
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for pool, asking in tile.pools():
-        contenders = tile.contenders(pool, limit, most_matches=max(len(pool), total[asking].max()))
-        for admitted, cohort, sizes in tile.cohorts(pool, asking, _STEP):
-            rivals = contenders[tile.rating[contenders] >= tile.min_rating[cohort[0]]]
-            fewer, equal = tile.vote_counts(admitted, sizes, rivals)
-            rank = lower[cohort] + fewer + (np.maximum(equal, tied[cohort]) + 1) / 2
-            pct = rank / np.maximum(total[cohort], sizes[:, None]).clip(min=1)
-            affordable = tile.cost[rivals] <= tile.budget[cohort, None]
-            worse = np.where(affordable, -np.round(score(tile.rating[rivals], pct), RANKING_DECIMALS), np.nan)
-            order = np.argsort(worse, axis=1, kind="stable")[:, :limit]
-            rows, places = np.nonzero(np.take_along_axis(affordable, order, axis=1))
-            chosen = order[rows, places]
-            found.append((cohort[rows], rivals[chosen], pct[rows, chosen]))
+    for admitted, cohort, sizes in tile.cohorts(_STEP):
+        rivals = contenders[tile.rating[contenders] >= tile.min_rating[cohort[0]]]
+        fewer, equal, matches = tile.vote_counts(admitted, sizes, rivals)
+        rank = lower[cohort] + fewer + (np.maximum(equal, tied[cohort]) + 1) / 2
+        pct = rank / np.maximum(total[cohort], matches).clip(min=1)
+        affordable = tile.cost[rivals] <= tile.budget[cohort, None]
+        worse = np.where(affordable, -np.round(score(tile.rating[rivals], pct), RANKING_DECIMALS), np.nan)
+        order = np.argsort(worse, axis=1, kind="stable")[:, :limit]
+        rows, places = np.nonzero(np.take_along_axis(affordable, order, axis=1))
+        found.append((cohort[rows], rivals[order[rows, places]], pct[rows, order[rows, places]]))
     asking, chosen, pct = map(np.concatenate, zip(*found, strict=True))
-    picks = tile.listings.select(["restaurant_id", "name", "rating", "cost", "votes"]).take(chosen)
-    picked = dict(zip(picks.column_names, picks.columns, strict=True))
-    return _beside(searches.select([*SEARCH, "requests"]).take(asking), **picked, votes_pct=pct)
+    picked = {name: tile.cells[name].to_numpy()[chosen] for name in ("cost", "rating", "votes", "first_id")}
+    return _beside(searches.select([*LIMITS, "requests"]).take(asking), **picked, votes_pct=pct)
 
 
 class _Tile:
     """A tile's columns as arrays. Methods take and give positions in them."""
 
-    def __init__(self, listings: pa.Table, searches: pa.Table):
-        self.listings = listings.sort_by("cost")
-        self.ids, self.rating, self.cost, self.votes = (
-            self.listings[name].to_numpy() for name in ("restaurant_id", "rating", "cost", "votes")
+    def __init__(self, cells: pa.Table, searches: pa.Table):
+        self.cells = cells.sort_by("cost")
+        self.ids, self.rating, self.cost, self.votes, self.weight = (
+            self.cells[name].to_numpy() for name in ("first_id", "rating", "cost", "votes", "weight")
         )
-        self.patterns = searches["pattern"].combine_chunks().dictionary_encode()
-        self.budget, self.min_rating = searches["budget"].to_numpy(), searches["min_rating"].to_numpy()
-
-    def pools(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each valid pattern that is found: the listings in whose cuisines, and the searches with it."""
-        menus = self.listings["cuisines"].combine_chunks().dictionary_encode()
-        index, menu_of = MenuIndex(menus.dictionary), menus.indices.to_numpy()
-        for code, asking in _groups(self.patterns.indices.to_numpy()):
-            found = index.search(self.patterns.dictionary[code].as_py())
-            if found.any():
-                yield np.flatnonzero(found[menu_of]), asking
-
-    def cohorts(
-        self, pool: np.ndarray, asking: np.ndarray, at_most: int | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each cohort: the listings rated well enough, its searches by budget, and how many each affords."""
-        asking = asking[np.argsort(self.budget[asking])]
-        ratings = np.unique(self.rating[pool])
-        for level, members in _groups(np.searchsorted(ratings, self.min_rating[asking])):
-            if level == len(ratings):
-                break
-            pool = pool[self.rating[pool] >= ratings[level]]
-            sizes = np.searchsorted(self.cost[pool], self.budget[asking[members]], "right")
-            step = at_most or len(members)
-            for start in range(0, len(members), step):
-                yield pool, asking[members[start : start + step]], sizes[start : start + step]
-
-    def contenders(self, pool: np.ndarray, limit: int, most_matches: int) -> np.ndarray:
-        """The listings, by id, that can be among the first `limit` of some search.
-
-        A listing is out once `limit` others match whenever it does and are sure to come before it.
+        self.budget, self.min_rating = searches["top_cost"].to_numpy(), searches["least_rating"].to_numpy()
+
+    def cohorts(self, at_most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each cohort: the cells rated well enough, its searches by budget, and how many each affords."""
+        ratings, admitted = np.unique(self.rating), np.arange(len(self.cells))
+        levels = np.searchsorted(ratings, self.min_rating)
+        asking = np.lexsort((self.budget, levels))[: np.count_nonzero(levels < len(ratings))]
+        for members in np.split(asking, np.flatnonzero(np.diff(levels[asking], prepend=-1)))[1:]:
+            admitted = admitted[self.rating[admitted] >= self.min_rating[members[0]]]
+            sizes = np.searchsorted(self.cost[admitted], self.budget[members], "right")
+            for start in range(0, len(members), at_most):
+                yield admitted, members[start : start + at_most], sizes[start : start + at_most]
+
+    def contenders(self, limit: int, most_matches: int) -> np.ndarray:
+        """The cells, by first id, that can be among the first `limit` of some search.
+
+        A cell is out once `limit` others match whenever it does and are sure to come before it.
         """
-        waiting = pool[np.lexsort((self.ids[pool], -self.votes[pool], -self.rating[pool]))]
-        beaten, kept = np.zeros(len(pool), int), []
+        waiting = np.lexsort((self.ids, -self.votes, -self.rating))
+        beaten, kept = np.zeros(len(waiting), int), []
         while len(waiting) > _STEP:
             leaders, waiting = waiting[:_STEP], waiting[_STEP:]
             kept.append(leaders)
@@ -136,7 +107,7 @@ class _Tile:
         return contenders[np.argsort(self.ids[contenders])]
 
     def _always_before(self, leader: np.ndarray, other: np.ndarray, most_matches: int) -> np.ndarray:
-        """Whether a listing rated at least as well as another comes before it in each search that the other matches."""
+        """Whether a cell rated at least as well as another comes before it in each search that the other matches."""
         # A lead counts only if neither rounding for the ranking nor floating-point error can undo it.
         margin = 2 * 10.0**-RANKING_DECIMALS + 8 * np.spacing(np.abs(self.rating[other]))
         to_beat = score(self.rating[other], 0) + margin
@@ -151,29 +122,21 @@ class _Tile:
             | (self.votes[leader] > self.votes[other]) & outscores(1 / most_matches)
         )
 
-    def vote_counts(self, admitted: np.ndarray, sizes: np.ndarray, rivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each search and rival, the search's matches with fewer votes than the rival and with as many."""
+    def vote_counts(self, admitted: np.ndarray, sizes: np.ndarray, rivals: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each search's matches with fewer votes than each rival, with as many, and in all."""
         marks, mark_of = np.unique(self.votes[rivals], return_inverse=True)
         # Slot 2i + 1 holds the votes equal to mark i, and the even slots those between marks.
         edges = np.column_stack([marks, np.nextafter(marks, np.inf)]).ravel()
         slot = np.searchsorted(edges, self.votes[admitted[: sizes[-1]]], "right")
         first_search = np.repeat(np.arange(len(sizes)), np.diff(sizes, prepend=0))
         slots = len(edges) + 1
-        counts = np.bincount(first_search * slots + slot, minlength=len(sizes) * slots)
+        counts = np.bincount(first_search * slots + slot, self.weight[admitted[: sizes[-1]]], len(sizes) * slots)
         counts = counts.reshape(len(sizes), slots).cumsum(axis=0)
-        return counts.cumsum(axis=1)[:, 2 * mark_of], counts[:, 2 * mark_of + 1]
+        return counts.cumsum(axis=1)[:, 2 * mark_of], counts[:, 2 * mark_of + 1], counts.sum(axis=1, keepdims=True)
 
 
-def _groups(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct code, in ascending order, with the positions that hold it."""
-    order = np.argsort(codes, kind="stable")
-    values, starts = np.unique(codes[order], return_index=True)
-    return zip(values.tolist(), np.split(order, starts[1:]), strict=False)
-
-
-def _beside(table: pa.Table, **columns: np.ndarray | pa.ChunkedArray) -> pa.Table:
+def _beside(table: pa.Table, **columns: np.ndarray) -> pa.Table:
     """The table with more columns, in which NaN becomes null."""
     for name, values in columns.items():
-        is_numpy = isinstance(values, np.ndarray)
-        table = table.append_column(name, pa.array(values, from_pandas=True) if is_numpy else values)
+        table = table.append_column(name, pa.array(values, from_pandas=True))
     return table

@@ -13,6 +13,15 @@ import pyarrow.compute as pc
 _MAKES_WORDS_OPTIONAL = re.compile(r"[\\*?\[{]|\(.*\|", re.DOTALL)
 _REMEMBERED_WORDS = 1024
 
+# Only a pattern that repeats something, or has choices inside a group, can make a search backtrack for long.
+_CAN_BACKTRACK = re.compile(r"[*+?{]|\(.*\|", re.DOTALL)
+_TOKEN = re.compile(r"\[\^?\]?(?:\\.|[^\]\\])*\]|\\.|.", re.DOTALL)
+# Python's Unicode classes as RE2 spells them.
+_CLASSES = {"d": r"\p{Nd}", "w": r"\pL\pN_", "s": r"\t-\r\x1c-\x1f\x85\pZ"}
+# What RE2 reads differently in any text, and what it reads alike only in ASCII text.
+_OTHER_MEANING = re.compile(r"\{,|[{,]0[0-9]|\[:|\\[1-9]")
+_ALIKE_IN_ASCII = re.compile(r"\\[bBDSW]|\(\?[^:P]")
+
 
 class MenuIndex:
     """The distinct cuisine lists of a tile, with the lists that hold each word that patterns ask for.
@@ -21,7 +30,7 @@ class MenuIndex:
     """
 
     def __init__(self, menus: pa.Array):
-        self._texts = menus.to_numpy(zero_copy_only=False)
+        self._menus, self._texts = menus, menus.to_numpy(zero_copy_only=False)
         self._holding = lru_cache(_REMEMBERED_WORDS)(
             lambda word: pc.match_substring(menus, word).to_numpy(zero_copy_only=False)
         )
@@ -38,5 +47,30 @@ class MenuIndex:
         else:
             for alternative in pattern.split("|"):
                 found |= np.all([self._holding(word) for word in re.findall(r"\w+", alternative)], axis=0)
-        found[found] = np.fromiter(map(expression.search, self._texts[found]), bool)
+        pending = found.copy()
+        if _CAN_BACKTRACK.search(pattern):
+            settled, hits = self._in_linear_time(pattern)
+            found[settled], pending[settled] = hits, False
+        found[pending] = np.fromiter(map(expression.search, self._texts[pending]), bool)
         return found
+
+    def _in_linear_time(self, pattern: str) -> tuple[np.ndarray, np.ndarray]:
+        """The lists in which the pattern means the same to RE2, which never backtracks, and whether it is in each."""
+        respelled, alike = _TOKEN.sub(_for_re2, pattern), np.full(len(self._texts), not _OTHER_MEANING.search(pattern))
+        if _ALIKE_IN_ASCII.search(respelled):
+            alike &= pattern.isascii() and np.asarray(pc.match_substring_regex(self._menus, "^[ -~]+$"))
+        if "$" in pattern:
+            alike &= ~np.asarray(pc.ends_with(self._menus, "\n"))
+        try:
+            return alike, np.asarray(pc.match_substring_regex(self._menus.filter(alike), respelled))
+        except pa.ArrowInvalid:
+            return np.zeros_like(alike), alike[:0]
+
+
+def _for_re2(token: re.Match) -> str:
+    text = token[0]
+    if text.startswith("["):
+        return re.sub(r"\\(.)", lambda escape: _CLASSES.get(escape[1], escape[0]), text, flags=re.DOTALL)
+    if members := _CLASSES.get(text[1:].lower()):
+        return f"[^{members}]" if text.isupper() else f"[{members}]"
+    return r"\z" if text == r"\Z" else text

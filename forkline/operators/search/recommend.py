@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from forkline.functions.numbers import for_ranking
 from forkline.operators.listings import by_cuisine
 from forkline.operators.search import in_tile
-from forkline.operators.search.requests import SEARCH, distinct_searches, is_answerable, with_search
+from forkline.operators.search.pools import Catalog
+from forkline.operators.search.requests import distinct_searches, is_answerable, with_search
 from forkline.operators.search.scoring import score
-from forkline.operators.search.tiles import WHOLE_CITY, Tiles, lay_out
+from forkline.operators.search.tiles import CELL, LIMITS, WHOLE_POOL, Tiles, lay_out
 from forkline.plans.lookup import lookup
 from forkline.plans.ranking import top_per_group
 from forkline.plans.running import percentile_ranks
-from forkline.plans.stored import materialize
+from forkline.plans.stored import materialize, store
 
 # The page reports up to 20 results and shows 15, and its sliders start at these values.
 RESULT_LIMIT = 20
@@ -29,18 +30,18 @@ SHOWN_LIMIT = 15
 DEFAULT_BUDGET = 1000
 DEFAULT_MIN_RATING = 3.5
 
-_SEARCH_SCHEMA = "city string, budget double, min_rating double, pattern string"
-_SUMMARY_SCHEMA = f"""{_SEARCH_SCHEMA}, band long, in_range long, matches long, candidates long,
-    needed_budget double, reachable_rating double"""
-_MATCH_SCHEMA = f"""{_SEARCH_SCHEMA}, requests long, restaurant_id long, name string,
-    rating double, cost double, votes double, votes_pct double"""
+_LIMITS_SCHEMA = "city string, pattern string, top_cost double, least_rating double"
+_MEASURES_SCHEMA = "cost double, rating double, votes double"
 
 
-def recommend(requests: DataFrame, restaurants: DataFrame, limit: int = RESULT_LIMIT) -> DataFrame:
+def recommend(requests: DataFrame, restaurants: DataFrame | Catalog, limit: int = RESULT_LIMIT) -> DataFrame:
     """Each request's best matches, by rating and by popularity among that request's matches."""
     requests = with_search(requests).distinct()
-    ranked = _ranked(lay_out(restaurants, distinct_searches(requests)), limit)
-    return lookup(requests.select("request_id", *SEARCH), ranked.drop("requests"), SEARCH).select(
+    searches = store(distinct_searches(requests))
+    members = Catalog.of(restaurants).members(searches.rows)
+    tiles = lay_out(members, searches)
+    asking = tiles.with_limits(requests).select("request_id", *LIMITS)
+    return lookup(asking, _ranked(tiles, members, limit), LIMITS).select(
         "request_id",
         "rank_no",
         "restaurant_id",
@@ -75,17 +76,23 @@ def with_match_summary(requests: DataFrame, restaurants: DataFrame) -> DataFrame
     `reachable_rating` the highest rating of an affordable one.
     """
     requests = materialize(with_search(requests))
-    counts = ["in_range", "matches", "candidates"]
-    summaries = (
-        _summaries(lay_out(restaurants, distinct_searches(requests)))
-        .groupBy(*SEARCH)
+    any_cuisine = requests.withColumn("pattern", F.lit(""))
+    searches = store(distinct_searches(requests.union(any_cuisine)))
+    tiles = lay_out(_ignoring_votes(Catalog.of(restaurants).members(searches.rows)), searches)
+    summaries = store(
+        _summaries(tiles)
+        .groupBy(*LIMITS)
         .agg(
-            *(F.sum(name).alias(name) for name in counts),
+            F.sum("matches").alias("matches"),
+            F.sum("candidates").alias("candidates"),
             F.min("needed_budget").alias("needed_budget"),
             F.max("reachable_rating").alias("reachable_rating"),
         )
     )
-    return lookup(requests, summaries, SEARCH, "left").fillna(0, counts)
+    in_range = summaries.bounding(summaries.rows.select(*LIMITS, F.col("matches").alias("in_range")))
+    counted = lookup(tiles.with_limits(any_cuisine), in_range, LIMITS, "left")
+    summed = lookup(tiles.with_limits(with_search(counted)), summaries, LIMITS, "left")
+    return summed.fillna(0, ["in_range", "matches", "candidates"]).drop("top_cost", "least_rating")
 
 
 def match_counts(requests: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -106,15 +113,16 @@ def fallbacks(requests: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 def exposure(requests: DataFrame, restaurants: DataFrame) -> DataFrame:
     """For each restaurant that matches any request: how often it matches, is shown and comes first."""
-    tiles = lay_out(restaurants, distinct_searches(with_search(requests).distinct()))
-    matched = (
-        _nameless(tiles)
-        .apply(in_tile.count_requests, "restaurant_id long, city string, times_matched long")
-        .groupBy("restaurant_id", "city")
-        .agg(F.sum("times_matched").alias("times_matched"))
+    searches = store(distinct_searches(with_search(requests).distinct()))
+    members = Catalog.of(restaurants).members(searches.rows)
+    per_tile = lay_out(_ignoring_votes(members), searches).apply(
+        in_tile.count_requests, f"city string, pattern string, {_MEASURES_SCHEMA}, times_matched long"
     )
+    times = F.sum("times_matched").alias("times_matched")
+    per_pool = lookup(_ignoring_votes(members.drop("name")), per_tile.groupBy(*CELL).agg(times), CELL)
+    matched = per_pool.groupBy("restaurant_id", "city").agg(times)
     shown = (
-        _ranked(tiles, SHOWN_LIMIT)
+        _ranked(lay_out(members, searches), members, SHOWN_LIMIT)
         .groupBy("restaurant_id")
         .agg(
             F.sum("requests").alias("times_shown"),
@@ -136,37 +144,43 @@ def default_lists(
     return _best_scored(placed, pair, RESULT_LIMIT).select(*pair, "rank_no", "restaurant_id", "score")
 
 
-def _best_scored(matches: DataFrame, keys: list[str], limit: int) -> DataFrame:
+def _best_scored(matches: DataFrame, keys: list[str], limit: int, tiebreak: str = "restaurant_id") -> DataFrame:
     scored = matches.withColumn("score", score(F.col("rating"), F.col("votes_pct")))
-    return top_per_group(scored, keys, [for_ranking("score").desc(), "restaurant_id"], limit)
+    return top_per_group(scored, keys, [for_ranking("score").desc(), tiebreak], limit)
 
 
-def _nameless(tiles: Tiles) -> Tiles:
-    return replace(tiles, listings=tiles.listings.drop("name"))
+def _ignoring_votes(members: DataFrame) -> DataFrame:
+    """Counts do not depend on votes, and without them a pool has far fewer cells."""
+    return members.withColumn("votes", F.lit(0.0))
 
 
 def _summaries(tiles: Tiles) -> DataFrame:
-    return _nameless(tiles).apply(in_tile.summarize, _SUMMARY_SCHEMA)
+    figures = "matches long, candidates long, needed_budget double, reachable_rating double"
+    return tiles.apply(in_tile.summarize, f"{_LIMITS_SCHEMA}, band long, {figures}")
 
 
-def _ranked(tiles: Tiles, limit: int) -> DataFrame:
-    """Each search's best matches: the best of every tile, merged."""
+def _ranked(tiles: Tiles, members: DataFrame, limit: int) -> DataFrame:
+    """Each search's best matches. They are among the first restaurants of its best cells."""
     searches = tiles.searches.withColumns({name: F.lit(0).cast("bigint") for name in ("total", "lower", "tied")})
     if tiles.any_divided:
-        searches = searches.where(F.col("band") == WHOLE_CITY).unionByName(_placed_among_bands(tiles))
-    best = replace(tiles, searches=searches).apply(
-        lambda listings, asking: in_tile.best_matches(listings, asking, limit), _MATCH_SCHEMA
+        searches = materialize(searches.where(F.col("band") == WHOLE_POOL).unionByName(_placed_among_bands(tiles)))
+    per_tile = replace(tiles, searches=searches).apply(
+        lambda cells, asking: in_tile.best_cells(cells, asking, limit),
+        f"{_LIMITS_SCHEMA}, requests long, {_MEASURES_SCHEMA}, first_id long, votes_pct double",
     )
-    return _best_scored(best, SEARCH, limit)
+    best = store(_best_scored(per_tile, LIMITS, limit, "first_id") if tiles.any_divided else per_tile)
+    in_best = lookup(members, best.summary(best.rows.select(*CELL).distinct()), CELL, "left_semi")
+    firsts = top_per_group(in_best, CELL, ["restaurant_id"], limit).select(*CELL, "restaurant_id", "name")
+    return _best_scored(best.rows.join(firsts, CELL), LIMITS, limit)
 
 
 def _placed_among_bands(tiles: Tiles) -> DataFrame:
-    """The searches of divided cities per band, with the match counts that turn a local rank into a city-wide one."""
-    is_divided = F.col("band") != WHOLE_CITY
-    divided = replace(tiles, listings=tiles.listings.where(is_divided), searches=tiles.searches.where(is_divided))
-    counts = _summaries(divided).groupBy(*SEARCH, "band").agg(F.sum("matches").alias("matches")).where("matches > 0")
-    bands = Window.partitionBy(*SEARCH)
-    return divided.searches.join(counts, [*SEARCH, "band"]).select(
+    """The searches of divided pools per band, with the match counts that turn a local rank into a pool-wide one."""
+    is_divided = F.col("band") != WHOLE_POOL
+    divided = replace(tiles, cells=tiles.cells.where(is_divided), searches=tiles.searches.where(is_divided))
+    counts = _summaries(divided).groupBy(*LIMITS, "band").agg(F.sum("matches").alias("matches")).where("matches > 0")
+    bands = Window.partitionBy(*LIMITS)
+    return divided.searches.join(counts, [*LIMITS, "band"]).select(
         *divided.searches.columns,
         F.sum("matches").over(bands).alias("total"),
         (F.sum("matches").over(bands.orderBy("band")) - F.col("matches")).alias("lower"),

@@ -1,88 +1,120 @@
-"""Dividing the recommender's work into tiles: a bounded part of one city's listings and of its searches.
+"""Dividing the recommender's work into tiles: a bounded part of one pool's cells and of its searches.
 
-Most cities are one tile. A crowded city's listings are cut into `band`s of rising votes, so that a
-restaurant's rank by votes is its rank in the band plus the matches in lower bands. A vote count that
-would overflow a band gets a band of its own, in which all tie, dealt out over several `shard`s.
-The city's searches are dealt out over `block`s, and every block meets every shard.
+A cell stands for all restaurants of a pool with equal cost, rating and votes. Most pools are one
+tile. A crowded pool's cells are cut into `band`s of rising votes, so that a cell's rank by votes is
+its rank in the band plus the matches in lower bands. A vote count that would overflow a band gets a
+band of its own, in which all tie, dealt out over several `shard`s.
+
+Every search of a crowded pool visits all its tiles, so searches that admit the same costs and
+ratings are first made one. Their number then follows the distinct prices and ratings, not the traffic.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkline.operators.search.requests import SEARCH
+from forkline.operators.search.pools import POOL, each_of
 from forkline.plans.lookup import lookup
-from forkline.plans.running import value_positions
-from forkline.plans.stored import materialize, store
+from forkline.plans.running import running_max, value_positions
+from forkline.plans.stored import Stored, materialize, store
 from forkline.settings import TILE_LISTINGS, TILE_SEARCHES
 
-WHOLE_CITY = -1
-_UNDIVIDED = {"band": WHOLE_CITY, "shards": 1, "blocks": 1}
-_TILE = ["city", "band", "shard", "block"]
+# A search as tiles know it.
+LIMITS = [*POOL, "top_cost", "least_rating"]
+CELL = [*POOL, "cost", "rating", "votes"]
+WHOLE_POOL = -1
+
+_UNDIVIDED = {"band": WHOLE_POOL, "shards": 1, "blocks": 1}
+_TILE = [*POOL, "band", "shard", "block"]
 
 
 @dataclass(frozen=True)
 class Tiles:
-    """Listings, and one row per search and band, both with `band`, `shards` and `blocks`."""
+    """Cells, and one row per search and band, both with `band`, `shards` and `blocks`.
 
-    listings: DataFrame
+    `with_limits` adds to searches or requests the `LIMITS` under which their results are found.
+    """
+
+    cells: DataFrame
     searches: DataFrame
+    with_limits: Callable[[DataFrame], DataFrame]
     any_divided: bool
 
     def apply(self, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Run `work(listings, searches)` on every tile."""
+        """Run `work(cells, searches)` on every tile."""
+        cells = self.cells.withColumn("shard", F.pmod(F.xxhash64("first_id"), "shards"))
+        searches = self.searches.withColumn("block", F.pmod(F.xxhash64(*LIMITS), "blocks"))
+        cells = cells.withColumn("block", each_of("blocks")).drop("shards", "blocks")
+        searches = searches.withColumn("shard", each_of("shards")).drop("shards", "blocks")
+        return cells.groupBy(*_TILE).cogroup(searches.groupBy(*_TILE)).applyInArrow(work, schema)
 
-        def each_of(count: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-        listings = self.listings.withColumn("shard", F.pmod(F.xxhash64("restaurant_id"), "shards"))
-        searches = self.searches.withColumn("block", F.pmod(F.xxhash64(*SEARCH), "blocks"))
-        listings = listings.withColumn("block", each_of("blocks")).drop("shards", "blocks")
-        searches = searches.withColumn("shard", each_of("shards")).drop("shards", "blocks")
-        return listings.groupBy(*_TILE).cogroup(searches.groupBy(*_TILE)).applyInArrow(work, schema)
-
-
-def lay_out(restaurants: DataFrame, searches: DataFrame) -> Tiles:
-    """Assign the searches, and the restaurants of the cities that they name, to tiles."""
-    spark = restaurants.sparkSession
-    most_listings, most_searches = TILE_LISTINGS.of(spark), TILE_SEARCHES.of(spark)
-    asked = store(searches)
-    restaurants = restaurants.select("restaurant_id", "name", "city", "cuisines", "rating", "cost", "votes")
-    listed = store(lookup(restaurants, asked.summary(asked.rows.select("city").distinct()), ["city"], "left_semi"))
-    listings, searches = listed.rows, asked.rows
-
-    if listed.count > most_listings or asked.count > most_searches:
-        blocks = searches.groupBy("city").agg(F.ceil(F.count("*") / most_searches).alias("blocks"))
-        sizes = listings.groupBy("city").count().join(blocks, "city")
-        crowded = store(sizes.where((F.col("count") > most_listings) | (F.col("blocks") > 1)).drop("count"))
+def lay_out(members: DataFrame, searches: Stored) -> Tiles:
+    """Count the members of the pools into cells, and assign the cells and the searches to tiles."""
+    most_cells, most_searches = (limit.of(members.sparkSession) for limit in (TILE_LISTINGS, TILE_SEARCHES))
+    cells = store(members.groupBy(*CELL).agg(F.count("*").alias("weight"), F.min("restaurant_id").alias("first_id")))
+    if cells.count > most_cells or searches.count > most_searches:
+        pools = cells.rows.unionByName(searches.rows, allowMissingColumns=True).groupBy(*POOL)
+        is_crowded = (F.count("weight") > most_cells) | (F.count("requests") > most_searches)
+        crowded = store(pools.agg(is_crowded.alias("is_crowded")).where("is_crowded").select(*POOL))
         if crowded.count:
-            bands = store(_vote_bands(lookup(listings, crowded, ["city"]), most_listings))
-            city_bands = bands.summary(bands.rows.drop("votes").distinct())
-            return Tiles(
-                lookup(listings, bands, ["city", "votes"], "left").fillna(_UNDIVIDED),
-                materialize(lookup(searches, city_bands, ["city"], "left").fillna(_UNDIVIDED)),
-                any_divided=True,
-            )
+            return _divided(cells.rows, searches.rows, crowded, most_cells, most_searches)
+
+    def as_asked(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"top_cost": F.col("budget"), "least_rating": F.col("min_rating")})
 
     undivided = {name: F.lit(value).cast("bigint") for name, value in _UNDIVIDED.items()}
-    return Tiles(listings.withColumns(undivided), searches.withColumns(undivided), any_divided=False)
+    return Tiles(cells.rows.withColumns(undivided), as_asked(searches.rows).withColumns(undivided), as_asked, False)
+
+
+def _divided(cells: DataFrame, searches: DataFrame, crowded: Stored, most_cells: int, most_searches: int) -> Tiles:
+    many_cells, many_searches = (lookup(rows, crowded, POOL, "left_semi") for rows in (cells, searches))
+    top_costs = _tightened(many_searches, "budget", many_cells, "cost", 1)
+    least_ratings = _tightened(many_searches, "min_rating", many_cells, "rating", -1)
+
+    def with_limits(rows: DataFrame) -> DataFrame:
+        for limit, asked, table in (("top_cost", "budget", top_costs), ("least_rating", "min_rating", least_ratings)):
+            rows = lookup(rows, table, [*POOL, asked], "left").withColumn(limit, F.nvl("tight", asked)).drop("tight")
+        return rows
+
+    merged = materialize(with_limits(searches).groupBy(*LIMITS).agg(F.sum("requests").alias("requests")))
+    blocks = merged.groupBy(*POOL).agg(F.ceil(F.count("*") / most_searches).alias("blocks"))
+    bands = store(_vote_bands(lookup(many_cells, blocks.join(crowded.rows, POOL), POOL), most_cells))
+    pool_bands = bands.summary(bands.rows.drop("votes").distinct())
+    return Tiles(
+        lookup(cells, bands, [*POOL, "votes"], "left").fillna(_UNDIVIDED),
+        materialize(lookup(merged, pool_bands, POOL, "left").fillna(_UNDIVIDED)),
+        with_limits,
+        any_divided=True,
+    )
+
+
+def _tightened(searches: DataFrame, limit: str, cells: DataFrame, measure: str, sign: int) -> Stored:
+    """For each upper (+1) or lower (-1) limit asked in a pool, the last value of the measure that it admits."""
+    offered = cells.select(*POOL, (sign * F.col(measure)).alias("value"), F.lit(False).alias("is_limit"))
+    asked = searches.select(*POOL, (sign * F.col(limit)).alias("value"), F.lit(True).alias("is_limit"))
+    reached = F.when(~F.col("is_limit"), F.col("value"))
+    placed = running_max(offered.union(asked).distinct(), POOL, ["value", "is_limit"], reached).where("is_limit")
+    tight = sign * F.coalesce("before", F.lit(-math.inf))
+    return store(placed.select(*POOL, (sign * F.col("value")).alias(limit), tight.alias("tight")))
 
 
-def _vote_bands(listings: DataFrame, size: int) -> DataFrame:
-    """The band of each city and vote count.
+def _vote_bands(cells: DataFrame, size: int) -> DataFrame:
+    """The band of each pool and vote count.
 
-    Picture a city's listings in order of votes, cut every `size` rows. Vote counts that lie within
+    Picture a pool's cells in order of votes, cut every `size` rows. Vote counts that lie within
     piece n form band 2n, and the one that runs across the piece's end is band 2n + 1.
     """
     first_piece = F.floor(F.col("before") / size)
     last_piece = F.floor((F.col("before") + F.col("count") - 1) / size)
-    return value_positions(listings, ["city", "blocks"], "votes").select(
-        "city",
+    return value_positions(cells, [*POOL, "blocks"], "votes").select(
+        *POOL,
         "votes",
         (2 * first_piece + (last_piece > first_piece).cast("int")).alias("band"),
         F.ceil(F.col("count") / size).alias("shards"),

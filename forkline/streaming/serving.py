@@ -9,6 +9,7 @@ from forkline.ml import trees
 from forkline.operators import assistant
 from forkline.operators.events import decode, of_kind, predicted_value
 from forkline.operators.listings import cuisine_supply
+from forkline.operators.search.pools import StandingCatalog
 from forkline.operators.search.recommend import recommend, with_pages
 from forkline.plans.copies import without_local_copies
 from forkline.plans.lookup import lookup
@@ -43,12 +44,11 @@ def enrich_recommendations(messages: DataFrame, restaurants: DataFrame, run: Str
 
 def answer_requests(requests: DataFrame, restaurants: DataFrame, run: StreamRun) -> DataFrame:
     """Append each request's page of recommendations to `answers`, once however often the request arrives."""
-    restaurants = materialize(restaurants.drop("latitude", "longitude"))
-    answers = run.append_table("answers")
+    catalog, answers = StandingCatalog(restaurants), run.append_table("answers")
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        pages = with_pages(batch, recommend(batch, restaurants))
+        pages = with_pages(batch, recommend(batch, catalog.around(batch)))
         answers.write(pages.select("request_id", "restaurant_ids", "results"), batch_id)
 
     run.for_each_batch("answers", without_local_copies(requests).dropDuplicates(["request_id"]), answer)

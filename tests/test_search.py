@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter, defaultdict
 from random import Random
 
@@ -14,10 +15,12 @@ import pytest
 from forkline.operators.nearby import nearest_neighbours
 from forkline.operators.search import recommend
 from forkline.operators.search.patterns import MenuIndex
+from forkline.operators.search.pools import Catalog, StandingCatalog
 from forkline.operators.search.requests import distinct_searches, with_search
 from forkline.operators.search.tiles import lay_out
+from forkline.plans.stored import store
 from forkline.settings import TILE_LISTINGS, TILE_SEARCHES
-from tests.support import assert_same_rows, at, restaurant_rows, restaurants, rows_of, table
+from tests.support import assert_same_rows, at, configured, plan_of, restaurant_rows, restaurants, rows_of, table
 
 
 def _catalog() -> list[dict]:
@@ -130,14 +133,48 @@ def test_exposure(inputs, ranked, either_size):
     assert_same_rows(rows_of(recommend.exposure(*inputs).drop("city")), expected)
 
 
+def tile_sizes(requests, catalog) -> list[tuple[int, int]]:
+    """The cells and the searches that are shuffled to each tile."""
+    searches = store(distinct_searches(with_search(requests)))
+    tiles = lay_out(Catalog.of(catalog).members(searches.rows), searches)
+    return rows_of(tiles.apply(lambda a, b: pa.table({"a": [len(a)], "b": [len(b)]}), "a long, b long"))
+
+
 def test_no_tile_holds_a_crowded_city_or_a_group_of_copies(spark, inputs, as_if_large):
-    requests, catalog = inputs
-    tiles = lay_out(catalog, distinct_searches(with_search(requests)))
-    sizes = rows_of(tiles.apply(lambda a, b: pa.table({"a": [len(a)], "b": [len(b)]}), "a long, b long"))
-    assert max(listings for listings, _ in sizes) < 1.5 * TILE_LISTINGS.of(spark)
+    sizes = tile_sizes(*inputs)
+    assert max(cells for cells, _ in sizes) < 1.5 * TILE_LISTINGS.of(spark)
     assert max(searches for _, searches in sizes) < 1.5 * TILE_SEARCHES.of(spark)
 
 
+def test_doubling_a_hot_city_and_its_searches_doubles_the_shuffled_rows(spark):
+    def shuffled(size: int) -> int:
+        rng = Random(size)
+
+        def fare() -> str:
+            return f"Fare {rng.randrange(size // 50)};"
+
+        listed = [
+            {"cuisines": fare(), "cost": 500 * rng.randrange(8), "rating": rng.randrange(5), "votes": n}
+            for n in range(size)
+        ]
+        asked = [
+            {"city": "Alby", "budget": rng.randrange(5000), "min_rating": rng.uniform(0, 4), "cuisine": cuisine}
+            for _ in range(size // 4)
+            for cuisine in ("All", fare())
+        ]
+        return sum(map(sum, tile_sizes(table(spark, "recommend_requests", asked), restaurants(spark, listed))))
+
+    with configured(spark, {TILE_LISTINGS.key: 200}):
+        assert shuffled(8000) / shuffled(4000) == pytest.approx(2, abs=0.1)
+
+
+def test_a_standing_catalog_offers_only_the_buckets_of_the_cities_asked(spark, inputs):
+    requests, catalog = inputs
+    part = StandingCatalog(catalog).around(requests.where("city = 'Brill'"))
+    assert rows_of(part.listings.select("city").distinct()) == [("Brill",)]
+    assert "PartitionFilters" in plan_of(part.listings)
+
+
 def haversine_km(a: dict, b: dict) -> float:
     north, east = (math.sin(math.radians(b[angle] - a[angle]) / 2) for angle in ("latitude", "longitude"))
     shrink = math.cos(math.radians(a["latitude"])) * math.cos(math.radians(b["latitude"]))
@@ -177,10 +214,21 @@ def test_nearest_neighbours(spark, either_size):
     assert_same_rows(rows_of(nearest_neighbours(restaurants(spark, places))), expected)
 
 
+@pytest.mark.parametrize("pattern", ["(.*)*!", r"(\w+\W*)*!$", "(.|.)" * 40 + "!"])
+def test_a_pattern_that_would_backtrack_returns_at_once(pattern):
+    menu = ", ".join(["Crêpes"] * 28)
+    started = time.monotonic()
+    assert MenuIndex(pa.array([menu, menu + "!"])).search(pattern).tolist() == [False, True]
+    assert time.monotonic() - started < 1
+
+
+@pytest.mark.filterwarnings("ignore::FutureWarning")
 def test_menu_index_finds_what_a_plain_search_finds():
     rng = Random(14)
     menus = ["Soup", "Soup, Pie", "Pie (Hot)", "Pie Hot", "soup", "Sou", "Souppp", "Éclair", "a|b", ""]
+    menus += ["Pie\n", "Pie\u00a0Hot", "É", "٣", "ſoup"]
     parts = ["Soup", "Pie", "Hot", "p", "Écl", ", ", " ", "(?i)", "{0}", "[op]", r"\(", r"\w", *"|||^$().*+?"]
+    parts += [r"\s", r"\D", r"\b", r"\B", r"\Z", r"[^\w]", r"[\W]", "{,2}", "[[:alpha:]]", "(?=p)"]
     index = MenuIndex(pa.array(menus))
     for pattern in ("".join(rng.choices(parts, k=rng.randrange(6))) for _ in range(5000)):
         try:
