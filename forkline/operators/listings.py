@@ -16,7 +16,7 @@ MEASURES = {"rating": "aggregate_rating", "cost": "average_cost_for_two", "votes
 COORDINATES = {"latitude": "latitude", "longitude": "longitude"}
 
 # Why a record of an export is rejected; the first that applies counts.
-REJECTION_REASONS = ("cell_count", "missing_cell", "not_a_number")
+REJECTION_REASONS = ("foreign_header", "cell_count", "missing_cell", "not_a_number")
 
 
 def is_clean() -> Column:
@@ -27,7 +27,7 @@ def is_clean() -> Column:
 
 def rejection_reason() -> Column:
     """Why a record of an export cannot become a restaurant, or null if it can."""
-    faults = (F.expr("NOT complete"), is_missing(*CELLS), ~is_number(*MEASURES.values()))
+    faults = (F.size("lacking") > 0, ~F.col("complete"), F.col("has_gap"), ~is_number(*MEASURES.values()))
     return F.coalesce(*(F.when(fault, reason) for fault, reason in zip(faults, REJECTION_REASONS, strict=True)))
 
 

@@ -16,7 +16,7 @@ def ingest_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the delivered CSV exports and load them into a typed table, setting bad records aside."""
     landing = f"{scratch_folder(spark)}/exports"
     exports.unpack_deliveries(inputs.table(spark, data_dir, "listing_files"), landing)
-    return ingest(landing, inputs.fresh_run(spark))
+    return ingest(landing, inputs.fresh_run(spark)).drop("record_no")
 
 
 def prepare_restaurant_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,6 @@ def _struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
-EXPORT_RECORD = _struct(**dict.fromkeys(CELLS, _TEXT))
-
 TABLES = {
     "listings": _struct(restaurant_id=_LONG, **dict.fromkeys(CELLS, _TEXT)),
     "listing_files": _struct(file_id=_LONG, delivered_at=_TIME, csv_bytes=_BYTES),

@@ -1,32 +1,50 @@
 """Restaurant exports: Latin-1 CSV with a header, as files or as bytes in a delivery table.
 
-Quoted cells may hold commas, doubled quotes and line breaks. A backslash is plain text, lines end
-in LF or CRLF, and empty lines are no records. Readers of records return the nine cells as text,
-with `complete` telling whether the record had exactly nine.
+All readers follow one set of rules. Quoted cells may hold commas, doubled quotes and line breaks. A
+backslash is plain text, lines end in LF or CRLF, and empty lines are no records. A file's first
+record, and no other, is its header, and alone decides which cell is which.
+
+Every further record becomes a row with its `record_no`, the nine cells as text, and:
+- `lacking`: the needed headings that its file does not have;
+- `complete`: whether it has as many cells as the header;
+- `has_gap`: whether any of its cells is missing, also one that is not loaded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
 
-from forkline.plans.stored import materialize
-from forkline.schemas import CELLS, EXPORT_RECORD, HEADINGS
-from forkline.settings import shuffle_partitions
+from forkline.functions.evaluation import computed_once
+from forkline.functions.text import MISSING_MARKERS
+from forkline.plans.lookup import lookup
+from forkline.plans.stored import materialize, store
+from forkline.schemas import CELLS, HEADINGS
 from forkline.sources import storage
 from forkline.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 ENCODING = "ISO-8859-1"
+FILES_PER_BATCH = 10_000
 
-_FILE_OPTIONS = {"header": "true", "multiLine": "true", "encoding": ENCODING, "escape": '"'}
-_MISSHAPEN = "misshapen_record"
-_FILE_SCHEMA = StructType([*EXPORT_RECORD.fields, StructField(_MISSHAPEN, StringType())])
+# The cells that an export may do without, and what stands in for them. The place 0, 0 means unknown.
+STAND_INS = {"address": "unknown", "longitude": "0", "latitude": "0"}
 
-_CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+_CELL_PARTS = rf',(?:"({_QUOTED})"?+)?+([^,]*+)'
+_BYTE_ORDER_MARK = "\ufeff".encode().decode(ENCODING)
 _RECORDS_PER_PIECE = 1000
-_FILE_ID = r"/(?:file_id=(?=-?[0-9]+/[^/]+$)|(?=[0-9]+\.[^/]+$))(-?[0-9]+)"
+_FILE_ID = r"/(-?[0-9]+)\.[^/]+$"
+_LANDING_FOLDERS = 32
 # A copied file may keep an old modification time, for which the file source would pass it over.
 _ANY_FILE_AGE = "36500d"
 
@@ -39,69 +57,124 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV as raw listings, finding the nine columns by their headings among any others.
+    """Read CSV as raw listings, with ids that rise through each file.
 
-    Records get ids that rise through each file. They are stored once, so that the ids stay the
-    same however often a job reads them and the text is not parsed again.
+    Records with too few or too many cells are left out, and their number goes to the log. A file
+    that lacks a needed heading is refused.
     """
-    records = spark.read.options(**_FILE_OPTIONS, enforceSchema="false").csv(path)
-    absent = [heading for heading in HEADINGS if heading not in records.columns]
-    if absent:
-        raise ValueError(f"{path} lacks the headings {absent}")
-    listings = records.withColumnsRenamed(HEADINGS)
-    return materialize(listings.select(F.monotonically_increasing_id().alias("restaurant_id"), *CELLS))
+    records, headers = file_records(_record_texts(spark.read, path))
+    if foreign := headers.where(F.size("lacking") > 0).first():
+        raise ValueError(f"{foreign.file} lacks the headings {foreign.lacking}")
+    listings = records.select(F.col("position").alias("restaurant_id"), *CELLS, "complete")
+    listings = store(listings, misshapen=F.count_if(~F.col("complete")))
+    if misshapen := listings.figures["misshapen"]:
+        log.warning("Rejected %d of the %d records in %s for their number of cells.", misshapen, listings.count, path)
+    return listings.rows.where("complete").drop("complete")
 
 
 def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The records of the CSV files that arrive under a folder, each with its `file` and `file_id`.
-
-    The id comes from a path that ends like `17.csv` or `file_id=17/export.csv`, and is otherwise null.
-    """
-    # With a fixed line separator the parser leaves line breaks inside quoted cells as they are.
-    # The CR of a CRLF line end then trails the last cell, and an empty CRLF line is a lone CR.
-    reader = spark.readStream.schema(_FILE_SCHEMA).option("maxFileAge", _ANY_FILE_AGE)
-    reader = reader.options(**_FILE_OPTIONS, lineSep="\n", columnNameOfCorruptRecord=_MISSHAPEN)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The record texts of the CSV files that arrive under a folder. `file_records` parses each batch of them."""
+    limits = {"maxFileAge": _ANY_FILE_AGE, "maxFilesPerTrigger": files_per_batch or FILES_PER_BATCH}
     with storage.listing_in_bulk(spark):
-        records = reader.csv(folder, recursiveFileLookup=True)
+        return _record_texts(spark.readStream.options(**limits), folder)
 
-    file = F.col("_metadata.file_path")
-    records = records.select(
-        F.regexp_extract(file, _FILE_ID, 1).try_cast("bigint").alias("file_id"),
-        file.alias("file"),
-        # A generator keeps filters and pruning out of the parser, which counts only cells it reads.
-        F.inline(F.array(F.struct(*CELLS, _MISSHAPEN))),
-    )
-    # If a file opens with an empty CRLF line, the parser takes that for the header and passes the real one on.
-    is_header = F.array(*CELLS) == F.lit(list(HEADINGS))
+
+def _record_texts(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The `file` and text of each `record`. Spark's parser finds the records without holding a whole file.
+
+    Given a schema of one cell, it hands over every wider record untouched. With a fixed line
+    separator it leaves line breaks in quoted cells as they are, and the CR of a CRLF trails the record.
+    """
+    options = {"multiLine": True, "lineSep": "\n", "escape": '"', "columnNameOfCorruptRecord": "wider"}
+    parsed = reader.csv(path, "only_cell string, wider string", encoding=ENCODING, recursiveFileLookup=True, **options)
+    only_cell = F.concat(F.lit('"'), F.replace(F.nvl("only_cell", F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
     return (
-        records.withColumn(CELLS[-1], F.nullif(F.regexp_replace(CELLS[-1], r"\r\z", ""), F.lit("")))
-        .withColumn("complete", F.col(_MISSHAPEN).isNull())
-        .where(~is_header & (F.col("complete") | F.col(_MISSHAPEN).rlike(r"[^\r\n]")))
+        # A generator keeps filters and pruning out of the parser, which counts only cells it reads.
+        parsed.select(F.col("_metadata.file_path").alias("file"), F.inline(F.array(F.struct("only_cell", "wider"))))
+        .where(F.col("wider").isNotNull() | ~F.col("only_cell").eqNullSafe("\r"))
+        .select("file", F.coalesce(F.regexp_replace("wider", r"\r\z", ""), only_cell).alias("record"))
     )
 
 
+def file_records(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From record texts in the order of their files: the records, and each `file` with what it is `lacking`.
+
+    A record's `file_id` comes from a path that ends like `17.csv`, and is otherwise null.
+    """
+    placed = materialize(texts.withColumn("position", F.monotonically_increasing_id()))
+    firsts = placed.groupBy("file").agg(F.min("position"), F.min_by("record", "position")).toDF("file", "start", "text")
+    headers = store(_with_layout(firsts, F.col("text")).drop("text"))
+    records = lookup(placed, headers, ["file"]).withColumn("record_no", F.col("position") - F.col("start"))
+    records = records.drop("start").withColumn("file_id", F.regexp_extract("file", _FILE_ID, 1).try_cast("bigint"))
+    return _by_heading(records.where("record_no > 0")), headers.rows.select("file", "lacking")
+
+
 def delivered_records(files: DataFrame) -> DataFrame:
     """The records in a table or stream of deliveries, each with its `file_id`.
 
     Files are very uneven, and finding the records costs far less than parsing them. So they are
     dealt out in pieces in between, and no task has to parse a large file alone.
     """
-    texts = F.regexp_extract_all(F.decode("csv_bytes", ENCODING), F.lit(_RECORD), 0)
-    cells = F.from_csv("record", _FILE_SCHEMA.simpleString(), {"escape": '"', "columnNameOfCorruptRecord": _MISSHAPEN})
+    texts = files.select("file_id", computed_once(records_in("csv_bytes")).alias("texts"))
+    return _by_heading(
+        _with_layout(texts, F.get("texts", 0))
+        .select("*", F.posexplode("texts").alias("record_no", "record"))
+        .drop("texts")
+        .where("record_no > 0")
+        .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_PIECE))
+    )
+
+
+def records_in(content: str) -> Column:
+    """The texts of all records in the bytes of a file."""
+    return F.regexp_extract_all(F.decode(content, ENCODING), F.lit(_RECORD), 0)
+
+
+def cells_in(record: Column) -> Column:
+    """The cells of a record's text, without their quoting."""
+    quoted, plain = (F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_PARTS), part) for part in (1, 2))
+    return F.zip_with(quoted, plain, lambda inside, rest: F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest))
+
+
+def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+    """Add the header's `width`, the `places` of the nine headings from 1 (0 if absent), and what it is `lacking`."""
+    needed = [heading for heading, cell in HEADINGS.items() if cell not in STAND_INS]
+    headings = computed_once(cells_in(F.regexp_replace(header, f"^{_BYTE_ORDER_MARK}", "")))
+    layout = {
+        "width": F.size("headings"),
+        "places": F.array(*(F.array_position("headings", heading).cast("int") for heading in HEADINGS)),
+        "lacking": F.array_except(F.lit(needed), "headings"),
+    }
+    return files.withColumn("headings", headings).withColumns(layout).drop("headings")
+
+
+def _by_heading(records: DataFrame) -> DataFrame:
+    def cell(number: int, name: str) -> Column:
+        place = F.col("places")[number]
+        return F.when(place == 0, STAND_INS.get(name)).otherwise(F.nullif(F.get("cells", place - 1), F.lit("")))
+
+    shape = {
+        "complete": F.size("cells") == F.col("width"),
+        "has_gap": F.exists("cells", lambda text: text.isin(*MISSING_MARKERS)),
+    }
     return (
-        files.select("file_id", F.posexplode(texts).alias("position", "record"))
-        .where("position > 0")
-        .repartition("file_id", F.floor(F.col("position") / _RECORDS_PER_PIECE))
-        .select("file_id", F.inline(F.array(cells)))
-        .select("file_id", *CELLS, F.col(_MISSHAPEN).isNull().alias("complete"))
+        records.withColumn("cells", computed_once(cells_in(F.col("record"))))
+        .withColumns({name: cell(number, name) for number, name in enumerate(CELLS)} | shape)
+        .drop("cells", "width", "places")
     )
 
 
-def unpack_deliveries(files: DataFrame, folder: str) -> None:
-    """Write the bytes of each delivery to a file under `file_id=<id>` in a new folder."""
-    contents = files.where(F.length("csv_bytes") > 0).select("file_id", F.col("csv_bytes").cast("string"))
-    # The cost is per file and not per byte, so the files are dealt out evenly, and tasks commit their own.
-    writer = contents.repartition(shuffle_partitions(files.sparkSession), "file_id").write.partitionBy("file_id")
-    writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).text(folder)
+def unpack_deliveries(files: DataFrame, folder: str) -> int:
+    """Write each delivery to `<id>.csv` in one of a few subfolders of a new folder, and count the files."""
+    location = storage.qualified(files.sparkSession, folder).replace("s3a://", "s3://", 1)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(location)
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["csv_bytes"], strict=True):
+                file_system.create_dir(subfolder := f"{root}/{file_id % _LANDING_FOLDERS}")
+                with file_system.open_output_stream(f"{subfolder}/{file_id}.csv") as file:
+                    file.write(content.as_buffer())
+            yield batch.select(["file_id"])
+
+    return files.where(F.length("csv_bytes") > 0).mapInArrow(write, "file_id long").count()

@@ -39,8 +39,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
     file_system, hadoop_path = _open(spark, path)
-    return file_system.getFileStatus(hadoop_path).getLen()
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system."""
+    file_system, hadoop_path = _open(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:

@@ -7,24 +7,28 @@ from pyspark.sql import functions as F
 
 from forkline.operators.insights import cuisine_rankings
 from forkline.operators.listings import rejection_reason, restaurant_columns
-from forkline.sources.exports import delivered_records, stream_export_folder
+from forkline.sources.exports import delivered_records, file_records, stream_export_folder
 from forkline.streaming.run import StreamRun, cached
 
+_RECORD_ID = ("file_id", "record_no")
+
 
 def ingest(folder: str, run: StreamRun, files_per_batch: int | None = None) -> DataFrame:
     """Load the CSV files in a folder: clean records into `restaurants`, the others into `rejected`.
 
-    A rejected record keeps its cells, its file and the reason. Each file is loaded only once.
+    Columns are found by heading. A rejected record keeps its text, its file and the reason, and a
+    file that lacks needed headings is listed with them in `foreign_files`. Each file is loaded only once.
     """
-    accepted, rejected = run.append_table("restaurants"), run.append_table("rejected")
+    accepted, rejected, foreign = map(run.append_table, ("restaurants", "rejected", "foreign_files"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            accepted.write(batch.where(F.col("reason").isNull()).select("file_id", *restaurant_columns()), batch_id)
-            rejected.write(batch.dropna(subset="reason").drop("complete"), batch_id)
+        records, headers = file_records(batch)
+        with cached(records.withColumn("reason", rejection_reason())) as judged:
+            accepted.write(judged.where("reason IS NULL").select(*_RECORD_ID, *restaurant_columns()), batch_id)
+            rejected.write(judged.dropna(subset="reason").select(*_RECORD_ID, "file", "reason", "record"), batch_id)
+        foreign.write(headers.where(F.size("lacking") > 0), batch_id)
 
-    records = stream_export_folder(run.spark, folder, files_per_batch)
-    run.for_each_batch("ingest", records.withColumn("reason", rejection_reason()), load)
+    run.for_each_batch("ingest", stream_export_folder(run.spark, folder, files_per_batch), load)
     return accepted.read()
 
 
