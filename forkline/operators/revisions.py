@@ -42,17 +42,20 @@ def rating_changes(listings: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Each restaurant's row with the latest export, and then the highest revision id."""
+    return top_per_group(versions, ["restaurant_id"], [F.desc("revised_at"), F.desc("revision_id")], 1).drop("rank_no")
+
+
 def superseding(catalog: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each restaurant's latest revision, if it is newer than what the catalog holds.
 
     The later export wins, then the higher revision id, so neither order of arrival nor repeats
     matter. `previous` holds the catalog row that is replaced, and is null for a new restaurant.
-    Only the catalog rows of revised restaurants are joined.
+    Only the catalog rows of revised restaurants are joined, and of several for one restaurant the latest.
     """
-    newest_first = [F.desc("revised_at"), F.desc("revision_id")]
-    latest = top_per_group(revisions.where(is_applicable()), ["restaurant_id"], newest_first, 1)
-    latest = store(latest.drop("rank_no"))
+    latest = store(latest_versions(revisions.where(is_applicable())))
     revised = lookup(catalog, latest.summary(latest.rows.select("restaurant_id")), ["restaurant_id"], "left_semi")
-    previous = revised.select("restaurant_id", F.struct("*").alias("previous"))
+    previous = latest_versions(revised).select("restaurant_id", F.struct("*").alias("previous"))
     is_newer = F.struct("revised_at", "revision_id") > F.struct("previous.revised_at", "previous.revision_id")
     return latest.rows.join(previous, "restaurant_id", "left").where(F.col("previous.revised_at").isNull() | is_newer)

@@ -30,9 +30,12 @@ WINDOW_ROWS = Limit("spark.forkline.windowRows", 250_000)
 TILE_LISTINGS = Limit("spark.forkline.tileListings", 100_000)
 TILE_SEARCHES = Limit("spark.forkline.tileSearches", 50_000)
 
-# How many micro-batches a keyed table accumulates before it is written out whole again.
+# How many micro-batches a keyed table or a bucket accumulates before it may be written out whole again.
 SNAPSHOT_INTERVAL = Limit("spark.forkline.snapshotInterval", 16)
 
+# About how many listings share a bucket when a stream first files them by id.
+BUCKET_ROWS = Limit("spark.forkline.bucketRows", 50_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from forkline.plans.ranking import top_per_group
 from forkline.settings import SNAPSHOT_INTERVAL
 from forkline.sources import storage
 
+_CHANGED_SHARE = 0.1
+
 
 class StaleBatchError(RuntimeError):
     """A batch is older than the table that it is meant for, so writing it would destroy rows."""
@@ -37,37 +40,37 @@ class AppendTable:
             raise StaleBatchError(self.path, batch_id)
         writer = rows.write.mode("overwrite")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(batch_id))
+        writer.parquet(self.folder(batch_id))
 
     def batch_ids(self, before: float = math.inf) -> Iterator[int]:
-        """The batches that were written completely, newest first. Each is looked into only when asked for."""
+        """The batches that were written completely, newest first. Only the newest can have broken off."""
         begun = (int(folder.rpartition("=")[2]) for folder in storage.find(self.spark, self.path, "batch_id=*"))
-        for batch_id in sorted(begun, reverse=True):
-            if batch_id < before and self._is_finished(batch_id):
-                yield batch_id
+        newest_first = sorted((batch_id for batch_id in begun if batch_id < before), reverse=True)
+        return dropwhile(lambda batch_id: not self._is_finished(batch_id), newest_first)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their `batch_id`."""
         if not batch_ids:
             raise FileNotFoundError(f"No batch has been written to {self.path}.")
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+        return self.spark.read.option("basePath", self.path).parquet(*map(self.folder, batch_ids))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The rows of all batches, or of those before a given one."""
         return self.read_batches(list(self.batch_ids(before))).drop("batch_id")
 
     def _is_finished(self, batch_id: int) -> bool:
-        return storage.is_file(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+        return storage.is_file(self.spark, f"{self.folder(batch_id)}/_SUCCESS")
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
 
 class KeyedTable:
     """A table with one current row per key, to which each batch writes only the rows it changes.
 
-    Every so many batches the whole table is written as a snapshot, so a reader never merges more
-    than a few sets of changes. Earlier snapshots and their changes are no longer read.
+    Every so many batches the whole table is written as a snapshot, but only once the changes have
+    grown to a fair share of it, so that the cost of rewriting follows the changes and not the table.
+    Earlier snapshots and their changes are no longer read.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -89,7 +92,7 @@ class KeyedTable:
             self._snapshots.write(rows, batch_id)
             return
         self._changes_since(snapshot).write(rows, batch_id)
-        if len(changes) + 1 >= SNAPSHOT_INTERVAL.of(self.spark):
+        if (len(changes) + 1) % SNAPSHOT_INTERVAL.of(self.spark) == 0 and self._has_outgrown(snapshot):
             self._snapshots.write(self._merge(snapshot, [*changes, batch_id]), batch_id)
 
     def read(self, before: float = math.inf) -> DataFrame:
@@ -99,6 +102,11 @@ class KeyedTable:
             raise FileNotFoundError(f"No batch has been written to {self.path}.")
         return self._merge(snapshot, changes)
 
+    def _has_outgrown(self, snapshot: int) -> bool:
+        folders = self._changes_since(snapshot).path, self._snapshots.folder(snapshot)
+        changed, whole = (storage.file_size(self.spark, folder) for folder in folders)
+        return changed >= _CHANGED_SHARE * whole
+
     def _changes_since(self, snapshot: int) -> AppendTable:
         return AppendTable(self.spark, f"{self.path}/changes_since_{snapshot}")
 

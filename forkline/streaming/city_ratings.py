@@ -2,6 +2,7 @@
 
 A revision takes its restaurant's old numbers out of the old city and adds the new ones to the new
 city, so a batch changes only the cities that it touches and the catalog is never aggregated again.
+The old numbers are filed in buckets by id, and a batch reads only those of its own restaurants.
 """
 
 from __future__ import annotations
@@ -10,25 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkline.operators.listings import is_clean, restaurant_columns
-from forkline.operators.revisions import as_unrevised, superseding
+from forkline.operators.revisions import as_unrevised, is_applicable, latest_versions, superseding
 from forkline.plans.stored import materialize
+from forkline.settings import BUCKET_ROWS
+from forkline.sources.bucket_logs import BucketLog, buckets_of
 from forkline.streaming.run import StreamRun
 
 _AVERAGED = ("rating", "cost")
 # The listings are loaded as a batch of their own, before the stream's first.
 _INITIAL_LOAD = -1
+_MOST_BUCKETS = 65_536
 
 
 def refresh_city_ratings(listings: DataFrame, revisions: DataFrame, run: StreamRun) -> DataFrame:
     """Keep each city's sums in `city_sums`, and return its number of clean restaurants and their means."""
-    current, cities = run.keyed_table("current_listings", ["restaurant_id"]), run.keyed_table("city_sums", ["city"])
-    if cities.last_batch_id() is None:
-        current.upsert(_figures(as_unrevised(listings)), _INITIAL_LOAD)
-        cities.upsert(_summed(_contributions(current.read(), "counted", 1)), _INITIAL_LOAD)
+    first_exports, cities = _figures(as_unrevised(listings)), run.keyed_table("city_sums", ["city"])
+    layout = run.append_table("listing_buckets")
+    is_first_run = cities.last_batch_id() is None
+    if is_first_run:
+        first_exports = materialize(first_exports)
+        buckets = F.least(F.floor(F.count("*") / BUCKET_ROWS.of(run.spark)) + 1, F.lit(_MOST_BUCKETS))
+        layout.write(first_exports.agg(buckets.alias("buckets")), _INITIAL_LOAD)
+    bucket = F.pmod(F.xxhash64("restaurant_id"), F.lit(layout.read().first().buckets))
+    versions = BucketLog(run.spark, f"{run.output}/listing_versions", first_exports.schema, bucket, latest_versions)
+    if is_first_run:
+        versions.add(first_exports, _INITIAL_LOAD)
+        cities.upsert(_summed(_contributions(first_exports, "counted", 1)), _INITIAL_LOAD)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(superseding(current.read(before=batch_id), _figures(batch)))
-        current.upsert(changes.drop("previous"), batch_id)
+        revised = materialize(_figures(batch.where(is_applicable())))
+        known = versions.read(buckets_of(revised, bucket), before=batch_id)
+        changes = materialize(superseding(known, revised))
+        versions.add(changes.drop("previous"), batch_id)
         moves = _contributions(changes, "counted", 1).unionByName(_contributions(changes, "previous.counted", -1))
         moves = _summed(moves)
         touched = cities.read(before=batch_id).join(moves, "city", "left_semi")

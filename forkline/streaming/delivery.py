@@ -2,7 +2,8 @@
 
 Either side may arrive any time later. A stream-to-stream join would have to hold all rows as state,
 and would pair every request for a popular search with every event for it. So both sides are kept as
-a table, with events counted per search and second, and each batch judges only the requests it touches.
+a table filed by hour, with events counted per search and second. Each batch reads only the hours it
+touches, and judges only the requests it touches.
 """
 
 from __future__ import annotations
@@ -13,35 +14,47 @@ from pyspark.sql import functions as F
 from forkline.operators import delivery
 from forkline.operators.events import decode, of_kind
 from forkline.plans.lookup import lookup
-from forkline.plans.stored import store
+from forkline.plans.stored import materialize
 from forkline.schemas import RECOMMENDATION
+from forkline.sources.bucket_logs import BucketLog, buckets_of
 from forkline.streaming.run import StreamRun
 
+# Hours that lie a year apart share a bucket, so no flood of misdated events can make ever more of them.
+_HOURS = 366 * 24
+# How far from a new row the requests that it touches, and their other events, can lie.
+_REACH_SECONDS = 2 * delivery.FIT_SECONDS
+
 
 def check_delivery(requests: DataFrame, messages: DataFrame, run: StreamRun) -> DataFrame:
     """Keep in `request_delivery`, for each request, how many events fit it and when the first one arrived."""
-    history, verdicts = run.append_table("search_history"), run.keyed_table("request_delivery", ["request_id"])
+    asked = delivery.asked(requests, RECOMMENDATION)
+    events = of_kind(decode(messages, delivery.INPUTS[RECOMMENDATION]), RECOMMENDATION)
+    both = asked.unionByName(delivery.logged(events, RECOMMENDATION), allowMissingColumns=True)
+    history = BucketLog(run.spark, f"{run.output}/search_history", _merged(both).schema, _hour(0), _merged)
+    verdicts = run.keyed_table("request_delivery", ["request_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        history.write(batch.groupBy("inputs", "second", "request_id").agg(*delivery.event_totals()), batch_id)
-        changed = _touched_verdicts(history.read_batches([batch_id]), history.read(before=batch_id + 1))
-        verdicts.upsert(changed, batch_id)
+        news = materialize(_merged(batch))
+        history.add(news, batch_id)
+        hours = buckets_of(news, F.explode(F.array(_hour(-_REACH_SECONDS), _hour(_REACH_SECONDS))))
+        verdicts.upsert(_touched_verdicts(news, news.unionByName(history.read(hours, before=batch_id))), batch_id)
 
-    asked = delivery.asked(requests, RECOMMENDATION)
-    events = of_kind(decode(messages, delivery.INPUTS[RECOMMENDATION]), RECOMMENDATION)
-    logged = delivery.logged(events, RECOMMENDATION)
-    run.for_each_batch("request_delivery", asked.unionByName(logged, allowMissingColumns=True), update)
+    run.for_each_batch("request_delivery", both, update)
     return verdicts.read()
 
 
-def _touched_verdicts(news: DataFrame, history: DataFrame) -> DataFrame:
-    """Judge the requests that are new or that a new event might fit, reading only the history around them."""
-    touched = store(
-        news.select("inputs", delivery.own_and_previous_minute().alias("minute")).distinct(),
-        start=F.min("minute") * delivery.FIT_SECONDS,
-        end=(F.max("minute") + 2) * delivery.FIT_SECONDS,
-    )
-    nearby = history.where(F.col("second").between(touched.figures["start"], touched.figures["end"]))
+def _hour(shift: int) -> Column:
+    """The bucket of the time so many seconds after a row's own."""
+    return F.pmod(F.floor((F.zeroifnull("second") + shift) / 3600), F.lit(_HOURS))
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("inputs", "second", "request_id").agg(*delivery.event_totals())
+
+
+def _touched_verdicts(news: DataFrame, nearby: DataFrame) -> DataFrame:
+    """Judge the requests that are new or that a new event might fit."""
+    touched = news.select("inputs", delivery.own_and_previous_minute().alias("minute")).distinct()
     asked = nearby.dropna(subset="request_id").select("inputs", "second", "request_id")
     asked = lookup(asked.withColumn("minute", delivery.own_minute()), touched, delivery.SLOT, "left_semi")
     return delivery.verdicts(asked, nearby.where("events > 0").drop("request_id")).drop("asked")

@@ -5,11 +5,15 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forkline.schemas import CELLS, HEADINGS, TABLES
 from forkline.settings import SNAPSHOT_INTERVAL
 from forkline.sources import brokers, exports, storage
 from forkline.sources.batch_tables import AppendTable, KeyedTable, StaleBatchError
+from forkline.sources.bucket_logs import BucketLog
+from forkline.streaming.run import StreamRun
 from tests.support import assert_same_rows, at, configured, export_bytes, record, rows_of, table
 
 TRICKY_RECORDS = [
@@ -23,30 +27,43 @@ TRICKY_RECORDS = [
 ]
 
 
+def by_both_readers(spark, folder, deliveries: dict) -> list:
+    """The records of the deliveries, read from their bytes and from files."""
+    files = table(spark, "listing_files", ({"file_id": n, "csv_bytes": value} for n, value in deliveries.items()))
+    exports.unpack_deliveries(files, f"{folder}/landing")
+    run = StreamRun(spark, f"{folder}/output")
+    from_files, arriving = run.append_table("records"), exports.stream_export_folder(spark, f"{folder}/landing")
+    run.for_each_batch("records", arriving, lambda batch, n: from_files.write(exports.file_records(batch)[0], n))
+    return [exports.delivered_records(files), from_files.read()]
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_deliveries_and_files_give_back_the_records_written(spark, tmp_path, run, line_end):
+def test_deliveries_and_files_give_back_the_records_written(spark, tmp_path, line_end):
     content = export_bytes([[], *TRICKY_RECORDS, [], [" "], [*record(), "extra"], record()], line_end)
     deliveries = [None, b"", export_bytes([]), content, line_end.encode() + content.rstrip()]
-    files = table(spark, "listing_files", ({"file_id": n, "csv_bytes": value} for n, value in enumerate(deliveries)))
-    exports.unpack_deliveries(files, str(tmp_path / "landing"))
-    from_files = run.append(records=exports.stream_export_folder(spark, str(tmp_path / "landing")))
-
-    for records in (exports.delivered_records(files), from_files):
+    for records in by_both_readers(spark, tmp_path, dict(enumerate(deliveries))):
         expected = [(file_id, *cells) for file_id in (3, 4) for cells in (*TRICKY_RECORDS, record())]
         assert_same_rows(rows_of(records.where("complete"), "file_id", *CELLS), expected)
         assert_same_rows(rows_of(records.where("NOT complete"), "file_id"), [(3,), (3,), (4,), (4,)])
 
 
-def test_stray_quotes_and_carriage_returns_are_plain_text(spark, tmp_path, run):
+def test_stray_quotes_and_carriage_returns_are_plain_text(spark, tmp_path):
     cells = record(restaurant_name='The 12" Pie', address="Up\rstairs")
-    content = export_bytes([]) + 2 * (",".join(cells) + "\n").encode()
-    files = table(spark, "listing_files", [{"file_id": -4, "csv_bytes": content}])
-    exports.unpack_deliveries(files, str(tmp_path / "landing"))
-    from_files = run.append(records=exports.stream_export_folder(spark, str(tmp_path / "landing")))
-    for records in (exports.delivered_records(files), from_files):
+    for records in by_both_readers(spark, tmp_path, {-4: export_bytes([]) + 2 * (",".join(cells) + "\n").encode()}):
         assert rows_of(records, "file_id", *CELLS) == [(-4, *cells)] * 2
 
 
+def test_all_three_readers_agree_on_a_repeated_header_and_on_long_and_short_records(spark, tmp_path, caplog):
+    whole = [record(), list(HEADINGS), record(city="Brill")]
+    content = export_bytes([*whole[:2], ["B", *record()], record()[:4], ["", ""], whole[2]]) + b'""\n'
+    for records in by_both_readers(spark, tmp_path, {1: content}):
+        shapes = sorted(rows_of(records, "record_no", "complete"))
+        assert shapes == list(enumerate([True, True, False, False, False, True, False], 1))
+        assert_same_rows(rows_of(records.where("complete"), *CELLS), whole)
+    assert_same_rows(rows_of(exports.read_export(spark, f"{tmp_path}/landing"), *CELLS), whole)
+    assert "Rejected 4 of the 7 records" in caplog.text
+
+
 def test_export_columns_are_found_by_heading(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text(
@@ -86,6 +103,25 @@ def test_keyed_table_keeps_the_latest_row_across_snapshots(spark, tmp_path):
     assert_same_rows(rows_of(keyed.read(before=2)), [("a", 1), ("b", 1), (None, 0)])
 
 
+def test_a_large_keyed_table_is_not_rewritten_for_small_changes(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    with configured(spark, {SNAPSHOT_INTERVAL.key: 2}):
+        for batch_id, size in enumerate([100_000, 1, 1, 1, 50_000]):
+            keyed.upsert(spark.range(size), batch_id)
+    assert sorted(path.name for path in tmp_path.glob("snapshots/batch_id=*")) == ["batch_id=0", "batch_id=4"]
+
+
+def test_a_bucket_log_compacts_only_busy_buckets_and_takes_a_batch_twice(spark, tmp_path):
+    log = BucketLog(spark, str(tmp_path), spark.range(0).schema, F.col("id") % 2, DataFrame.distinct)
+    with configured(spark, {SNAPSHOT_INTERVAL.key: 2}):
+        log.add(spark.range(2), 0)
+        for batch_id in (1, 2, 2, 3, 3):
+            log.add(spark.range(2 * batch_id, 2 * batch_id + 1), batch_id)
+    assert sorted(rows_of(log.read([0, 1], before=4), "id")) == [(0,), (1,), (2,), (4,), (6,)]
+    assert sorted(rows_of(log.read([0], before=2), "id")) == [(0,), (2,)]
+    assert [len(list(tmp_path.glob(f"bucket={bucket}/since=*"))) for bucket in (0, 1)] == [2, 1]
+
+
 def test_a_stream_that_starts_over_cannot_overwrite_earlier_batches(spark, tmp_path):
     for write in (AppendTable(spark, f"{tmp_path}/added").write, KeyedTable(spark, f"{tmp_path}/keyed", ["id"]).upsert):
         write(spark.range(1), 0)
