@@ -52,10 +52,13 @@ def daily_predictions(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(events: DataFrame) -> DataFrame:
-    """The events of each kind per UTC clock hour."""
-    counts = events.groupBy(F.window("event_time", "1 hour"), kind_or_empty()).agg(F.count("*").alias("event_count"))
-    return counts.select(F.col("window.start").alias("hour_start"), "kind", "event_count")
+def hourly_counts(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The events of each kind per UTC clock hour with the second of the `newest`, added to any earlier counts."""
+    second = F.unix_seconds("event_time")
+    hour_start = F.timestamp_seconds(second - F.pmod(second, F.lit(3600))).alias("hour_start")
+    rows = events.select(hour_start, kind_or_empty(), F.lit(1).alias("event_count"), second.alias("newest"))
+    totals = F.sum("event_count").alias("event_count"), F.max("newest").alias("newest")
+    return (rows if earlier is None else rows.unionByName(earlier)).groupBy("hour_start", "kind").agg(*totals)
 
 
 def city_activity(events: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forkline.operators.events import decode
@@ -15,8 +17,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, name, f"{data_dir}/{name}.parquet")
 
 
-def stream(spark: SparkSession, data_dir: str, name: str = "topic_messages") -> DataFrame:
-    return stream_table(spark, name, f"{data_dir}/{name}.parquet")
+def stream(spark: SparkSession, data_dir: str, name: str = "topic_messages", batches: int = 1) -> DataFrame:
+    """The table as a stream that spreads its files over so many batches, as far as it has enough of them."""
+    files_per_batch = math.ceil(len(table(spark, data_dir, name).inputFiles()) / batches) if batches > 1 else None
+    return stream_table(spark, name, f"{data_dir}/{name}.parquet", files_per_batch)
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from forkline.ml import datasets, trees
 from forkline.queries import inputs
 from forkline.sources.storage import scratch_folder
-from forkline.sources.tables import backfill
 from forkline.streaming import city_ratings, delivery, exports, messages, serving, totals
 
 
@@ -22,11 +21,10 @@ def stream_route_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed event archive, filled period by period with a restart between periods."""
-    run = inputs.fresh_run(spark)
-    for arrived in backfill(inputs.messages(spark, data_dir), scratch_folder(spark), periods=2):
-        archive = messages.archive(arrived, run)
-    return archive
+    """The typed event archive, filled in several batches and then restarted, which adds nothing."""
+    arriving, run = inputs.stream(spark, data_dir, batches=8), inputs.fresh_run(spark)
+    messages.archive(arriving, run)
+    return messages.archive(arriving, run)
 
 
 def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +63,8 @@ def stream_cuisine_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final hourly event counts, from the messages in order of arrival."""
-    run = inputs.fresh_run(spark)
-    for arrived in backfill(inputs.messages(spark, data_dir), scratch_folder(spark), periods=2):
-        hours = totals.closed_hours(arrived, run)
-    return hours
+    """Final hourly event counts. The stored messages are one batch, so the order of their files cannot matter."""
+    return totals.closed_hours(inputs.stream(spark, data_dir), inputs.fresh_run(spark))
 
 
 def stream_enrich_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,30 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkline.schemas import MESSAGE_ID, TABLES
+from forkline.schemas import TABLES
 from forkline.sources import storage
 
-# The usual size of a Parquet row group, which is the least that one task reads.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
-
-def _use_all_cores(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Deal out the messages of a topic that is one small file, whose JSON Spark would parse in a single task."""
-    spark = rows.sparkSession
-    if name == "topic_messages" and storage.is_file(spark, path) and storage.file_size(spark, path) <= _ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, *MESSAGE_ID)
-    return rows
-
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Read a Parquet file or folder with the declared schema of the named table."""
-    return _use_all_cores(spark.read.schema(TABLES[name]).parquet(path), name, path)
+    return spark.read.schema(TABLES[name]).parquet(path)
 
 
 def single_row(spark: SparkSession, name: str, json_text: str) -> DataFrame:
@@ -47,7 +35,7 @@ def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         folder, separator, file = storage.literal_glob(path).rpartition("/")
         source = f"{folder}{separator}{{{file}}}"
-    return _use_all_cores(reader.parquet(source), name, path)
+    return reader.parquet(source)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -55,18 +43,3 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def backfill(messages: DataFrame, inbox: str, periods: int) -> Iterator[DataFrame]:
-    """Feed stored messages to a streaming job in order of arrival, however their files are ordered.
-
-    The time that the messages span is cut into equal periods. Each step adds the next period to
-    the inbox folder and yields the stream over it, for the job to drain before the next step.
-    """
-    arrival = F.unix_micros("arrived_at")
-    first, last = messages.agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-    length = (last - first) // periods + 1
-    for start in range(first, last + 1, length):
-        bounds = (F.timestamp_micros(F.lit(micros)) for micros in (start, start + length - 1))
-        messages.where(F.col("arrived_at").between(*bounds)).write.mode("append").parquet(inbox)
-        yield stream_table(messages.sparkSession, "topic_messages", inbox)

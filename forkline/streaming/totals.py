@@ -6,15 +6,17 @@ The daily tables count an event however late it comes, and so keep every day's s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.functions.evaluation import computed_once
 from forkline.operators import activity
 from forkline.operators.events import decode
 from forkline.operators.topic_health import ALLOWED_DELAY_SECONDS, timeliness
+from forkline.plans.stored import materialize
 from forkline.schemas import MESSAGE_ID
-from forkline.streaming.run import StreamRun
+from forkline.streaming.run import StreamRun, cached
+
+_HOUR_SECONDS = 3600
 
 
 def _within(events: DataFrame, lateness: str | None) -> DataFrame:
@@ -57,14 +59,30 @@ def cuisine_graph(messages: DataFrame, run: StreamRun) -> DataFrame:
 def closed_hours(messages: DataFrame, run: StreamRun) -> DataFrame:
     """Append each hour's final counts to `closed_hours` once no more of its events can arrive on time.
 
-    Late, early and timeless events go to `set_aside`. Only on-time events move the watermark, so a
-    sender whose clock is ahead cannot close an hour. Messages must be read in order of arrival.
+    Only on-time events close hours, so a sender whose clock is ahead cannot. In whatever order the
+    messages are read, each event ends up in a closed hour, in the batch's `open_hours`, which is all
+    the state there is, or in `set_aside`: as late, early, timeless, or read after its hour had closed.
     """
-    timed = decode(messages, fields=[]).withColumn("event_time", computed_once(F.col("event_time")))
-    judged = timed.withColumn("timeliness", timeliness())
-    on_time = F.col("timeliness") == "on_time"
-    counted = judged.where(on_time).withWatermark("event_time", f"{ALLOWED_DELAY_SECONDS} seconds")
-    return run.append(
-        closed_hours=activity.hourly_counts(counted),
-        set_aside=judged.where(~on_time).select(*MESSAGE_ID, "arrived_at", "timeliness", "msg_value"),
-    )
+    closed, still_open, set_aside = map(run.append_table, ("closed_hours", "open_hours", "set_aside"))
+
+    def is_closed(time: str, hours: DataFrame | None) -> Column:
+        """Whether the hour of this time has ended long enough before the newest event of the counted hours."""
+        newest = F.lit(hours and hours.agg(F.max("newest")).first()[0]).cast("bigint")
+        hour_end = (F.floor(F.unix_seconds(time) / _HOUR_SECONDS) + 1) * _HOUR_SECONDS
+        return F.coalesce(hour_end + ALLOWED_DELAY_SECONDS <= newest, F.lit(False))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        earlier = still_open.read_batches([batch_id - 1]).drop("batch_id") if batch_id else None
+        on_time = F.col("timeliness") == "on_time"
+        verdict = F.when(on_time & is_closed("event_time", earlier), "after_close").otherwise(F.col("timeliness"))
+        judged = decode(batch, fields=[]).withColumn("timeliness", timeliness()).withColumn("timeliness", verdict)
+        with cached(judged.withColumn("msg_value", F.when(~on_time, F.col("msg_value")))) as events:
+            strays = events.where(~on_time).select(*MESSAGE_ID, "arrived_at", "timeliness", "msg_value")
+            set_aside.write(strays, batch_id)
+            hours = materialize(activity.hourly_counts(events.where(on_time), earlier))
+        is_final = is_closed("hour_start", hours)
+        closed.write(hours.where(is_final).drop("newest"), batch_id)
+        still_open.write(hours.where(~is_final), batch_id)
+
+    run.for_each_batch("closed_hours", messages, count)
+    return closed.read()
