@@ -54,6 +54,7 @@ _LISTINGS = Option("listings", "a Latin-1 CSV export, a folder of them, or a Par
 _OUTPUT = Option("output", "the folder under which the job keeps its tables")
 _MODEL = Option("model", "the folder of the saved rating model")
 _BROKER = Option("broker", "kafka://host:port, or a folder that stands in for it; OUTPUT/topics by default", False)
+_SEND_EVENTS = Option("send_events", "0, false, no or off keeps events as unsent; by default they go out", default="on")
 _TOPIC = Option("topic", f"the event topic; {DEFAULT_TOPIC} by default", default=DEFAULT_TOPIC)
 _MESSAGES = Option("messages", "a Parquet table of messages to read in place of the broker's topic", False)
 _CHECKPOINT = Option("checkpoint", "the folder for the stream's progress; OUTPUT/checkpoints by default", False)
@@ -93,6 +94,10 @@ def _broker(given: Namespace) -> Broker:
     return open_broker(given.broker or f"{given.output}/topics")
 
 
+def _broker_for_sending(given: Namespace) -> Broker | None:
+    return None if given.send_events.strip().lower() in ("0", "false", "no", "off") else _broker(given)
+
+
 def _messages(spark: SparkSession, given: Namespace) -> DataFrame:
     if given.messages:
         return read_table(spark, "topic_messages", given.messages)
@@ -110,6 +115,7 @@ TOPIC = _as_given(_TOPIC)
 MODEL_PATH = _as_given(_MODEL)
 BATCH_SIZE = _as_given(_BATCH_SIZE)
 EXPORT_FOLDER = _as_given(Option("exports", "the folder in which CSV exports arrive"))
+ARCHIVE = _as_given(Option("archive", "the folder of events that the command 'archive' fills"))
 LATENESS = _as_given(Option("lateness", "drop events later than this, such as '7 days'; by default all count", False))
 QUERY_NAME = _as_given(Option("name", "the query; the command 'queries' lists them"))
 DATA_FOLDER = _as_given(Option("data", "the folder that holds the input tables as <table>.parquet"))
@@ -119,7 +125,7 @@ SESSION = Argument((), lambda spark, _: spark)
 LISTINGS = Argument((_LISTINGS,), lambda spark, given: read_listings(spark, given.listings))
 RESTAURANTS = Argument((_LISTINGS,), lambda spark, given: clean_restaurants(read_listings(spark, given.listings)))
 MODEL = Argument((_MODEL,), lambda _, given: load_model(given.model))
-BROKER = Argument((_BROKER, _OUTPUT), lambda _, given: _broker(given))
+BROKER = Argument((_BROKER, _SEND_EVENTS, _OUTPUT), lambda _, given: _broker_for_sending(given))
 MESSAGES = Argument((_BROKER, _TOPIC, _MESSAGES, _OUTPUT), _messages)
 MESSAGE_STREAM = Argument((*MESSAGES.options, _BATCH_SIZE), _message_stream)
 RUN = Argument(

@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 from forkline.operators import events
 from forkline.schemas import DEFAULT_TOPIC
 from forkline.sources.brokers import Broker
+from forkline.sources.outbox import Outbox
 from forkline.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 
-def publish(outbox: DataFrame, output: str, broker: Broker, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Send each queued event once, to its own topic or the default one, and record the messages in `sent`.
+def publish(queue: DataFrame, output: str, broker: Broker | None, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Send each queued event once, to its own topic or the default one, and return all messages made so far.
 
-    Rows without an event type cannot be keyed; they are listed in `unsent`.
+    A rerun sends only what is new or still waits in `outbox`. Rows without an event type cannot be
+    keyed; they are listed in `unsent`.
     """
-    sent = write_table(events.encode(outbox, topic).distinct(), f"{output}/sent")
-    broker.send(sent)
-    untyped = outbox.where(F.col("event_type").isNull()).select("outbox_id", "queued_at").distinct()
+    outbox = Outbox(queue.sparkSession, f"{output}/outbox/published")
+    outbox.post(events.encode(queue, topic).distinct(), broker)
+    untyped = queue.where(F.col("event_type").isNull()).select("outbox_id", "queued_at").distinct()
     log.info("%d queued events have no type and were not sent.", write_table(untyped, f"{output}/unsent").count())
-    return sent
+    return outbox.queued.read()
 
 
 def route(messages: DataFrame, output: str) -> DataFrame:

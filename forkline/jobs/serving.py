@@ -1,27 +1,41 @@
-"""Jobs that answer the app's requests in bulk. Like the app, they send an event for each answer."""
+"""Jobs that answer the app's requests in bulk. Like the app, they send an event for each answer.
+
+The broker never changes or holds up an answer. If it is off or down, the events wait in the job's
+outbox, and a later run sends each of them once.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forkline.ml import trees
 from forkline.operators import assistant, events
 from forkline.operators.listings import clean_restaurants
 from forkline.operators.search import recommend
-from forkline.schemas import CHAT_QUERY, DEFAULT_TOPIC, RATING_PREDICTION, RECOMMENDATION
+from forkline.schemas import CHAT_QUERY, DEFAULT_TOPIC, EVENT_KINDS, RATING_PREDICTION, RECOMMENDATION
 from forkline.sources.brokers import Broker
+from forkline.sources.outbox import Outbox
 from forkline.sources.tables import write_table
 
 
+def outbox(spark: SparkSession, output: str, kind: str) -> Outbox:
+    """Where the events of one kind of request wait."""
+    return Outbox(spark, f"{output}/outbox/{kind}")
+
+
 def recommend_all(
-    requests: DataFrame, listings: DataFrame, output: str, broker: Broker, topic: str = DEFAULT_TOPIC
+    requests: DataFrame, listings: DataFrame, output: str, broker: Broker | None, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Write each request's best restaurants to `recommendations`. A request that finds none also sends its event."""
     table = write_table(recommend.recommend(requests, clean_restaurants(listings)), f"{output}/recommendations")
     pages = recommend.with_pages(requests, table)
     payload = ["city", "budget", "min_rating", "results"]
-    broker.send(events.encode(events.queue(pages, RECOMMENDATION, "request_id", "requested_at", payload), topic))
+    queued = events.queue(pages, RECOMMENDATION, "request_id", "requested_at", payload)
+    outbox(table.sparkSession, output, RECOMMENDATION).post(events.encode(queued, topic), broker)
     return table
 
 
@@ -31,23 +45,36 @@ def precompute_default_lists(listings: DataFrame, output: str) -> DataFrame:
 
 
 def predict_all(
-    requests: DataFrame, model: PipelineModel, output: str, broker: Broker, topic: str = DEFAULT_TOPIC
+    requests: DataFrame, model: PipelineModel, output: str, broker: Broker | None, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Write the model's rating for each requested pair of votes and cost to `predictions`."""
     inputs = requests.distinct().withColumnRenamed("cost_for_two", "cost")
     table = write_table(trees.predict(model, inputs), f"{output}/predictions")
     scored = table.dropna(subset="prediction")
-    outbox = events.queue(scored, RATING_PREDICTION, "prediction_id", "requested_at", ["votes", "cost", "prediction"])
-    broker.send(events.encode(outbox, topic))
+    queued = events.queue(scored, RATING_PREDICTION, "prediction_id", "requested_at", ["votes", "cost", "prediction"])
+    outbox(table.sparkSession, output, RATING_PREDICTION).post(events.encode(queued, topic), broker)
     return table.select("prediction_id", "votes", "cost", "prediction")
 
 
 def answer_all(
-    questions: DataFrame, listings: DataFrame, output: str, broker: Broker, topic: str = DEFAULT_TOPIC
+    questions: DataFrame, listings: DataFrame, output: str, broker: Broker | None, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Write the assistant's answer to each question to `chat_answers`."""
     answers = assistant.answer(questions.distinct(), assistant.replies(clean_restaurants(listings)))
     table = write_table(answers, f"{output}/chat_answers")
     payload = ["question AS query", "answer AS response"]
-    broker.send(events.encode(events.queue(table, CHAT_QUERY, "question_id", "asked_at", payload), topic))
+    queued = events.queue(table, CHAT_QUERY, "question_id", "asked_at", payload)
+    outbox(table.sparkSession, output, CHAT_QUERY).post(events.encode(queued, topic), broker)
     return table.select("question_id", "intent", "answer")
+
+
+def unsent_events(spark: SparkSession, output: str) -> DataFrame:
+    """The events of all three jobs that still wait: what each one says, and how many of its kind there are."""
+
+    def waiting(kind: str) -> DataFrame:
+        messages = outbox(spark, output, kind).unsent()
+        said = F.inline(F.array(F.from_json("msg_value", "results long, prediction double, response string")))
+        unsent = F.lit(messages.count()).cast("bigint").alias("unsent")
+        return messages.select(F.lit(kind).alias("kind"), F.col("outbox_id").alias("source_id"), said, unsent)
+
+    return reduce(DataFrame.union, map(waiting, EVENT_KINDS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
+from pathlib import Path
 
 import pytest
 
@@ -82,7 +83,23 @@ def test_single_requests_are_answered_and_their_events_reach_the_topic(spark, ou
         main(["route"])
     assert "Update trending restaurants: 1 recommendations for Alby" in capsys.readouterr().out
     assert "Rejected 0 messages" in caplog.text
-    main(["watch"])
+
+
+def test_watch_prints_the_events_once_sending_is_switched_on(spark, output):
+    for city, switch in (("Held", "OFF"), ("Prompt", "yes")):
+        assert not Path(output, "topics").exists()
+        queued = json.dumps({"event_type": "recommendation", "payload": {"city": city}})
+        main(["publish", "--outbox-events", queued, "--send-events", switch])
+
+    # The console sink prints from the JVM.
+    console, printed = spark._jvm.scala.Console, spark._jvm.java.io.ByteArrayOutputStream()
+    redirect, screen = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$").setOutDirect, console.out()
+    redirect(spark._jvm.java.io.PrintStream(printed, True))
+    try:
+        main(["watch"])
+    finally:
+        redirect(screen)
+    assert [printed.toString().count(text) for text in ("predicted_rating", "Held", "Prompt")] == [1, 1, 1]
 
 
 def test_a_query_runs_by_name(spark, output, data_root, capsys):

@@ -30,7 +30,8 @@ def test_publishing_sends_each_event_once_and_lists_the_unsent(spark, tmp_path):
     queued = [{"event_type": "a"}, {"event_type": "b", "topic": "audit"}, {"event_type": None}]
     rows = [{"outbox_id": n, "queued_at": at(), **row} for n, row in enumerate(queued)]
     broker = FolderBroker(str(tmp_path / "topics"))
-    messaging.publish(table(spark, "outbox_events", rows * 2), str(tmp_path), broker, topic="main")
+    for so_far in (rows[:1], rows * 2, rows):
+        messaging.publish(table(spark, "outbox_events", so_far), str(tmp_path), broker, topic="main")
     assert rows_of(decode(broker.read(spark, "main")), "msg_key", "kind") == [(b"a", "a")]
     assert rows_of(decode(broker.read(spark, "audit")), "msg_key", "kind") == [(b"b", "b")]
     assert rows_of(spark.read.parquet(f"{tmp_path}/unsent"), "outbox_id") == [(2,)]
@@ -48,10 +49,25 @@ def test_requests_that_find_nothing_send_their_event_too(spark, tmp_path):
     assert_same_rows(sent, [("Alby", 500.0, 4.0, 20.0), ("Nowhere", 500.0, 4.0, 0.0), (None, 500.0, 4.0, 0.0)])
 
 
+def test_answers_go_on_while_the_broker_is_down_and_their_events_follow_once(spark, tmp_path, caplog):
+    def answer(count: int, broker: FolderBroker | None) -> int:
+        """The questions are made up for the test."""
+        asked = [{"question_id": n, "asked_at": at(), "question": "best?"} for n in range(count)]
+        answers = serving.answer_all(table(spark, "chat_questions", asked), listings(spark, {}), str(tmp_path), broker)
+        assert rows_of(answers, "answer") == [("Plain Place",)] * count
+        return serving.outbox(spark, str(tmp_path), "chat_query").unsent().count()
+
+    working, down = FolderBroker(f"{tmp_path}/topics"), FolderBroker("unreachable:///topics")
+    assert [answer(2, down), answer(2, down), answer(3, None)] == [2, 2, 3]
+    assert [answer(1, working), answer(3, working)] == [0, 0]
+    assert working.read(spark, DEFAULT_TOPIC).count() == 3
+    assert "3 events are kept as unsent" in caplog.text
+
+
 def test_only_scored_requests_send_a_prediction_event(spark, tmp_path):
-    grid = trees.training_grid(trees.rating_points(restaurants(spark, [{"rating": 3}, {"rating": 4}])))
+    training = restaurants(spark, [{"rating": 3}, {"rating": 4}])
     for depth in (1, 0):
-        trees.save_model(trees.fit_on_grid(trees.single_tree(depth), grid), f"{tmp_path}/model")
+        trees.save_model(trees.fit(trees.single_tree(depth), training), f"{tmp_path}/model")
     rows = [
         {"prediction_id": n, "requested_at": at(), "votes": 7, "cost_for_two": cost}
         for n, cost in enumerate([300, None])
