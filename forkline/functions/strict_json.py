@@ -42,6 +42,12 @@ def only_object(text: str, leading: str) -> Column:
     )
 
 
+def with_overflow_as_number(field: Column, text: str) -> Column:
+    """The parser spells a number beyond the doubles as a quoted "Infinity". This gives back one that reads alike."""
+    overflowed = field.isin('"Infinity"', '"-Infinity"') & ~F.expr(text).contains("Infinity")
+    return F.when(overflowed, F.when(field.contains("-"), "-1e999").otherwise("1e999")).otherwise(field)
+
+
 def marked_members(text: str) -> Column:
     """The members of a valid JSON object as a map, in order and with repeated keys.
 

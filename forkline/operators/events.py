@@ -37,6 +37,7 @@ NUMBER_FIELDS = (
 )
 PAYLOAD_FIELDS = (*TEXT_FIELDS, *NUMBER_FIELDS)
 ROUTED_FIELDS = ("city", "query", "results", "prediction", "predicted_rating")
+_TEXT = "string(msg_value)"
 _COUNT_FIELDS = ("votes", "results", "sample_id")
 
 # What stands in for an absent city or query, and the wording of the router's updates.
@@ -118,14 +119,14 @@ def decode(messages: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS) -> DataF
 def flat_text(messages: DataFrame) -> DataFrame:
     """Every message with the ten stream fields as text, all null for an invalid message."""
     texts = _with_text_fields(messages, STREAM_FIELDS)
-    return texts.select(*MESSAGE_ID, *(f"fields.{name}" for name in STREAM_FIELDS))
+    fields = (strict_json.with_overflow_as_number(F.col("fields")[name], _TEXT).alias(name) for name in STREAM_FIELDS)
+    return texts.select(*MESSAGE_ID, *fields)
 
 
 def _with_text_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named fields as a struct of text, `fields`, which is null for an invalid message."""
-    text = "string(msg_value)"
-    leading = messages.withColumn("fields", computed_once(strict_json.leading_object(text, names)))
-    return leading.withColumn("fields", computed_once(strict_json.only_object(text, "fields")))
+    leading = messages.withColumn("fields", computed_once(strict_json.leading_object(_TEXT, names)))
+    return leading.withColumn("fields", computed_once(strict_json.only_object(_TEXT, "fields")))
 
 
 def of_kind(events: DataFrame, kind: str, *required: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forkline.functions.numbers import for_ranking
@@ -74,30 +74,29 @@ def cuisine_rankings(listings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def headline_figures(restaurants: DataFrame) -> DataFrame:
-    """One row: the number of cities and of restaurants, and the mean rating to two decimals."""
-    cities = restaurants.groupBy("city").agg(F.count("*").alias("listed"), F.sum("rating").alias("rating_sum"))
-    return cities.agg(
-        F.count("*").alias("city_count"),
-        F.zeroifnull(F.sum("listed")).alias("restaurant_count"),
-        F.bround(F.sum("rating_sum") / F.sum("listed"), 2).alias("avg_rating"),
-    )
-
-
-def leading_restaurants(restaurants: DataFrame, measure: str, limit: int = CHART_ROWS) -> DataFrame:
-    """The restaurants with the highest rating, or votes; ties go to the one listed first."""
-    columns = ["restaurant_id", "name", "city", "cuisines", "rating", "cost", "votes"]
-    return top(restaurants.select(*columns), [F.desc(measure), "restaurant_id"], limit)
-
-
 def home_page(restaurants: DataFrame) -> DataFrame:
-    """The best-rated and the most-voted restaurants, each row carrying the headline figures."""
-    rated, popular = (
-        leading_restaurants(restaurants, measure).select(F.lit(section).alias("section"), "*")
-        for section, measure in (("top_rated", "rating"), ("most_popular", "votes"))
+    """The best-rated and the most-voted restaurants, each row carrying the headline figures.
+
+    Ties go to the restaurant listed first. One scan serves all: the rows are counted as they pass,
+    and the best-rated are first kept per city, which also tells how many cities there are.
+    """
+    overall, columns = Observation(), ["restaurant_id", "name", "city", "cuisines", "rating", "cost", "votes"]
+    counted = restaurants.select(*columns).observe(overall, F.count("*").alias("n"), F.avg("rating").alias("mean"))
+    sections = "stack(2, 'top_rated', city, rating, 'most_popular', NULL, votes) AS (section, scope, measure)"
+    order = [F.desc("measure"), "restaurant_id"]
+    leaders = store(
+        top_per_group(counted.selectExpr(sections, "*"), ["section", "scope"], order, CHART_ROWS),
+        cities=F.count_if(F.expr("section = 'top_rated' AND rank_no = 1")),
+    )
+    figures = overall.get if leaders.count else {"n": 0, "mean": None}
+    return top_per_group(leaders.rows, ["section"], order, CHART_ROWS).select(
+        "section",
+        "rank_no",
+        *columns,
+        F.lit(leaders.figures["cities"]).cast("bigint").alias("city_count"),
+        F.lit(figures["n"]).cast("bigint").alias("restaurant_count"),
+        F.bround(F.lit(figures["mean"]).cast("double"), 2).alias("avg_rating"),
     )
-    figures = headline_figures(restaurants).select(F.struct("*")).scalar()
-    return rated.unionByName(popular).select("*", F.inline(F.array(figures)))
 
 
 def _cities_and_cuisine_lists(restaurants: DataFrame, *figures: Column) -> DataFrame:

@@ -8,6 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from forkline.ml.datasets import with_unit_deviation
+from forkline.operators.insights import analytics_page, home_page
 from forkline.plans.copies import without_local_copies
 from forkline.plans.lookup import lookup
 from forkline.plans.ranking import first_value, top, top_per_group
@@ -109,3 +111,17 @@ def test_local_copies_are_thinned_without_a_shuffle(skewed):
     thinned = without_local_copies(skewed.select("key").where("key = 0 OR key IS NULL"))
     assert "Exchange" not in plan_of(thinned)
     assert_same_rows(rows_of(thinned), [(0,), (None,)] * 4)
+
+
+@pytest.mark.parametrize("operator", [home_page, analytics_page, with_unit_deviation])
+def test_the_restaurants_are_scanned_once(spark, operator):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = restaurants(spark, [{"votes": n} for n in range(50)])
+    assert operator(rows.mapInArrow(counting, rows.schema)).collect()
+    assert scanned.value == 50
