@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from forkline.cli.options import (
+    ARCHIVE,
     BATCH_SIZE,
     BROKER,
     DATA_FOLDER,
@@ -24,7 +25,7 @@ from forkline.cli.options import (
     table,
     table_or_row,
 )
-from forkline.jobs import catalog, messaging, reports, serving, training
+from forkline.jobs import catalog, compaction, messaging, reports, serving, training
 from forkline.operators import insights
 from forkline.queries import registry
 from forkline.streaming import city_ratings, delivery, exports, messages, totals
@@ -56,6 +57,7 @@ COMMANDS = {
     "publish": (messaging.publish, table_or_row("outbox_events"), OUTPUT, BROKER, TOPIC),
     "route": (messaging.route, MESSAGES, OUTPUT),
     "dead-letters": (messaging.collect_dead_letters, MESSAGES, OUTPUT),
+    "compact-archive": (compaction.compact_archive, SESSION, ARCHIVE, OUTPUT),
     # Streams.
     "watch": (messages.decode_to_console, MESSAGE_STREAM, RUN),
     "decode": (messages.decode_to_text, MESSAGE_STREAM, RUN),

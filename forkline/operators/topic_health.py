@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forkline.functions import strict_json
 from forkline.functions.text import digest
+from forkline.functions.times import utc_day
 from forkline.operators.events import kind_or_empty, parse
 from forkline.schemas import STREAM_FIELDS
 
@@ -94,3 +95,14 @@ def partition_report(messages: DataFrame) -> DataFrame:
         )
     )
     return offset_ranges(messages).join(contents, "msg_partition")
+
+
+def daily_contents(events: DataFrame) -> DataFrame:
+    """Per `day` and partition: the events, their offsets, and how many arrived only on a later day."""
+    return events.groupBy("day", "msg_partition").agg(
+        F.count("*").alias("event_count"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.max("arrived_at").alias("last_arrival"),
+        F.count_if(utc_day("arrived_at") > F.col("day")).alias("late_events"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forkline.jobs import serving, training
-from forkline.ml import context, datasets, segments, suggestions, trees, validation
+from forkline.ml import context, datasets, drift, segments, suggestions, trees, validation
 from forkline.queries import inputs
 from forkline.sources.brokers import FolderBroker
 from forkline.sources.storage import scratch_folder
@@ -63,3 +63,8 @@ def restaurant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_cuisines_for_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city, five cuisines that it lacks and would probably rate well."""
     return suggestions.suggest_cuisines(inputs.restaurants(spark, data_dir))
+
+
+def prediction_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how far the votes and costs that users ask about lie from those of the restaurants."""
+    return drift.input_drift(inputs.table(spark, data_dir, "prediction_requests"), inputs.restaurants(spark, data_dir))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forkline.jobs import serving
-from forkline.operators import assistant, nearby
+from forkline.ml import datasets, trees
+from forkline.operators import assistant, mentions, nearby
 from forkline.operators.search import recommend
 from forkline.queries import inputs
 from forkline.sources.brokers import FolderBroker
@@ -57,3 +58,19 @@ def chat_intent_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def unanswered_question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the questions that hold no keyword, largest first."""
     return assistant.unanswered_topics(inputs.table(spark, data_dir, "chat_questions"))
+
+
+def question_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities and cuisines of the catalog that each question names."""
+    return mentions.mentions(inputs.table(spark, data_dir, "chat_questions"), inputs.restaurants(spark, data_dir))
+
+
+def serve_while_broker_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that are kept as unsent when all requests are answered while the broker cannot be reached."""
+    listings, output = inputs.listings(spark, data_dir), scratch_folder(spark)
+    down = FolderBroker("unreachable:///topics")
+    forest = trees.fit_forest(datasets.training_part(inputs.restaurants(spark, data_dir)))
+    serving.recommend_all(inputs.requests(spark, data_dir), listings, output, down)
+    serving.predict_all(inputs.table(spark, data_dir, "prediction_requests"), forest, output, down)
+    serving.answer_all(inputs.table(spark, data_dir, "chat_questions"), listings, output, down)
+    return serving.unsent_events(spark, output)

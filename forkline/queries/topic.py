@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkline.jobs import messaging
+from forkline.jobs import compaction, messaging
 from forkline.operators import delivery, demand, estimates, topic_health
 from forkline.queries import inputs
 from forkline.sources.brokers import FolderBroker
 from forkline.sources.storage import scratch_folder
+from forkline.streaming import messages
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sender_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which request after request lost its event on the way to the topic."""
+    """The periods in which most requests lost their event on the way to the topic, beyond all chance."""
     return delivery.outages(
         inputs.requests(spark, data_dir),
         inputs.table(spark, data_dir, "prediction_requests"),
@@ -79,3 +80,10 @@ def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most asked chat queries, with estimated counts."""
     return estimates.frequent_queries(inputs.events(spark, data_dir, "query"))
+
+
+def compact_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day and partition holds once the archive's batch files are rewritten by day."""
+    run = inputs.fresh_run(spark)
+    messages.archive(inputs.stream(spark, data_dir, batches=8), run)
+    return topic_health.daily_contents(compaction.compact_archive(spark, run.append_table("events").path, run.output))
