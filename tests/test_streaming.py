@@ -7,23 +7,32 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from forkline import settings
+from forkline.jobs.compaction import compact_archive
+from forkline.ml import trees
 from forkline.queries import definitions, inputs
+from forkline.schemas import HEADINGS
 from forkline.sources.tables import stream_table
 from forkline.streaming import city_ratings, delivery, exports, messages, serving, totals
 from forkline.streaming.run import StreamRun
 from tests.support import (
+    LISTING,
     assert_same_rows,
     at,
     configured,
     event,
     export_bytes,
+    listings,
     message_rows,
     record,
+    restaurants,
     rows_of,
     run_sql,
     write_file,
@@ -34,6 +43,7 @@ HOUR, DAY = 3600, 86_400
 # For each query, its job and what the job reads: tables that stream in, and the fixed catalog.
 JOBS = {
     "stream_decode_events": (messages.decode_to_text, "topic_messages"),
+    "stream_route_events": (messages.route, "topic_messages"),
     "stream_archive_events": (messages.archive, "topic_messages"),
     "replay_topic": (messages.consume, "topic_messages"),
     "stream_drop_resent_events": (messages.drop_resends, "topic_messages"),
@@ -53,7 +63,7 @@ JOBS = {
 
 
 class CrashingRun(StreamRun):
-    """Dies after a batch has written its tables and before Spark has recorded the batch as done."""
+    """Dies with a batch's output written, and before Spark has recorded the batch as done."""
 
     def for_each_batch(self, name, rows, handle, mode="append"):
         def handle_and_crash(batch, batch_id):
@@ -63,6 +73,15 @@ class CrashingRun(StreamRun):
         with pytest.raises(StreamingQueryException, match="planned crash"):
             super().for_each_batch(name, rows, handle_and_crash, mode)
 
+    def append(self, **streams):
+        """First a task dies while the batch is written. Then the batch is written, but its record is lost."""
+        ((name, rows),) = streams.items()
+        with pytest.raises(StreamingQueryException, match="planned crash"):
+            super().append(**{name: rows.where(F.when(F.rand(0) < 0.5, F.raise_error("planned crash")).isNull())})
+        super().append(**streams)
+        for record_of_batch in Path(self._progress_folder(name), "commits").glob("*1*"):
+            record_of_batch.unlink()
+
 
 @pytest.fixture(autouse=True)
 def two_state_stores(spark):
@@ -161,6 +180,94 @@ def test_an_hour_closes_only_on_an_on_time_event_an_hour_after_its_end(spark, se
     assert sorted(set_aside) == [("early",), ("late",), ("no_time",)]
 
 
+def test_in_any_order_each_event_is_counted_still_open_or_set_aside(spark, send, run):
+    totals.closed_hours(send(event("a", 10), arrived=10), run)
+    totals.closed_hours(send(event("a", 5 * HOUR), arrived=5 * HOUR), run)
+    send(event("a", 20), arrived=20)
+    send(event("a", 3 * HOUR), arrived=3 * HOUR)
+    closed = totals.closed_hours(send(event("a", 4 * HOUR), arrived=4 * HOUR), run)
+    assert rows_of(closed, "event_count") == [(1,)]
+    assert rows_of(run.append_table("open_hours").read_batches([2]), "event_count") == [(1,), (1,)]
+    assert rows_of(run.append_table("set_aside").read(), "timeliness") == [("after_close",)] * 2
+
+
+def test_rescoring_survives_a_crash(spark, send, run, tmp_path):
+    trees.save_model(trees.fit(trees.single_tree(0), restaurants(spark, [{"rating": 3}])), model := f"{tmp_path}/model")
+    asked = [event("rating_prediction", votes=votes, cost=1) for votes in range(40)]
+    serving.rescore_predictions(send(*asked[:5]), model, run)
+    serving.rescore_predictions(stream := send(*asked[5:]), model, CrashingRun(spark, run.output))
+    rescored = serving.rescore_predictions(stream, model, run)
+    assert sorted(rows_of(rescored, "votes", "rescored")) == [(votes, 3) for votes in range(40)]
+
+
+def spoil(files) -> None:
+    """Make files unreadable, on purpose, so that a job fails if it touches them."""
+    assert [file.write_text("made up for the test") for file in files]
+
+
+def test_a_small_batch_of_events_reads_only_its_own_hours(spark, send, run, tmp_path):
+    search = {"city": "Alby", "budget": 500, "min_rating": 4.0}
+    asked = [{"request_id": n, "requested_at": at(n * DAY - 1), **search} for n in range(6)]
+    write_file(tmp_path / "requests" / "0.parquet", "recommend_requests", asked)
+    requests = stream_table(spark, "recommend_requests", f"{tmp_path}/requests")
+    delivery.check_delivery(requests, send(), run)
+
+    hours = sorted(Path(run.output, "search_history").glob("bucket=*"))
+    spoil(file for hour in hours[1:-1] for file in hour.rglob("*.parquet"))
+    late = send(event("recommendation", 5, **search), event("recommendation", 5 * DAY + 5, **search))
+    verdicts = delivery.check_delivery(requests, late, run)
+    assert sorted(rows_of(verdicts.where("delivered"), "request_id")) == [(0,), (5,)]
+
+
+def test_a_small_batch_of_revisions_reads_and_compacts_only_its_own_buckets(spark, run, tmp_path):
+    def revise(number: int) -> list[tuple]:
+        revision = {"revision_id": number, "restaurant_id": 7, "revised_at": at(), **LISTING, "city": f"c{number}"}
+        write_file(tmp_path / "revisions" / f"{number}.parquet", "listing_revisions", [revision])
+        revisions = stream_table(spark, "listing_revisions", f"{tmp_path}/revisions")
+        return rows_of(city_ratings.refresh_city_ratings(listings(spark, *[{}] * 80), revisions, run))
+
+    with configured(spark, {settings.BUCKET_ROWS.key: 10, settings.SNAPSHOT_INTERVAL.key: 2}):
+        revise(0)
+        buckets = Path(run.output, "listing_versions").glob("bucket=*")
+        spoil(file for bucket in buckets if not any(bucket.rglob("batch_id=0")) for file in bucket.rglob("*.parquet"))
+        revise(1)
+        assert sorted(revise(2)) == [("Alby", 79, 4.0, 500.0), ("c2", 1, 4.0, 500.0)]
+
+
+def test_the_archive_takes_its_source_in_batches_and_compaction_touches_only_new_days(spark, send, run, tmp_path):
+    def compact() -> list[tuple]:
+        messages.archive(stream_table(spark, "topic_messages", f"{tmp_path}/inbox", files_per_batch=1), run)
+        return sorted(rows_of(compact_archive(spark, f"{run.output}/events", f"{tmp_path}/days"), "kind"))
+
+    def files() -> set[Path]:
+        return set(tmp_path.glob("days/events_by_day/*/*.parquet"))
+
+    send(event("a"), event("b", DAY), b'{"event": "c"}')
+    send(event("d", DAY))
+    assert compact() == compact() == [("a",), ("b",), ("c",), ("d",)]
+    assert list(run.append_table("events").batch_ids()) == [1, 0]
+    earlier = files()
+    send(event("e"), b'{"event": "f"}', arrived=9 * DAY)
+    assert compact() == [(kind,) for kind in "abcdef"]
+    assert len(files()) == 3 and [file.parent.name for file in files() & earlier] == ["day=2026-03-03"]
+
+
+def test_ingest_goes_by_heading_reports_foreign_files_and_bounds_its_batches(tmp_path, run):
+    cells = dict(zip(HEADINGS, record(), strict=True)) | {"Source": "x", "Note": ""}
+    placeless = [heading for heading in HEADINGS if heading not in ("Address", "Longitude", "Latitude")]
+    layouts = [[*HEADINGS][::-1], ["Source", *HEADINGS], placeless, [*HEADINGS][:-1], [*HEADINGS, "Note"]]
+    (landing := tmp_path / "landing").mkdir()
+    for n, headings in enumerate(layouts):
+        (landing / f"{n}.csv").write_text(f"{','.join(headings)}\n{','.join(map(cells.get, headings))}\n")
+
+    accepted = exports.ingest(str(landing), run, files_per_batch=3)
+    assert sorted(rows_of(accepted, "file_id", "city", "rating", "votes")) == [(n, "Alby", 4, 10) for n in range(3)]
+    rejected = rows_of(run.append_table("rejected").read(), "file_id", "reason")
+    assert sorted(rejected) == [(3, "foreign_header"), (4, "missing_cell")]
+    assert rows_of(run.append_table("foreign_files").read(), "lacking") == [(["Votes"],)]
+    assert list(run.append_table("restaurants").batch_ids()) == [1, 0]
+
+
 def test_ingest_loads_each_file_once_and_gives_reasons(tmp_path, run):
     landing = tmp_path / "landing"
     landing.mkdir()
