@@ -40,6 +40,11 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def release_memory() -> None:
+    """Python workers outlive their tasks, and Arrow's allocator would hold on to their largest batch."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[[pa.Array], Sequence], fields: str) -> Callable[[Column | str], Column]:
     """A column function from text to a struct. `compute` takes a slab and returns one array per field."""
     schema = StructType.fromDDL(fields)
@@ -50,6 +55,7 @@ def text_function(compute: Callable[[pa.Array], Sequence], fields: str) -> Calla
         for slab in slabs(texts):
             columns = [pa.array(values, field.type) for values, field in zip(compute(slab), arrow_fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(columns, fields=arrow_fields))
+        release_memory()
         return pa.concat_arrays(parts)
 
     # Spark would run a deterministic function once for a filter on its result and again for the result itself.
@@ -68,7 +74,7 @@ class _WithItsCode:
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
-    """Send a model of fixed size once to each Python worker, which keeps it, and its caches, between tasks."""
+    """Send a model of fixed size once to each Python worker, which keeps it between tasks."""
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 

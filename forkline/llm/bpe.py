@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forkline.llm.batches import bounded_runs, broadcast_model, offsets_of
+from forkline.llm.batches import bounded_runs, broadcast_model, offsets_of, release_memory
 
 _SLAB_BYTES = 2 << 20
 _SLAB_TOKENS = 1 << 19
-# Each Python worker remembers the ids of the first so many chunks of up to so many bytes.
-_CACHED_CHUNKS, _LONGEST_CACHED = 400_000, 64
+# Each task remembers the ids of the first so many chunks of up to so many bytes.
+_CACHED_CHUNKS, _LONGEST_CACHED = 300_000, 64
 # The symbols that stand for bytes have code points below this.
 _SYMBOL_CODES = 324
 
@@ -38,8 +38,8 @@ _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip")
 # In UTF-8, the last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 
-# Runs of a batch's rows, each with its new values.
-Converted = Iterator[tuple[slice, pa.Array]]
+# Runs of a batch's rows, each with its new columns.
+Converted = Iterator[tuple[slice, list[pa.Array]]]
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -131,7 +131,6 @@ class Vocabulary:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = MergeTable(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3))
         self._text_steps = json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}})
-        self._known_chunks: dict[str, bytes] = {}
 
         # Tables by symbol. The symbols of the bytes are followed by one for each added token.
         self._symbol_of_added = {token: chr(code) for code, token in enumerate(self.added, _SYMBOL_CODES)}
@@ -143,17 +142,18 @@ class Vocabulary:
         for left, right in {pair for token in ids for pair in pairwise(token.removesuffix(self.word_end))}:
             self._joinable[ord(left), ord(right)] = True
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Only unfamiliar chunks are encoded, and Arrow puts the results in order."""
+    def encode(self, texts: pa.Array, known_chunks: dict[str, bytes] | None = None) -> pa.ListArray:
+        """The ids of each text. Only chunks that are not yet known are encoded, and Arrow puts all in order."""
+        known_chunks = {} if known_chunks is None else known_chunks
         chunks, first_chunks = _chunks(texts)
         distinct = chunks.dictionary_encode()
         names = distinct.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._known_chunks.get, names), object, len(names))
+        packed = np.fromiter(map(known_chunks.get, names), object, len(names))
         new = np.equal(packed, None)
         packed[new] = _as_bytes(self._encode_chunks(names[new].tolist())).to_numpy(zero_copy_only=False)
-        if len(self._known_chunks) < _CACHED_CHUNKS:
+        if len(known_chunks) < _CACHED_CHUNKS:
             short = new & (pc.binary_length(distinct.dictionary).to_numpy() <= _LONGEST_CACHED)
-            self._known_chunks.update(zip(names[short], packed[short]))
+            known_chunks.update(zip(names[short], packed[short]))
         return _regrouped(_as_ids(pa.array(packed, pa.binary()).take(distinct.indices)), first_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
@@ -208,7 +208,8 @@ class Vocabulary:
         tokens = [written.get(number) for number in range(max(written) + 1)]
         return {False: pa.array(tokens, pa.binary()), True: pa.array([token and meaning(token) for token in tokens])}
 
-    def decode(self, sequences: pa.ListArray, readable: bool) -> pa.Array:
+    def decode(self, sequences: pa.ListArray, readable: bool | None = None) -> pa.Array:
+        readable = self.has_decoder if readable is None else readable
         spellings, ids = self._spellings[readable], sequences.flatten().fill_null(-1).to_numpy()
         known = (ids >= 0) & (ids < len(spellings))
         known &= np.asarray(spellings.is_valid())[ids * known]
@@ -236,22 +237,26 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content), np.searchsorted(cuts, bounds)
 
 
-def encode_texts(rows: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def encode_texts(rows: DataFrame, vocabulary: Vocabulary, text: str = "text", round_trip: bool = False) -> DataFrame:
     """Replace the text by its `token_ids` and their number `n_tokens`, without a shuffle.
 
     The ids are those of the `tokenizers` library with no special tokens added, and with no
     truncation or padding. Texts are encoded whole; a null or empty one has no ids. Rows are
-    independent, so repeated rows get equal ids.
+    independent, so repeated rows get equal ids. A round trip also adds, in the same pass, the
+    `decoded` text that `decode_ids` would.
     """
     shared = broadcast_model(rows.sparkSession, vocabulary)
+    # Each task gets a copy of its own, which ends with the task.
+    known_chunks: dict[str, bytes] = {}
 
     def encode(texts: pa.Array) -> Converted:
         for run in bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), _SLAB_BYTES):
-            yield run, shared.value.encode(texts[run])
+            ids = shared.value.encode(texts[run], known_chunks)
+            yield run, [ids, shared.value.decode(ids)] if round_trip else [ids]
 
     given = rows.withColumn("token_ids", F.col(text).cast("string")).drop(text)
-    encoded = _convert(given, "token_ids", "token_ids", "array<int>", encode)
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    added = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
+    return _convert(given, "token_ids", added, encode).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, readable: bool | None = None) -> DataFrame:
@@ -262,25 +267,25 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, readable: bool | None =
     a decoder, as in the `tokenizers` library.
     """
     shared = broadcast_model(rows.sparkSession, vocabulary)
-    readable = vocabulary.has_decoder if readable is None else readable
 
     def decode(sequences: pa.Array) -> Converted:
         for run in bounded_runs(pc.list_value_length(sequences).fill_null(0).to_numpy(), _SLAB_TOKENS):
-            yield run, shared.value.decode(sequences[run], readable)
+            yield run, [shared.value.decode(sequences[run], readable)]
 
-    return _convert(rows, "token_ids", "decoded", "string", decode)
+    return _convert(rows, "token_ids", {"decoded": "string"}, decode)
 
 
-def _convert(rows: DataFrame, source: str, target: str, kind: str, convert: Callable[..., Converted]) -> DataFrame:
-    """Fill one column from another. Results are larger than their input, so they go back a slab at a time."""
+def _convert(rows: DataFrame, source: str, added: dict[str, str], convert: Callable[..., Converted]) -> DataFrame:
+    """Fill new columns from one. Results are larger than their input, so they go back a slab at a time."""
     packed = rows.select(F.struct("*").alias("row"))
-    carried = [name for name in rows.columns if name.lower() != target]
-    schema = rows.drop(target).withColumn(target, F.lit(None).cast(kind)).schema
+    carried = [name for name in rows.columns if name.lower() not in added]
+    schema = rows.drop(*added).withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             given = pa.RecordBatch.from_struct_array(batch["row"])
-            for run, values in convert(given[source]):
-                yield given.select(carried)[run].append_column(target, values)
+            for run, columns in convert(given[source]):
+                yield pa.record_batch([*given.select(carried)[run].columns, *columns], names=schema.names)
+            release_memory()
 
     return packed.mapInArrow(apply, schema)

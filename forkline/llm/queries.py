@@ -86,9 +86,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_round_trip(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode the texts, and give digests by which both results can be compared between runs."""
-    tokens = vocabulary(tokenizer_dir)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    decoded = bpe.decode_ids(bpe.encode_texts(documents.select("doc_id", "text"), tokens), tokens)
+    decoded = bpe.encode_texts(documents.select("doc_id", "text"), vocabulary(tokenizer_dir), round_trip=True)
     digests = {"ids_sha256": F.sha2(ids, 256), "decoded_sha256": F.sha2("decoded", 256)}
     return decoded.withColumns(digests).drop("decoded")
 

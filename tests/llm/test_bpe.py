@@ -60,6 +60,8 @@ def test_odd_long_and_repeated_texts_with_clashing_columns(spark, both):
     result = decode_ids(encode_texts(rows, vocabulary), vocabulary)
     wanted = [(ids, len(ids), decoded, "extra") for ids, decoded in zip(*expected(library, texts))]
     assert rows_of(result, "token_ids", "n_tokens", "decoded", "`odd.name`") == wanted
+    in_one_pass = encode_texts(rows.limit(8), vocabulary, round_trip=True)
+    assert rows_of(in_one_pass, "token_ids", "n_tokens", "decoded", "`odd.name`") == wanted[:8]
     assert "Exchange" not in plan_of(result)
     assert decode_ids(encode_texts(rows.limit(0), vocabulary), vocabulary).isEmpty()
 
