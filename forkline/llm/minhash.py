@@ -95,15 +95,17 @@ class ShingleSets:
         self.sizes = self._words.per_text(self._starts)
         self._offsets = offsets_of(self.sizes)
 
-    def signatures(self) -> np.ndarray:
-        """A row per text with one byte of each minimum hash (Li and König 2010). Chance matches only add candidates."""
-        words, similarity = self._words, self._similarity
-        word_hashes = np.append(words.entry_hashes(), np.uint64(0))[words.ids]
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each member of each set, text after text."""
+        word_hashes = np.append(self._words.entry_hashes(), np.uint64(0))[self._words.ids]
         hashes = word_hashes[self._starts]
-        for place in range(1, similarity.width):
+        for place in range(1, self._similarity.width):
             hashes = chain(hashes, word_hashes[self._starts + place])
-        hashes = (hashes >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        return hashes
 
+    def signatures(self) -> np.ndarray:
+        """A row per text with one byte of each minimum hash (Li and König 2010). Chance matches only add candidates."""
+        similarity, hashes = self._similarity, (self.hashes() >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         multipliers = np.random.default_rng(similarity.seed).integers(0, 1 << 32, similarity.hashes, np.uint32) | 1
         minima = np.zeros((similarity.hashes, len(self.sizes)), np.uint64)
         filled = np.flatnonzero(self.sizes)

@@ -9,7 +9,9 @@ expanded into its pairs:
 
 1. Each node is tested against the hub of each of its buckets. That is linear, and it joins nearly
    all of a family of copies, however large.
-2. In a bucket that still spans several groups, the nodes outside its largest group are tested
+2. Crowded buckets that still span several groups lose the nodes that provably have no link there,
+   and the rest are tested against the bucket's most central node. That is linear too.
+3. In a bucket that spans several groups even then, the nodes outside its largest group are tested
    against all others. This runs in tiles of bounded size, which emit only links that join groups.
 """
 
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from forkline.llm.batches import SLAB_BYTES, bounded_runs, text_function
 from forkline.llm.components import connect, follow
+from forkline.llm.crowds import hopefuls
 from forkline.llm.minhash import ShingleSets, Similarity
 from forkline.plans.lookup import lookup
 from forkline.plans.stored import Stored, materialize, store
@@ -90,12 +93,23 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = _texts_of(candidates, documents)
     by_hubs = connect(_links_to_hubs(seats, candidates, texts, similarity))
     spokes = follow(seats.where("node != hub").withColumn("group", F.col("node")), "group", by_hubs)
-    by_tiles = connect(_links_in_tiles(spokes, texts, similarity))
+    buckets, merges = _mixed_buckets(spokes), [by_hubs]
+    if buckets.figures["crowded"]:
+        crowded = buckets.summary(buckets.rows.where("blocks > 1").select("bucket"))
+        thinned = materialize(hopefuls(lookup(spokes, crowded, ["bucket"], "left_semi"), texts.rows, similarity))
+        links = materialize(_links_to_hubs(thinned, candidates, texts, similarity))
+        merges.append(connect(follow(follow(links, "a", by_hubs), "b", by_hubs)))
+        spokes = lookup(spokes, crowded, ["bucket"], "left_anti").unionByName(thinned)
+        spokes = materialize(follow(spokes, "group", merges[-1]))
+        buckets = _mixed_buckets(spokes)
+    merges.append(connect(_links_in_tiles(spokes, buckets, texts, similarity)))
 
     # Most rows are alone in their group and lead it. Only the others need to be looked up.
     itself = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
     members = candidates.rows.unionByName(nodes.where("copies > 1")).select("doc_id", "digest", "node").distinct()
-    members = materialize(follow(follow(members, "node", by_hubs), "node", by_tiles))
+    for roots in merges:
+        members = follow(members, "node", roots)
+    members = materialize(members)
     leaders = lookup(members, members.groupBy("node").agg(F.min(itself).alias("leader")), ["node"])
     led = lookup(rows, leaders.select("digest", "leader"), ["digest"], "left")
     return led.select("doc_id", "digest", "n_shingles", F.coalesce("leader", itself).alias("leader"))
@@ -146,11 +160,8 @@ def _links_to_hubs(seats: DataFrame, candidates: Stored, texts: Stored, similari
     return passing(survivors, texts, "text", is_linked).toDF("a", "b")
 
 
-def _links_in_tiles(spokes: DataFrame, texts: Stored, similarity: Similarity) -> DataFrame:
-    """Links between the groups that still share a bucket.
-
-    A bucket is cut into blocks, with its outsiders in the first few. Each of those meets every block in a tile.
-    """
+def _mixed_buckets(spokes: DataFrame) -> Stored:
+    """The buckets that span several groups: the `largest`, and the blocks needed for all nodes and for the others."""
     block_bytes = BLOCK_BYTES.of(spokes.sparkSession)
     groups = spokes.groupBy("bucket", "group").agg(F.sum("bytes").alias("bytes"))
     buckets = groups.groupBy("bucket").agg(
@@ -158,8 +169,16 @@ def _links_in_tiles(spokes: DataFrame, texts: Stored, similarity: Similarity) ->
         F.ceil(F.sum("bytes") / block_bytes).alias("blocks"),
         F.ceil((F.sum("bytes") - F.max("bytes")) / block_bytes).alias("first_blocks"),
     )
+    return store(buckets.where("first_blocks > 0"), crowded=F.count_if(F.col("blocks") > 1))
+
+
+def _links_in_tiles(spokes: DataFrame, buckets: Stored, texts: Stored, similarity: Similarity) -> DataFrame:
+    """Links between the groups that still share a bucket.
+
+    A bucket is cut into blocks, with its outsiders in the first few. Each of those meets every block in a tile.
+    """
     tiled = (
-        lookup(spokes, buckets.where("first_blocks > 0"), ["bucket"])
+        lookup(spokes, buckets, ["bucket"])
         .withColumn("outsider", F.col("group") != F.col("largest"))
         .withColumn("block", F.expr("pmod(xxhash64(node), if(outsider, first_blocks, blocks))"))
         .join(texts.rows, "node")

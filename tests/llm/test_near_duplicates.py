@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from forkline import settings
+from forkline.llm import near_duplicates
 from forkline.llm.components import connect
 from forkline.llm.minhash import ShingleSets, Similarity
 from forkline.llm.near_duplicates import BLOCK_BYTES, drop_near_duplicates, near_duplicate_groups
@@ -61,6 +62,21 @@ def test_groups_equal_brute_force(spark, percent, limits):
     assert sorted(rows_of(groups)) == brute_force(families(), percent)
 
 
+def test_a_crowd_around_one_template_is_settled_without_tiles(spark, monkeypatch):
+    rng, tiled, in_tiles = random.Random(3), [], near_duplicates._links_in_tiles
+    template = prose(rng, 120)
+    texts = [template + "".join(f" own{n}.{k}" for k in range(rng.randrange(9, 50))) for n in range(900)]
+
+    def watched(spokes, buckets, *rest):
+        tiled.append(buckets.figures["crowded"])
+        return in_tiles(spokes, buckets, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", watched)
+    with configured(spark, {BLOCK_BYTES.key: 20_000}):
+        groups = near_duplicate_groups(documents(spark, texts), Similarity(85))
+    assert sorted(rows_of(groups)) == brute_force(texts, 85) and tiled == [0]
+
+
 def test_a_pair_on_the_threshold_is_linked_and_long_texts_count_whole(spark):
     def sequence(name, shingle_count):
         return " ".join(f"{name}{n}" for n in range(shingle_count + 4))
