@@ -47,6 +47,7 @@ class Role(Enum):
     ARTICLE = "declared to be an article"
     MAIN = "declared to be the page's main part"
     CONTENT = "named like an article"
+    PLAIN = "a container of which the markup says nothing"
 
 
 @dataclass
@@ -93,7 +94,9 @@ def _role(tag: str, attributes: dict[str, str]) -> Role | None:
         return Role.HEADER
     if tag == "article" or attributes.get("role") == "article":
         return Role.ARTICLE
-    return Role.CONTENT if names & _ARTICLE_NAMES or attributes.get("itemprop") == "articleBody" else None
+    if names & _ARTICLE_NAMES or attributes.get("itemprop") == "articleBody":
+        return Role.CONTENT
+    return Role.PLAIN if tag in ("div", "section", "td") else None
 
 
 class _Segmenter(HTMLParser):

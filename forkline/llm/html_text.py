@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, compress
+from itertools import accumulate, compress, count, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,6 +37,8 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
     def classify(self, block: Block, in_article: bool) -> str:
+        if in_article and block.tag == "h1":
+            return SHORT
         if block.link_density > (self.max_link_density_in_article if in_article else self.max_link_density):
             return BAD
         if len(block.text) < self.short_length:
@@ -68,22 +70,27 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), html:
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> tuple[list[str], int]:
     """The texts of one page's good blocks, and the number of all its blocks."""
     blocks, regions = segment(html)
-    furniture, article = _layout(blocks, regions)
-    if any(article):
-        judged = [block for block, inside, ruled_out in zip(blocks, article, furniture) if inside and not ruled_out]
-        labels = [rules.classify(block, in_article=True) for block in judged]
-    else:
-        judged = blocks
-        labels = [BAD if out else rules.classify(block, in_article=False) for block, out in zip(blocks, furniture)]
-    return [block.text for block in compress(judged, _inherit(judged, labels, any(article)))], len(blocks)
+    furniture, article, is_marked = _layout(blocks, regions, rules)
+    own = [place for place in range(len(blocks)) if article[place] and not furniture[place]]
+    inside = [blocks[place] for place in own]
+    kept = set(compress(own, _inherit(inside, [rules.classify(block, True) for block in inside], in_article=True)))
+    if not is_marked:
+        settled = map(max, furniture, article)
+        labels = [BAD if done else rules.classify(block, False) for block, done in zip(blocks, settled)]
+        kept.update(compress(count(), _inherit(blocks, labels if kept else _with_a_start(blocks, labels), False)))
+    return [blocks[place].text for place in sorted(kept)], len(blocks)
+
+
+def _with_a_start(blocks: list[Block], labels: list[str]) -> list[str]:
+    """On a page without a good block, the longest nearly good one counts as good."""
+    if GOOD in labels or NEARLY_GOOD not in labels:
+        return labels
+    longest = max(range(len(blocks)), key=lambda place: (labels[place] == NEARLY_GOOD, len(blocks[place].text)))
+    return [*labels[:longest], GOOD, *labels[longest + 1 :]]
 
 
 def _inherit(blocks: list[Block], labels: list[str], in_article: bool) -> list[bool]:
     """A stray short block needs good neighbours on both sides; for any other ambiguous block one is enough."""
-    if not in_article and GOOD not in labels and NEARLY_GOOD in labels:
-        hopefuls = (place for place, label in enumerate(labels) if label == NEARLY_GOOD)
-        longest = max(hopefuls, key=lambda place: len(blocks[place].text))
-        labels = [*labels[:longest], GOOD, *labels[longest + 1 :]]
 
     def last_decided(run: Iterable[str]) -> list[str]:
         edge = GOOD if in_article else BAD
@@ -115,8 +122,12 @@ def _covered(regions: Iterable[Region], block_count: int) -> list[bool]:
     return [depth > 0 for depth in accumulate(steps[:-1])]
 
 
-def _layout(blocks: list[Block], regions: list[Region]) -> tuple[list[bool], list[bool]]:
-    """For each block, whether the markup rules it out, and whether the markup puts it in the page's article."""
+def _layout(blocks: list[Block], regions: list[Region], rules: BlockRules) -> tuple[list[bool], list[bool], bool]:
+    """For each block, whether the markup rules it out and whether it is in the article; and whether that is marked.
+
+    A marked article is all the main text. An unmarked one is the smallest element with the page's
+    title, most of its prose and no list of links, and good blocks outside it still count.
+    """
 
     def having(*roles: Role) -> list[Region]:
         return [region for region in regions if region.role in roles]
@@ -146,13 +157,18 @@ def _layout(blocks: list[Block], regions: list[Region]) -> tuple[list[bool], lis
             inside = _covered(having(role), len(blocks))
             if 2 * sum(compress(prose, inside)) > prose_in.overall:
                 article = _with_headline(blocks, inside, prose)
+    is_marked = any(article)
+    if not is_marked:
+        links = _Sums(block.link_density > rules.max_link_density and not out for block, out in zip(blocks, furniture))
+        holders = (region for region in regions if titles(region) and 2 * prose_in(region) > prose_in.overall)
+        article = _covered((region for region in islice(holders, 1) if links(region) < 2), len(blocks))
 
     # An article's own header gives its headline; the page's header gives nothing.
     ruled_out = [
         out or (above and not (inside and block.tag in HEADINGS))
         for block, out, above, inside in zip(blocks, furniture, header, article)
     ]
-    return ruled_out, article
+    return ruled_out, article, is_marked
 
 
 def _with_headline(blocks: list[Block], article: list[bool], prose: list[float]) -> list[bool]:

@@ -52,6 +52,12 @@ def test_an_article_keeps_its_short_lines_but_not_its_adverts_and_link_lists():
     assert main_blocks(page)[0] == ["Hi", "Yes."]
 
 
+def test_an_unmarked_story_keeps_its_short_lines_and_sheds_the_notice_beside_it():
+    story = f"<div><h1><a href=/>Hi</a></h1><div class=ad>Buy</div><div>{KEYWORDS}</div><div>Yes.</div></div>"
+    page = f"{LINKS}<div>{REMARK[:90]}</div>{story}<p>© 2026{LINKS}"
+    assert main_blocks(page)[0] == ["Hi", KEYWORDS, "Yes."]
+
+
 def test_references_inline_markup_and_white_space():
     page = "<article><p> a&amp;b&nbsp;&#233;\n\t<b>bo</b>ld<br>&lt;p&gt; <button>Go</button><p><b>open<br><br>next"
     assert main_blocks(page)[0] == ["a&b é bold <p>", "open", "next"]
