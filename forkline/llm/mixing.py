@@ -30,13 +30,14 @@ _TREE_KINDS = 1024
 class MixRules:
     """The mix has `volume` times the size of the corpus, and passes over no source more than `max_epochs` times.
 
-    `shard_size` is in the unit of the documents' sizes.
+    `shard_size` is in the unit of the documents' sizes. Shards are smaller or larger if their number demands it.
     """
 
     volume: float = 1.5
     max_epochs: float = 2.0
     shard_size: int = 8_000_000
     min_shards: int = 8
+    max_shards: int = 65_536
     blocks_per_shard: int = 128
     seed: int = 0
 
@@ -56,11 +57,11 @@ class Mix:
         return _unpacked(placed.sortWithinPartitions(F.xxhash64(F.lit(self.seed), "ticket", "epoch")), "shard", "epoch")
 
     def account(self) -> DataFrame:
-        """Every input row with its `size`, its source's `source_size` and `target`, and the size `taken` of it."""
-        times = self.draws.groupBy("source", "ticket").count()
-        counted = self.entries.join(times, ["source", "ticket"], "left")
-        taken = counted.withColumn("taken", F.col("size") * F.zeroifnull("count"))
-        return _unpacked(taken, "size", "source_size", "target", "taken")
+        """Every input row with its `size`, `source_size` and `target`, the size `taken`, and its `shards`."""
+        landed = self.draws.groupBy("source", "ticket").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+        rows = self.entries.join(landed, ["source", "ticket"], "left").withColumn("shards", F.nvl("shards", F.array()))
+        taken = rows.withColumn("taken", F.col("size") * F.size("shards"))
+        return _unpacked(taken, "size", "source_size", "target", "taken", "shards")
 
 
 def _unpacked(rows: DataFrame, *added: str) -> DataFrame:
@@ -96,7 +97,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, rules: M
     sizes = materialize(rows.drop("document"))
     sources = _targets(sizes, weights, rules)
     volume = sources.figures["volume"] or 1.0
-    shards = max(rules.min_shards, math.ceil(volume / rules.shard_size))
+    shards = min(max(rules.min_shards, math.ceil(volume / rules.shard_size)), rules.max_shards)
     block_count = F.greatest(F.ceil(F.col("source_size") * (shards * rules.blocks_per_shard / volume)), F.lit(1))
 
     def in_blocks(ticketed: DataFrame) -> DataFrame:

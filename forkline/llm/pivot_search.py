@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from forkline.plans.lookup import lookup
 from forkline.plans.ranking import top_per_group
 from forkline.plans.stored import Stored, materialize, store
+from forkline.sources.storage import scratch_folder
 
 _SAMPLE_PER_PIVOT = 64
 _REFINEMENTS = 8
@@ -107,7 +108,11 @@ def build_index(
         "segment long, pivot long, inner double, outer double, top_square double,"
         " ids binary, distances binary, points binary"
     )
-    segments = materialize(keyed.repartitionByRange(*key).sortWithinPartitions(*key).mapInArrow(pack, schema))
+    packed = keyed.repartitionByRange(*key).sortWithinPartitions(*key).mapInArrow(pack, schema)
+    # A segment is megabytes in one row, and Parquet would gather a hundred rows before it looks at their size.
+    path = f"{scratch_folder(vectors.sparkSession)}/segments"
+    packed.write.option("parquet.page.size.row.check.min", 1).option("parquet.page.size.row.check.max", 1).parquet(path)
+    segments = vectors.sparkSession.read.schema(schema).parquet(path)
     return PivotIndex(pivots, segments, store(segments.drop("ids", "distances", "points")))
 
 

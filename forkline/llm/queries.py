@@ -71,7 +71,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir, "documents")
     sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
     mix = mixing.mix_sources(sized, mixing.cyclic_weights(sized, SOURCE_WEIGHTS), F.col("size"))
-    return mix.account().select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix.account().select("doc_id", "size", "source_size", "target", "taken", "source", "shards")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others of highest inner product once all are scaled to whole numbers."""
-    scaled = F.transform("embedding", lambda component: component.cast("double") * 256)
+    scaled = F.transform("embedding", lambda component: component * 256)
     # Unlike `floor`, this leaves infinities and NaN as they are, for the search to set aside.
     whole = F.transform(scaled, lambda x: F.rint(x) - (F.rint(x) > x).cast("double"))
     vectors = read(spark, data_dir, "embeddings").withColumn("embedding", whole)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
-    "embeddings": "vec_id long, embedding array<float>",
+    "embeddings": "vec_id long, embedding array<double>",
 }
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+    """The table's declared columns, in their declared types even if the files hold narrower or wider numbers."""
+    columns = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(TABLES[table]))
+    return spark.read.parquet(f"{data_dir}/{table}.parquet").select(*columns)
