@@ -237,6 +237,8 @@ def test_identical_restaurants_make_at_most_one_segment(spark, rating):
 
 def test_suggested_cuisines_are_lacking_and_rated_as_planted(spark, planted):
     rows = models.suggest_cuisines_for_cities(spark, planted).where("city LIKE 'town %'").toPandas()
+    assert rows.groupby("city").size().tolist() == [5] * 30
+    rows = rows[rows.cuisine.str.startswith("fare")]
     town, fare = (rows[name].str.split().str[1].astype(int) for name in ("city", "cuisine"))
     assert town.nunique() == 30
     assert ((fare - town) % 12 >= 8).all()
