@@ -16,7 +16,7 @@ SEED = 42
 FEATURES = ["votes", "cost"]
 
 # A learner's tasks grow in number with the square root of its examples, until each holds the most that it should.
-_FEWEST_PER_TASK, _MOST_PER_TASK = 5_000, 2_000_000
+_FEWEST_PER_TASK, _MOST_PER_TASK = 1_200, 2_000_000
 
 
 def labelled_listings(listings: DataFrame) -> DataFrame:

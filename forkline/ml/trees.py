@@ -23,8 +23,7 @@ from forkline.sources import storage
 
 BOOSTED_TREES = 50
 FOREST_TREES = 100
-BINS = 64
-_COMMON = {"labelCol": "rating", "weightCol": "weight", "maxBins": BINS, "seed": SEED, "checkpointInterval": 10}
+_COMMON = {"labelCol": "rating", "weightCol": "weight", "seed": SEED, "checkpointInterval": 10}
 
 
 def boosted_trees(depth: int = 5) -> GBTRegressor:
@@ -32,7 +31,9 @@ def boosted_trees(depth: int = 5) -> GBTRegressor:
 
 
 def random_forest() -> RandomForestRegressor:
-    return RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=10, featureSubsetStrategy="all", **_COMMON)
+    """Each row remembers its node in every tree, so that no level has to walk down from the roots again."""
+    forest = RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=10, featureSubsetStrategy="all", **_COMMON)
+    return forest.setCacheNodeIds(True)
 
 
 def single_tree(depth: int) -> DecisionTreeRegressor:
