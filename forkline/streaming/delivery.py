@@ -2,7 +2,7 @@
 
 Either side may arrive any time later. A stream-to-stream join would have to hold all rows as state,
 and would pair every request for a popular search with every event for it. So both sides are kept as
-a table filed by hour, with events counted per search and second. Each batch reads only the hours it
+a table filed by time, with events counted per search and second. Each batch reads only the periods it
 touches, and judges only the requests it touches.
 """
 
@@ -19,8 +19,8 @@ from forkline.schemas import RECOMMENDATION
 from forkline.sources.bucket_logs import BucketLog, buckets_of
 from forkline.streaming.run import StreamRun
 
-# Hours that lie a year apart share a bucket, so no flood of misdated events can make ever more of them.
-_HOURS = 366 * 24
+# Periods that lie a year apart share a bucket, so no flood of misdated events can make ever more of them.
+_PERIOD_SECONDS, _PERIODS = 8 * 3600, 3 * 366
 # How far from a new row the requests that it touches, and their other events, can lie.
 _REACH_SECONDS = 2 * delivery.FIT_SECONDS
 
@@ -30,22 +30,22 @@ def check_delivery(requests: DataFrame, messages: DataFrame, run: StreamRun) ->
     asked = delivery.asked(requests, RECOMMENDATION)
     events = of_kind(decode(messages, delivery.INPUTS[RECOMMENDATION]), RECOMMENDATION)
     both = asked.unionByName(delivery.logged(events, RECOMMENDATION), allowMissingColumns=True)
-    history = BucketLog(run.spark, f"{run.output}/search_history", _merged(both).schema, _hour(0), _merged)
+    history = BucketLog(run.spark, f"{run.output}/search_history", _merged(both).schema, _period(0), _merged)
     verdicts = run.keyed_table("request_delivery", ["request_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         news = materialize(_merged(batch))
         history.add(news, batch_id)
-        hours = buckets_of(news, F.explode(F.array(_hour(-_REACH_SECONDS), _hour(_REACH_SECONDS))))
-        verdicts.upsert(_touched_verdicts(news, news.unionByName(history.read(hours, before=batch_id))), batch_id)
+        periods = buckets_of(news, F.explode(F.array(_period(-_REACH_SECONDS), _period(_REACH_SECONDS))))
+        verdicts.upsert(_touched_verdicts(news, news.unionByName(history.read(periods, before=batch_id))), batch_id)
 
     run.for_each_batch("request_delivery", both, update)
     return verdicts.read()
 
 
-def _hour(shift: int) -> Column:
+def _period(shift: int) -> Column:
     """The bucket of the time so many seconds after a row's own."""
-    return F.pmod(F.floor((F.zeroifnull("second") + shift) / 3600), F.lit(_HOURS))
+    return F.pmod(F.floor((F.zeroifnull("second") + shift) / _PERIOD_SECONDS), F.lit(_PERIODS))
 
 
 def _merged(rows: DataFrame) -> DataFrame:

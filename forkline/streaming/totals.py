@@ -67,7 +67,7 @@ def closed_hours(messages: DataFrame, run: StreamRun) -> DataFrame:
 
     def is_closed(time: str, hours: DataFrame | None) -> Column:
         """Whether the hour of this time has ended long enough before the newest event of the counted hours."""
-        newest = F.lit(hours and hours.agg(F.max("newest")).first()[0]).cast("bigint")
+        newest = F.lit(None if hours is None else hours.agg(F.max("newest")).first()[0]).cast("bigint")
         hour_end = (F.floor(F.unix_seconds(time) / _HOUR_SECONDS) + 1) * _HOUR_SECONDS
         return F.coalesce(hour_end + ALLOWED_DELAY_SECONDS <= newest, F.lit(False))
 

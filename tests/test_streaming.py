@@ -205,15 +205,15 @@ def spoil(files) -> None:
     assert [file.write_text("made up for the test") for file in files]
 
 
-def test_a_small_batch_of_events_reads_only_its_own_hours(spark, send, run, tmp_path):
+def test_a_small_batch_of_events_reads_only_its_own_periods(spark, send, run, tmp_path):
     search = {"city": "Alby", "budget": 500, "min_rating": 4.0}
     asked = [{"request_id": n, "requested_at": at(n * DAY - 1), **search} for n in range(6)]
     write_file(tmp_path / "requests" / "0.parquet", "recommend_requests", asked)
     requests = stream_table(spark, "recommend_requests", f"{tmp_path}/requests")
     delivery.check_delivery(requests, send(), run)
 
-    hours = sorted(Path(run.output, "search_history").glob("bucket=*"))
-    spoil(file for hour in hours[1:-1] for file in hour.rglob("*.parquet"))
+    periods = sorted(Path(run.output, "search_history").glob("bucket=*"), key=lambda path: int(path.name[7:]))
+    spoil(file for period in periods[1:-1] for file in period.rglob("*.parquet"))
     late = send(event("recommendation", 5, **search), event("recommendation", 5 * DAY + 5, **search))
     verdicts = delivery.check_delivery(requests, late, run)
     assert sorted(rows_of(verdicts.where("delivered"), "request_id")) == [(0,), (5,)]
