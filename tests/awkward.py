@@ -16,6 +16,7 @@ CUISINES = ["North Indian", "South Indian", "Soup", "Soup", "Pie (Hot)", "soup",
 ABSENT = [None, "", "NA", "nan", "#N/A N/A"]
 PATTERNS = ["All", "All", None, "", "Soup", "^Soup$", "Indian|soup", "Pie (Hot)", "Pie (", "[a-c]lair", "Nothing"]
 QUESTIONS = ["BEST city", "cheap  popular", "Cheap popular ", "capacity", "popular", "when do you open", " ", "", None]
+QUESTIONS += ["North  Indian in ALBY?", "soup, not albyville"]
 KINDS = ["recommendation"] * 4 + ["Rating_Prediction", "rating_prediction", "chat_query", "CHAT_QUERY", "ping"]
 BROKEN_MESSAGES = [
     None,
@@ -110,6 +111,8 @@ def write_tables(folder: Path) -> None:
         sent.append((time - at(0).timestamp() + 2, value))
     sent += [(some_time(), value) for value in BROKEN_MESSAGES + UNUSUAL_MESSAGES]
     sent += [(arrived + 30, value) for arrived, value in rng.choices(sent, k=60)]
+    fitting = {"event": "rating_prediction", "timestamp": at(7200).timestamp(), "votes": 7, "cost": 700}
+    sent.append((7201, json.dumps(fitting).encode()))
     offsets = sorted(rng.sample(range(60, 60 + len(sent) + 30), len(sent)))
     exports = [_export(rng) for _ in range(8)]
 
@@ -136,6 +139,8 @@ def write_tables(folder: Path) -> None:
                 {"prediction_id": n, "requested_at": at(n // 2), "votes": votes, "cost_for_two": 500}
                 for n, votes in enumerate([None, *range(20)])
             ]
+            # One event fits all of these, beside which the losses above stand out as an outage.
+            + [{"prediction_id": n, "requested_at": at(7200), "votes": 7, "cost_for_two": 700} for n in range(100, 300)]
         ),
         "chat_questions": with_copies(
             [{"question_id": n, "asked_at": at(some_time()), "question": rng.choice(QUESTIONS)} for n in range(60)]
