@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 # The arrays made from this much text stay near the processor's cache, whatever Spark's batch size is.
 SLAB_BYTES = 1 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes add up to at most the limit. A larger item is a run of its own."""
@@ -40,6 +42,12 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send Python small batches. Spark's are copied several times off heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLAB_BYTES)
+
+
 def release_memory() -> None:
     """Python workers outlive their tasks, and Arrow's allocator would hold on to their largest batch."""
     pa.default_memory_pool().release_unused()
@@ -47,6 +55,7 @@ def release_memory() -> None:
 
 def text_function(compute: Callable[[pa.Array], Sequence], fields: str) -> Callable[[Column | str], Column]:
     """A column function from text to a struct. `compute` takes a slab and returns one array per field."""
+    limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 

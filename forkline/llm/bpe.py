@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forkline.llm.batches import bounded_runs, broadcast_model, offsets_of, release_memory
+from forkline.llm.batches import SLAB_BYTES, bounded_runs, broadcast_model, limit_batches, offsets_of, release_memory
 
-_SLAB_BYTES = 2 << 20
 _SLAB_TOKENS = 1 << 19
 # Each task remembers the ids of the first so many chunks of up to so many bytes.
-_CACHED_CHUNKS, _LONGEST_CACHED = 300_000, 64
+_CACHED_CHUNKS, _LONGEST_CACHED = 150_000, 64
 # The symbols that stand for bytes have code points below this.
 _SYMBOL_CODES = 324
 
@@ -250,7 +249,7 @@ def encode_texts(rows: DataFrame, vocabulary: Vocabulary, text: str = "text", ro
     known_chunks: dict[str, bytes] = {}
 
     def encode(texts: pa.Array) -> Converted:
-        for run in bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), _SLAB_BYTES):
+        for run in bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy(), SLAB_BYTES):
             ids = shared.value.encode(texts[run], known_chunks)
             yield run, [ids, shared.value.decode(ids)] if round_trip else [ids]
 
@@ -277,6 +276,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, readable: bool | None =
 
 def _convert(rows: DataFrame, source: str, added: dict[str, str], convert: Callable[..., Converted]) -> DataFrame:
     """Fill new columns from one. Results are larger than their input, so they go back a slab at a time."""
+    limit_batches(rows.sparkSession)
     packed = rows.select(F.struct("*").alias("row"))
     carried = [name for name in rows.columns if name.lower() not in added]
     schema = rows.drop(*added).withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
