@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from forkline.jobs import training
 from forkline.ml import context, datasets, segments, suggestions, trees, validation
-from forkline.queries import inputs, models, streams
-from tests.support import LISTING, assert_same_rows, at, event, message_rows, restaurants, rows_of, write_file
+from forkline.queries import definitions, inputs, models, serving, streams
+from tests.support import LISTING, assert_same_rows, at, event, message_rows, restaurants, rows_of, run_sql, write_file
 
 pytestmark = pytest.mark.slow
 
@@ -261,3 +261,12 @@ def test_every_city_gets_the_five_best_of_all_cuisines_that_it_lacks(spark):
     lacking = [(city, cuisine) for city in cities for cuisine in cuisines if (city, cuisine) not in ratings]
     found = best_five(model.contenders(edges, 5))
     assert len(found) == 5 * 24 and found == best_five(spark.createDataFrame(lacking, ["city", "cuisine"]))
+
+
+def test_every_answer_leaves_an_unsent_event_while_the_broker_is_down(spark, awkward_dir, few_trees):
+    unsent = serving.serve_while_broker_down(spark, str(awkward_dir))
+    _, counts = run_sql(definitions.statements()["recommend_match_counts"], str(awkward_dir))
+    expected = [(request_id, results, len(counts)) for request_id, *_, results in counts]
+    assert_same_rows(rows_of(unsent.where("kind = 'recommendation'"), "source_id", "results", "unsent"), expected)
+    assert unsent.where("kind = 'rating_prediction' AND prediction IS NOT NULL").count() == 220
+    assert unsent.where("(kind = 'chat_query') != (response IS NOT NULL)").isEmpty()
