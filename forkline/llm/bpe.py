@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -37,6 +37,10 @@ _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip")
 # In UTF-8, the last byte but one of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
 
+_SMALL_LETTERS, _MARKS = "abcdefghijklmnopqrstuvwxyzßàáâäçèéêëíîïñóôöùúûü", ".,;:!?#$%&*)"
+_PLAIN_CHUNK = re.compile(rf"([ \n]*[{_SMALL_LETTERS}{_SMALL_LETTERS.upper()}])([{_SMALL_LETTERS}]++)([{_MARKS}]*)")
+_PLAIN_SAMPLES = [(opening, _SMALL_LETTERS, mark) for opening in ("a", " É", "\nA") for mark in ("", *_MARKS)]
+
 # Runs of a batch's rows, each with its new columns.
 Converted = Iterator[tuple[slice, list[pa.Array]]]
 
@@ -185,9 +189,23 @@ class Vocabulary:
         pre_tokenize = steps.pre_tokenizer.pre_tokenize_str
         added = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
 
+        def split(text: str) -> list[str]:
+            return [word for word, _ in pre_tokenize(normalize(text))]
+
+        split_short, symbol_of_byte = cache(split), {byte: symbol for symbol, byte in _byte_of_symbol().items()}
+
+        def split_plain(opening: str, letters: str, marks: str) -> list[str]:
+            *blanks, first = split_short(opening)
+            return [*blanks, first + letters.encode().decode("latin-1").translate(symbol_of_byte), *split_short(marks)]
+
+        # The library is slow on many short texts. If this tokeniser leaves small letters as they are and
+        # ends a word at punctuation, only the two ends of a plain chunk need to pass through it.
+        takes_short_cut = all(split_plain(*parts) == split("".join(parts)) for parts in _PLAIN_SAMPLES)
+
         def words(chunk: str) -> list[str]:
             if not added.search(chunk):
-                return [word for word, _ in pre_tokenize(normalize(chunk))]
+                plain = takes_short_cut and _PLAIN_CHUNK.fullmatch(chunk)
+                return split_plain(*plain.groups()) if plain else split(chunk)
             if chunk in self.added:
                 return [self._symbol_of_added[chunk]]
             return [word for part in added.split(chunk) for word in words(part)]

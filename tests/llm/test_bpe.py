@@ -18,6 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_extras
 from tests.support import plan_of, rows_of
 
 TRICKY = [*" \n\t\u00a0\u2003\u3000\x85\x1c'sStΣİß1½é\u0301<|", "'ll", "  ", "</w>", "aaa", "<|endoftext|>", "the"]
+TRICKY += [" Größe", "í", ".", "?!"]
 
 
 def path_of(name: str) -> str:
