@@ -7,6 +7,7 @@ takes one more pass over the keys of the many rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from typing import Literal
 
@@ -49,11 +50,17 @@ def prepare_lookup(
         return counted.withColumn("_salt", salt).drop("_key", "_salts")
 
     # The salt follows from the row's content, so a task that is run again deals out the same rows.
-    dealt_out = salted(facts, F.pmod(F.xxhash64(*facts.columns), "_salts"))
+    dealt_out = salted(facts, F.pmod(_content_hash(facts), "_salts"))
     every_salt = F.expr("explode(sequence(0, _salts - 1))")
     return lambda table: dealt_out.join(salted(table, every_salt).hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    """Spark hashes neither maps nor variants, so rows that hold one are hashed as text."""
+    is_hashable = not re.search(r"[:<,](map<|variant[,>])", rows.schema.simpleString())
+    return F.xxhash64(F.struct("*") if is_hashable else F.struct("*").cast("string"))
+
+
 def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame:
     """The keys that hold more than one piece of the facts, with the number of pieces they hold.
 

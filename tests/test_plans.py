@@ -40,6 +40,12 @@ def test_lookup_equals_a_plain_join(skewed, labels, either_size, how):
     assert_same_rows(rows_of(lookup(skewed, labels, ["key"], how), *expected.columns), rows_of(expected))
 
 
+@pytest.mark.parametrize("extra", ["array(map('k', id))", "parse_json(string(id))", "id"])
+def test_a_salted_lookup_carries_columns_of_any_type_and_name(skewed, labels, as_if_large, extra):
+    facts = skewed.withColumn("odd.name", F.expr(extra))
+    assert lookup(facts, labels, ["key"], "left").agg(F.count("`odd.name`")).first()[0] == 30_000
+
+
 def test_lookup_broadcasts_a_small_table(skewed, labels):
     assert "BroadcastHashJoin" in plan_of(lookup(skewed, labels, ["key"]))
 
