@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from forkline.plans.stored import store
+from forkline.plans.stored import Stored, store
 from forkline.sources import storage
 
 PART_BYTES = 64 << 20
@@ -76,13 +76,17 @@ def _pack(entries: pa.Table) -> pa.Table:
 
 
 def build_digest_array(
-    entries: DataFrame, part_bytes: int = PART_BYTES, max_bytes: int = MAX_BYTES, digest: Digest = xxhash_digests
+    entries: DataFrame | Stored,
+    part_bytes: int = PART_BYTES,
+    max_bytes: int = MAX_BYTES,
+    digest: Digest = xxhash_digests,
 ) -> DigestArray:
     """Index rows by their column `key`, which must be unique and not null.
 
     Every executor gets a copy on its disk, so the rows are measured and refused beyond `max_bytes`.
     """
-    spark, table = entries.sparkSession, store(entries)
+    table = entries if isinstance(entries, Stored) else store(entries)
+    spark = table.rows.sparkSession
     if table.bytes > max_bytes:
         raise ValueError(f"The list takes {table.bytes} bytes on every executor, and {max_bytes} are allowed.")
     part_count = max(1, math.ceil(table.bytes / part_bytes))

@@ -1,4 +1,8 @@
-"""Judging URLs by allow and block lists of any length, without shuffling the pages."""
+"""Judging URLs by allow and block lists of any length.
+
+The lists become a sorted digest array that every executor maps into memory, so the pages are not
+shuffled. Lists that are measured to be too long for an executor's disk are joined to the pages instead.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forkline.llm.batches import with_fields
-from forkline.llm.digest_array import DigestArray, build_digest_array
+from forkline.llm.batches import spare_name, with_fields
+from forkline.llm.digest_array import MAX_BYTES, DigestArray, build_digest_array
+from forkline.plans.lookup import lookup
+from forkline.plans.stored import Stored, materialize, store
+from forkline.settings import Limit
 
 ALLOW, BLOCK = "allow", "block"
 
+# The most that the lists may take on each executor's disk.
+MAPPED_BYTES = Limit("spark.forkline.llm.mappedBytes", MAX_BYTES)
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _FIT = pa.schema(
     {"url": pa.int64(), "is_rule": pa.bool_(), "length": pa.int32(), "key": pa.string(), "verdict": pa.string()}
@@ -35,18 +45,26 @@ def filter_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None
     A null path in a rule is an empty one. Rules without a host or a known verdict are ignored.
     Every page gets one row, also a repeated one, and either list may be empty.
     """
-    entries = _entries(rules, blocklist)
-    index = build_digest_array(entries)
-    labels = entries.agg(F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\.")))).first()[0] or 1
+    entries = store(_entries(rules, blocklist), labels=F.max(_label_count(F.substring_index("key", "/", 1))))
+    host, path = (F.regexp_extract(F.coalesce(F.col(url), F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    parsed = pages.withColumns({"host": _lower(host), "path": path})
+    # No listed host has more labels than this, so longer tails of a URL's host need no probe.
+    tail = F.substring_index("host", ".", -(entries.figures["labels"] or 1))
+
+    room = MAPPED_BYTES.of(pages.sparkSession)
+    if entries.bytes > room:
+        return _judged_by_joins(parsed, tail, entries)
+    index = build_digest_array(entries, max_bytes=room)
 
     @F.arrow_udf("rule string, listed_as string, verdict string")
     def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         return _verdicts(_fits(index, hosts.cast(pa.string()), paths.cast(pa.string())), len(hosts))
 
-    host, path = (F.regexp_extract(F.coalesce(F.col(url), F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    parsed = pages.withColumns({"host": _lower(host), "path": path})
-    # No listed host has more labels than this, so longer tails of a URL's host need no probe.
-    return with_fields(parsed, judge.asNondeterministic()(F.substring_index("host", ".", -labels), "path"))
+    return with_fields(parsed, judge.asNondeterministic()(tail, "path"))
+
+
+def _label_count(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
 
 
 def _lower(host: Column) -> Column:
@@ -97,3 +115,26 @@ def _verdicts(fits: pa.Table, url_count: int) -> pa.StructArray:
         "verdict": best["verdict"].fill_null(ALLOW),
     }
     return pa.StructArray.from_arrays([column.combine_chunks() for column in columns.values()], names=list(columns))
+
+
+def _judged_by_joins(pages: DataFrame, tail: Column, entries: Stored) -> DataFrame:
+    """The same two probes as joins on the distinct addresses. A host that holds much of the crawl is salted."""
+    packed = pages.select(tail.alias("tail"), "path", F.struct("*").alias("page"))
+    addresses = materialize(packed.select("tail", "path").distinct())
+    hosts = addresses.withColumn("labels", F.explode(F.sequence(F.lit(1), _label_count(F.col("tail")))))
+    hosts = hosts.withColumn("key", F.expr("substring_index(tail, '.', -labels)"))
+    known = lookup(hosts, entries.bounding(entries.rows.select("key", "path_lengths")), ["key"])
+    probes = known.withColumn("length", F.explode("path_lengths"))
+    probes = materialize(probes.selectExpr("tail", "path", "labels", "key || left(path, length) AS key"))
+    fits = lookup(probes, entries.bounding(entries.rows.drop("path_lengths").dropna()), ["key"])
+
+    precedence = F.struct("is_rule", F.length("key"), "labels", "key", "verdict")
+    best = fits.groupBy("tail", "path").agg(F.max(precedence).alias("fit"))
+    name = spare_name(pages, "_fit")
+    judged, fit = lookup(packed, best, ["tail", "path"], "left").select("page.*", F.col("fit").alias(name)), F.col(name)
+    verdicts = {
+        "rule": F.when(fit["is_rule"], fit["key"]),
+        "listed_as": F.when(~fit["is_rule"], fit["key"]),
+        "verdict": F.coalesce(fit["verdict"], F.lit(ALLOW)),
+    }
+    return judged.withColumns(verdicts).drop(name)

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 
 from forkline.llm.digest_array import build_digest_array, xxhash_digests
-from forkline.llm.url_filter import filter_urls
+from forkline.llm.url_filter import MAPPED_BYTES, filter_urls
 from tests.llm.corpus import frame, with_extras
-from tests.support import plan_of, rows_of
+from tests.support import assert_same_rows, configured, plan_of, rows_of
 
 RULES = "host string, path string, verdict string"
 
@@ -56,6 +56,26 @@ def test_odd_urls_odd_rules_the_blocklist_and_clashing_columns(spark):
     assert rows_of(result, "url", "host", "path", "rule", "listed_as", "verdict") == cases
 
 
+def test_lists_too_long_to_map_give_the_same_verdicts_by_joins(spark, either_size):
+    rng = random.Random(2)
+
+    def address(depth):
+        host = ".".join(rng.choices(["a", "Ba", "c", ""], k=rng.randint(1, depth)))
+        return host, rng.choice([""] + ["/" + "".join(rng.choices("xé/", k=rng.randint(0, depth)))] * 7)
+
+    rules = frame(spark, RULES, [(*address(3), rng.choice(["allow", "block", None])) for _ in range(60)])
+    blocklist = frame(spark, "host string", [("a.a",), ("c",), ("ba",), (None,)])
+    urls = ["x://" + "".join(address(5)) for _ in range(600)] + ["x://a.c/x"] * 400 + [None, "", "x://", "x://d/"]
+    crawl = with_extras(pages(spark, urls), "tail", "page", "fit", "_fit", "_salt", "rule")
+    mapped = filter_urls(crawl, rules, blocklist)
+    with configured(spark, {MAPPED_BYTES.key: 0}):
+        joined = filter_urls(crawl, rules, blocklist)
+        assert filter_urls(pages(spark, []), rules).isEmpty()
+    assert joined.dtypes == mapped.dtypes and "ArrowEvalPython" not in plan_of(joined)
+    assert_same_rows(rows_of(joined), rows_of(mapped))
+    assert all(map(any, zip(*rows_of(mapped, "rule", "listed_as"))))
+
+
 def test_empty_lists_allow_all_and_empty_tables_stay_empty(spark):
     assert rows_of(filter_urls(pages(spark, ["x://a/"]), frame(spark, RULES, [])), "verdict") == [("allow",)]
     assert filter_urls(pages(spark, []), frame(spark, RULES, [("a", "/", "block")])).isEmpty()
