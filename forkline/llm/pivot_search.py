@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,14 @@ from forkline.plans.ranking import top_per_group
 from forkline.plans.stored import Stored, materialize, store
 from forkline.sources.storage import scratch_folder
 
+_FEWEST_PIVOTS, _MOST_PIVOTS = 32, 512
 _SAMPLE_PER_PIVOT = 64
 _REFINEMENTS = 8
 # Limits are raised by this share of their terms, so that rounding can never hide a result.
 _SLACK = 1e-7
 
+Figure = TypeVar("Figure", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -71,19 +75,21 @@ def _choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
 
 def build_index(
     vectors: DataFrame,
-    pivot_count: int = 32,
+    pivot_count: int | None = None,
     segment_size: int = 8192,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> PivotIndex:
     """Index all vectors. Only the pivots come from a sample, of 64 rows per pivot.
 
+    By default there is a pivot per segment's worth of vectors, but no fewer than 32 and no more than 512.
     Rows with a null id, and vectors that are null or hold a null or non-finite component, take no
     part. Of rows that share an id, the least vector counts. Shorter vectors are padded with zeros.
     Segments are cut by range, so a crowded pivot or a flood of equal vectors fills many of them.
     """
     items = store(_usable(vectors, id_column, vector_column), width=F.max(F.size("vector")))
     width = items.figures["width"] or 1
+    pivot_count = pivot_count or min(max(_FEWEST_PIVOTS, items.count // segment_size), _MOST_PIVOTS)
     sample = items.rows.orderBy(F.xxhash64("id")).limit(_SAMPLE_PER_PIVOT * pivot_count).toArrow()
     pivots = _choose_pivots(_matrix(sample["vector"], width), pivot_count)
 
@@ -99,13 +105,14 @@ def build_index(
             points, ids, distances = _matrix(run["vector"], width), run["id"].to_numpy(), run["distance"].to_numpy()
             bounds = {"inner": distances[0], "outer": distances[-1], "top_square": np.square(points).sum(axis=1).max()}
             content = {"ids": ids.tobytes(), "distances": distances.tobytes(), "points": points.tobytes()}
-            name = {"segment": ids[0], "pivot": run["pivot"][0].as_py()}
+            pivot = run["pivot"][0].as_py()
+            name = {"segment": ids[0], "pivot": pivot, "pivot_square": np.square(pivots[pivot]).sum()}
             yield pa.RecordBatch.from_pylist([name | bounds | content])
 
     key = ["pivot", "distance", "id"]
     keyed = items.rows.withColumn("key", key_of("vector")).select("key.*", "id", "vector")
     schema = (
-        "segment long, pivot long, inner double, outer double, top_square double,"
+        "segment long, pivot long, pivot_square double, inner double, outer double, top_square double,"
         " ids binary, distances binary, points binary"
     )
     packed = keyed.repartitionByRange(*key).sortWithinPartitions(*key).mapInArrow(pack, schema)
@@ -130,11 +137,16 @@ def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _ceiling(query_square: Column | np.ndarray, top_square: Column | np.ndarray, gap: Column | np.ndarray):
+def _ceiling(query_square: Figure, top_square: Figure, gap: Figure) -> Figure:
     """The highest inner product with a vector that lies at least `gap` away: 2 q·x = |q|² + |x|² - |q - x|²."""
     return (query_square + top_square) * (0.5 + _SLACK) - gap * gap * (0.5 - _SLACK)
 
 
+def _ball_ceiling(query_square: Figure, pivot_square: Figure, reach: Figure, outer: Figure) -> Figure:
+    """The highest inner product within `outer` of a pivot, q·p + |q| outer. It suits queries of any length."""
+    return _ceiling(query_square, pivot_square, reach) + query_square**0.5 * outer * (1 + _SLACK)
+
+
 def search(
     index: PivotIndex,
     queries: DataFrame,
@@ -143,26 +155,28 @@ def search(
     ring_size: int = 256,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    blocks_per_task: int = 64,
 ) -> DataFrame:
     """Each query's `k` highest inner products, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Ties go to the smaller id, and a query never finds the vector that has its own id. Queries are
     cleaned as indexed rows are, and one with fewer than `k` candidates gets them all. Scores are
     doubles, exact for whole numbers up to 2^53. A task holds one segment and about `block_size`
-    queries at a time, so neither side needs to fit into memory.
+    queries at a time, so neither side needs to fit into memory. A segment that more than
+    `blocks_per_task` blocks of queries want is copied to several tasks, and one that none wants stays put.
     """
     pivots = index.pivots
 
-    @F.arrow_udf("square double, reaches array<double>")
+    @F.arrow_udf("square double, favourite long, reaches array<double>")
     def locate(batch: pa.Array) -> pa.Array:
         points = _matrix(batch, pivots.shape[1])
         reaches = np.column_stack([np.linalg.norm(points - pivot, axis=1) for pivot in pivots])
-        return pa.StructArray.from_arrays([np.square(points).sum(axis=1), list(reaches)], ["square", "reaches"])
+        figures = np.square(points).sum(axis=1), np.argmax(points @ pivots.T, axis=1), list(reaches)
+        return pa.StructArray.from_arrays(figures, ["square", "favourite", "reaches"])
 
     # Components beyond the width of the index meet only zeros.
     asked = _usable(queries, id_column, vector_column).withColumn("vector", F.slice("vector", 1, pivots.shape[1]))
     asked = store(asked.withColumn("at", locate("vector")).select(F.col("id").alias("query_id"), "vector", "at.*"))
-    block = F.pmod(F.xxhash64("query_id"), F.lit(asked.count // block_size + 1))
     gap = F.greatest(F.col("reach") - F.col("outer"), F.col("inner") - F.col("reach"), F.lit(0.0))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,18 +185,16 @@ def search(
                 yield _expand_rings(segment, pivots[segment["pivot"].as_py()], k, ring_size)
 
     def visit(routes: DataFrame) -> DataFrame:
-        visitors = F.collect_list(F.struct("query_id", "vector", "floor")).alias("visitors")
-        blocks = routes.repartition("segment").groupBy("segment", block.alias("block")).agg(visitors)
-        met = blocks.join(index.segments.hint("merge"), "segment")
+        met = _with_visitors(index, routes, block_size, blocks_per_task)
         return met.mapInArrow(scan, "query_id long, vec_id long, score double")
 
     def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
-    # First each query searches the segment where it would itself be filed, which sets a floor under its results.
-    nearest = {"reach": F.array_min("reaches"), "pivot": F.array_position("reaches", F.array_min("reaches")) - 1}
+    # First each query searches one segment of the pivot that scores highest, which sets a floor under its results.
+    favoured = {"reach": F.get("reaches", F.col("favourite").cast("int")), "pivot": F.col("favourite")}
     home = F.min_by("segment", F.struct(gap, F.xxhash64("query_id", "segment"))).alias("home")
-    homes = lookup(asked.rows.withColumns(nearest), index.directory, ["pivot"]).groupBy("query_id").agg(home)
+    homes = lookup(asked.rows.withColumns(favoured), index.directory, ["pivot"]).groupBy("query_id").agg(home)
     housed = materialize(asked.rows.join(homes, "query_id", "left"))
     at_home = materialize(visit(housed.withColumns({"segment": F.col("home"), "floor": F.lit(-math.inf)})))
     floors = best(at_home).where(F.col("rank_no") == k).select("query_id", F.col("score").alias("floor"))
@@ -190,11 +202,28 @@ def search(
     floored = housed.join(floors, "query_id", "left").fillna({"floor": -math.inf})
     outward = floored.select("*", F.posexplode("reaches").alias("pivot", "reach")).drop("reaches")
     routes = lookup(outward.withColumn("pivot", F.col("pivot").cast("long")), index.directory, ["pivot"])
-    promising = _ceiling(F.col("square"), F.col("top_square"), gap) >= F.col("floor")
+    in_ball = _ball_ceiling(*map(F.col, ("square", "pivot_square", "reach", "outer")))
+    promising = F.least(_ceiling(F.col("square"), F.col("top_square"), gap), in_ball) >= F.col("floor")
     abroad = visit(routes.where(promising & ~F.col("segment").eqNullSafe(F.col("home"))))
     return best(at_home.unionByName(abroad)).select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
 
+def _with_visitors(index: PivotIndex, routes: DataFrame, block_size: int, blocks_per_task: int) -> DataFrame:
+    """A row per segment and block of the queries routed to it. Counting them first fills blocks and bounds tasks."""
+    needed = routes.groupBy("segment").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    loads = store(needed.withColumn("lanes", F.ceil(F.col("blocks") / blocks_per_task)))
+    blocks = (
+        lookup(routes.select("segment", "query_id", "vector", "floor"), loads, ["segment"])
+        .withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
+        .withColumn("lane", F.col("block") % F.col("lanes"))
+        .repartition("segment", "lane")
+        .groupBy("segment", "lane", "block")
+        .agg(F.collect_list(F.struct("query_id", "vector", "floor")).alias("visitors"))
+    )
+    copies = lookup(index.segments, loads, ["segment"]).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    return blocks.join(copies.hint("merge"), ["segment", "lane"])
+
+
 def _expand_rings(segment: pa.StructScalar, pivot: np.ndarray, k: int, ring_size: int) -> pa.RecordBatch:
     """The best `k` vectors of a segment for each of its visitors, as far as they reach the visitor's floor."""
     ids = np.frombuffer(segment["ids"].as_buffer(), np.int64)
@@ -205,9 +234,10 @@ def _expand_rings(segment: pa.StructScalar, pivot: np.ndarray, k: int, ring_size
 
     starts = np.arange(0, len(ids), ring_size)
     reach = np.linalg.norm(queries - pivot, axis=1, keepdims=True)
-    gaps = np.maximum(reach - np.maximum.reduceat(distances, starts), distances[starts] - reach).clip(min=0)
+    squares, outers = np.square(queries).sum(axis=1, keepdims=True), np.maximum.reduceat(distances, starts)
+    gaps = np.maximum(reach - outers, distances[starts] - reach).clip(min=0)
     top_squares = np.maximum.reduceat(np.square(points).sum(axis=1), starts)
-    ceilings = _ceiling(np.square(queries).sum(axis=1, keepdims=True), top_squares, gaps)
+    ceilings = np.minimum(_ceiling(squares, top_squares, gaps), _ball_ceiling(squares, pivot @ pivot, reach, outers))
 
     # A hit is the complex number score - i * (rank of its id), as numpy orders those by score and then by id.
     by_id = np.argsort(ids)

@@ -39,7 +39,7 @@ def test_results_equal_brute_force(spark, either_size, shape):
     points = np.floor(SHAPES[shape](np.random.default_rng(1))).astype(float)
     rows = vectors(spark, enumerate(points.tolist()))
     index = build_index(rows, pivot_count=6, segment_size=70)
-    found = search(index, rows.where("vec_id % 9 = 0"), k=5, block_size=40, ring_size=8)
+    found = search(index, rows.where("vec_id % 9 = 0"), k=5, block_size=40, ring_size=8, blocks_per_task=2)
     assert sorted(rows_of(found)) == list(brute_force(points, range(0, 900, 9), 5))
     assert index.segments.where("length(ids) > 8 * 70").isEmpty()
 
@@ -55,6 +55,19 @@ def test_the_bounds_keep_queries_away_from_far_segments(spark):
     assert 3 * traffic(tight / np.linalg.norm(tight, axis=1, keepdims=True)) < traffic(rng.normal(size=(2000, 64)))
 
 
+def test_short_queries_find_the_same_and_skip_as_much(spark):
+    points = np.floor(clustered(np.random.default_rng(3), 2000))
+    index = build_index(vectors(spark, enumerate(points.tolist())), segment_size=50)
+
+    def found(scale):
+        return search(index, vectors(spark, [(n, list(points[n] * scale)) for n in range(0, 2000, 10)]), k=3)
+
+    short = found(2**-10)
+    assert shuffled_rows(short) < 1.2 * shuffled_rows(found(1))
+    expected = [row[:3] for row in brute_force(points, range(0, 2000, 10), 3)]
+    assert sorted(rows_of(short, "query_id", "rank", "vec_id")) == expected
+
+
 def test_odd_vectors_repeated_ids_and_clashing_columns(spark):
     unusable = [(4, None), (5, [1, None]), (6, [math.nan, 1]), (7, [math.inf, 1]), (None, [9, 9])]
     rows = vectors(spark, [(0, [1, 2]), (0, [1, 2]), (1, [3]), (2, []), (3, [-1, -1]), (3, [5, 5]), *unusable])
