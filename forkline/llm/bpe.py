@@ -2,7 +2,8 @@
 
 If two bytes never stand side by side inside a token of the vocabulary, no merge can ever join them.
 The text can be cut there for certain, and the fragments merged independently and concatenated. They
-are short, so all distinct fragments of a slab are merged side by side in a few array operations.
+are short, so all distinct fragments of a slab are merged side by side in a few array operations. The
+rare one that is still long after many such rounds is finished on its own.
 
 Vocabularies are `tokenizer.json` files of byte-level BPE models. The `tokenizers` library supplies
 only the file's normaliser and pre-tokeniser, so that its Unicode tables apply.
@@ -12,8 +13,10 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache, cached_property
+from heapq import heapify, heappop, heappush
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -31,6 +34,8 @@ _SLAB_TOKENS = 1 << 19
 _CACHED_CHUNKS, _LONGEST_CACHED = 150_000, 64
 # The symbols that stand for bytes have code points below this.
 _SYMBOL_CODES = 324
+# Ordinary words are merged in far fewer rounds than this.
+_SHARED_ROUNDS = 64
 
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_IN_ADDED = ("single_word", "lstrip", "rstrip")
@@ -93,7 +98,7 @@ class MergeTable:
         tokens = fragments.flatten().to_numpy().copy()
         owners = pc.list_parent_indices(fragments).to_numpy().astype(np.int32)
         ranks, results = np.full(len(tokens), -1, np.int32), [(tokens[:0], owners[:0])]
-        while len(tokens):
+        while len(tokens) and len(results) <= _SHARED_ROUNDS:
             stale = np.flatnonzero(ranks < 0)
             ranks[stale] = self._rank_at(stale, tokens, owners)
             starts = np.flatnonzero(np.diff(owners, prepend=-1))
@@ -108,10 +113,41 @@ class MergeTable:
             ranks[places] = ranks[places - 1] = -1
             going[places + 1] = False
             tokens, owners, ranks = tokens[going], owners[going], ranks[going]
+        for start, stop in pairwise(np.flatnonzero(np.diff(owners, prepend=-1, append=-1))):
+            finished = self._finish(tokens[start:stop])
+            results.append((finished, owners[start : start + len(finished)]))
         tokens, owners = map(np.concatenate, zip(*results))
         starts = offsets_of(np.bincount(owners, minlength=len(fragments)))
         return _lists(starts, tokens[np.argsort(owners, kind="stable")])
 
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs[:-1].tolist(), self._ranks.tolist()))
+
+    def _finish(self, fragment: np.ndarray) -> np.ndarray:
+        """Merge one fragment through a queue of its pairs, where rounds would pass over all of it for every rank."""
+        # The tokens form a linked ring, closed by a -1. A token that was merged away becomes -1 too.
+        size, rank_of_pair = len(fragment), self._rank_of_pair.get
+        tokens = array("i", np.append(fragment, -1).astype(np.intc).tobytes())
+        after, before = array("i", chain(range(1, size + 1), [0])), array("i", chain([size], range(size)))
+
+        def rank_at(place: int) -> int | None:
+            return rank_of_pair(tokens[place] << 32 | tokens[after[place]])
+
+        queue = [rank * size + place for place in range(size) if (rank := rank_at(place)) is not None]
+        heapify(queue)
+        while queue:
+            rank, place = divmod(heappop(queue), size)
+            if rank_at(place) == rank:
+                gone = after[place]
+                tokens[place], tokens[gone] = self._merged[rank], -1
+                after[place], before[after[gone]] = after[gone], place
+                for changed in (before[place], place):
+                    if (rank := rank_at(changed)) is not None:
+                        heappush(queue, rank * size + changed)
+        merged = np.array(tokens, np.int32)
+        return merged[merged >= 0]
+
 
 class Vocabulary:
     """A byte-level BPE model as its training made it, so that each token comes from one merge of earlier ones."""

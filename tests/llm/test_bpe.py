@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -53,6 +54,17 @@ def test_words_are_cut_only_where_no_token_spans(word_ends):
     assert list(map(len, fragments.to_pylist())) == [5, 2, 1, 1] and list(first) == [0, 1, 4]
 
 
+def test_long_words_without_a_forced_boundary_take_near_linear_time(both):
+    vocabulary, library = both
+    rng = random.Random(2)
+    words = ["".join(rng.choices("etaoinshrdlu", k=length)) for length in (400_000, 3, 700, 150, 150)]
+    texts = [" ".join(words), words[2] + "z" * 999 + words[3], "".join(rng.choices("acgt", k=5000))]
+    started = time.process_time()
+    ids = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert time.process_time() - started < 8
+    assert ids == expected(library, texts)[0]
+
+
 def test_odd_long_and_repeated_texts_with_clashing_columns(spark, both):
     vocabulary, library = both
     rng = random.Random(1)
