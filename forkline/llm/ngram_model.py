@@ -78,11 +78,16 @@ def ngram_frequencies(texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
     words = Pieces.words(texts)
     grams, scales = _Grams(words), words.counts + _PRIOR_WORDS
     per_entry = offsets_of(np.bincount(grams.entries, minlength=len(words.vocabulary)))
-    used = pa.LargeListArray.from_arrays(per_entry, grams.inner[np.argsort(grams.entries)]).take(words.ids)
-    owners = np.concatenate([words.owners[pc.list_parent_indices(used)], words.owners[grams.pair_starts]])
-    cells = owners * _WIDTH + np.concatenate([used.flatten(), grams.pairs])
-    cells, counts = np.unique(np.append(cells, np.arange(len(texts)) * _WIDTH + _BIAS), return_counts=True)
-    owners, buckets = np.divmod(cells, _WIDTH)
+    # A text's words are counted before they are cut into n-grams, so memory follows its distinct words.
+    uses, times = np.unique(words.owners << 32 | words.ids, return_counts=True)
+    used = pa.LargeListArray.from_arrays(per_entry, grams.inner[np.argsort(grams.entries)]).take(uses & 0xFFFFFFFF)
+    use_of = pc.list_parent_indices(used).to_numpy()
+    in_words = (uses >> 32)[use_of] * _WIDTH + used.flatten().to_numpy(), times[use_of]
+    in_pairs = np.unique(words.owners[grams.pair_starts] * _WIDTH + grams.pairs, return_counts=True)
+    biases = np.arange(len(texts)) * _WIDTH + _BIAS, np.ones(len(texts))
+    cells, counts = map(np.concatenate, zip(in_words, in_pairs, biases))
+    cells, cell_of = np.unique(cells, return_inverse=True)
+    (owners, buckets), counts = np.divmod(cells, _WIDTH), np.bincount(cell_of, counts)
     frequencies = np.where(buckets == _BIAS, 1, counts / scales[owners]).astype(np.float32)
     starts = offsets_of(np.bincount(owners)).astype(np.int32)
     return pa.ListArray.from_arrays(starts, buckets.astype(np.int32)), pa.ListArray.from_arrays(starts, frequencies)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -91,6 +92,16 @@ def test_scoring_uses_the_features_of_training(model):
     assert model.margins(Pieces.words(texts)) == pytest.approx(features @ model.weights, rel=1e-4, abs=1e-4)
 
 
+def test_the_features_of_a_long_text_take_memory_by_its_distinct_words():
+    text = " ".join([prose(random.Random(1), 500)] * 1000)
+    tracemalloc.start()
+    try:
+        ngram_frequencies(pa.array([text]))
+        assert tracemalloc.get_traced_memory()[1] < 20 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_logistic_fit_recovers_planted_weights():
     rng = np.random.default_rng(0)
     features, weights = rng.normal(size=(20_000, 3)), np.array([2.0, -1.0, 0.0])
