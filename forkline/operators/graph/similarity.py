@@ -1,8 +1,9 @@
-"""Cities with a similar mix of cuisines, found by neighbour descent (Dong et al. 2011).
+"""Cities with a similar mix of cuisines.
 
-Cities that give a cuisine a similar weight are the first candidates. From there each city tries the
-neighbours of its neighbours, round by round. A round has a bounded number of pairs per city, and a
-pair is only two names until its cosine is worked out from the edges.
+Cities with the same mix are searched once, under the first of their names. A cheap guess comes first:
+cities that give a cuisine a similar weight, then their neighbours. Its last cosine plus the tolerance
+is a city's bar, and a join on cuisine finds every mix above that bar (prefix filtering, Bayardo et al.
+2007). A pair is only two names until its cosine is worked out from the edges.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from forkline.plans.lookup import lookup
 from forkline.plans.ranking import top_per_group
 from forkline.plans.running import ordered_slices
 from forkline.plans.stored import Stored, materialize, store
+from forkline.settings import shuffle_partitions
 
+# These shape only the guess. A poor guess makes the join longer, but the tolerance holds all the same.
 # In each cuisine's line-up a city first meets so many leaders, and so many cities just ahead of it.
 _LEADERS, _AHEAD = 6, 16
-# The descent follows this many neighbours per neighbour asked for, and starts from this many candidates for each.
+# The guess follows this many neighbours per neighbour asked for, and starts from this many candidates for each.
 _BREADTH, _SEEDS = 4, 3
-# It ends once a round brings no more than this share of all cities a gain beyond the tolerance.
-_RESTLESS_SHARE = 0.01
 
 _PAIR = ["city", "other_city"]
 
@@ -29,26 +30,48 @@ _PAIR = ["city", "other_city"]
 def similar_cities(edges: DataFrame, limit: int = 5, tolerance: float = 0.05) -> DataFrame:
     """For each city, `limit` others that are nearly the most similar, with the exact cosine of the two mixes.
 
-    No cosine exceeds 1, so a city whose last neighbour is within the tolerance of that stops searching.
+    For every city and at every rank, the cosine is at most `tolerance` below that of the true ranking.
+    A city gets fewer than `limit` only if fewer share a cuisine with it.
     """
     edges, breadth = materialize(edges.select("city", "cuisine", "weight")), _BREADTH * limit
-    norm = F.sqrt(F.sum(F.pow("weight", 2)))
-    sizes = store(edges.groupBy("city").agg(norm.alias("norm"), F.count("*").alias("size")))
+    profiles = store(_profiles(edges))
+    sizes = store(top_per_group(profiles.rows, ["mix"], ["city"], 1).drop("rank_no"))
     units = store(lookup(edges, sizes, ["city"]).selectExpr("city", "cuisine", "weight / norm AS unit"))
+    members = lookup(profiles.rows.selectExpr("mix", "city AS member"), sizes, ["mix"]).select("city", "member")
+    # A city is among the closest to its own mix, so each mix needs one more than the limit.
+    firsts = store(top_per_group(members, ["city"], ["member"], limit + 1).drop("rank_no"))
 
-    def improved(lists: DataFrame | None, candidates: DataFrame) -> DataFrame:
-        found = _cosines(candidates, sizes, units)
-        if lists is not None:
-            found = found.join(lists, _PAIR, "left_anti").unionByName(lists.drop("rank_no"))
-        return materialize(_closest(found, breadth))
+    def improved(lists: DataFrame, candidates: DataFrame) -> DataFrame:
+        found = _cosines(materialize(candidates.join(lists, _PAIR, "left_anti")), sizes, units)
+        return materialize(_closest(found.join(lists, _PAIR, "left_anti").unionByName(lists.drop("rank_no")), breadth))
 
-    lists = improved(None, _seeds(units, _SEEDS * breadth))
-    while True:
-        settled = lists.where((F.col("rank_no") == limit) & (F.col("similarity") >= 1 - tolerance))
-        candidates = _second_neighbours(lists, settled, breadth).join(lists, _PAIR, "left_anti")
-        earlier, lists = lists, improved(lists, candidates)
-        if _gainers(earlier, lists, limit, tolerance) <= _RESTLESS_SHARE * sizes.count:
-            return lists.where(F.col("rank_no") <= limit).select("city", "rank_no", "other_city", "similarity")
+    lists = materialize(_closest(_cosines(_seeds(units, _SEEDS * breadth), sizes, units), breadth))
+    settled = lists.where((F.col("rank_no") == limit) & (F.col("similarity") >= 1 - tolerance))
+    lists = improved(lists, _second_neighbours(lists, settled, breadth))
+    last = _with_copies(lists, firsts, limit + 1).where(F.col("rank_no") == limit + 1)
+    lists = improved(lists, _contenders(units, last.select("city", (F.col("similarity") + tolerance).alias("bar"))))
+
+    listed = lookup(members, _with_copies(lists, firsts, limit + 1), ["city"]).where("member != other_city")
+    closest = _closest(listed.selectExpr("member AS city", "other_city", "similarity"), limit)
+    return closest.select("city", "rank_no", "other_city", "similarity")
+
+
+def _profiles(edges: DataFrame) -> DataFrame:
+    """Each city's `norm` and `size`, and a digest `mix` that is equal where the weights are in equal proportion."""
+    cities = edges.groupBy("city").agg(
+        F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"),
+        F.max("weight").alias("heaviest"),
+        F.sort_array(F.collect_list(F.struct("cuisine", "weight"))).alias("menu"),
+    )
+    shares = F.expr("transform(menu, dish -> struct(dish.cuisine, dish.weight / heaviest AS share))")
+    return cities.select("city", "norm", F.size("menu").alias("size"), F.sha2(F.to_json(shares), 256).alias("mix"))
+
+
+def _with_copies(lists: DataFrame, firsts: Stored, count: int) -> DataFrame:
+    """The `count` cities closest to each mix, out of its own and those of the mixes that it lists."""
+    own = firsts.rows.withColumn("similarity", F.lit(1.0))
+    others = lookup(lists.where(F.col("rank_no") <= count), firsts.bounding(_as_other(firsts.rows)), ["other_city"])
+    return _closest(own.union(others.select(*own.columns)).withColumnRenamed("member", "other_city"), count)
 
 
 def _as_other(rows: DataFrame, *columns: str) -> DataFrame:
@@ -89,7 +112,8 @@ def _second_neighbours(lists: DataFrame, settled: DataFrame, breadth: int) -> Da
 
 def _cosines(pairs: DataFrame, sizes: Stored, units: Stored) -> DataFrame:
     """The `similarity` of each pair, in both directions. Only the cuisines of the smaller mix are looked up."""
-    other_sizes = sizes.bounding(_as_other(sizes.rows.drop("norm"), "size"))
+    sizes = sizes.bounding(sizes.rows.select("city", "size"))
+    other_sizes = sizes.bounding(_as_other(sizes.rows, "size"))
     sized = lookup(lookup(pairs, sizes, ["city"]), other_sizes, ["other_city"])
     leads = F.struct("size", "city") < F.struct(F.col("other_size").alias("size"), F.col("other_city").alias("city"))
     ends = (F.when(leads, F.col(one)).otherwise(F.col(other)).alias(one) for one, other in (_PAIR, reversed(_PAIR)))
@@ -99,8 +123,20 @@ def _cosines(pairs: DataFrame, sizes: Stored, units: Stored) -> DataFrame:
     return shared.groupBy(*_PAIR).agg(_dot_product()).selectExpr(both_ways, "similarity").toDF(*_PAIR, "similarity")
 
 
-def _gainers(earlier: DataFrame, later: DataFrame, limit: int, tolerance: float) -> int:
-    """How many cities gained more than the tolerance at some rank up to the limit."""
-    before = earlier.select("city", "rank_no", F.col("similarity").alias("before"))
-    compared = later.where(F.col("rank_no") <= limit).join(before, ["city", "rank_no"], "left")
-    return compared.where(F.col("similarity") - F.zeroifnull("before") > tolerance).select("city").distinct().count()
+def _contenders(units: Stored, bars: DataFrame) -> DataFrame:
+    """Every pair whose cosine can exceed the `bar` of its first city. A city without one has a bar of 0.
+
+    Picture each mix in order from rare to common cuisines, with `rest` the norm of what follows a cuisine.
+    At the first cuisine that two mixes share, their cosine is at most unit * other_unit + rest * other_rest.
+    So a city need not ask about its commonest cuisines, whose norm together stays below its bar.
+    """
+    served = units.summary(units.rows.groupBy("cuisine").agg(F.count("*").alias("mixes")))
+    commoner = Window.partitionBy("city").orderBy(F.desc("mixes"), "cuisine").rowsBetween(Window.unboundedPreceding, -1)
+    rest = F.sqrt(F.zeroifnull(F.sum(F.pow("unit", 2)).over(commoner)))
+    entries = store(lookup(units.rows, served, ["cuisine"]).select(*units.rows.columns, rest.alias("rest")))
+
+    asking = lookup(entries.rows, bars, ["city"], "left").fillna({"bar": 0.0}).where("hypot(unit, rest) > bar")
+    # The join multiplies rows, so even a few are spread over all tasks.
+    asking = asking.repartition(shuffle_partitions(bars.sparkSession), "city")
+    met = lookup(asking, entries.bounding(_as_other(entries.rows, "unit", "rest")), ["cuisine"])
+    return met.where("city != other_city AND unit * other_unit + rest * other_rest > bar").select(*_PAIR).distinct()

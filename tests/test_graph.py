@@ -92,3 +92,35 @@ def test_similar_cities_are_nearly_the_most_similar(spark, tolerance):
     assert found.pop("Twin") == found.pop("") == []
     shortfalls = [max(cosines[city].drop(city).nlargest(5) - best) for city, best in found.items()]
     assert np.mean(np.array(shortfalls) <= tolerance) >= 0.985
+
+
+def town_weights(towns: int, cuisines: int) -> Counter:
+    """Towns with one to three equally common cuisines, so that many have the same mix."""
+    rng = Random(22)
+    return Counter((f"town {n}", f"fare {k}") for n in range(towns) for k in rng.sample(range(cuisines), 1 + n % 3))
+
+
+def shortfalls_of(result, weights: Counter) -> np.ndarray:
+    """Per city, the most that a rank lies below the true ranking. The cosines given must be exact."""
+    mixes = pd.Series(weights).unstack(fill_value=0)
+    units = mixes.to_numpy() / np.linalg.norm(mixes, axis=1, keepdims=True)
+    cosines = units @ units.T
+    np.fill_diagonal(cosines, 0)
+    rows, found = result.toPandas(), np.zeros((len(units), 5))
+    cities, others = mixes.index.get_indexer(rows.city), mixes.index.get_indexer(rows.other_city)
+    assert np.allclose(rows.similarity, cosines[cities, others]) and not rows.duplicated(["city", "other_city"]).any()
+    found[cities, rows.rank_no - 1] = rows.similarity
+    return (-np.sort(-cosines, axis=1)[:, :5] - found).max(axis=1)
+
+
+def test_towns_with_the_same_mix_do_not_crowd_out_real_neighbours(spark):
+    weights = town_weights(5000, 50)
+    assert shortfalls_of(similar_cities(cuisine_graph(spark, weights)), weights).max() <= 0.05
+
+
+def test_without_tolerance_similar_cities_are_exact_even_after_a_poor_guess(spark, as_if_large, monkeypatch):
+    for name in ("_LEADERS", "_AHEAD", "_BREADTH", "_SEEDS"):
+        monkeypatch.setattr(f"forkline.operators.graph.similarity.{name}", 1)
+    weights = regional_weights(60) + town_weights(150, 6)
+    weights.update({(f"{city} doubled", cuisine): 2 * weight for (city, cuisine), weight in weights.items()})
+    assert shortfalls_of(similar_cities(cuisine_graph(spark, weights), tolerance=0), weights).max() < 1e-9
