@@ -36,7 +36,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop as many of the lowest-ranked documents as are expected to be poor. Ties stay; null ranks as empty."""
+    """Drop as many of the lowest-ranked documents as are expected to be poor.
+
+    Documents tied on the cut all go if most of them lie below it, and all stay otherwise. Null ranks as empty.
+    """
     ranker = queries.trained_ranker(spark, data_dir)
     return cut_at_quantile(rank_documents(_packed(docs), ranker, text="row.text"), ranker).where("kept").select("row.*")
 

@@ -119,18 +119,22 @@ def rank_documents(documents: DataFrame, ranker: Ranker, text: str = "text") ->
 def cut_at_quantile(ranked: DataFrame, ranker: Ranker, share: float | None = None, pass_mark: float = 0.7) -> DataFrame:
     """Reject the weakest `share` of all ranked rows: add a `score` from 0 to 1, and `kept`.
 
-    The cut is the exact quantile of all strengths, and rows tied with it are kept. By default the
+    The cut is the exact quantile of all strengths, and rows tied with it stay together. By default the
     share is that of the losers which the ranker expects among these rows, so a corpus that is clean
-    already loses next to nothing. The score is the Bradley-Terry chance of beating one fixed rival,
-    chosen so that a document on the cut scores `pass_mark`.
+    already loses next to nothing; the tied rows go if most of them lie within that share. A share
+    that is given is a ceiling, so the tied rows are kept. The score is the Bradley-Terry chance of
+    beating one fixed rival, chosen so that the weakest document kept scores `pass_mark`.
 
     The rows are stored so that they are ranked only once: select the columns you need first.
     """
     ranked = materialize(ranked)
     histogram = ranked.groupBy("strength").agg(F.count("*").alias("rows")).toArrow().sort_by("strength")
     strengths, counts = histogram["strength"].to_numpy(), histogram["rows"].to_numpy()
-    rejected = counts @ ranker.doubts(strengths) if share is None else share * counts.sum()
+    if share is None:
+        first_kept = np.searchsorted(np.cumsum(counts) - counts / 2, counts @ ranker.doubts(strengths))
+    else:
+        first_kept = np.searchsorted(np.cumsum(counts), round(share * counts.sum()), side="right")
     candidates = np.append(strengths, strengths.max(initial=-_MAX_STRENGTH) + 10.0**-_DECIMALS)
-    cut = float(candidates[np.searchsorted(np.cumsum(counts), round(rejected), side="right")])
+    cut = float(candidates[first_kept])
     score = pass_mark / (pass_mark + (1 - pass_mark) * F.exp(cut - F.col("strength")))
     return ranked.withColumns({"score": score, "kept": F.col("strength") >= cut})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -144,6 +145,14 @@ def test_a_given_share_is_cut_exactly_and_ties_stay_together(spark, ranker, shar
     assert ranking.cut_at_quantile(ranked, ranker, share).where("kept AND score >= 0.7").count() == kept
 
 
+@pytest.mark.parametrize(("doubt", "copies", "kept"), [(0.99, 1, 0), (0.99, 1000, 0), (0.6, 50, 0), (0.4, 50, 50)])
+def test_copies_on_the_cut_go_if_most_of_them_are_expected_to_be_poor(spark, doubt, copies, kept):
+    ranker = ranking.Ranker(np.ones(1), SimpleNamespace(log_odds=lambda strengths: strengths))
+    ranked = frame(spark, "strength double", [(float(np.log(1 / doubt - 1)),)] * copies + [(9.0,)] * 200)
+    scored = ranking.cut_at_quantile(ranked, ranker)
+    assert scored.where("kept").count() == scored.where("score >= 0.7").count() == 200 + kept
+
+
 def test_scores_depend_on_the_text_alone_and_odd_texts_have_one(spark, ranker):
     rows = documents(spark, [*ODD_TEXTS, prose(random.Random(8), 250_000)] * 2)
     scored = ranking.cut_at_quantile(ranking.rank_documents(rows, ranker), ranker)
