@@ -23,6 +23,8 @@ from forkline.sources import storage
 
 BOOSTED_TREES = 50
 FOREST_TREES = 100
+# Bins hold equal numbers of rows, so Spark's default of 32 lumps the whole long tail of votes together.
+FOREST_BINS = 64
 _COMMON = {"labelCol": "rating", "weightCol": "weight", "seed": SEED, "checkpointInterval": 10}
 
 
@@ -33,7 +35,7 @@ def boosted_trees(depth: int = 5) -> GBTRegressor:
 def random_forest() -> RandomForestRegressor:
     """Each row remembers its node in every tree, so that no level has to walk down from the roots again."""
     forest = RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=10, featureSubsetStrategy="all", **_COMMON)
-    return forest.setCacheNodeIds(True)
+    return forest.setMaxBins(FOREST_BINS).setCacheNodeIds(True)
 
 
 def single_tree(depth: int) -> DecisionTreeRegressor:

@@ -120,6 +120,14 @@ def test_the_forest_learns_a_spike_at_one_vote_count(spark):
     assert predicted == pytest.approx([1, 1, 1, 5, 1, 1], abs=0.05)
 
 
+def test_the_forest_tells_the_most_voted_listings_from_those_just_below(spark):
+    rows = spark.range(6400).selectExpr(
+        "id AS restaurant_id", "double(id) AS votes", "500D AS cost", "if(id < 6300, 4D, 4.5D) AS rating"
+    )
+    predicted = predictions_of(trees.fit_forest(rows), rows.where("restaurant_id IN (6250, 6350)"))
+    assert predicted == pytest.approx([4, 4.5], abs=0.05)
+
+
 def test_on_thousands_of_distinct_values_the_fits_agree_with_plain_spark_ml(spark):
     rng = Random(42)
     points = [(rng.randrange(5000), rng.randrange(5000)) for _ in range(3000)]
