@@ -1,30 +1,39 @@
 """Cities with a similar mix of cuisines.
 
 Cities with the same mix are searched once, under the first of their names. A cheap guess comes first:
-cities that give a cuisine a similar weight, then their neighbours. Its last cosine plus the tolerance
-is a city's bar, and a join on cuisine finds every mix above that bar (prefix filtering, Bayardo et al.
-2007). A pair is only two names until its cosine is worked out from the edges.
+cities that give a cuisine a similar weight. It settles a city whose last cosine is within the tolerance
+of 1. The others are searched exactly, one block of cities against another. A task works out the cosines
+of its two blocks and gives back only each city's closest, so the pairs themselves are never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from forkline.functions.numbers import for_ranking
+from forkline.functions.numbers import RANKING_DECIMALS, for_ranking
 from forkline.plans.lookup import lookup
 from forkline.plans.ranking import top_per_group
 from forkline.plans.running import ordered_slices
 from forkline.plans.stored import Stored, materialize, store
-from forkline.settings import shuffle_partitions
+from forkline.settings import BLOCK_EDGES
 
-# These shape only the guess. A poor guess makes the join longer, but the tolerance holds all the same.
+# These shape only the guess. A poor guess makes the search longer, but the tolerance holds all the same.
 # In each cuisine's line-up a city first meets so many leaders, and so many cities just ahead of it.
 _LEADERS, _AHEAD = 6, 16
-# The guess follows this many neighbours per neighbour asked for, and starts from this many candidates for each.
+# The guess keeps this many neighbours per neighbour asked for, and starts from this many candidates for each.
 _BREADTH, _SEEDS = 4, 3
 
 _PAIR = ["city", "other_city"]
+# A cuisine that this share of a block's cities serve is multiplied as a matrix column; rarer ones pair by pair.
+_COMMON_SHARE = 1 / 32
+# A task holds about this many cosines at a time.
+_STEP_COSINES = 1_000_000
 
 
 def similar_cities(edges: DataFrame, limit: int = 5, tolerance: float = 0.05) -> DataFrame:
@@ -41,15 +50,10 @@ def similar_cities(edges: DataFrame, limit: int = 5, tolerance: float = 0.05) ->
     # A city is among the closest to its own mix, so each mix needs one more than the limit.
     firsts = store(top_per_group(members, ["city"], ["member"], limit + 1).drop("rank_no"))
 
-    def improved(lists: DataFrame, candidates: DataFrame) -> DataFrame:
-        found = _cosines(materialize(candidates.join(lists, _PAIR, "left_anti")), sizes, units)
-        return materialize(_closest(found.join(lists, _PAIR, "left_anti").unionByName(lists.drop("rank_no")), breadth))
-
-    lists = materialize(_closest(_cosines(_seeds(units, _SEEDS * breadth), sizes, units), breadth))
-    settled = lists.where((F.col("rank_no") == limit) & (F.col("similarity") >= 1 - tolerance))
-    lists = improved(lists, _second_neighbours(lists, settled, breadth))
-    last = _with_copies(lists, firsts, limit + 1).where(F.col("rank_no") == limit + 1)
-    lists = improved(lists, _contenders(units, last.select("city", (F.col("similarity") + tolerance).alias("bar"))))
+    guessed = materialize(_closest(_cosines(_seeds(units, _SEEDS * breadth), sizes, units), breadth))
+    settled = guessed.where((F.col("rank_no") == limit) & (F.col("similarity") >= 1 - tolerance))
+    found = _searched(units, settled, limit + 1).unionByName(guessed.drop("rank_no"))
+    lists = materialize(_closest(found.groupBy(*_PAIR).agg(F.max("similarity").alias("similarity")), limit + 1))
 
     listed = lookup(members, _with_copies(lists, firsts, limit + 1), ["city"]).where("member != other_city")
     closest = _closest(listed.selectExpr("member AS city", "other_city", "similarity"), limit)
@@ -101,15 +105,6 @@ def _seeds(units: Stored, count: int) -> DataFrame:
     return _closest(met.groupBy(*_PAIR).agg(_dot_product()), count).select(*_PAIR)
 
 
-def _second_neighbours(lists: DataFrame, settled: DataFrame, breadth: int) -> DataFrame:
-    """A city's neighbours are those that it lists and the closest of those that list it."""
-    listed_by = _closest(lists.selectExpr("other_city AS city", "city AS other_city", "similarity"), breadth)
-    near = store(lists.select(*_PAIR).union(listed_by.select(*_PAIR)).distinct())
-    first_steps = near.rows.join(settled, "city", "left_anti").toDF("city", "via")
-    second_steps = lookup(first_steps, near.bounding(near.rows.toDF("via", "other_city")), ["via"])
-    return second_steps.where("city != other_city").select(*_PAIR).distinct()
-
-
 def _cosines(pairs: DataFrame, sizes: Stored, units: Stored) -> DataFrame:
     """The `similarity` of each pair, in both directions. Only the cuisines of the smaller mix are looked up."""
     sizes = sizes.bounding(sizes.rows.select("city", "size"))
@@ -123,20 +118,55 @@ def _cosines(pairs: DataFrame, sizes: Stored, units: Stored) -> DataFrame:
     return shared.groupBy(*_PAIR).agg(_dot_product()).selectExpr(both_ways, "similarity").toDF(*_PAIR, "similarity")
 
 
-def _contenders(units: Stored, bars: DataFrame) -> DataFrame:
-    """Every pair whose cosine can exceed the `bar` of its first city. A city without one has a bar of 0.
-
-    Picture each mix in order from rare to common cuisines, with `rest` the norm of what follows a cuisine.
-    At the first cuisine that two mixes share, their cosine is at most unit * other_unit + rest * other_rest.
-    So a city need not ask about its commonest cuisines, whose norm together stays below its bar.
-    """
-    served = units.summary(units.rows.groupBy("cuisine").agg(F.count("*").alias("mixes")))
-    commoner = Window.partitionBy("city").orderBy(F.desc("mixes"), "cuisine").rowsBetween(Window.unboundedPreceding, -1)
-    rest = F.sqrt(F.zeroifnull(F.sum(F.pow("unit", 2)).over(commoner)))
-    entries = store(lookup(units.rows, served, ["cuisine"]).select(*units.rows.columns, rest.alias("rest")))
-
-    asking = lookup(entries.rows, bars, ["city"], "left").fillna({"bar": 0.0}).where("hypot(unit, rest) > bar")
-    # The join multiplies rows, so even a few are spread over all tasks.
-    asking = asking.repartition(shuffle_partitions(bars.sparkSession), "city")
-    met = lookup(asking, entries.bounding(_as_other(entries.rows, "unit", "rest")), ["cuisine"])
-    return met.where("city != other_city AND unit * other_unit + rest * other_rest > bar").select(*_PAIR).distinct()
+def _searched(units: Stored, settled: DataFrame, count: int) -> DataFrame:
+    """Each city's `count` closest in every block of cities. Two settled cities are not compared."""
+    spark = settled.sparkSession
+    blocks = math.ceil(max(units.count / BLOCK_EDGES.of(spark), math.sqrt(spark.sparkContext.defaultParallelism)))
+    marked = lookup(units.rows, settled.selectExpr("city", "true AS is_settled"), ["city"], "left").fillna(False)
+    edges = marked.withColumn("home", F.pmod(F.xxhash64("city"), F.lit(blocks)))
+    # An edge goes only to the blocks in which some city serves its cuisine.
+    sent = lookup(edges, edges.selectExpr("cuisine", "home AS away").distinct(), ["cuisine"])
+
+    def side(asking_block: str, offered_block: str) -> GroupedData:
+        tile = F.col(asking_block) * blocks + F.col(offered_block)
+        return sent.select(tile.alias("tile"), *(F.col(name).alias(name) for name in marked.columns)).groupBy("tile")
+
+    def compare(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        found = [
+            *_closest_offered(asking[~asking.is_settled], offered, count),
+            *_closest_offered(asking[asking.is_settled], offered[~offered.is_settled], count),
+        ]
+        return pd.concat(found) if found else pd.DataFrame()
+
+    tiles = side("home", "away").cogroup(side("away", "home"))
+    return tiles.applyInPandas(compare, "city string, other_city string, similarity double")
+
+
+def _closest_offered(asking: pd.DataFrame, offered: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:
+    """From the edges of two blocks, each asking city's `count` closest offered ones, a few cities at a time."""
+    if asking.empty or offered.empty:
+        return
+    (row, cities), (column, others) = (pd.factorize(edges.city, sort=True) for edges in (asking, offered))
+    cuisine, cuisines = pd.factorize(offered.cuisine, sort=True)
+    asking = pd.DataFrame({"place": row, "cuisine": cuisines.get_indexer(asking.cuisine), "unit": asking.unit})
+    offered = pd.DataFrame({"place": column, "cuisine": cuisine, "unit": offered.unit})
+    common = pd.Index(np.flatnonzero(np.bincount(cuisine) >= _COMMON_SHARE * len(others)))
+
+    def matrix(edges: pd.DataFrame) -> np.ndarray:
+        units, edges = np.zeros((edges.place.max() + 1, len(common))), edges[edges.cuisine.isin(common)]
+        units[edges.place, common.get_indexer(edges.cuisine)] = edges.unit
+        return units
+
+    menus, rare, itself = matrix(offered).T, offered[~offered.cuisine.isin(common)], others.get_indexer(cities)
+    step, last = math.ceil(_STEP_COSINES / max(menus.shape)), -min(count, len(others))
+    for start, edges in asking.assign(place=row % step).groupby(row - row % step):
+        cosines, met, own = matrix(edges) @ menus, edges.merge(rare, on="cuisine"), itself[start : start + step]
+        np.add.at(cosines, (met.place_x.to_numpy(), met.place_y.to_numpy()), (met.unit_x * met.unit_y).to_numpy())
+        cosines[own >= 0, own[own >= 0]] = 0
+        ranked = cosines.round(RANKING_DECIMALS)
+        near = np.nonzero((ranked >= np.partition(ranked, last)[:, [last]]) & (cosines > 0))
+        ones, twos = np.array(near)[:, np.lexsort((-ranked[near], near[0]))]
+        is_first = np.arange(len(ones)) - np.searchsorted(ones, ones) < count
+        ones, twos = ones[is_first], twos[is_first]
+        pairs = pd.DataFrame({"city": cities[start + ones], "other_city": others[twos]})
+        yield pairs.assign(similarity=cosines[ones, twos])

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import os
+import tempfile
+from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
 
 from forkline import settings
@@ -62,3 +65,11 @@ def either_size(request):
 @pytest.fixture
 def run(spark, tmp_path) -> StreamRun:
     return StreamRun(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def most_rows_stored(tmp_path_factory, monkeypatch) -> Callable[[], int]:
+    """The rows of the largest intermediate table that the test has stored so far."""
+    root = tmp_path_factory.mktemp("stored")
+    monkeypatch.setattr("forkline.plans.stored.scratch_folder", lambda _: tempfile.mkdtemp(dir=root))
+    return lambda: max(ds.dataset(folder).count_rows() for folder in root.iterdir())

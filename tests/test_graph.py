@@ -14,7 +14,8 @@ from forkline.operators.graph.communities import communities
 from forkline.operators.graph.components import connected_components
 from forkline.operators.graph.pagerank import pagerank
 from forkline.operators.graph.similarity import similar_cities
-from tests.support import assert_same_rows, rows_of
+from forkline.settings import BLOCK_EDGES
+from tests.support import assert_same_rows, configured, rows_of
 
 
 def cuisine_graph(spark, weights: Counter):
@@ -124,3 +125,13 @@ def test_without_tolerance_similar_cities_are_exact_even_after_a_poor_guess(spar
     weights = regional_weights(60) + town_weights(150, 6)
     weights.update({(f"{city} doubled", cuisine): 2 * weight for (city, cuisine), weight in weights.items()})
     assert shortfalls_of(similar_cities(cuisine_graph(spark, weights), tolerance=0), weights).max() < 1e-9
+
+
+def test_towns_that_all_share_cuisines_are_compared_without_storing_their_pairs(spark, most_rows_stored):
+    rng, towns = Random(23), 600
+    menus = [[*rng.sample(range(30), 10), rng.randrange(30, 200)] for _ in range(towns)]
+    weights = Counter((f"town {n}", f"fare {k}") for n, menu in enumerate(menus) for k in menu)
+    with configured(spark, {BLOCK_EDGES.key: 1500}):
+        result = similar_cities(cuisine_graph(spark, weights))
+    assert most_rows_stored() <= 60 * towns
+    assert shortfalls_of(result, weights).max() < 1e-9
