@@ -271,6 +271,15 @@ def test_every_city_gets_the_five_best_of_all_cuisines_that_it_lacks(spark):
     assert len(found) == 5 * 24 and found == best_five(spark.createDataFrame(lacking, ["city", "cuisine"]))
 
 
+def test_cuisines_are_suggested_without_storing_the_pairs_of_towns(spark, most_rows_stored):
+    rng, towns = Random(44), 600
+    menus = {f"town {n}": [f"fare {k}" for k in rng.sample(range(30), 10)] for n in range(towns)}
+    listed = [{"city": town, "cuisines": ", ".join(menu), "rating": rng.uniform(1, 5)} for town, menu in menus.items()]
+    suggested = rows_of(suggestions.suggest_cuisines(restaurants(spark, listed)), "city", "cuisine")
+    assert len(set(suggested)) == 5 * towns and not any(cuisine in menus[town] for town, cuisine in suggested)
+    assert most_rows_stored() <= 60 * towns
+
+
 def test_every_answer_leaves_an_unsent_event_while_the_broker_is_down(spark, awkward_dir, few_trees):
     unsent = serving.serve_while_broker_down(spark, str(awkward_dir))
     _, counts = run_sql(definitions.statements()["recommend_match_counts"], str(awkward_dir))
