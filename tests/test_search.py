@@ -134,7 +134,7 @@ def test_exposure(inputs, ranked, either_size):
 
 
 def tile_sizes(requests, catalog) -> list[tuple[int, int]]:
-    """The cells and the searches that are shuffled to each tile."""
+    """The listings and the searches that are shuffled to each tile."""
     searches = store(distinct_searches(with_search(requests)))
     tiles = lay_out(Catalog.of(catalog).members(searches.rows), searches)
     return rows_of(tiles.apply(lambda a, b: pa.table({"a": [len(a)], "b": [len(b)]}), "a long, b long"))
@@ -168,6 +168,20 @@ def test_doubling_a_hot_city_and_its_searches_doubles_the_shuffled_rows(spark):
         assert shuffled(8000) / shuffled(4000) == pytest.approx(2, abs=0.1)
 
 
+@pytest.fixture
+def overlapping_pools(spark):
+    """Ten requests with different patterns, each of which is found in all 200 listings."""
+    asked = [
+        {"request_id": n, "city": "Alby", "budget": 1000, "min_rating": 0.0, "cuisine": f"Soup|Fare {n}"}
+        for n in range(10)
+    ]
+    return table(spark, "recommend_requests", asked), restaurants(spark, [{"votes": n} for n in range(200)])
+
+
+def test_a_listing_is_shuffled_once_however_many_patterns_find_it(overlapping_pools):
+    assert tile_sizes(*overlapping_pools) == [(200, 10)]
+
+
 def test_a_standing_catalog_offers_only_the_buckets_of_the_cities_asked(spark, inputs):
     requests, catalog = inputs
     part = StandingCatalog(catalog).around(requests.where("city = 'Brill'"))
