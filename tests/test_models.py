@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from forkline.jobs import training
-from forkline.ml import context, datasets, segments, suggestions, trees, validation
+from forkline.ml import bins, context, datasets, segments, suggestions, trees, validation
 from forkline.queries import definitions, inputs, models, serving, streams
 from tests.support import LISTING, assert_same_rows, at, event, message_rows, restaurants, rows_of, run_sql, write_file
 
@@ -149,6 +150,43 @@ def test_the_forest_does_not_depend_on_how_its_rows_are_partitioned(spark, plant
     assert first.tolist() == second.tolist()
 
 
+@pytest.fixture
+def forest_inputs(monkeypatch) -> list[tuple[int, int]]:
+    """For each forest that the test fits: how many examples it walks through, and how many rows they stand for."""
+    seen, fit = [], RandomForestRegressor.fit
+
+    def counted(forest, examples):
+        seen.append(tuple(examples.agg(F.count("*"), F.sum("weight")).first()))
+        return fit(forest, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", counted)
+    return seen
+
+
+def many_with_a_spike(spark, count: int):
+    """Six vote counts, of which only 3 is rated well."""
+    return spark.range(count).selectExpr(
+        "id AS restaurant_id", "double(id % 6) AS votes", "500D AS cost", "if(id % 6 = 3, 5D, 1D) AS rating"
+    )
+
+
+def test_cross_validation_of_many_rows_fits_each_forest_on_few_bundles_of_them_all(spark, forest_inputs):
+    errors = validation.compare_models(many_with_a_spike(spark, 450_000), {"forest": trees.random_forest}).toPandas()
+    assert max(examples for examples, _ in forest_inputs) < 1000
+    assert sorted(rows for _, rows in forest_inputs) == sorted(450_000 - errors.test_rows)
+    assert errors.rmse.max() < 1e-6
+
+
+@pytest.mark.parametrize("votes", ["floor(pow(id / 1000, 4))", "if(id < 20, id, 20)"])
+def test_bins_part_the_values_where_a_spark_tree_can(spark, votes):
+    rows = spark.range(6000).selectExpr(f"double({votes}) AS votes", "500D AS cost", f"double({votes}) AS rating")
+    tree = plain_fit(trees.single_tree(depth=20).setMaxBins(trees.FOREST_BINS), rows)
+    asked = spark.range(-2, 3000).selectExpr("id / 2 AS votes", "500D AS cost")
+    binned = bins.fit_bins(rows, trees.FOREST_BINS).transform(asked)
+    parts = set(rows_of(tree.transform(binned), "votes_bin", "prediction"))
+    assert len(parts) == len({number for number, _ in parts}) == len({leaf for _, leaf in parts})
+
+
 def test_without_rated_restaurants_there_are_no_rows(spark):
     unrated = restaurants(spark, [{"rating": 0}])
     assert validation.surprises(unrated).isEmpty() and context.compare_with_base(unrated).isEmpty()
