@@ -187,6 +187,27 @@ def test_bins_part_the_values_where_a_spark_tree_can(spark, votes):
     assert len(parts) == len({number for number, _ in parts}) == len({leaf for _, leaf in parts})
 
 
+def test_a_forest_of_many_rows_scores_any_request_without_walking_them_all(spark, forest_inputs):
+    forest = trees.fit_forest(many_with_a_spike(spark, 300_000))
+    asked = [(2, 500), (3, 500), (4, 500), (3, -5), (10**12, 10**12), (-1, 0), (None, 500), (3, None)]
+    predicted = rows_of(trees.predict(forest, spark.createDataFrame(asked, "votes long, cost long")))
+    expected = [1.0, 5.0, 1.0, 5.0, 1.0, 1.0, None, None]
+    assert_same_rows(predicted, [(*pair, rating) for pair, rating in zip(asked, expected, strict=True)])
+    assert forest_inputs == [(6 * 64, 300_000)]
+
+
+def test_a_forest_of_bundles_agrees_with_one_of_rows_and_with_a_rerun(spark):
+    rows = spark.range(40_000, numPartitions=4).selectExpr(
+        "id AS restaurant_id", "double(id % 20) AS votes", "100D * (id % 7) AS cost"
+    )
+    rows = rows.withColumn("rating", F.expr("log1p(votes) + cost / 500 + 0.3 * randn(1)"))
+    first, second = (
+        predictions_of(trees.fit_bundled(trees.random_forest(), rows.repartition(parts)), rows) for parts in (2, 5)
+    )
+    assert first.tolist() == second.tolist()
+    assert root_mean_square(first - predictions_of(plain_fit(trees.random_forest(), rows), rows)) < 0.01
+
+
 def test_without_rated_restaurants_there_are_no_rows(spark):
     unrated = restaurants(spark, [{"rating": 0}])
     assert validation.surprises(unrated).isEmpty() and context.compare_with_base(unrated).isEmpty()
