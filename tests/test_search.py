@@ -17,7 +17,7 @@ from forkline.operators.search import recommend
 from forkline.operators.search.patterns import MenuIndex
 from forkline.operators.search.pools import Catalog, StandingCatalog
 from forkline.operators.search.requests import distinct_searches, with_search
-from forkline.operators.search.tiles import lay_out
+from forkline.operators.search.tiles import Tiles, lay_out
 from forkline.plans.stored import store
 from forkline.settings import TILE_LISTINGS, TILE_SEARCHES
 from tests.support import assert_same_rows, at, configured, plan_of, restaurant_rows, restaurants, rows_of, table
@@ -182,6 +182,26 @@ def test_a_listing_is_shuffled_once_however_many_patterns_find_it(overlapping_po
     assert tile_sizes(*overlapping_pools) == [(200, 10)]
 
 
+def test_a_search_ranks_only_the_bands_that_can_hold_its_best(spark, monkeypatch):
+    rng, visits, apply = Random(15), [], Tiles.apply
+
+    def counted(tiles, work, schema):
+        visits.append(tiles.searches.count())
+        return apply(tiles, work, schema)
+
+    monkeypatch.setattr(Tiles, "apply", counted)
+    listed = [{"rating": rng.randrange(50) / 10, "votes": max(n, 50)} for n in range(1000)]
+    asked = table(spark, "recommend_requests", [{"request_id": 1, "city": "Alby", "budget": 500, "min_rating": 1.0}])
+    with configured(spark, {TILE_LISTINGS.key: 5}):
+        result = recommend.recommend(asked, StandingCatalog(restaurants(spark, listed)).around(asked))
+
+    matches = pd.DataFrame(restaurant_rows(listed)).query("rating >= 1")
+    matches["worse"] = -(0.7 * matches.rating + 0.3 * matches.votes.rank(pct=True)).round(9)
+    best = matches.sort_values(["worse", "restaurant_id"]).restaurant_id[:20]
+    assert sorted(rows_of(result, "rank_no", "restaurant_id")) == list(enumerate(best, 1))
+    assert visits[0] > 180 and visits[-1] < 25
+
+
 def test_a_standing_catalog_offers_only_the_buckets_of_the_cities_asked(spark, inputs):
     requests, catalog = inputs
     part = StandingCatalog(catalog).around(requests.where("city = 'Brill'"))
