@@ -182,6 +182,12 @@ def test_a_listing_is_shuffled_once_however_many_patterns_find_it(overlapping_po
     assert tile_sizes(*overlapping_pools) == [(200, 10)]
 
 
+def test_exposure_stores_no_row_per_listing_and_pattern(overlapping_pools, most_rows_stored):
+    rows = rows_of(recommend.exposure(*overlapping_pools), "restaurant_id", "times_matched", "times_shown")
+    assert sorted(rows) == [(n, 10, 10 * (n > 185)) for n in range(1, 201)]
+    assert most_rows_stored() == 200
+
+
 def test_a_search_ranks_only_the_bands_that_can_hold_its_best(spark, monkeypatch):
     rng, visits, apply = Random(15), [], Tiles.apply
 
