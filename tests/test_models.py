@@ -208,6 +208,18 @@ def test_a_forest_of_bundles_agrees_with_one_of_rows_and_with_a_rerun(spark):
     assert root_mean_square(first - predictions_of(plain_fit(trees.random_forest(), rows), rows)) < 0.01
 
 
+def test_a_forest_of_many_listings_learns_from_all_training_rows_and_is_kept(spark, tmp_path, forest_inputs):
+    cells = {name: F.lit(value) for name, value in LISTING.items()}
+    cells |= {"votes": F.col("votes").cast("string"), "aggregate_rating": F.col("rating").cast("string")}
+    result = training.train_forest(many_with_a_spike(spark, 360_000).withColumns(cells), str(tmp_path / "model"))
+    assert forest_inputs == [(6 * 64, result.where("NOT is_test").count())]
+    assert result.first().test_rmse < 1e-6
+
+    points = result.select(*datasets.FEATURES, "prediction").distinct()
+    reloaded = trees.predict_each(trees.load_model(str(tmp_path / "model")), points.drop("prediction"))
+    assert sorted(rows_of(reloaded)) == sorted(rows_of(points))
+
+
 def test_without_rated_restaurants_there_are_no_rows(spark):
     unrated = restaurants(spark, [{"rating": 0}])
     assert validation.surprises(unrated).isEmpty() and context.compare_with_base(unrated).isEmpty()
