@@ -47,31 +47,48 @@ class TasteModel:
             explained = F.col("residual") - F.col(f"{side}_effect")
             unexplained = lookup(unexplained, effects[-1], [side]).withColumn("residual", explained)
 
-        heard = lookup(peers, unexplained.selectExpr("city AS other_city", "cuisine", "residual"), ["other_city"])
+        # A peer's residuals travel as one row, and are spread out only in the task that sums them up.
+        residuals = F.collect_list(F.struct("cuisine", "residual")).alias("residuals")
+        menus = unexplained.groupBy(F.col("city").alias("other_city")).agg(residuals)
+        menus = menus.select("other_city", "residuals.cuisine", "residuals.residual")
+        # After a broadcast the rows are still dealt by city, and Spark leaves out the second shuffle.
+        heard = lookup(materialize(peers).repartition("city"), menus, ["other_city"]).repartition("city")
+        heard = heard.select("city", "similarity", F.inline(F.arrays_zip("cuisine", "residual")))
         taste = F.sum(F.col("similarity") * F.col("residual")) / (F.sum("similarity") + _PRIOR)
         tastes = heard.groupBy(*_EDGE).agg(for_ranking(taste).alias("taste"), F.count("*").alias("peer_cities"))
         return cls(mean, *effects, store(tastes))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `expected_rating` and the `peer_cities` behind it. An unknown city or cuisine counts as average."""
-        known = lookup(lookup(pairs, self.cities, ["city"], "left"), self.cuisines, ["cuisine"], "left")
-        expected = sum(map(F.zeroifnull, ("city_effect", "cuisine_effect", "taste")), F.lit(self.mean))
-        added = for_ranking(expected).alias("expected_rating"), F.zeroifnull("peer_cities").alias("peer_cities")
-        return lookup(known, self.tastes, _EDGE, "left").select(*pairs.columns, *added)
+        scored = self._with_expectation(lookup(pairs, self.tastes, _EDGE, "left"))
+        return scored.select(*pairs.columns, "expected_rating", F.zeroifnull("peer_cities").alias("peer_cities"))
 
     def contenders(self, offered: DataFrame, limit: int) -> DataFrame:
-        """Every pair not offered that can be among its city's best `limit`, in rows proportional to the edges.
+        """Every pair not offered that can be among its city's best `limit`: at most twice as many.
 
-        Without a taste, cuisines rank alike in all cities. So beside those for which it has a taste,
+        Without a taste, cuisines rank alike in all cities. So beside the best of those for which it has a taste,
         a city needs only the first `limit` of that ranking that it neither serves nor has a taste for.
         """
         known = lookup(offered.select("cuisine").distinct(), self.cuisines, ["cuisine"], "left")
         ranking = numbered(known.withColumn("deficit", -F.zeroifnull("cuisine_effect")), [], ["deficit", "cuisine"])
-        with_taste = self.tastes.rows.select(*_EDGE)
-        passed_over = offered.select(*_EDGE).union(with_taste).distinct().groupBy("city").count()
-        places = passed_over.select("city", F.explode(F.sequence(F.lit(1), F.col("count") + limit)).alias("rank_no"))
-        leading = lookup(places, ranking.select("rank_no", "cuisine"), ["rank_no"]).select(*_EDGE)
-        return leading.union(with_taste).distinct().join(offered, _EDGE, "left_anti")
+        ranking = store(ranking.select("rank_no", "cuisine"))
+        with_taste = self.tastes.rows.selectExpr(*_EDGE, "taste", "true AS is_lacking")
+        met = with_taste.union(offered.selectExpr(*_EDGE, "NULL", "false")).repartition("city").groupBy(*_EDGE)
+        met = met.agg(F.max("taste").alias("taste"), F.every("is_lacking").alias("is_lacking"))
+        scored = lookup(self._with_expectation(met), ranking, ["cuisine"], "left")
+
+        lacking = F.collect_list(F.when(F.col("is_lacking"), F.struct(-F.col("expected_rating"), "cuisine")))
+        untried = F.array_except(F.sequence(F.lit(1), F.count("*") + limit), F.collect_list("rank_no"))
+        best = F.slice(F.sort_array(lacking), 1, limit).alias("tasted"), F.slice(untried, 1, limit).alias("untried")
+        cities = materialize(scored.groupBy("city").agg(*best))
+        leading = lookup(cities.select("city", F.explode("untried").alias("rank_no")), ranking, ["rank_no"])
+        return leading.select(*_EDGE).union(cities.select("city", F.explode("tasted.cuisine")))
+
+    def _with_expectation(self, pairs: DataFrame) -> DataFrame:
+        """Add `expected_rating` to pairs that come with their `taste`."""
+        known = lookup(lookup(pairs, self.cities, ["city"], "left"), self.cuisines, ["cuisine"], "left")
+        expected = sum(map(F.zeroifnull, ("city_effect", "cuisine_effect", "taste")), F.lit(self.mean))
+        return known.withColumn("expected_rating", for_ranking(expected))
 
 
 def suggest_cuisines(restaurants: DataFrame, limit: int = 5) -> DataFrame:
@@ -80,15 +97,17 @@ def suggest_cuisines(restaurants: DataFrame, limit: int = 5) -> DataFrame:
     `peer_cities` says how many similar cities rate the cuisine. A tenth of the edges is held out; every
     row reports the error on them, next to that of always expecting the mean.
     """
-    restaurants = materialize(restaurants.select("city", "cuisines", "rating"))
-    offered = materialize(cuisine_supply(restaurants).select(*_EDGE, F.col("restaurants").alias("weight")))
-    rated = cuisine_supply(restaurants.where("rating > 0")).select(*_EDGE, F.col("avg_rating").alias("rating"))
-    rated = materialize(rated.withColumn("is_test", F.pmod(F.xxhash64(F.lit(SEED), *_EDGE), F.lit(10)) == 0))
+    supply = materialize(cuisine_supply(restaurants.withColumn("rating", F.expr("if(rating > 0, rating, NULL)"))))
+    offered = supply.select(*_EDGE, F.col("restaurants").alias("weight"))
+    rated = supply.select(*_EDGE, F.col("avg_rating").alias("rating")).where("rating IS NOT NULL")
+    rated = rated.withColumn("is_test", F.pmod(F.xxhash64(F.lit(SEED), *_EDGE), F.lit(10)) == 0)
     model = TasteModel.fit(rated.where("NOT is_test"), similar_cities(offered))
-    errors = model.predict(rated.where("is_test")).agg(
+    contenders = model.contenders(offered, limit).withColumn("is_test", F.lit(False))
+    predicted = materialize(model.predict(rated.where("is_test").unionByName(contenders, allowMissingColumns=True)))
+    errors = predicted.agg(
         F.struct(rmse("expected_rating").alias("test_rmse"), rmse(F.lit(model.mean)).alias("baseline_rmse"))
     )
-    scored = model.predict(model.contenders(offered, limit))
+    scored = predicted.where("NOT is_test")
     return top_per_group(scored, ["city"], [F.desc("expected_rating"), "cuisine"], limit).select(
         "city", "rank_no", "cuisine", "expected_rating", "peer_cities", F.inline(F.array(errors.scalar()))
     )

@@ -4,6 +4,9 @@ Cities with the same mix are searched once, under the first of their names. A ch
 cities that give a cuisine a similar weight. It settles a city whose last cosine is within the tolerance
 of 1. The others are searched exactly, one block of cities against another. A task works out the cosines
 of its two blocks and gives back only each city's closest, so the pairs themselves are never shuffled.
+
+Meanwhile cities and cuisines go by number and a city's whole menu is one row, so no shuffle holds a row
+for each cuisine of each pair.
 """
 
 from __future__ import annotations
@@ -13,15 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from forkline.functions.numbers import RANKING_DECIMALS, for_ranking
 from forkline.plans.lookup import lookup
 from forkline.plans.ranking import top_per_group
-from forkline.plans.running import ordered_slices
+from forkline.plans.running import numbered, ordered_slices
 from forkline.plans.stored import Stored, materialize, store
-from forkline.settings import BLOCK_EDGES
+from forkline.settings import BLOCK_EDGES, shuffle_partitions
 
 # These shape only the guess. A poor guess makes the search longer, but the tolerance holds all the same.
 # In each cuisine's line-up a city first meets so many leaders, and so many cities just ahead of it.
@@ -44,16 +47,22 @@ def similar_cities(edges: DataFrame, limit: int = 5, tolerance: float = 0.05) ->
     """
     edges, breadth = materialize(edges.select("city", "cuisine", "weight")), _BREADTH * limit
     profiles = store(_profiles(edges))
-    sizes = store(top_per_group(profiles.rows, ["mix"], ["city"], 1).drop("rank_no"))
-    units = store(lookup(edges, sizes, ["city"]).selectExpr("city", "cuisine", "weight / norm AS unit"))
-    members = lookup(profiles.rows.selectExpr("mix", "city AS member"), sizes, ["mix"]).select("city", "member")
+    mixes = _with_numbers(top_per_group(profiles.rows, ["mix"], ["city"], 1).drop("rank_no"), "city")
+    cuisines = _with_numbers(edges.select("cuisine").distinct(), "cuisine")
+    known = lookup(lookup(edges, mixes, ["city"]), cuisines, ["cuisine"])
+    units = store(known.selectExpr("city_no AS city", "cuisine_no AS cuisine", "weight / norm AS unit"))
+    menu = F.map_from_entries(F.sort_array(F.collect_list(F.struct("cuisine", "unit"))))
+    menus = store(units.rows.groupBy("city").agg(menu.alias("menu")))
+    members = lookup(profiles.rows.selectExpr("mix", "city AS member"), mixes, ["mix"])
+    members = members.selectExpr("city_no AS city", "member")
     # A city is among the closest to its own mix, so each mix needs one more than the limit.
     firsts = store(top_per_group(members, ["city"], ["member"], limit + 1).drop("rank_no"))
 
-    guessed = materialize(_closest(_cosines(_seeds(units, _SEEDS * breadth), sizes, units), breadth))
+    guessed = materialize(_closest(_cosines(_seeds(units, _SEEDS * breadth), mixes, menus), breadth))
     settled = guessed.where((F.col("rank_no") == limit) & (F.col("similarity") >= 1 - tolerance))
-    found = _searched(units, settled, limit + 1).unionByName(guessed.drop("rank_no"))
-    lists = materialize(_closest(found.groupBy(*_PAIR).agg(F.max("similarity").alias("similarity")), limit + 1))
+    found = _searched(menus.rows, units.count, settled, limit + 1).unionByName(guessed.drop("rank_no"))
+    found = found.repartition("city").groupBy(*_PAIR).agg(F.max("similarity").alias("similarity"))
+    lists = materialize(_closest(found, limit + 1))
 
     listed = lookup(members, _with_copies(lists, firsts, limit + 1), ["city"]).where("member != other_city")
     closest = _closest(listed.selectExpr("member AS city", "other_city", "similarity"), limit)
@@ -71,6 +80,11 @@ def _profiles(edges: DataFrame) -> DataFrame:
     return cities.select("city", "norm", F.size("menu").alias("size"), F.sha2(F.to_json(shares), 256).alias("mix"))
 
 
+def _with_numbers(rows: DataFrame, name: str) -> Stored:
+    """Add `<name>_no`, which sorts as the names do and so breaks ties alike."""
+    return store(numbered(rows, [], [name]).selectExpr(*rows.columns, f"int(rank_no) AS {name}_no"))
+
+
 def _with_copies(lists: DataFrame, firsts: Stored, count: int) -> DataFrame:
     """The `count` cities closest to each mix, out of its own and those of the mixes that it lists."""
     own = firsts.rows.withColumn("similarity", F.lit(1.0))
@@ -86,52 +100,58 @@ def _closest(pairs: DataFrame, limit: int) -> DataFrame:
     return top_per_group(pairs, ["city"], [for_ranking("similarity").desc(), "other_city"], limit)
 
 
-def _dot_product() -> Column:
-    return F.sum(F.col("unit") * F.col("other_unit")).alias("similarity")
-
-
 def _seeds(units: Stored, count: int) -> DataFrame:
     """Each city's most promising candidates, by the part of their cosine that the line-ups reveal."""
     weighed = units.rows.withColumn("lightness", -for_ranking("unit"))
     order = ["lightness", "city"]
-    leaders = top_per_group(weighed, ["cuisine"], order, _LEADERS).select(*units.rows.columns)
-    with_leaders = lookup(units.rows, units.summary(_as_other(leaders, "unit")), ["cuisine"])
+    entries = F.collect_list(F.expr("struct(city AS key, unit AS value)"))
+    leaders = top_per_group(weighed, ["cuisine"], order, _LEADERS).groupBy("cuisine").agg(entries.alias("leaders"))
 
     sliced, parts = ordered_slices(weighed, ["cuisine"], order)
     just_ahead = Window.partitionBy(*parts).orderBy(*order).rowsBetween(-_AHEAD, -1)
-    lined_up = sliced.withColumn("ahead", F.collect_list(F.struct("city", "unit")).over(just_ahead))
-    in_line = lined_up.select(*units.rows.columns, F.inline("ahead").alias("other_city", "other_unit"))
-    met = with_leaders.unionByName(in_line).where("city != other_city").repartition("city").distinct()
-    return _closest(met.groupBy(*_PAIR).agg(_dot_product()), count).select(*_PAIR)
-
-
-def _cosines(pairs: DataFrame, sizes: Stored, units: Stored) -> DataFrame:
-    """The `similarity` of each pair, in both directions. Only the cuisines of the smaller mix are looked up."""
-    sizes = sizes.bounding(sizes.rows.select("city", "size"))
+    # A map of numbers takes far fewer bytes than an array of structs.
+    lined_up = sliced.select(*units.rows.columns, F.map_from_entries(entries.over(just_ahead)).alias("ahead"))
+    by_city = lookup(lined_up.repartition("city"), units.summary(leaders), ["cuisine"])
+    others = F.expr("concat(map_entries(ahead), filter(leaders, leader -> NOT map_contains_key(ahead, leader.key)))")
+    met = by_city.select("city", "unit", F.inline(others).alias("other_city", "other_unit")).where("city != other_city")
+    revealed = F.sum(F.col("unit") * F.col("other_unit")).alias("similarity")
+    return _closest(met.groupBy(*_PAIR).agg(revealed), count).select(*_PAIR)
+
+
+def _cosines(pairs: DataFrame, mixes: Stored, menus: Stored) -> DataFrame:
+    """The `similarity` of each pair, in both directions. Only the smaller menu travels to the other."""
+    sizes = mixes.bounding(mixes.rows.selectExpr("city_no AS city", "size"))
     other_sizes = sizes.bounding(_as_other(sizes.rows, "size"))
-    sized = lookup(lookup(pairs, sizes, ["city"]), other_sizes, ["other_city"])
+    sized = lookup(lookup(materialize(pairs), sizes, ["city"]), other_sizes, ["other_city"])
     leads = F.struct("size", "city") < F.struct(F.col("other_size").alias("size"), F.col("other_city").alias("city"))
     ends = (F.when(leads, F.col(one)).otherwise(F.col(other)).alias(one) for one, other in (_PAIR, reversed(_PAIR)))
-    terms = lookup(materialize(sized.select(*ends).distinct()), units, ["city"])
-    shared = lookup(terms, units.bounding(_as_other(units.rows, "unit")), ["other_city", "cuisine"])
+    # A pair is few bytes but much work, so left to itself Spark would put them all into one task.
+    dealt = sized.select(*ends).repartition(shuffle_partitions(pairs.sparkSession), *_PAIR)
+    with_smaller = lookup(materialize(dealt.distinct()), menus, ["city"])
+    with_both = lookup(with_smaller, menus.bounding(_as_other(menus.rows, "menu")), ["other_city"])
+    products = "map_values(map_zip_with(menu, other_menu, (cuisine, one, other) -> one * other))"
+    cosine = f"aggregate({products}, 0D, (total, product) -> total + coalesce(product, 0D)) AS similarity"
     both_ways = "stack(2, city, other_city, other_city, city) AS (one, other)"
-    return shared.groupBy(*_PAIR).agg(_dot_product()).selectExpr(both_ways, "similarity").toDF(*_PAIR, "similarity")
+    return with_both.selectExpr(*_PAIR, cosine).selectExpr(both_ways, "similarity").toDF(*_PAIR, "similarity")
 
 
-def _searched(units: Stored, settled: DataFrame, count: int) -> DataFrame:
+def _searched(menus: DataFrame, edge_count: int, settled: DataFrame, count: int) -> DataFrame:
     """Each city's `count` closest in every block of cities. Two settled cities are not compared."""
     spark = settled.sparkSession
-    blocks = math.ceil(max(units.count / BLOCK_EDGES.of(spark), math.sqrt(spark.sparkContext.defaultParallelism)))
-    marked = lookup(units.rows, settled.selectExpr("city", "true AS is_settled"), ["city"], "left").fillna(False)
-    edges = marked.withColumn("home", F.pmod(F.xxhash64("city"), F.lit(blocks)))
-    # An edge goes only to the blocks in which some city serves its cuisine.
-    sent = lookup(edges, edges.selectExpr("cuisine", "home AS away").distinct(), ["cuisine"])
+    blocks = math.ceil(max(edge_count / BLOCK_EDGES.of(spark), math.sqrt(spark.sparkContext.defaultParallelism)))
+    marked = lookup(menus, settled.selectExpr("city", "true AS is_settled"), ["city"], "left").fillna(False)
+    sent = marked.selectExpr("*", f"city % {blocks}L AS home", f"explode(sequence(0L, {blocks - 1}L)) AS away")
 
     def side(asking_block: str, offered_block: str) -> GroupedData:
-        tile = F.col(asking_block) * blocks + F.col(offered_block)
-        return sent.select(tile.alias("tile"), *(F.col(name).alias(name) for name in marked.columns)).groupBy("tile")
+        tile = f"{asking_block} * {blocks} + {offered_block} AS tile"
+        menu = "map_keys(menu) AS cuisine", "map_values(menu) AS unit"
+        return sent.selectExpr(tile, "city AS city", "is_settled AS is_settled", *menu).groupBy("tile")
+
+    def edges_of(block: pd.DataFrame) -> pd.DataFrame:
+        return block.explode(["cuisine", "unit"], ignore_index=True).astype({"cuisine": int, "unit": float})
 
     def compare(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        asking, offered = edges_of(asking), edges_of(offered)
         found = [
             *_closest_offered(asking[~asking.is_settled], offered, count),
             *_closest_offered(asking[asking.is_settled], offered[~offered.is_settled], count),
@@ -139,7 +159,7 @@ def _searched(units: Stored, settled: DataFrame, count: int) -> DataFrame:
         return pd.concat(found) if found else pd.DataFrame()
 
     tiles = side("home", "away").cogroup(side("away", "home"))
-    return tiles.applyInPandas(compare, "city string, other_city string, similarity double")
+    return tiles.applyInPandas(compare, "city int, other_city int, similarity double")
 
 
 def _closest_offered(asking: pd.DataFrame, offered: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:

@@ -342,6 +342,23 @@ def test_every_city_gets_the_five_best_of_all_cuisines_that_it_lacks(spark):
     assert len(found) == 5 * 24 and found == best_five(spark.createDataFrame(lacking, ["city", "cuisine"]))
 
 
+def test_towns_that_resemble_a_metropolis_do_not_contend_for_its_whole_menu(spark, either_size):
+    rng, towns = Random(45), [f"town {n}" for n in range(20)]
+    ratings = {("metropolis", f"fare {k}"): rng.choice([3.0, 4.0]) for k in range(200)}
+    ratings |= {(town, f"fare {k}"): rng.choice([3.0, 5.0]) for town in towns for k in rng.sample(range(180, 230), 4)}
+    edges = spark.createDataFrame([(*edge, rating) for edge, rating in ratings.items()], ["city", "cuisine", "rating"])
+    peers = spark.createDataFrame([(town, "metropolis", 0.9) for town in towns], ["city", "other_city", "similarity"])
+    model = suggestions.TasteModel.fit(edges, peers)
+    contenders = rows_of(model.contenders(edges, 5).where("city != 'metropolis'"))
+    assert len(set(contenders)) == len(contenders) <= 10 * len(towns)
+
+    cuisines = {cuisine for _, cuisine in ratings}
+    lacking = [(town, cuisine) for town in towns for cuisine in cuisines if (town, cuisine) not in ratings]
+    scored = model.predict(spark.createDataFrame(lacking, ["city", "cuisine"])).toPandas()
+    best = scored.sort_values(["expected_rating", "cuisine"], ascending=[False, True]).groupby("city").head(5)
+    assert set(zip(best.city, best.cuisine, strict=True)) <= set(contenders) <= set(lacking)
+
+
 def test_cuisines_are_suggested_without_storing_the_pairs_of_towns(spark, most_rows_stored):
     rng, towns = Random(44), 600
     menus = {f"town {n}": [f"fare {k}" for k in rng.sample(range(30), 10)] for n in range(towns)}
