@@ -17,6 +17,7 @@ from forkline.plans.lookup import lookup, prepare_lookup
 from forkline.plans.ranking import top_per_group
 from forkline.plans.running import ordered_slices
 from forkline.plans.stored import Stored, materialize, store
+from forkline.settings import WINDOW_ROWS
 
 _POINT = ["city", "latitude", "longitude"]
 _AXES = ("x", "y", "z")
@@ -39,14 +40,36 @@ def nearest_neighbours(restaurants: DataFrame, count: int = 3, radius_km: float
     # and those after them have the same neighbours as the last of these.
     sites = top_per_group(located, _POINT, ["restaurant_id"], count + 1)
     sites = _with_reach(sites.withColumn("is_last", F.col("rank_no") > count).drop("rank_no"), count, radius_km)
+
+    # One pass finds both the grid levels that each city uses and its crowded points.
+    if_last = (F.when(F.col("is_last"), F.col(name)).alias(name) for name in ("restaurant_id", "latitude", "longitude"))
+    outline = store(sites.rows.select("city", "level", *if_last).distinct())
+    levels_in_use = outline.rows.groupBy("city").agg(F.collect_set("level").alias("levels"))
+    crowded = outline.rows.selectExpr("restaurant_id AS last_id", *_POINT).dropna(subset="last_id")
+    surplus = lookup(located, outline.summary(crowded), _POINT).where("restaurant_id > last_id")
+
     nearest_first = [F.rint(F.col("distance_km") / _RESOLUTION_KM), "neighbour_id"]
-    nearest = materialize(top_per_group(_pairs_in_reach(sites, radius_km), ["restaurant_id"], nearest_first, count))
+    nearest = top_per_group(_pairs_in_reach(sites, levels_in_use, radius_km), ["restaurant_id"], nearest_first, count)
+    nearest = _with_surplus(nearest, materialize(surplus.select("last_id", "restaurant_id")))
+    return nearest.select("restaurant_id", "rank_no", "neighbour_id", "distance_km")
+
+
+def _with_surplus(nearest: DataFrame, surplus: DataFrame) -> DataFrame:
+    """Add a copy of the neighbours of `last_id` for each surplus restaurant.
+
+    The task that ranks the neighbours also copies them, so they are neither stored nor shuffled again.
+    Only if a point has too many restaurants for one task are they stored, for those to look them up.
+    """
+    most_rows = WINDOW_ROWS.of(nearest.sparkSession)
+    crowds = store(surplus.groupBy("last_id").count(), oversized=F.count_if(F.col("count") > most_rows))
+    if crowds.figures["oversized"]:
+        nearest = materialize(nearest)
+        shared = lookup(nearest.withColumnRenamed("restaurant_id", "last_id"), crowds, ["last_id"], "left_semi")
+        return nearest.unionByName(lookup(surplus, shared, ["last_id"]).drop("last_id"))
 
-    crowded = sites.rows.where("is_last").select("restaurant_id", *_POINT)
-    shared = nearest.join(crowded, "restaurant_id").withColumnRenamed("restaurant_id", "last_id")
-    surplus = lookup(located, shared, _POINT).where("restaurant_id > last_id")
-    columns = ["restaurant_id", "rank_no", "neighbour_id", "distance_km"]
-    return nearest.select(*columns).unionByName(surplus.select(*columns))
+    takers = surplus.unionByName(crowds.rows.selectExpr("last_id", "last_id AS restaurant_id"))
+    copied = nearest.withColumnRenamed("restaurant_id", "last_id").join(takers, "last_id", "left")
+    return copied.withColumn("restaurant_id", F.coalesce("restaurant_id", "last_id")).drop("last_id")
 
 
 def _squared_chord(other: Sequence[Column]) -> Column:
@@ -74,7 +97,7 @@ def _with_reach(sites: DataFrame, count: int, radius_km: float) -> Stored:
     )
 
 
-def _pairs_in_reach(sites: Stored, radius_km: float) -> DataFrame:
+def _pairs_in_reach(sites: Stored, levels_in_use: DataFrame, radius_km: float) -> DataFrame:
     """Pair each site with the others within its reach, by joining on cubes about twice as wide or more."""
     width = 2 * radius_km / F.pow(F.lit(_REFINEMENT), "level")
     placed = sites.rows.withColumns(cartesian(F.col("latitude"), F.col("longitude")))
@@ -86,7 +109,6 @@ def _pairs_in_reach(sites: Stored, radius_km: float) -> DataFrame:
     cube = F.xxhash64("level", *(f"cube_{axis}" for axis in _AXES))
     probes = probes.select(cube.alias("cube"), "city", "restaurant_id", *_AXES, "reach")
 
-    levels_in_use = sites.rows.groupBy("city").agg(F.collect_set("level").alias("levels"))
     neighbours = (
         lookup(placed, levels_in_use, ["city"])
         .withColumn("level", F.explode("levels"))

@@ -19,7 +19,7 @@ from forkline.operators.search.pools import Catalog, StandingCatalog
 from forkline.operators.search.requests import distinct_searches, with_search
 from forkline.operators.search.tiles import Tiles, lay_out
 from forkline.plans.stored import store
-from forkline.settings import TILE_LISTINGS, TILE_SEARCHES
+from forkline.settings import BROADCAST_BYTES, TILE_LISTINGS, TILE_SEARCHES, WINDOW_ROWS
 from tests.support import assert_same_rows, at, configured, plan_of, restaurant_rows, restaurants, rows_of, table
 
 
@@ -254,6 +254,27 @@ def test_nearest_neighbours(spark, either_size):
     assert_same_rows(rows_of(nearest_neighbours(restaurants(spark, places))), expected)
 
 
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES.key: 0, WINDOW_ROWS.key: 50}])
+def test_neighbours_are_not_stored_and_read_back(spark, most_rows_stored, limits):
+    places = [{"latitude": 50 + n / 1000} for n in range(100)] + [{"latitude": 50}] * 25
+    with configured(spark, limits):
+        assert len(rows_of(nearest_neighbours(restaurants(spark, places)))) == 3 * len(places)
+    assert most_rows_stored() <= len(places)
+
+
+def test_neighbours_of_null_and_repeated_keys(spark, either_size):
+    given = [(n, "Alby", 50.0, 10.0) for n in (1, 2, 3, 4, 4, 5, 5)]
+    given += [(n, "Brill", 50.0, 10.0) for n in (None, 6, 7, 8, 9)]
+    given += [(n, None, 50.0, 10.0) for n in range(10, 16)]
+    given += [(5, "", 50.0, 10.0), (16, "", 50.0, 10.0), (17, "Alby", None, 10.0)]
+    places = spark.createDataFrame(pa.table(list(zip(*given)), ["restaurant_id", "city", "latitude", "longitude"]))
+    lists = [(1, [2, 3, 4]), (2, [1, 3, 4]), (3, [1, 2, 4]), (4, [1, 2, 3]), (5, [1, 2, 3]), (5, [1, 2, 3])]
+    lists += [(6, [7, 8]), (7, [6, 8]), (8, [6, 7]), (9, [6, 7]), (5, [16]), (16, [5])]
+    expected = [(n, rank_no, other, 0.0) for n, others in lists for rank_no, other in enumerate(others, 1)]
+    assert_same_rows(rows_of(nearest_neighbours(places)), expected)
+    assert nearest_neighbours(places.where("latitude IS NULL")).isEmpty()
+
+
 @pytest.mark.parametrize("pattern", ["(.*)*!", r"(\w+\W*)*!$", "(.|.)" * 40 + "!"])
 def test_a_pattern_that_would_backtrack_returns_at_once(pattern):
     menu = ", ".join(["Crêpes"] * 28)
