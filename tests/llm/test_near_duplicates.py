@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forkline import settings
 from forkline.llm import near_duplicates
@@ -15,7 +18,7 @@ from forkline.llm.components import connect
 from forkline.llm.minhash import ShingleSets, Similarity
 from forkline.llm.near_duplicates import BLOCK_BYTES, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose, with_extras, words_of
-from tests.support import configured, rows_of
+from tests.support import configured, plan_of, rows_of
 
 
 def shingles(text):
@@ -77,6 +80,32 @@ def test_a_crowd_around_one_template_is_settled_without_tiles(spark, monkeypatch
     assert sorted(rows_of(groups)) == brute_force(texts, 85) and tiled == [0]
 
 
+def test_texts_are_shuffled_once_for_each_use_and_never_broadcast(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        near_duplicate_groups(documents(spark, ["a b", "A b", "c"]))
+    exchanges = re.findall(r"\) (\w*Exchange)\nInput .*: (.*)", "".join(plans))
+    # To drop copies, to meet the hubs, and into the tiles.
+    assert [kind for kind, columns in exchanges if re.search(r"\b(text|other)#", columns)] == ["Exchange"] * 3
+
+
+@pytest.mark.parametrize(("text_bytes", "most_nodes"), [(100, 50), (1 << 20, 10)])
+def test_a_crowded_hub_meets_its_nodes_in_bounded_blocks(spark, text_bytes, most_nodes):
+    given = [(node, 0) for node in range(1, 401)] + [(2, 1), (3, 1)]
+    pairs = frame(spark, "node long, hub long, bytes int", [(*pair, text_bytes) for pair in given])
+    texts = frame(spark, "node long, text string", [(node, f"text {node}") for node in range(500)])
+    with configured(spark, {settings.SHUFFLE_PARTITIONS: 16}):
+        met = near_duplicates._beside_hubs(near_duplicates._in_blocks(pairs), texts, "text").collect()
+    assert sorted((row.text, row.other) for row in met) == sorted((f"text {a}", f"text {b}") for a, b in given)
+    assert max(Counter((row.hub, row.block) for row in met).values()) <= most_nodes
+
+
 def test_a_pair_on_the_threshold_is_linked_and_long_texts_count_whole(spark):
     def sequence(name, shingle_count):
         return " ".join(f"{name}{n}" for n in range(shingle_count + 4))
@@ -100,6 +129,15 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert rows_of(kept.orderBy("doc_id"), "doc_id", "leads") == [(n, "extra") for n in (None, 5, 5, 6, 7)]
 
 
+def test_near_copies_with_null_and_repeated_ids_meet_across_blocks(spark):
+    text = prose(random.Random(4), 100)
+    given = [(n, f"{text} end{place}") for place, n in enumerate([None, None, 3, 3, 4, 5])] * 2 + [(1, None), (2, " ")]
+    with configured(spark, {BLOCK_BYTES.key: 1000}):
+        groups = near_duplicate_groups(frame(spark, "doc_id long, text string", given))
+    wanted = [(n, 3, n == 3) for n, _ in given[:-2]] + [(1, 1, True), (2, 2, True)]
+    assert Counter(rows_of(groups, "doc_id", "component_id", "kept")) == Counter(wanted)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
