stream_export_insights: rank a file's three sections in one place

Symptom: Ranking 4,000 exports that take under 9 MB on disk shuffled 67 MB.
Evidence: The 379,656 summed pairs of city and cuisine were copied into three sections and then shuffled twice, as 909,197 rows (24 MB) and 554,508 rows (15 MB). Each file was scattered over all tasks, so partial sums and limits removed little.
Fix: Sum the pairs across all tasks as before, gather them once by file, and work out cuisine totals, sections and ranks there. Nothing is broadcast, and the reading of the exports is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 347 -> 336 s, shuffle 0.78 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 70 MB; at 6 GB of input CPU 1066 -> 712 s, shuffle 4.79 -> 2.38 GB, spill 1.29 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 906 -> 268 MB; with hot keys, at 1 GB of input CPU 339 -> 340 s, shuffle 0.78 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 70 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from forkline.functions.numbers import for_ranking
@@ -14,6 +14,7 @@ from forkline.operators.search.requests import ANY_CUISINE
 from forkline.plans.ranking import first_value, top, top_per_group
 from forkline.plans.running import numbered
 from forkline.plans.stored import store
+from forkline.settings import shuffle_partitions
 
 REPORT_ROWS = 20
 CHART_ROWS = 10
@@ -51,6 +52,9 @@ def cuisine_rankings(listings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
     'city_cuisine' holds the best-rated pairs of city and cuisine, 'popularity' the most listed
     cuisines and 'cuisine_rating' the best-rated ones. A cuisine named twice in a list counts twice.
+
+    All tasks share in summing up the listings. One task then ranks a value of `per`, from a single
+    row for each of its pairs of city and cuisine.
     """
     pairs = (
         with_measure(listings.where(~is_missing("votes", "cuisines")), "rating")
@@ -59,13 +63,23 @@ def cuisine_rankings(listings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         .groupBy(*per, "city", "cuisine")
         .agg(F.count("*").alias("entries"), F.sum("rating").alias("rating_sum"))
     )
+    if per:
+        # No later step shuffles again. Given a number of tasks, Spark merges none, whose rows are about to multiply.
+        pairs = pairs.repartition(shuffle_partitions(listings.sparkSession), *per)
+    all_cities = Window.partitionBy(*per, "cuisine")
+    totals = {
+        "all_entries": F.sum("entries").over(all_cities),
+        "all_ratings": F.sum("rating_sum").over(all_cities),
+        "is_first": F.col("city").eqNullSafe(F.min("city").over(all_cities)),
+    }
+    # A cuisine's first pair stands for it in the two rankings of cuisines.
+    sections = """stack(3,
+        'city_cuisine', city IS NOT NULL, city, entries, rating_sum / entries,
+        'popularity', is_first, NULL, all_entries, all_ratings / all_entries,
+        'cuisine_rating', is_first, NULL, all_entries, all_ratings / all_entries
+    ) AS (section, takes_part, city, entries, avg_rating)"""
+    groups = pairs.withColumns(totals).selectExpr(*per, "cuisine", sections).where("takes_part")
     section = F.col("section")
-    groups = (
-        pairs.withColumn("section", F.explode(F.lit(["city_cuisine", "popularity", "cuisine_rating"])))
-        .where((section != "city_cuisine") | F.col("city").isNotNull())
-        .groupBy(*per, "section", F.when(section == "city_cuisine", F.col("city")).alias("city"), "cuisine")
-        .agg(F.sum("entries").alias("entries"), (F.sum("rating_sum") / F.sum("entries")).alias("avg_rating"))
-    )
     measure = F.when(section == "popularity", F.col("entries")).otherwise(for_ranking("avg_rating"))
     return (
         top_per_group(groups, [*per, "section"], [measure.desc(), "city", "cuisine"], REPORT_ROWS)

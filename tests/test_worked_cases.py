@@ -11,8 +11,9 @@ from random import Random
 import pytest
 
 from forkline.ml.drift import input_drift
-from forkline.operators import cities, delivery, demand, events, quality, revisions
+from forkline.operators import cities, delivery, demand, events, insights, quality, revisions
 from forkline.operators.mentions import mentions
+from forkline.plans.stored import materialize
 from forkline.sources.exports import delivered_records
 from tests.support import (
     assert_same_rows,
@@ -24,6 +25,7 @@ from tests.support import (
     record,
     restaurants,
     rows_of,
+    shuffled_rows,
     table,
 )
 
@@ -86,6 +88,37 @@ def test_delivery_report(spark):
     ]
 
 
+def test_cuisine_rankings_per_file_shuffle_each_pair_only_twice(spark):
+    pairs = [{"city": f"Town {city}", "cuisines": f"Fare {fare}"} for city in range(6) for fare in range(5)]
+    records = listings(spark, *pairs * 40).selectExpr("*", "int(restaurant_id <= 30) AS file_id")
+    rankings = insights.cuisine_rankings(materialize(records.coalesce(1)), per=["file_id"])
+    assert shuffled_rows(rankings) == 2 * 2 * len(pairs)
+
+
+def test_cuisine_rankings_of_null_and_repeated_files(spark):
+    odd = [record(city=None, cuisines="Pie, Soup, Soup", aggregate_rating="1"), record(cuisines="Soup, ")]
+    unusable = [record(cuisines=None), record(votes="NA"), record(aggregate_rating="good"), ["short"]]
+    contents = [(None, export_bytes(odd + unusable)), *[(1, export_bytes([record()]))] * 2]
+    contents += [(2, export_bytes(unusable)), (3, b""), (4, None)]
+    files = table(spark, "listing_files", [{"file_id": n, "csv_bytes": content} for n, content in contents])
+    assert_same_rows(
+        rows_of(insights.cuisine_rankings(delivered_records(files).where("complete"), per=["file_id"])),
+        [
+            (None, "city_cuisine", 1, "Alby", "", 1, 4.0),
+            (None, "city_cuisine", 2, "Alby", "Soup", 1, 4.0),
+            (None, "popularity", 1, None, "Soup", 3, 2.0),
+            (None, "popularity", 2, None, "", 1, 4.0),
+            (None, "popularity", 3, None, "Pie", 1, 1.0),
+            (None, "cuisine_rating", 1, None, "", 1, 4.0),
+            (None, "cuisine_rating", 2, None, "Soup", 3, 2.0),
+            (None, "cuisine_rating", 3, None, "Pie", 1, 1.0),
+            (1, "city_cuisine", 1, "Alby", "Soup", 2, 4.0),
+            (1, "popularity", 1, None, "Soup", 2, 4.0),
+            (1, "cuisine_rating", 1, None, "Soup", 2, 4.0),
+        ],
+    )
+
+
 def test_rising_pairs(spark):
     asked = [(0, "Soup")] * 2 + [(DAY, "Soup")] * 3 + [(DAY, "Pie")] * 2 + [(2 * DAY, "Soup")] * 3
     sent = [event("recommendation", time, city="Alby", cuisine=fare) for time, fare in asked]
